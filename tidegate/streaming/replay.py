@@ -1,0 +1,37 @@
+"""Playing a stored topic back in arrival order, a stretch of time at once."""
+
+from collections.abc import Iterator
+from datetime import timedelta
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+
+from tidegate.functions import clock
+from tidegate.schemas import POSITION
+from tidegate.sources.storage import Location
+from tidegate.sources.topics import FileTopic
+
+REPLAY_BATCHES = 3
+
+
+def replay(messages: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Iterator[FileTopic]:
+    """Copy the messages, unchanged, to a topic in `folder`, and yield that after each stretch.
+
+    A consumer that drains the topic at every step sees it as it would have live. Messages that an
+    earlier replay into the same folder delivered are not delivered again.
+    """
+    spark = messages.sparkSession
+    topic = FileTopic(folder, messages.schema.toDDL())
+    if not Location(spark, folder).make_folder():
+        delivered = spark.read.schema(topic.schema).parquet(folder)
+        messages = messages.join(delivered, list(POSITION), "left_anti")
+    first, last = messages.selectExpr("min(arrived_at)", "max(arrived_at)").first()
+    if first is None:
+        yield topic
+        return
+    span = last - first + timedelta(microseconds=1)
+    bounds = [clock.literal(first + span * step / batches) for step in range(batches + 1)]
+    for start, end in pairwise(bounds):
+        stretch = messages.where(f"arrived_at >= {start} AND arrived_at < {end}")
+        stretch.write.mode("append").parquet(folder)
+        yield topic
