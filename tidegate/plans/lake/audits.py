@@ -114,9 +114,10 @@ def find_stalls(lake: Lake, polls: DataFrame, limit_ms: int = MAX_SNAPSHOT_AGE_M
             "table_id",
             "committed_at AS stalled_from",
             "coalesce(next.committed_at, now) AS stalled_until",
+            f"{clock.elapsed('stalled_from', 'stalled_until', HOUR_MS)} AS stall_hours",
+            "next IS NULL AS ongoing",
         )
         .where(f"stalled_until - stalled_from > {clock.interval(limit_ms)}")
-        .selectExpr("*", f"{clock.elapsed('stalled_from', 'stalled_until', HOUR_MS)} AS stall_hours")
     )
     # Stalls are long and never overlap, so within one day a poll meets only a handful of them.
     stall_days = stalls.selectExpr(
