@@ -16,11 +16,16 @@ def exists(name: str) -> bool:
     return name in _files()
 
 
+def steps(name: str) -> dict[str, str]:
+    """The text of everything that a statement uses, by name and in order, and its own text last."""
+    return {part: _text(part) for part in _in_dependency_order(name)}
+
+
 def statement(name: str) -> str:
     """A complete statement over the input tables, with everything that it uses in front."""
-    *used, _ = _in_dependency_order(name)
-    parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in used)
-    return f"WITH {parts}\nSELECT * FROM (\n{_text(name)})" if used else _text(name)
+    *used, (_, own) = steps(name).items()
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in used)
+    return f"WITH {parts}\nSELECT * FROM (\n{own})" if used else own
 
 
 def _in_dependency_order(name: str) -> list[str]:

@@ -8,6 +8,7 @@ no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 
 from tidegate.functions.columns import named
+from tidegate.operators.joins import join_summary
 from tidegate.sources.storage import materialize
 
 
@@ -30,15 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's greater neighbours to its smallest neighbour."""
     smallest = links.groupBy("high").agg(*named(smallest="min(low)")).toDF("low", "smallest")
-    moved = links.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
-    return moved.distinct()
+    moved = join_summary(links, smallest, "low", "left")
+    return moved.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(*named(smallest="min(low)"))
     return (
-        links.join(smallest, "high")
+        join_summary(links, smallest, "high")
         .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()
     )

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame
 
 from tidegate.functions.columns import named
+from tidegate.functions.sql_text import Sql
 
 RUNNING = "RUNNING"
+FINISHED = "FINISHED"
+CANCELED = "CANCELED"
+FAILED = "FAILED"
+
+# What a poll found; never null.
+JOB_STATUS: Sql = "if(coalesce(job_id, '') = '', 'no_job', coalesce(job_state, 'UNKNOWN'))"
 
 
 def latest_polls(polls: DataFrame) -> DataFrame:
-    """Each table's last poll: its `job_id` and a `job_status` that is never null."""
-    status = """CASE WHEN coalesce(poll.job_id, '') = '' THEN 'no_job'
-        ELSE coalesce(poll.job_state, 'UNKNOWN') END"""
+    """Each table's last poll: its `job_id` and its `job_status`."""
     return (
         polls.groupBy("table_id")
         .agg(*named(poll="max(struct(polled_at, job_id, job_state))"))
-        .selectExpr("table_id", "poll.job_id", f"{status} AS job_status")
+        .select("table_id", "poll.*")
+        .selectExpr("table_id", "job_id", f"{JOB_STATUS} AS job_status")
     )

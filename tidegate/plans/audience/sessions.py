@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.functions.clock import from_epoch_millis
 from tidegate.functions.columns import named
 from tidegate.operators.components import connected_components
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import top_per_group
 from tidegate.operators.windows import EVENT_DATE
 from tidegate.sources.storage import materialize
@@ -88,13 +89,12 @@ def resolve_identities(events: DataFrame) -> DataFrame:
 
     A session ties each of its users to its smallest one, which connects them without pairing them.
     """
-    visits = materialize(
-        events.selectExpr("user_id", f"if({_HAS_SESSION}, session_id, NULL) AS session_id").distinct()
-    )
-    owners = (
-        visits.where("session_id IS NOT NULL").groupBy("session_id").agg(*named(owner="min(user_id)"))
-    )
-    links = connected_components(visits.join(owners, "session_id").select("user_id", "owner"))
+    session = f"if({_HAS_SESSION}, session_id, NULL) AS session_id"
+    visits = materialize(events.selectExpr("user_id", session).distinct())
+    in_session = visits.where("session_id IS NOT NULL")
+    owners = in_session.groupBy("session_id").agg(*named(owner="min(user_id)", users="count(*)"))
+    shared = join_summary(in_session, owners.where("users > 1"), "session_id")
+    links = connected_components(shared.select("user_id", "owner"))
     users = (
         visits.selectExpr("user_id", "0 AS owned")
         .union(owners.selectExpr("owner", "1"))
@@ -106,7 +106,7 @@ def resolve_identities(events: DataFrame) -> DataFrame:
     sizes = users.groupBy("identity_id").agg(
         *named(identity_users="count(*)", identity_sessions="sum(owned)")
     )
-    return users.join(sizes, "identity_id").selectExpr("user_id", *sizes.columns)
+    return join_summary(users, sizes, "identity_id").selectExpr("user_id", *sizes.columns)
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tidegate.defaults import MINUTE_MS, SECOND_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.operators import gates
+from tidegate.operators.joins import join_summary
 from tidegate.operators.letters import with_event_id
 from tidegate.operators.ordered import Ordering, with_running
 from tidegate.operators.parsing import parse_messages
@@ -74,11 +75,8 @@ def audit_recovery(letters: DataFrame, judged: DataFrame) -> DataFrame:
     message is a running minimum. An id that recurs very often is therefore never paired up.
     """
     waiting = materialize(with_event_id(letters).select("reason_prefix", "event_id", "arrived_at"))
-    resent = materialize(
-        judged.where("passed")
-        .select("event_id", "arrived_at")
-        .join(waiting.select("event_id").distinct(), "event_id", "left_semi")
-    )
+    valid, ids = judged.where("passed").select("event_id", "arrived_at"), waiting.select("event_id")
+    resent = materialize(join_summary(valid, ids.distinct(), "event_id", "left_semi"))
     line = waiting.unionByName(resent, allowMissingColumns=True).selectExpr(
         "*", "reason_prefix IS NULL AS is_message"
     )

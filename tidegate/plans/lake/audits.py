@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.defaults import HOUR_MS, MAX_SNAPSHOT_AGE_MS, WINDOW_MS
+from tidegate.defaults import HOUR_MS, MAX_SNAPSHOT_AGE_MS, SECOND_MS, WINDOW_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.operators.job_state import RUNNING
@@ -137,3 +137,33 @@ def find_stalls(lake: Lake, polls: DataFrame, limit_ms: int = MAX_SNAPSHOT_AGE_M
 def commit_stall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a table went stale, and whether its job claimed to be running."""
     return find_stalls(Lake.in_folder(spark, data_dir), read_table(spark, data_dir, "job_polls"))
+
+
+def measure_publish_delay(lake: Lake, limit_ms: int = MAX_SNAPSHOT_AGE_MS) -> DataFrame:
+    """Per table and day: how long after its end each window was first committed.
+
+    Only a window's first commit counts, so compactions and repeated rows change nothing.
+    """
+    commits = lake.snapshots.selectExpr("table_id", "seq_no AS added_seq", "committed_at")
+    files = lake.files.join(commits, ["table_id", "added_seq"])
+    delay = clock.elapsed("window_end", "published_at", SECOND_MS)
+    return (
+        lake.rows.where("window_end IS NOT NULL")
+        .join(files.select("file_id", "table_id", "committed_at"), "file_id")
+        .groupBy("table_id", "window_end")
+        .agg(*named(published_at="min(committed_at)"))
+        .groupBy("table_id", *named(event_date=f"date(window_end - {_WINDOW})"))
+        .agg(
+            *named(
+                windows="count(*)",
+                overdue_windows=f"count_if({delay} > {limit_ms / SECOND_MS}D)",
+                mean_delay_seconds=f"avg({delay})",
+                max_delay_seconds=f"max({delay})",
+            )
+        )
+    )
+
+
+def window_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long readers of each aggregate table wait for a window after it has ended."""
+    return measure_publish_delay(Lake.in_folder(spark, data_dir))

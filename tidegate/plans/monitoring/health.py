@@ -90,6 +90,13 @@ def report_text() -> Sql:
     return f"format_string({quoted(layout)}, {shown})"
 
 
+def write_health_report(summary: DataFrame, output: str) -> DataFrame:
+    """Save the summary as the `health` table and as text under `health_reports`, and return it."""
+    saved = save(summary, f"{output}/health")
+    write_report(saved, report_text(), ["table_id"], f"{output}/health_reports")
+    return saved
+
+
 def daily_health_report(
     spark: SparkSession,
     data_dir: str,
@@ -97,13 +104,11 @@ def daily_health_report(
     group: str = CONSUMER_GROUP,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Write the day's summary to the `health` table and, as text, under `health_reports`."""
+    """Write the day's summary of each table's job, the topics' lag and the table's size and age."""
     output = output_folder(spark, "daily_health_report", output)
     job_tables = ("job_polls", "metric_samples", "job_checkpoints")
     jobs = describe_jobs(*(tables.read_table(spark, data_dir, name) for name in job_tables))
     commits = tables.offset_commits(spark, data_dir)
     lags = offsets.group_lag(tables.both_topics(spark, data_dir), commits, group)
     lake = Lake.in_folder(spark, data_dir, now)
-    summary = save(summarize_health(lake, jobs, lags), f"{output}/health")
-    write_report(summary, report_text(), ["table_id"], f"{output}/health_reports")
-    return summary
+    return write_health_report(summarize_health(lake, jobs, lags), output)

@@ -9,6 +9,7 @@ from tidegate.operators import parsing
 from tidegate.operators.records import clean_events
 from tidegate.schemas import POSITION, TYPED_FIELDS
 from tidegate.sources import tables
+from tidegate.sources.reports import dated_folder
 from tidegate.sources.storage import output_folder
 
 _EXPORT_SCHEMA = "partition_id bigint, msg_offset bigint, event_json string"
@@ -71,8 +72,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def serialize_valid_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the valid events as compact JSON, and return them parsed again from the export."""
-    path = f"{output_folder(spark, 'serialize_valid_events', output)}/events"
+    """Export the valid events as compact JSON, and return them parsed again from the export.
+
+    Every run writes a dated folder of its own under `exports`.
+    """
+    path = dated_folder(f"{output_folder(spark, 'serialize_valid_events', output)}/exports")
     export_events(tables.judged_messages(spark, data_dir), path)
     return parsing.parse_messages(read_export(spark, path), payload="event_json").selectExpr(
         *POSITION, "event_json", "event_id", "user_id", "page_url", "timestamp_ms", "duration_ms"

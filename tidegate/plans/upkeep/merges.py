@@ -16,6 +16,15 @@ MERGE_KEY = ("table_id", *WINDOW_KEY)
 # Of a window's versions, the greatest in these columns wins. Null is lowest.
 _PRECEDENCE = "processed_at, added_seq, event_count, unique_users"
 
+_REPORTED_COLUMNS = (
+    "event_id",
+    "user_id",
+    "event_type",
+    "timestamp_ms",
+    "duration_ms",
+    "ingested_at",
+)
+
 
 def merge_window_versions(lake: Lake, output: str) -> SnapshotTable:
     """Upsert the winning version of each window into `merged_windows`, unless a better is there.
@@ -59,6 +68,18 @@ def last_versions(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(*named(last=last)).selectExpr("event_id", "last.*")
 
 
+def plan_merge(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Each `event_id` of the source with its `action`: updated if the target has it, else inserted."""
+    return (
+        source.selectExpr("event_id", "true AS in_source")
+        .union(target.selectExpr("event_id", "false"))
+        .groupBy("event_id")
+        .agg(*named(in_source="any(in_source)", in_target="any(NOT in_source)"))
+        .where("in_source")
+        .selectExpr("event_id", "if(in_target, 'updated', 'inserted') AS action")
+    )
+
+
 def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the topic's events into the event history by id; show what happened to each row.
 
@@ -69,21 +90,16 @@ def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = No
     rejects = raw_events.quarantined(prepared)
     SnapshotTable.like(rejects, f"{output}/quarantined_events").upsert(rejects, POSITION)
 
-    source = raw_events.as_raw_rows(last_versions(raw_events.loadable(prepared)))
-    source_ids = raw_events.loadable(prepared).select("event_id").distinct()
+    events = raw_events.loadable(prepared)
+    source = raw_events.as_raw_rows(last_versions(events))
     table = SnapshotTable.like(source, f"{output}/{RAW_TABLE}", RAW_PARTITIONS)
-    if table.snapshot().folders:
-        target = table.read()
-        table.upsert(source, ["event_id"])
+    is_first_merge = not table.snapshot().folders
+    history = raw_events.with_ingested_day(tables.stored_events(spark, data_dir))
+    # Stored on its own, this side of the joins below lets Spark split a much-repeated id.
+    actions = materialize(plan_merge(events, history if is_first_merge else table.read()))
+    if is_first_merge:
+        table.overwrite(history.join(actions, "event_id", "left_anti").unionByName(source))
     else:
-        target = raw_events.with_ingested_day(tables.stored_events(spark, data_dir))
-        table.overwrite(target.join(source_ids, "event_id", "left_anti").unionByName(source))
-
-    known_ids = target.selectExpr("event_id", "'updated' AS action").distinct()
-    actions = source_ids.join(known_ids, "event_id", "left").fillna({"action": "inserted"})
-    return (
-        table.read()
-        .selectExpr("event_id", "user_id", "event_type", "timestamp_ms", "duration_ms", "ingested_at")
-        .join(actions, "event_id", "left")
-        .fillna({"action": "kept"})
-    )
+        table.upsert(source, ["event_id"])
+    merged = table.read().select(*_REPORTED_COLUMNS)
+    return merged.join(actions, "event_id", "left").fillna({"action": "kept"})

@@ -154,6 +154,18 @@ def maintain(
     )
 
 
+def write_notices(summary: DataFrame, job: str, output: str) -> None:
+    """Add a row to `alerts` per table that failed, and one to `notes` per maintained table."""
+    figures = ["table_id", "row_count", "snapshot_id"]
+    for name, severity, chosen, what in (
+        ("alerts", "warning", "status = 'fail'", "failed validation"),
+        ("notes", "info", "status != 'skipped'", "was maintained"),
+    ):
+        text = f"format_string('Table %d {what} (rows=%d)', table_id, row_count)"
+        notices = as_notices(summary.where(chosen), job, severity, text, figures)
+        append_to(notices, f"{output}/{name}")
+
+
 def nightly_maintenance(
     spark: SparkSession,
     data_dir: str,
@@ -170,11 +182,5 @@ def nightly_maintenance(
     output = output_folder(spark, job, output)
     lake, polls = Lake.in_folder(spark, data_dir, now), read_table(spark, data_dir, "job_polls")
     summary = materialize(maintain(lake, polls, output, target_bytes, retention_days))
-    figures = ["table_id", "row_count", "snapshot_id"]
-    for name, severity, chosen, what in (
-        ("alerts", "warning", "status = 'fail'", "failed validation"),
-        ("notes", "info", "status != 'skipped'", "was maintained"),
-    ):
-        text = f"format_string('Table %d {what} (rows=%d)', table_id, row_count)"
-        append_to(as_notices(summary.where(chosen), job, severity, text, figures), f"{output}/{name}")
+    write_notices(summary, job, output)
     return summary

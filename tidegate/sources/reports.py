@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from tidegate.functions.sql_text import Sql
 
 
+def dated_folder(folder: str) -> str:
+    """A new path inside `folder`, named so that a listing shows the runs in order."""
+    return f"{folder}/{datetime.now(UTC):%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def write_report(rows: DataFrame, text: Sql, order: list[str], folder: str) -> str:
     """Write the `text` of each row, in order, to a new dated folder inside `folder`; return it."""
-    path = f"{folder}/{datetime.now(UTC):%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = dated_folder(folder)
     rows.orderBy(order).selectExpr(text).write.text(path)
     return path

@@ -27,6 +27,9 @@ _HASHED = "~"
 _SAFE_FOLDER_NAME = r"\A[a-z0-9_-]{1,64}\z"
 _NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# A small partitioned write costs by the file, not by the byte, so it should keep all its tasks.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Captures a data file's folder, and the partition within that.
 _FILE_PATH = ".*/(commit=[0-9a-f]+/?(.*))/[^/]+$"
 
@@ -178,7 +181,7 @@ class SnapshotTable:
         """Write rows into new folders that no snapshot names yet, and return these."""
         snapshot = self.snapshot()
         given = _column_types(rows.schema)
-        if conflicts := [name for name, kind in given.items() if snapshot.columns.get(name) != kind]:
+        if conflicts := [name for name in given if snapshot.columns.get(name) != given[name]]:
             raise SchemaConflictError(
                 f"{self.path} has the columns {snapshot.columns} and cannot take "
                 + ", ".join(f"{name} {given[name]}" for name in conflicts)
@@ -189,9 +192,11 @@ class SnapshotTable:
             *[f"{name} AS exact_{name}" for name in _text_partitions(snapshot)],
             *[f"{_folder_value(snapshot, name)} AS {name}" for name in snapshot.partition_by],
         )
-        stored.write.partitionBy(*snapshot.partition_by).parquet(f"{self.data_path}/{commit}")
         if not snapshot.partition_by:
+            stored.write.parquet(f"{self.data_path}/{commit}")
             return [] if self.scan(snapshot, [commit]).isEmpty() else [commit]
+        with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
+            stored.write.partitionBy(*snapshot.partition_by).parquet(f"{self.data_path}/{commit}")
         pattern = "/".join([commit, *(f"{name}=*" for name in snapshot.partition_by)])
         return Location(self.spark, self.data_path).glob(pattern)
 
@@ -269,9 +274,10 @@ class SnapshotTable:
     def _folders_with_keys(
         self, snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]
     ) -> list[str]:
+        """Only folder names are collected, no more than a snapshot's own record holds."""
         if set(snapshot.partition_by) <= set(keys):
-            names = rows.select(*snapshot.partition_by).distinct().selectExpr(partition_name(snapshot))
-            partitions = {row[0] for row in names.collect()}
+            values = rows.select(*snapshot.partition_by).distinct()
+            partitions = {row[0] for row in values.selectExpr(partition_name(snapshot)).collect()}
             return [folder for folder in snapshot.folders if partition_of(folder) in partitions]
         stored = self.scan(snapshot, snapshot.folders, "commit")
         matches = stored.join(rows.select(*keys), list(keys), "left_semi")

@@ -41,6 +41,10 @@ class FileTopic:
         """Whether the topic exists."""
         return Location(spark, self.path).exists()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic holds now."""
+        return spark.read.schema(self.schema).parquet(self.path)
+
     def stream(
         self, spark: SparkSession, start: str = EARLIEST, checkpoint: str | None = None
     ) -> DataFrame:
@@ -101,11 +105,16 @@ class KafkaTopic:
     def is_available(self, spark: SparkSession) -> bool:
         """Whether the connector is installed and the brokers answer for the topic."""
         try:
-            spark.read.format("kafka").options(**self.source_options(EARLIEST)).load().isEmpty()
+            self.read(spark).isEmpty()
         except (PySparkException, Py4JJavaError):
             return False
         return True
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the brokers still hold."""
+        source = spark.read.format("kafka").options(**self.source_options(EARLIEST))
+        return from_kafka_rows(source.load())
+
     def stream(
         self, spark: SparkSession, start: str = EARLIEST, checkpoint: str | None = None
     ) -> DataFrame:

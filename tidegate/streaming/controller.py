@@ -1,6 +1,5 @@
 """Bringing the main job up safely, and keeping a record of it for other jobs to read."""
 
-import time
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -8,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import COMMIT_INTERVAL_SECONDS
 from tidegate.functions.columns import overall
-from tidegate.operators.job_state import RUNNING
+from tidegate.operators.job_state import CANCELED, FAILED, FINISHED, RUNNING
 from tidegate.schemas import NAMESPACE
 from tidegate.sources.literals import from_records
-from tidegate.sources.storage import Location, RecordLog, output_folder
+from tidegate.sources.storage import Location, output_folder
 from tidegate.sources.topics import FileTopic
 from tidegate.streaming.progress import record_progress
 from tidegate.streaming.quality_job import QualityJob, Queries
-
-# A running job is recorded again this often, and counts as dead after five missed records.
-HEARTBEAT_SECONDS = 60
-LEASE_SECONDS = 5 * HEARTBEAT_SECONDS
+from tidegate.streaming.registry import HEARTBEAT_SECONDS, JobRegistry
 
 _DRILL_INTERVAL_SECONDS = 0.1
 _ATTEMPT_SCHEMA = (
@@ -28,7 +24,7 @@ _ATTEMPT_SCHEMA = (
 
 
 class UnavailableError(RuntimeError):
-    """The job's input or output cannot be reached, or the job did not come up."""
+    """The job's input or output cannot be used, or the job did not come up."""
 
 
 @dataclass(frozen=True)
@@ -42,15 +38,11 @@ class Startup:
 
 
 class Controller:
-    """Starts, watches and stops one job. Its state is recorded under `<output>/job_registry`."""
+    """Starts, watches and stops one job, and keeps its `registry` up to date."""
 
     def __init__(self, job: QualityJob) -> None:
         self.job = job
-        self._application = job.spark.sparkContext.applicationId
-
-    def current(self) -> dict | None:
-        """The last record: `job_id`, `job_state`, `application` and the epoch second `polled_at`."""
-        return self._registry().last()
+        self.registry = JobRegistry(job.spark, job.output)
 
     def running_queries(self) -> Queries | None:
         """The job, if all of it runs in this application."""
@@ -59,20 +51,22 @@ class Controller:
 
     def ensure_running(self, interval_seconds: float = COMMIT_INTERVAL_SECONDS) -> Startup:
         """Create what is missing and start the job from its checkpoints, unless it runs already."""
-        if not self.job.source.is_available(self.job.spark):
-            raise UnavailableError(f"the input is unavailable: {self.job.source}")
-        try:
-            namespace_created = Location(self.job.spark, self.job.output).make_folder()
-            table_created = self.job.create_table()
-        except (OSError, Py4JJavaError) as error:
-            raise UnavailableError(f"the output is unavailable: {self.job.output}") from error
-
-        if job_id := self._running_elsewhere():
-            return Startup(namespace_created, table_created, False, job_id)
+        created = self._prepare()
+        if job_id := self.registry.running_elsewhere():
+            return Startup(*created, submitted=False, job_id=job_id)
         running = self.running_queries()
         queries = running or self._submit(interval_seconds)
-        self._record(queries.job_id, RUNNING)
-        return Startup(namespace_created, table_created, running is None, queries.job_id)
+        self.registry.record(queries.job_id, RUNNING)
+        return Startup(*created, submitted=running is None, job_id=queries.job_id)
+
+    def drain(self) -> None:
+        """Create what is missing, process the backlog and stop. Refuses if the job is running."""
+        self._prepare()
+        if job_id := self.registry.running_elsewhere():
+            raise UnavailableError(f"job {job_id} is writing to {self.job.output}")
+        queries = self.job.drain()
+        record_progress(self.job, queries)
+        self.registry.record(queries.job_id, FINISHED)
 
     def supervise(self, heartbeat_seconds: float = HEARTBEAT_SECONDS) -> None:
         """Block while the job runs here, recording its state and progress. Raises if it fails."""
@@ -81,7 +75,7 @@ class Controller:
             return
         try:
             while all(query.isActive for query in queries):
-                self._record(queries.job_id, RUNNING)
+                self.registry.record(queries.job_id, RUNNING)
                 queries.journal.awaitTermination(heartbeat_seconds)
                 record_progress(self.job, queries)
         finally:
@@ -94,6 +88,15 @@ class Controller:
         if queries := self.running_queries():
             self._shut_down(queries)
 
+    def _prepare(self) -> tuple[bool, bool]:
+        """Check the input; create the namespace and the table, telling whether each had to be."""
+        if not self.job.source.is_available(self.job.spark):
+            raise UnavailableError(f"the input is unavailable: {self.job.source}")
+        try:
+            return Location(self.job.spark, self.job.output).make_folder(), self.job.create_table()
+        except (OSError, Py4JJavaError) as error:
+            raise UnavailableError(f"the output is unavailable: {self.job.output}") from error
+
     def _submit(self, interval_seconds: float) -> Queries:
         for leftover in self.job.active_queries():
             leftover.stop()
@@ -106,20 +109,7 @@ class Controller:
     def _shut_down(self, queries: Queries) -> None:
         queries.stop()
         failed = any(query.exception() for query in queries)
-        self._record(queries.job_id, "FAILED" if failed else "CANCELED")
-
-    def _running_elsewhere(self) -> str | None:
-        last = self.current()
-        if last is None or last["job_state"] != RUNNING or last["application"] == self._application:
-            return None
-        return last["job_id"] if time.time() - last["polled_at"] < LEASE_SECONDS else None
-
-    def _record(self, job_id: str, state: str) -> None:
-        record = {"job_id": job_id, "job_state": state, "application": self._application}
-        self._registry().append(record | {"polled_at": time.time()})
-
-    def _registry(self) -> RecordLog:
-        return RecordLog(self.job.spark, f"{self.job.output}/job_registry")
+        self.registry.record(queries.job_id, FAILED if failed else CANCELED)
 
 
 def controller_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,11 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.defaults import CONSUMER_GROUP
 from tidegate.functions import clock
+from tidegate.functions.columns import named
+from tidegate.functions.sql_text import quoted
+from tidegate.schemas import MAIN_TOPIC
 from tidegate.sources.literals import from_records
 from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
@@ -98,6 +102,23 @@ def as_checkpoints(progress: DataFrame) -> DataFrame:
     )
 
 
+def as_offset_commits(job: QualityJob) -> DataFrame:
+    """How far the job has read each partition, in the shape of `consumer_offsets`."""
+    judged = job.spark.read.schema("partition_id bigint, msg_offset bigint")
+    return (
+        judged.parquet(job.journal_path)
+        .groupBy("partition_id")
+        .agg(
+            *named(
+                consumer_group=quoted(CONSUMER_GROUP),
+                topic=quoted(MAIN_TOPIC),
+                committed_offset="max(msg_offset) + 1",
+                committed_at=clock.utc_now(),
+            )
+        )
+    )
+
+
 def stream_progress_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job over the topic's backlog, and return the log of all its commits so far."""
     output = output_folder(spark, "stream_progress_log", output)

@@ -14,17 +14,18 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.defaults import COMMIT_INTERVAL_SECONDS, WATERMARK_DELAY_MS
 from tidegate.operators import windows
 from tidegate.operators.gates import STANDARD_GATES, Gate, judge_messages
 from tidegate.operators.records import verdicts
 from tidegate.schemas import AGGREGATE_PARTITIONS, AGGREGATE_SCHEMA, AGGREGATE_TABLE
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable
+from tidegate.sources.catalog_table import CatalogTable
+from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
 from tidegate.sources.topics import EARLIEST, Destination, FileTopic, RecordFolder, Source
-from tidegate.streaming.runtime import counted, each_batch, finish, start_query
+from tidegate.streaming.runtime import counted, finish, into_table, start_query
 from tidegate.streaming.side_outputs import start_dead_letters, start_gate_metrics
 
 
@@ -54,7 +55,7 @@ class Queries(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityJob:
-    """The job's settings. Tables and checkpoints lie under `output`, and by default so do records."""
+    """The job's settings. Its checkpoints lie under `output`, and by default all outputs too."""
 
     spark: SparkSession
     source: Source
@@ -64,11 +65,17 @@ class QualityJob:
     watermark_delay_ms: int = WATERMARK_DELAY_MS
     dead_letters_to: Destination | None = None
     gate_metrics_to: Destination | None = None
+    counts_to: CatalogTable | None = None
 
     @property
-    def table(self) -> SnapshotTable:
+    def table(self) -> SnapshotTable | CatalogTable:
         """The aggregate table, which gains a snapshot with every commit that closes a window."""
-        return SnapshotTable(self.spark, f"{self.output}/{AGGREGATE_TABLE}")
+        return self.counts_to or SnapshotTable(self.spark, f"{self.output}/{AGGREGATE_TABLE}")
+
+    @property
+    def journal_path(self) -> str:
+        """Where the verdict on every message is kept."""
+        return f"{self.output}/journal"
 
     @property
     def dead_letters(self) -> Destination:
@@ -86,11 +93,11 @@ class QualityJob:
 
     def start(self, interval_seconds: float = COMMIT_INTERVAL_SECONDS) -> Queries:
         """Start the job in the background, committing at that interval."""
-        return Queries(*self._start_queries(interval_seconds))
+        return self._start_all_or_none(interval_seconds)
 
     def drain(self) -> Queries:
         """Process the backlog and stop."""
-        queries = Queries(*self._start_queries(None))
+        queries = self._start_all_or_none(None)
         finish(*queries)
         return queries
 
@@ -100,35 +107,45 @@ class QualityJob:
         names = [self._checkpoint(name) for name in Queries._fields]
         return [active[name] for name in names if name in active]
 
-    def _start_queries(self, interval: float | None) -> list[StreamingQuery]:
+    def _start_all_or_none(self, interval: float | None) -> Queries:
+        if self.active_queries():
+            raise RuntimeError(f"a job that writes to {self.output} is running already")
+        try:
+            return self._start_queries(interval)
+        except BaseException:
+            for query in self.active_queries():
+                query.stop()
+            raise
+
+    def _start_queries(self, interval: float | None) -> Queries:
         self.create_table()
         messages = self.source.stream(self.spark, self.start_position, self._checkpoint("source"))
-        judged, path = verdicts(judge_messages(messages, self.gates)), f"{self.output}/journal"
-        writer = counted(judged).writeStream.format("parquet").option("path", path)
+        judged = verdicts(judge_messages(messages, self.gates))
+        writer = counted(judged).writeStream.format("parquet").option("path", self.journal_path)
         journal = start_query(self.spark, writer, self._checkpoint("journal"), interval)
-        entries = self.spark.readStream.schema(judged.schema).parquet(path)
-        counts = self._counts_writer(entries)
         if interval is None:
             finish(journal)
-        counting = start_query(
-            self.spark, counts, self._checkpoint("windows"), interval, closes_windows=True
+        entries = self.spark.readStream.schema(judged.schema).parquet(self.journal_path)
+        return Queries(
+            journal=journal,
+            windows=self._start_counting(entries, interval),
+            dead_letters=start_dead_letters(entries, self.dead_letters, self.output, interval),
+            gate_metrics=start_gate_metrics(entries, self.gate_metrics, self.output, interval),
         )
-        return [
-            journal,
-            start_dead_letters(entries, self.dead_letters, self.output, interval),
-            start_gate_metrics(entries, self.gate_metrics, self.output, interval),
-            counting,
-        ]
-
-    def _counts_writer(self, entries: DataFrame) -> DataStreamWriter:
-        events = windows.countable_events(entries, "timestamp_ms")
-        table = self.table
-
-        def append(closed: DataFrame, batch: BatchId) -> None:
-            table.append(windows.as_aggregate_rows(closed), batch)
 
+    def _start_counting(self, entries: DataFrame, interval: float | None) -> StreamingQuery:
+        events = windows.countable_events(entries, "timestamp_ms")
         counts = windows.count_closed_windows(events, self.watermark_delay_ms)
-        return each_batch(counted(counts), append)
+        rows, table = counted(windows.as_aggregate_rows(counts)), self.table
+        if isinstance(table, CatalogTable):
+            writer = rows.writeStream.format(table.provider).partitionBy(*AGGREGATE_PARTITIONS)
+            name = table.name
+        else:
+            writer, name = into_table(rows, table, table.append), None
+        checkpoint = self._checkpoint("windows")
+        return start_query(
+            self.spark, writer, checkpoint, interval, closes_windows=True, catalog_table=name
+        )
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.output}/checkpoints/{name}"

@@ -10,7 +10,7 @@ from tidegate.functions.columns import named
 from tidegate.operators.alerts import traffic_light
 from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.storage import output_folder
-from tidegate.streaming.runtime import each_batch, finish, judged_stream, start_query
+from tidegate.streaming.runtime import finish, into_table, judged_stream, start_query
 
 
 def sliding_reject_rates(judged: DataFrame, threshold: float = WARNING_RATE) -> DataFrame:
@@ -47,7 +47,7 @@ def start_rate_alerts(
     def upsert(changed: DataFrame, batch: BatchId) -> None:
         table.upsert(changed, ["window_start", "alert_date"], batch, f"reject_rate > {threshold}D")
 
-    writer = each_batch(rates, upsert, "update")
+    writer = into_table(rates, table, upsert, "update")
     return start_query(table.spark, writer, f"{output}/checkpoints/rate_alerts", interval_seconds)
 
 

@@ -45,7 +45,7 @@ def start_deduplication(
     """Append each valid event to `unique_events` once. Ids are remembered without a time limit."""
     firsts = first_deliveries(judged)
     table = SnapshotTable.like(firsts, f"{output}/unique_events")
-    writer = runtime.each_batch(firsts, table.append, "update")
+    writer = runtime.into_table(firsts, table, table.append, "update")
     checkpoint = f"{output}/checkpoints/unique_events"
     return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
 

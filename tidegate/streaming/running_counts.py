@@ -80,7 +80,7 @@ def start_exact_counts(
             batch,
         )
 
-    writer = runtime.each_batch(windows.with_window_ms(updates), merge, "update")
+    writer = runtime.into_table(windows.with_window_ms(updates), table, merge, "update")
     checkpoint = f"{output}/checkpoints/window_counts"
     return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
 
@@ -112,7 +112,7 @@ def start_estimated_counts(
     def upsert(rows: DataFrame, batch: BatchId) -> None:
         table.upsert(windows.with_window_times(rows), TABLE_KEY, batch)
 
-    writer = runtime.each_batch(updates, upsert, "update")
+    writer = runtime.into_table(updates, table, upsert, "update")
     checkpoint = f"{output}/checkpoints/estimated_counts"
     return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
 

@@ -1,5 +1,6 @@
 """Starting streaming queries the same way everywhere."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
 from tidegate.operators.gates import judge_messages
-from tidegate.session import default_settings, runs_locally
-from tidegate.sources.snapshot_table import BatchId
+from tidegate.session import default_settings, forced_settings, runs_locally
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.topics import FileTopic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -26,6 +27,11 @@ _DEFAULTS = {
 BATCH_TIME: Sql = "current_timestamp() AS batch_time"
 IS_NEW_KEY: Sql = "min(batch_time) = max(batch_time)"
 
+BatchHandler = Callable[[DataFrame, BatchId], None]
+
+# A query copies the session's settings as it starts, so two starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def judged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main topic of a data folder as a stream, parsed and judged by the standard gates."""
@@ -37,39 +43,56 @@ def counted(stream: DataFrame) -> DataFrame:
     return stream.observe("output", *named(records="count(*)"))
 
 
-def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], mode: str = "append"
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
     """A writer that hands each micro-batch to `handle`, with an id that a replay shares."""
 
     def call(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, BatchId(query_id, number))
+        # Spark turns adaptive execution off for a stateful query. That part is planned by now,
+        # and the handler's own joins and writes need it to split hot keys and size their files.
+        with forced_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(rows, BatchId(query_id, number))
 
     return stream.writeStream.outputMode(mode).foreachBatch(call)
 
 
+def into_table(
+    stream: DataFrame, table: SnapshotTable, write: BatchHandler, mode: str = "append"
+) -> DataStreamWriter:
+    """A writer for a stateful stream that calls `write` for each batch that `table` lacks."""
+
+    def write_once(rows: DataFrame, batch: BatchId) -> None:
+        if table.has_batch(batch):
+            # The state only moves on if the replayed batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, batch)
+
+    return each_batch(stream, write_once, mode)
+
+
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
     interval_seconds: float | None = None,
     closes_windows: bool = False,
+    catalog_table: str | None = None,
 ) -> StreamingQuery:
     """Start a query that commits every `interval_seconds`, or that drains the backlog and stops.
 
     The query is named after its checkpoint. Only one that `closes_windows` runs an extra batch
-    when the watermark has moved but no data has come. The session's own settings take precedence.
+    when the watermark has moved but no data has come.
     """
-    settings = _DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(closes_windows)}
-    if runs_locally(spark):
-        settings |= _local_defaults(spark)
+    needed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(closes_windows)}
+    defaults = _DEFAULTS | (_local_defaults(spark) if runs_locally(spark) else {})
+    writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-    with default_settings(spark, settings):
-        return writer.queryName(checkpoint).option("checkpointLocation", checkpoint).start()
+    with _STARTING, default_settings(spark, defaults), forced_settings(spark, needed):
+        return writer.toTable(catalog_table) if catalog_table else writer.start()
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -9,7 +9,7 @@ from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.sources.snapshot_table import SnapshotTable, save
 from tidegate.sources.storage import Location, output_folder
-from tidegate.streaming.runtime import each_batch, finish, judged_stream, start_query
+from tidegate.streaming.runtime import finish, into_table, judged_stream, start_query
 
 IDLE_GAP_MS = 30 * MINUTE_MS
 
@@ -31,13 +31,14 @@ def start_visits(
     """
     visits = _as_visits(
         judged.where("passed")
-        .selectExpr("user_id", "event_type", "timestamp_ms", "timestamp_millis(timestamp_ms) AS time")
+        .select("user_id", "event_type", "timestamp_ms")
+        .withColumn("time", F.timestamp_millis("timestamp_ms"))
         .withWatermark("time", clock.duration(FRESHNESS_HORIZON_MS))
         .groupBy("user_id", F.session_window("time", clock.duration(gap_ms)))
         .agg(*named(**_AGGREGATES))
     )
     table = SnapshotTable.like(visits, f"{output}/closed_visits")
-    writer = each_batch(visits, table.append)
+    writer = into_table(visits, table, table.append)
     return start_query(table.spark, writer, _checkpoint(output), interval_seconds)
 
 
