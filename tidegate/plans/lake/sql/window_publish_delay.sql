@@ -12,5 +12,5 @@ FROM (
     JOIN (SELECT table_id, seq_no AS added_seq, committed_at FROM table_snapshots)
         USING (table_id, added_seq)
     WHERE window_end IS NOT NULL
-    GROUP BY ALL)
+    GROUP BY table_id, window_end)
 GROUP BY ALL
