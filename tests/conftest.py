@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.support import write_tables
 
+# The inputs are tiny, so a quick start counts for more than peak speed.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # The inputs are tiny, so the JVM's quick compiler pays and its thorough one does not.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        )
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

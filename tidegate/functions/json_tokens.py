@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidegate.functions.sql_text import Sql, evaluated_once, quoted, quoted_list
+from tidegate.functions.sql_text import Sql, evaluated_once, let, quoted, quoted_list
 
 # The tokens of false, zero, "", [] and {}.
 _EMPTY_TOKENS = ("false", "0", "0.0", "-0.0", " ", "[]", "{}")
@@ -45,25 +45,20 @@ def read_object(frame: DataFrame, text: str, fields: Sequence[str]) -> DataFrame
     wins; it is null unless the text is exactly one object. `json_type` is the document's type, and
     null unless the text is exactly one standard JSON value.
     """
-    marked = "".join(f"` {field}`: string, " for field in fields)
-    members = ", ".join(f"as_object.items[0].` {field}` AS {field}" for field in fields)
-    whole_object = _is_whole("as_object", "as_object.items[1].end = ''")
-    whole_value = _is_whole("as_value", f"as_value.items[1] = '{_END_ITEM}'")
-    outcome = f"""
-        CASE WHEN {whole_object} AND get(as_object.items, 0) IS NOT NULL
-        THEN struct(struct({members}) AS members, 'object' AS json_type)
-        ELSE struct(
-            NULL AS members,
-            CASE WHEN {whole_value} THEN {json_type("as_value.items[0]")} END AS json_type)
-        END"""
+    marked, plain = (_struct_of([*(mark + name for name in fields), "end"]) for mark in (" ", ""))
+    whole_object = _is_whole("as_object", "get(as_object.items, 1).end = ''")
+    members = f"if({whole_object}, cast(get(as_object.items, 0) AS {plain}), NULL)"
     return (
         frame.selectExpr(
             "*",
-            f"{_parse(text, f'struct<{marked}end: string>')} AS as_object",
-            f"if(startswith({text}, '{{'), NULL, {_parse(text, 'string')}) AS as_value",
+            f"{_parse(text, marked)} AS as_object",
+            f"if(startswith({text}, '{{'), NULL, {_document_type(text)}) AS other_type",
+        )
+        .selectExpr("*", f"{evaluated_once(members)} AS members")
+        .selectExpr(
+            "* EXCEPT (as_object, other_type)",
+            "if(members IS NULL, other_type, 'object') AS json_type",
         )
-        .selectExpr("*", f"inline(array({outcome}))")
-        .drop("as_object", "as_value")
     )
 
 
@@ -147,21 +142,24 @@ def number_value(token: Sql) -> Sql:
 
 
 def plain_text(token: Sql) -> Sql:
-    """The decoded text of a string, and the compact JSON of any other value but null."""
-    first_byte = f"if({is_string(token)}, 2, 1)"
-    return f"""replace(string(substr(binary({token}), {first_byte})), '" ', '"')"""
+    """The decoded text of a value that is known to be a JSON string."""
+    return _unmarked(f"string(substr(binary({token}), 2))")
 
 
 def json_text(token: Sql) -> Sql:
     """The compact JSON of any value, with no letter escaped."""
-    listed = f"to_json(array({plain_text(token)}))"
-    # `from_json` escapes letters beyond U+FFFF inside nested values; decode just those again.
-    unescaped = f"regexp_replace({listed}, {quoted(_SURROGATE_PATTERN)}, '$1$2')"
     return f"""CASE
         WHEN {token} IS NULL THEN 'null'
-        WHEN {is_string(token)} THEN btrim({listed}, '[]')
-        WHEN contains({token}, 'uD') THEN get_json_object({unescaped}, '$[0]')
-        ELSE {plain_text(token)} END"""
+        WHEN {is_string(token)} THEN btrim(to_json(array({plain_text(token)})), '[]')
+        ELSE {non_string_json(token)} END"""
+
+
+def non_string_json(token: Sql) -> Sql:
+    """The compact JSON of a number, boolean, array or object, with no letter escaped."""
+    # `from_json` escapes letters beyond U+FFFF inside nested values; decode just those again.
+    unescaped = f"regexp_replace(to_json(array(json)), {quoted(_SURROGATE_PATTERN)}, '$1$2')"
+    restored = f"if(contains(json, 'uD'), get_json_object({unescaped}, '$[0]'), json)"
+    return let("json", _unmarked(token), restored)
 
 
 def string_map(object_json: Sql) -> Sql:
@@ -170,9 +168,8 @@ def string_map(object_json: Sql) -> Sql:
         map_entries(entries),
         (entry, place) ->
             place = size(entries) - array_position(reverse(map_keys(entries)), entry.key)))"""
-    return f"""transform(
-        array({from_json(object_json, "map<string, string>")}),
-        entries -> if({_repeats_key("entries")}, {last_entries}, entries))[0]"""
+    entries = from_json(object_json, "map<string, string>")
+    return let("entries", entries, f"if({_repeats_key('entries')}, {last_entries}, entries)")
 
 
 def _parse(text: Sql, item_type: str) -> Sql:
@@ -186,6 +183,19 @@ def _parse(text: Sql, item_type: str) -> Sql:
     return from_json(listed, f"items array<{item_type}>, corrupt string")
 
 
+def _unmarked(text: Sql) -> Sql:
+    return f"""replace({text}, '" ', '"')"""
+
+
+def _document_type(text: Sql) -> Sql:
+    whole = _is_whole("parsed", f"parsed.items[1] = '{_END_ITEM}'")
+    return let("parsed", _parse(text, "string"), f"if({whole}, {json_type('parsed.items[0]')}, NULL)")
+
+
+def _struct_of(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
 def _is_whole(parsed: Sql, ends_well: Sql) -> Sql:
     return f"if({parsed}.corrupt IS NULL AND size({parsed}.items) = 2, {ends_well}, false)"
 

@@ -29,3 +29,8 @@ def evaluated_once(value: Sql) -> Sql:
     one-element `explode` keeps the expression in place. Use it as a whole column of a `select`.
     """
     return f"explode(array({value}))"
+
+
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """`body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

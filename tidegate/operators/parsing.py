@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tidegate.functions import json_tokens as json
 from tidegate.functions.clock import epoch_millis
-from tidegate.functions.sql_text import Sql, evaluated_once, quoted_list
+from tidegate.functions.sql_text import Sql, evaluated_once, let, quoted_list
 from tidegate.functions.utf8 import decode_leniently
 from tidegate.schemas import EVENT_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS
 
@@ -85,7 +85,7 @@ def user_key() -> Sql:
 def client() -> Sql:
     """The client that sent a parsed message: the string under `ua` in its extra attributes."""
     name = f"coalesce({json.string_value('ua')}, '{NO_CLIENT}')"
-    return f"transform(array({json.member('members.extra', 'ua')}), ua -> {name})[0]"
+    return let("ua", json.member("members.extra", "ua"), name)
 
 
 def extra_json() -> Sql:
@@ -111,10 +111,11 @@ def _error() -> Sql:
 
 def _as_text(token: Sql) -> Sql:
     return f"""CASE
+        WHEN {json.is_string(token)} THEN {json.plain_text(token)}
         WHEN {token} IS NULL THEN 'None'
         WHEN {token} = 'true' THEN 'True'
         WHEN {token} = 'false' THEN 'False'
-        ELSE {json.plain_text(token)} END"""
+        ELSE {json.non_string_json(token)} END"""
 
 
 def _as_integer(token: Sql) -> Sql:

@@ -30,6 +30,9 @@ from tidegate.sources.tables import read_table
 _FOLDERS = ["table_id", "file_event_type", "file_event_date"]
 _COUNTS = ("files_before", "files_planned", "expired_snapshots", "row_count")
 
+# A stored row of counts never takes this much, whatever size the file list records.
+_MAX_ROW_BYTES = 1024
+
 
 def validate(
     tables: DataFrame, max_rows: int = MAX_TABLE_ROWS, max_age_ms: int = MAX_SNAPSHOT_AGE_MS
@@ -82,7 +85,8 @@ def compact_tables(
         "struct(table_id, event_type AS file_event_type, event_date AS file_event_date) AS folder",
     )
     plan = materialize(plan_compaction(files, ["folder"], target_bytes))
-    total_bytes = plan.selectExpr("coalesce(sum(total_bytes), 0)").first()[0]
+    recorded_bytes = plan.selectExpr("coalesce(sum(total_bytes), 0)").first()[0]
+    total_bytes = min(recorded_bytes, lake.rows.count() * _MAX_ROW_BYTES)
     planned = lake.rows.join(files.join(plan, "folder"), "file_id").selectExpr(
         "folder.*",
         *AGGREGATE_COLUMNS,

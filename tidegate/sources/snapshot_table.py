@@ -122,7 +122,11 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows. Nothing is committed if there are none."""
-        if not self.has_batch(batch) and (added := self.stage(self.clustered(rows))):
+        if self.has_batch(batch):
+            return
+        snapshot, added = self.snapshot(), self.stage(self.clustered(rows))
+        # A partition's folder exists only if it has rows.
+        if added and (snapshot.partition_by or not self.scan(snapshot, added).isEmpty()):
             self.commit("append", added, batch=batch)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -194,7 +198,7 @@ class SnapshotTable:
         )
         if not snapshot.partition_by:
             stored.write.parquet(f"{self.data_path}/{commit}")
-            return [] if self.scan(snapshot, [commit]).isEmpty() else [commit]
+            return [commit]
         with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
             stored.write.partitionBy(*snapshot.partition_by).parquet(f"{self.data_path}/{commit}")
         pattern = "/".join([commit, *(f"{name}=*" for name in snapshot.partition_by)])

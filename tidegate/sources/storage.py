@@ -38,9 +38,14 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this one that match `pattern`, relative to it."""
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._child(pattern)) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        matches = self._system.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # Joined inside the JVM, thousands of paths reach Python in a single call.
+        jvm, depth = self.spark._jvm, pattern.count("/") + 1
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
 
     def read_text(self, child: str) -> str:
         """The content of a small file."""
