@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 from tests.support import ABSENT, DAY, HOUR, MINUTE, letter, message, millis, payload, stored_event
 from tidegate.schemas import DEVICE_TYPES, EVENT_TYPES
@@ -113,7 +114,7 @@ def _main_topic(chance):
 
 
 def _dead_letter_topic(chance):
-    reasons = ("check_schema:a:b", "check_freshness:old", "Check_schema:x", "bare", ":x", "", 5, None)
+    reasons = ("check_schema:a:b", "deserialize:x", "Check_schema:x", "bare", ":x", "", 5, None)
     times = (
         "2025-03-10T23:59:59.999999+00:00",
         "2025-03-11T01:00:00+05:30",
@@ -172,7 +173,8 @@ def _history(chance):
 def _lake(chance):
     snapshots, files, rows = [], [], []
     ids = iter(chance.sample(range(10**6), 1000))
-    for table, (length, age) in enumerate([(90, 0 * HOUR), (30, 2 * HOUR), (20, 9 * DAY), (1, HOUR)]):
+    histories = [(90, 0 * HOUR), (30, 2 * HOUR), (20, 9 * DAY), (1, HOUR)]
+    for table, (length, age) in enumerate(histories):
         pauses = [chance.choice([0, 5, 120, 121, 600]) * MINUTE for _ in range(length - 1)]
         own = []
         for seq_no in range(1, length + 1):
@@ -227,7 +229,7 @@ def _job_records(chance):
     values = (None, float("nan"), float("inf"), -(2.0**63), 0.0, 60_000.0)
     metrics = ("records_in", "records_out", "last_checkpoint_ms", "input_watermark", "Records_out")
     samples = [("silent", "records_out", 0, START, None)]
-    for series in [(job, name, task) for job in ("job0", "job1") for name in metrics for task in (0, 1)]:
+    for series in product(("job0", "job1"), metrics, (0, 1)):
         for step in chance.sample(range(1000), 60):
             odd = chance.choice(values if "watermark" in series[1] else values[:3] + values[4:])
             value = chance.choice([odd, 10.0 * step, 10.0 * step])

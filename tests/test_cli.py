@@ -46,7 +46,8 @@ def test_a_missing_input_is_a_usage_error(run):
 
 def test_a_command_saves_its_whole_result(spark, run, topic_dir, output):
     run("gate-outcomes", "--data-dir", topic_dir, "--save-to", output)
-    assert {row.gate for row in spark.read.parquet(output).collect()} == {"all", "check_device_type"}
+    saved = spark.read.parquet(output).collect()
+    assert {row.gate for row in saved} == {"all", "check_device_type"}
 
 
 def test_sql_sees_the_judged_messages(run, topic_dir, capsys):

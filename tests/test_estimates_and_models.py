@@ -4,7 +4,6 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 from tests.support import (
     DAY,
@@ -28,6 +27,7 @@ from tidegate.plans.dead_letters import clusters
 from tidegate.plans.models import durations, reject_risk, volume
 from tidegate.plans.windowing import watermarks
 from tidegate.schemas import EVENT_TYPES, MAIN_TOPIC, RAW_TABLE
+from tidegate.session import forced_settings
 from tidegate.streaming import running_counts
 
 
@@ -36,7 +36,8 @@ def test_heavy_senders_are_found_among_far_more_keys_than_are_tracked(spark):
         WHEN id % 301 = 1 THEN '' WHEN id % 1201 = 2 THEN 'modest' ELSE string(id) END AS msg_key"""
     messages = spark.range(300_000, numPartitions=5).selectExpr(sender)
     exact = Counter(key for key in messages.toArrow()["msg_key"].to_pylist() if key is not None)
-    found = automation.find_heavy_senders(messages).collect()
+    with forced_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = automation.find_heavy_senders(messages).collect()
     assert {row.msg_key for row in found} == {"flood", ""}
     for row in found:
         assert row.keyed_messages == exact.total()
@@ -44,8 +45,8 @@ def test_heavy_senders_are_found_among_far_more_keys_than_are_tracked(spark):
 
 
 def test_lateness_quantiles_are_lags_of_nearly_the_right_rank(spark, sample_dir):
-    lags = defaultdict(list)
-    for row in SqlResults(sample_dir)["valid_messages"].select(["device_type", "lag_ms"]).to_pylist():
+    valid, lags = SqlResults(sample_dir)["valid_messages"], defaultdict(list)
+    for row in valid.select(["device_type", "lag_ms"]).to_pylist():
         lags[row["device_type"]].append(int(row["lag_ms"]))
     estimates = watermarks.approx_lateness_quantiles(spark, sample_dir).collect()
     assert len(estimates) == 5 * len(lags)
@@ -66,7 +67,8 @@ def test_daily_and_weekly_users_come_from_the_stored_sketches(spark, tmp_path, o
         for _ in range(3000 if days < 20 else 1)
     ]
     folder = write_tables(tmp_path / "input", page_events_raw=[*events, stored_event(user_id=None)])
-    exact = sorted(tuple(r.values()) for r in SqlResults(folder)["daily_and_weekly_users"].to_pylist())
+    counted = SqlResults(folder)["daily_and_weekly_users"].to_pylist()
+    exact = sorted(tuple(row.values()) for row in counted)
     estimated = sorted(rollups.approx_users_rollup(spark, folder, output).collect())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimates, truths in zip(estimated, exact):
@@ -138,7 +140,8 @@ def test_only_missing_durations_are_filled(spark, tmp_path, output):
     folder = write_tables(tmp_path / "input", page_events_raw=history + today)
     durations.duration_imputation(spark, folder, output)
     filled = stored(spark, f"{output}/filled_events").collect()
-    assert sorted(row.duration_ms for row in filled if not row.imputed) == [5, 1000, 1000, 2**31 - 1]
+    kept = sorted(row.duration_ms for row in filled if not row.imputed)
+    assert kept == [5, 1000, 1000, 2**31 - 1]
     assert [abs(row.duration_ms - 1000) <= 10 for row in filled if row.imputed] == [True]
 
 

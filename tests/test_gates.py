@@ -63,7 +63,8 @@ def test_the_first_failing_gate_gives_the_reason(outcomes, place):
 
 
 def test_typed_events_with_nulls_fail_rather_than_slip_through(spark):
-    events = [stored_event(**{name: None}) for name in ("event_type", "timestamp_ms", "device_type")]
+    fields = ("event_type", "timestamp_ms", "device_type")
+    events = [stored_event(**{name: None}) for name in fields]
     assert [row.reason for row in judge_events(frame(spark, RAW_TABLE, events)).collect()] == [
         "check_null_fields:event_type is null/empty",
         "check_null_fields:timestamp_ms is null",
@@ -74,7 +75,8 @@ def test_typed_events_with_nulls_fail_rather_than_slip_through(spark):
 def test_a_caller_can_add_drop_and_reorder_gates(spark):
     secure = Gate("check_https", "if(startswith(page_url, 'https:'), NULL, 'not secure')")
     contents = [payload(page_url="ftp://x", country_code="X"), payload(user_id=None)]
-    rows = by_offset(judged(spark, [*contents, payload(event_id=7)], [secure, strict_schema_gate()]))
+    chain = [secure, strict_schema_gate()]
+    rows = by_offset(judged(spark, [*contents, payload(event_id=7)], chain))
     assert [row.reason for row in rows] == [
         "check_https:not secure",
         "ok",

@@ -9,6 +9,13 @@ from tidegate.jobs import JOBS
 # Steps of a physical plan that would not hold up on a large cluster.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# Jobs with a column that SQL cannot state, such as a processing time, and what states the others.
+PARTIAL_STATEMENTS = {
+    "quality_window_stream": "closed_window_counts",
+    "quality_window_backfill": "window_counts",
+    "compact_raw_table": "raw_partition_contents",
+}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def folder(request):
@@ -38,3 +45,5 @@ def test_job(job, runs, expected):
         wanted = expected[job.__name__]
         assert rows.column_names == wanted.column_names
         assert_same_rows(rows, wanted)
+    elif job.__name__ in PARTIAL_STATEMENTS:
+        assert_same_rows(rows, expected[PARTIAL_STATEMENTS[job.__name__]])

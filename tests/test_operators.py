@@ -18,7 +18,7 @@ SMALL_BLOCKS = Ordering(["key"], ["place"], "place div 7")
 def series():
     chance = random.Random(1)
     return {
-        key: {place: chance.randrange(-9, 9) for place in sorted(chance.sample(range(-50, 90), size))}
+        key: {at: chance.randrange(-9, 9) for at in sorted(chance.sample(range(-50, 90), size))}
         for key, size in (("hot", 120), ("cold", 9), ("single", 1), (None, 20))
     }
 

@@ -23,9 +23,8 @@ IN_BATCHES = settings(
     suppress_health_check=list(HealthCheck),
 )
 
-TRICKY_TEXT = st.lists(
-    st.sampled_from(['"', '" ', "\\", " ", "u0022", "uD83D", "\n", "é", "😀", "7", "{", "true", "end"])
-).map("".join)
+PIECES = ['"', '" ', "\\", " ", "u0022", "uD83D", "\n", "é", "😀", "7", "{", "true", "end"]
+TRICKY_TEXT = st.lists(st.sampled_from(PIECES)).map("".join)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from([0.0, 1.0, -2.5]) | TRICKY_TEXT,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(TRICKY_TEXT, inner, max_size=2),

@@ -63,7 +63,7 @@ def test_windows_close_once_and_a_restart_neither_loses_nor_doubles(spark, job,
     job.drain()
     assert counts(job.table.read()) == {0: (3, 2), 5: (2, 1)}
     assert counts(job.table.read(first)) == {0: (3, 2)}
-    assert [snapshot.operation for snapshot in job.table.history()] == ["create", "append", "append"]
+    assert [commit.operation for commit in job.table.history()] == ["create", "append", "append"]
     assert [row.msg_offset for row in job.dead_letters.read(spark).collect()] == [3]
     assert sorted(row.msg_offset for row in job.gate_metrics.read(spark).collect()) == [*range(8)]
 
@@ -163,8 +163,8 @@ def test_a_stop_between_writing_and_committing_offsets_doubles_nothing(
         patch.setattr(SnapshotTable, "append", fail_on_offsets)
         resume.resume_from_committed_offsets(spark, folder, output)
 
-    assert resume.resume_from_committed_offsets(spark, folder, output).collect() == [(0, 2, 2, 1, 5)]
-    assert resume.resume_from_committed_offsets(spark, folder, output).collect() == [(0, 5, 0, 0, 5)]
+    for progress in ((0, 2, 2, 1, 5), (0, 5, 0, 0, 5)):
+        assert resume.resume_from_committed_offsets(spark, folder, output).collect() == [progress]
     valid = stored(spark, f"{output}/valid_events").collect()
     assert sorted(json.loads(row.value)["user_id"] for row in valid) == ["ada", "bo"]
 

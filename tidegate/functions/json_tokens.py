@@ -189,7 +189,8 @@ def _unmarked(text: Sql) -> Sql:
 
 def _document_type(text: Sql) -> Sql:
     whole = _is_whole("parsed", f"parsed.items[1] = '{_END_ITEM}'")
-    return let("parsed", _parse(text, "string"), f"if({whole}, {json_type('parsed.items[0]')}, NULL)")
+    first_type = json_type("parsed.items[0]")
+    return let("parsed", _parse(text, "string"), f"if({whole}, {first_type}, NULL)")
 
 
 def _struct_of(names: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from tidegate.functions.columns import named
 def plan_compaction(
     files: DataFrame, partition: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Per partition of `files`: how many there are, how many there should be, and if that is fewer."""
+    """Per partition: how many files there are, how many there should be, and if that is fewer."""
     if target_bytes <= 0:
         raise ValueError(f"the target file size must be positive, not {target_bytes}")
     needed = f"(total_bytes + {target_bytes - 1}) div {target_bytes}"
@@ -31,7 +31,9 @@ def plan_compaction(
     )
 
 
-def lay_out(rows: DataFrame, partition: Sequence[str], total_bytes: int, target_bytes: int) -> DataFrame:
+def lay_out(
+    rows: DataFrame, partition: Sequence[str], total_bytes: int, target_bytes: int
+) -> DataFrame:
     """Shuffle rows so that a partitioned write gives each partition its `files_after` files.
 
     `rows` carry their partition's `files_after` and a `spread`, any repeatable and well-mixed

@@ -4,15 +4,16 @@
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegate.functions import clock
-from tidegate.functions.columns import named, overall
-from tidegate.functions.sql_text import Sql, quoted
+from tidegate.functions.columns import named
+from tidegate.functions.sql_text import Sql, quoted, quoted_list
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
 from tidegate.sources.storage import materialize
 
 PARTITION = ("topic", "partition_id")
+READER = ("consumer_group", *PARTITION)
+EACH_TOPIC: Sql = f"explode(array({quoted_list([MAIN_TOPIC, DEAD_LETTER_TOPIC])})) AS topic"
 
 # A group that has committed nothing, which a negative offset also means, starts at the beginning.
 START_OFFSET: Sql = "if(committed_offset >= 0, committed_offset, low_offset)"
@@ -35,7 +36,7 @@ def offset_bounds(messages: DataFrame) -> DataFrame:
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's last committed offset per partition. The time decides, so a rewind holds."""
-    return commits.groupBy("consumer_group", *PARTITION).agg(*named(committed_offset=_LATEST_OFFSET))
+    return commits.groupBy(*READER).agg(*named(committed_offset=_LATEST_OFFSET))
 
 
 def group_lag(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
@@ -60,12 +61,11 @@ def lag_over_time(messages: DataFrame, commits: DataFrame, group: str, step_ms:
         .groupBy(*PARTITION, *named(period=clock.period_start("committed_at", step_ms)))
         .agg(*named(committed_offset=_LATEST_OFFSET))
     )
-    partitions = overall(arrivals, f"collect_set(struct({', '.join(PARTITION)}))")
-    points = arrivals.selectExpr("period", "true AS is_point").distinct()
+    periods = arrivals.select("period").distinct().selectExpr("*", "true AS is_point", EACH_TOPIC)
+    points = periods.join(arrivals.select(*PARTITION).distinct(), "topic")
     so_far = f"OVER (PARTITION BY {', '.join(PARTITION)} ORDER BY period)"
     return (
-        points.select("*", F.inline(partitions))
-        .unionByName(arrivals, allowMissingColumns=True)
+        points.unionByName(arrivals, allowMissingColumns=True)
         .unionByName(committed, allowMissingColumns=True)
         .selectExpr(
             *PARTITION,

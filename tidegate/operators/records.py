@@ -35,7 +35,7 @@ def verdicts(judged: DataFrame) -> DataFrame:
 
 
 def event_json() -> Sql:
-    """A parsed event with exactly the declared keys, in order. User and duration keep their type."""
+    """A parsed event with just the declared keys, in order. User and duration keep their type."""
     typed = "session_id, event_type, page_url, country_code, device_type, timestamp_ms"
     return f"""concat(
         '{{', {_members("event_id")},

@@ -36,8 +36,8 @@ class Forest:
         """
         for jumps in reversed(self._passes[1:]):
             nodes = nodes.join(jumps, "node").selectExpr("explode(array_distinct(stops)) AS node")
-        ends = nodes.join(self._passes[0], "node").selectExpr("explode(array(node, target)) AS node")
-        return ends.distinct()
+        ends = nodes.join(self._passes[0], "node")
+        return ends.selectExpr("explode(array(node, target)) AS node").distinct()
 
 
 def _jump_further(jumps: DataFrame) -> DataFrame:

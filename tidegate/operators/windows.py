@@ -25,7 +25,7 @@ def countable_events(verdicts: DataFrame, *also: Sql) -> DataFrame:
 
 
 def count_per_user(events: DataFrame) -> DataFrame:
-    """The first step of the counts. Having the user in the key spreads hot groups over all tasks."""
+    """The first step of the counts. The user in the key spreads hot groups over all tasks."""
     return events.groupBy(*GROUP, "user_key").agg(*named(events="count(*)"))
 
 

@@ -36,8 +36,10 @@ def find_heavy_senders(messages: DataFrame, min_share: float = HEAVY_SHARE) -> D
         .agg(*named(n="count(*)", summary=f"approx_top_k_accumulate(msg_key, {tracked})"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {most_reported})"
+    # Grouping by a constant keeps Spark from merging an empty task's summary, which it cannot.
     return (
-        summaries.agg(*named(keyed_messages="sum(n)", top=top))
+        summaries.groupBy(*named(everything="true"))
+        .agg(*named(keyed_messages="sum(n)", top=top))
         .selectExpr("inline(top) AS (msg_key, approx_messages)", "keyed_messages")
         .where(f"approx_messages >= {min_share}D * keyed_messages")
     )

@@ -19,7 +19,7 @@ _IS_ERROR = "event_type = 'error'"
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per session, from aggregates only, so that a huge session needs no sort of its own."""
+    """One row per session, from aggregates only, so that no task gets all of a huge session."""
     in_session = events.where(_HAS_SESSION)
     step = "struct(timestamp_ms, event_id, page_url)"
     ends = in_session.groupBy("session_id").agg(*named(entry=f"min({step})", exit=f"max({step})"))

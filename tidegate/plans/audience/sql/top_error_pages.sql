@@ -11,7 +11,8 @@ WITH pages AS (
 SELECT
     event_date,
     row_number() OVER (
-        PARTITION BY event_date ORDER BY error_users DESC, error_count DESC, page)::INTEGER AS rank_no,
+        PARTITION BY event_date ORDER BY error_users DESC, error_count DESC, page
+    )::INTEGER AS rank_no,
     * EXCLUDE (event_date),
     error_count / event_count AS error_share
 FROM pages

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import CONSUMER_GROUP, MINUTE_MS
 from tidegate.functions.columns import named
-from tidegate.functions.sql_text import quoted, quoted_list
+from tidegate.functions.sql_text import quoted
 from tidegate.operators import offsets
-from tidegate.operators.offsets import PARTITION
+from tidegate.operators.offsets import EACH_TOPIC, PARTITION, READER
 from tidegate.operators.ordered import OFFSET_ORDER
-from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
+from tidegate.schemas import MAIN_TOPIC
 from tidegate.sources import tables
 
 
@@ -69,11 +69,10 @@ def lag_of_all_groups(
 ) -> DataFrame:
     """Every group's lag on every partition, also those it never read. `own_group` always shows."""
     own = commits.sparkSession.range(1).selectExpr(f"{quoted(own_group)} AS consumer_group")
-    topics = f"explode(array({quoted_list([MAIN_TOPIC, DEAD_LETTER_TOPIC])})) AS topic"
-    readers = commits.select("consumer_group").union(own).distinct().selectExpr("*", topics)
+    readers = commits.select("consumer_group").union(own).distinct().selectExpr("*", EACH_TOPIC)
     return (
         readers.join(offsets.offset_bounds(messages), "topic")
-        .join(offsets.latest_commits(commits), ["consumer_group", *PARTITION], "left")
+        .join(offsets.latest_commits(commits), list(READER), "left")
         .selectExpr("*", f"{offsets.LAG} AS lag")
         .selectExpr("*", "sum(lag) OVER (PARTITION BY consumer_group, topic) AS topic_lag")
     )
@@ -88,7 +87,7 @@ def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_topic_lag_by_minute(
     messages: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP
 ) -> DataFrame:
-    """A group's lag on each partition of the main topic, at the end of every minute with traffic."""
+    """A group's lag on each partition of the main topic after every minute with traffic."""
     main = messages.where(f"topic = '{MAIN_TOPIC}'")
     return offsets.lag_over_time(main, commits, group, MINUTE_MS).selectExpr(
         "partition_id", "period AS minute_start", "high_offset", "committed_offset", "lag"

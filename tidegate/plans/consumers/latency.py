@@ -1,12 +1,12 @@
 """Consumer lag as time: how long a message waits until a group has committed past it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegate.defaults import HOUR_MS
 from tidegate.functions import clock
-from tidegate.functions.columns import named, overall
+from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
+from tidegate.operators.offsets import PARTITION, READER
 from tidegate.operators.ordered import Ordering, with_running
 from tidegate.schemas import MAIN_TOPIC
 from tidegate.sources import tables
@@ -16,23 +16,21 @@ _REPORT_KEY = ["consumer_group", "hour_start"]
 
 
 def message_latencies(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """For each message and each group in `commits`, its `latency_ms`; null if never committed past.
+    """For each message and each group on its topic, the `latency_ms`; null if never committed past.
 
     Messages and commits are laid on one line by falling offset, where the earliest commit beyond
     a message is a running minimum. No message is ever paired with the commits that follow it.
     """
-    groups = F.explode(overall(commits, "collect_set(consumer_group)")).alias("consumer_group")
-    waiting = messages.selectExpr(
-        "partition_id", "msg_offset AS position", "arrived_at", "true AS is_message"
-    ).select("*", groups)
+    groups = commits.select("consumer_group", "topic").distinct()
+    # Once it is stored, Spark knows this list's size and broadcasts it only if that is small.
+    readers = materialize(messages.select(*PARTITION).distinct().join(groups, "topic"))
+    waiting = messages.join(readers, list(PARTITION)).selectExpr(
+        *READER, "msg_offset AS position", "arrived_at", "true AS is_message"
+    )
     marks = commits.selectExpr(
-        "consumer_group",
-        "partition_id",
-        "committed_offset AS position",
-        "committed_at",
-        "false AS is_message",
+        *READER, "committed_offset AS position", "committed_at", "false AS is_message"
     )
-    rising = Ordering.by_counter(["consumer_group", "partition_id"], "position", "is_message")
+    rising = Ordering.by_counter(READER, "position", "is_message")
     line = waiting.unionByName(marks, allowMissingColumns=True)
     wait = f"greatest({clock.micros_between('arrived_at', 'covered_at')} div 1000, 0)"
     return (
@@ -73,7 +71,7 @@ def summarize_latencies(latencies: DataFrame) -> DataFrame:
 def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the main topic's messages wait for each group's commit, hour by hour."""
     commits = tables.offset_commits(spark, data_dir).where(f"topic = '{MAIN_TOPIC}'")
-    messages = tables.read_table(spark, data_dir, MAIN_TOPIC)
+    messages = tables.both_topics(spark, data_dir).where(f"topic = '{MAIN_TOPIC}'")
     return summarize_latencies(message_latencies(messages, commits))
 
 

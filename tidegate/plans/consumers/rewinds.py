@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.defaults import HOUR_MS
 from tidegate.functions.clock import period_number
 from tidegate.functions.columns import named
-from tidegate.operators.offsets import PARTITION
+from tidegate.operators.offsets import READER
 from tidegate.operators.ordered import Ordering, with_neighbour
 from tidegate.sources.tables import offset_commits
 
-_READER = ("consumer_group", *PARTITION)
-
 
 def find_rewinds(commits: DataFrame) -> DataFrame:
     """One row per commit below the group's previous position on that partition.
@@ -19,15 +17,15 @@ def find_rewinds(commits: DataFrame) -> DataFrame:
     """
     positions = (
         commits.where("committed_offset >= 0")
-        .groupBy(*_READER, "committed_at")
+        .groupBy(*READER, "committed_at")
         .agg(*named(position="max(committed_offset)"))
     )
-    by_time = Ordering(_READER, ["committed_at"], period_number("committed_at", HOUR_MS))
+    by_time = Ordering(READER, ["committed_at"], period_number("committed_at", HOUR_MS))
     return (
         with_neighbour(positions, by_time, "previous", "position")
         .where("position < previous.position")
         .selectExpr(
-            *_READER,
+            *READER,
             "committed_at AS rewound_at",
             "previous.position AS from_offset",
             "position AS to_offset",

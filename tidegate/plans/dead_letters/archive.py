@@ -40,7 +40,7 @@ def distinct_letters(letters: DataFrame) -> DataFrame:
 
 
 def archive_letters(messages: DataFrame, output: str) -> SnapshotTable:
-    """Upsert the letters into `dlq_archive` and all other messages into `quarantine`, by position."""
+    """Upsert the letters into `dlq_archive` and the rest into `quarantine`, by position."""
     with cached(open_letters(messages)) as opened:
         malformed = opened.where("NOT is_letter").select(*messages.columns)
         SnapshotTable.like(malformed, f"{output}/quarantine").upsert(malformed, POSITION)

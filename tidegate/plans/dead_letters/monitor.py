@@ -36,10 +36,11 @@ def check_dead_letters(
     letters = read_letters(messages.where(f"topic = '{DEAD_LETTER_TOPIC}'"))
     # The sample has at most 200 letters, which bounds the list of its reasons.
     ranked = "array_sort(collect_list(struct(-letters AS order, reason_prefix, letters)))"
-    labels = f"transform(slice({ranked}, 1, {TOP_REASONS}), r -> r.reason_prefix || '=' || r.letters)"
+    label = "reason -> reason.reason_prefix || '=' || reason.letters"
+    top = f"array_join(transform(slice({ranked}, 1, {TOP_REASONS}), {label}), ',')"
     sample = overall(
         count_reasons(newest_letters(letters)),
-        f"struct(coalesce(sum(letters), 0) AS sample_size, array_join({labels}, ',') AS top_reasons)",
+        f"struct(coalesce(sum(letters), 0) AS sample_size, {top} AS top_reasons)",
     )
     return (
         offsets.group_lag(messages, commits, group)

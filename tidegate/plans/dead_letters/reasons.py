@@ -34,7 +34,7 @@ def dlq_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reasons_by_hour(letters: DataFrame) -> DataFrame:
-    """Per hour of arrival and reason prefix: the letters, their rate and their share of the hour."""
+    """Per hour of arrival and reason prefix: the letters, their rate and share of the hour."""
     hour = named(hour_start=clock.period_start("arrived_at", HOUR_MS))
     counts = letters.groupBy(*hour, "reason_prefix").agg(*named(letters="count(*)"))
     totals = counts.groupBy("hour_start").agg(*named(total="sum(letters)"))

@@ -79,7 +79,7 @@ def gate_failure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_gates(judged: DataFrame, candidate: Sequence[Gate]) -> DataFrame:
-    """Messages per pair of the gate that stops them now and the one that would under `candidate`."""
+    """Messages by the gate that stops them now and the one that would under `candidate`."""
     new_reason = gates.first_reason([gates.READABLE, *candidate])
     return (
         judged.selectExpr("gate AS old_gate", f"{new_reason} AS new_reason")

@@ -15,7 +15,7 @@ from tidegate.sources import tables
 
 
 def rate_by_segment(judged: DataFrame, threshold: float = WARNING_RATE) -> DataFrame:
-    """The rejected share of readable messages per device, country and client, and its main cause."""
+    """The rejected share of readable messages per device, country and client, and its cause."""
     segments = "'device_type', device_type, 'country_code', country_code, 'client', client"
     return (
         judged.where("error IS NULL")

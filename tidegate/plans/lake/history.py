@@ -98,10 +98,8 @@ def trace_ancestry(lake: Lake) -> DataFrame:
     )
     forest = Forest(links)
     heads = lake.latest_snapshots().selectExpr("snapshot_id AS node")
-    lineage = forest.with_ancestors(heads).selectExpr("node", "true AS found")
-    marked = materialize(
-        links.join(lineage, "node", "left").selectExpr("node", "parent", "found <=> true AS current")
-    )
+    lineage = forest.with_ancestors(heads).selectExpr("node", "true AS current")
+    marked = materialize(links.join(lineage, "node", "left").fillna({"current": False}))
     # With the lineage's own links cut, an abandoned branch ends at the snapshot it forked from.
     branches = Forest(marked.selectExpr("node", "if(current, NULL, parent) AS parent")).roots()
     fork_points = marked.where("current").selectExpr("node AS root")

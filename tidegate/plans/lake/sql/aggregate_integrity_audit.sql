@@ -12,7 +12,8 @@ SELECT
     count(*) FILTER (event_count < 1 OR unique_users < 0 OR unique_users > event_count)
         AS bad_counts,
     count(*) FILTER (processed_at < window_end) AS premature,
-    row_count - count(DISTINCT (window_start, event_type, country_code)) FILTER (file_id IS NOT NULL)
+    row_count - count(DISTINCT (window_start, event_type, country_code))
+        FILTER (file_id IS NOT NULL)
         AS surplus_rows
 FROM (SELECT DISTINCT table_id FROM table_snapshots) LEFT JOIN current_rows USING (table_id)
 GROUP BY table_id

@@ -15,5 +15,6 @@ SELECT
     count(DISTINCT polled_at) FILTER (job_state = 'RUNNING') AS running_polls
 FROM stalls
 LEFT JOIN job_polls
-    ON job_polls.table_id = stalls.table_id AND stalled_from < polled_at AND polled_at < stalled_until
+    ON job_polls.table_id = stalls.table_id
+    AND stalled_from < polled_at AND polled_at < stalled_until
 GROUP BY ALL

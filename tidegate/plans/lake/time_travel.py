@@ -61,7 +61,7 @@ def net_changes(lake: Lake, earlier: DataFrame) -> DataFrame:
         earlier.selectExpr("table_id", "seq_no AS earlier_seq"), "table_id", "left"
     )
     weight = f"int({is_live()}) - int({is_live('earlier_seq')})"
-    files = lake.files.join(ends, "table_id").selectExpr("file_id", "table_id", f"{weight} AS weight")
+    files = lake.files.join(ends, "table_id").select("file_id", "table_id", *named(weight=weight))
     return (
         lake.rows.join(files.where("weight != 0"), "file_id")
         .groupBy("table_id", *AGGREGATE_COLUMNS)
@@ -85,9 +85,11 @@ def snapshot_changes(
 
 
 def report_lines(lake: Lake) -> DataFrame:
-    """Three sections per table: its last snapshots, its last two row counts, its top event types."""
+    """Three sections per table: its last snapshots, last two row counts and top event types."""
     newest_first = ", ".join(f"{column} DESC" for column in COMMIT_ORDER.order)
-    recent = materialize(top_per_group(lake.snapshots, ["table_id"], newest_first, REPORTED_SNAPSHOTS))
+    recent = materialize(
+        top_per_group(lake.snapshots, ["table_id"], newest_first, REPORTED_SNAPSHOTS)
+    )
     snapshots = recent.selectExpr(
         "table_id",
         "'snapshots' AS section",
@@ -117,7 +119,8 @@ def write_time_travel_report(lake: Lake, output: str) -> DataFrame:
     if young := per_table.where("NOT has_past").count():
         log.warning("%d table(s) have fewer than two snapshots to compare", young)
     warning = "if(has_past, NULL, '  Warning: fewer than two snapshots')"
-    text = f"concat_ws('\\n', 'Table ' || table_id, {warning}, snapshots, row_counts, top_types, '')"
+    parts = f"'Table ' || table_id, {warning}, snapshots, row_counts, top_types"
+    text = f"concat_ws('\\n', {parts}, '')"
     write_report(per_table, text, ["table_id"], f"{output}/time_travel_reports")
     return lines
 
@@ -130,10 +133,11 @@ def time_travel_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def _row_count_lines(lake: Lake, recent: DataFrame) -> DataFrame:
     last_two = recent.where("rank_no <= 2").selectExpr("table_id", "rank_no", "seq_no")
-    live = lake.files.join(last_two, "table_id").where(is_live()).join(lake.rows_per_file(), "file_id")
-    amounts = "1, 'latest', latest, 2, 'previous', previous, 3, 'delta', latest - previous"
+    live = lake.files.join(last_two, "table_id").where(is_live())
+    lines = "stack(3, 1, 'latest', latest, 2, 'previous', previous, 3, 'delta', latest - previous)"
     return (
-        live.selectExpr("table_id", "rank_no", "row_count")
+        live.join(lake.rows_per_file(), "file_id")
+        .select("table_id", "rank_no", "row_count")
         .union(last_two.selectExpr("table_id", "rank_no", "0L"))
         .groupBy("table_id")
         .agg(
@@ -142,9 +146,7 @@ def _row_count_lines(lake: Lake, recent: DataFrame) -> DataFrame:
                 previous="sum(row_count) FILTER (WHERE rank_no = 2)",
             )
         )
-        .selectExpr(
-            "table_id", "'row_counts' AS section", f"stack(3, {amounts}) AS (line_no, label, amount)"
-        )
+        .selectExpr("table_id", "'row_counts' AS section", f"{lines} AS (line_no, label, amount)")
         .where("amount IS NOT NULL")
     )
 

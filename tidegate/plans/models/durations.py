@@ -45,12 +45,14 @@ def fill_durations(events: DataFrame, model: DataFrame) -> DataFrame:
         f"least(greatest(expm1(score), 0), {2**31 - 1}) AS predicted_ms",
         "duration_ms IS NULL AS imputed",
     )
-    return scored.withColumn("duration_ms", F.expr("coalesce(duration_ms, int(rint(predicted_ms)))"))
+    filled = F.coalesce("duration_ms", F.rint("predicted_ms").cast("int"))
+    return scored.withColumn("duration_ms", filled)
 
 
 def evaluate_durations(training: DataFrame, test: DataFrame) -> DataFrame:
     """The model's mean error on known test durations, beside that of each type's median."""
-    medians = training.groupBy("event_type").agg(*named(median="percentile_approx(duration_ms, 0.5)"))
+    median = F.percentile_approx("duration_ms", 0.5).alias("median")
+    medians = training.groupBy("event_type").agg(median)
     return test.join(medians, "event_type", "left").agg(
         *named(
             test_events="count(*)",

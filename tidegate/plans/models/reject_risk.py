@@ -33,7 +33,8 @@ def count_cells(examples: DataFrame) -> DataFrame:
 def fit_risk(cells: DataFrame) -> DataFrame:
     """An additive model of the log odds of rejection."""
     expected = f"(sum(messages * {_RISK}) / sum(messages))"
-    seen = f"(sum(rejections) + {_PRIOR_MESSAGES} * {expected}) / (sum(messages) + {_PRIOR_MESSAGES})"
+    rejections = f"sum(rejections) + {_PRIOR_MESSAGES} * {expected}"
+    seen = f"({rejections}) / (sum(messages) + {_PRIOR_MESSAGES})"
     effect = f"{_log_odds(seen)} - {_log_odds(expected)}"
     return additive_model.fit(cells, FEATURES, _log_odds(_SMOOTHED_RATE), effect)
 
@@ -92,4 +93,5 @@ def _log_odds(chance: Sql) -> Sql:
 
 
 def _log_loss(risk: Sql) -> Sql:
-    return f"-sum(rejections * ln({risk}) + (messages - rejections) * ln(1 - {risk})) / sum(messages)"
+    likelihood = f"rejections * ln({risk}) + (messages - rejections) * ln(1 - {risk})"
+    return f"-sum({likelihood}) / sum(messages)"

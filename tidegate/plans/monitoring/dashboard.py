@@ -1,4 +1,4 @@
-"""The overview dashboard's five data panels, as one table of points that any chart tool can read."""
+"""The overview dashboard's five data panels, as one table of points for any chart tool."""
 
 from datetime import datetime
 from functools import reduce

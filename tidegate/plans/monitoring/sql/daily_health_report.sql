@@ -10,7 +10,8 @@ SELECT
     failed_checkpoints,
     last_checkpoint_ms,
     latest_completed_id AS checkpoint_id,
-    (SELECT coalesce(max(topic_lag), 0) FROM own_lag WHERE topic = 'page_events') AS page_events_lag,
+    (SELECT coalesce(max(topic_lag), 0) FROM own_lag WHERE topic = 'page_events')
+        AS page_events_lag,
     (SELECT coalesce(max(topic_lag), 0) FROM own_lag WHERE topic = 'dlq_events') AS dlq_events_lag,
     row_count,
     snapshot_id,

@@ -1,7 +1,8 @@
 -- Every polled or stored table with its last poll, its latest snapshot and its current rows.
 -- uses: ordered_snapshots, current_rows
 WITH polls AS (
-    SELECT DISTINCT * FROM job_polls QUALIFY polled_at = max(polled_at) OVER (PARTITION BY table_id))
+    SELECT DISTINCT * FROM job_polls
+    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY table_id))
 SELECT
     table_id,
     job_id,

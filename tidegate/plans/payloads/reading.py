@@ -59,7 +59,7 @@ def utf8_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_events(judged: DataFrame, path: str) -> None:
-    """Write the valid events to a new folder, a line each: partition, offset and JSON, tab apart."""
+    """Write a line per valid event to a new folder: partition, offset and JSON, between tabs."""
     line = f"concat_ws('\\t', {', '.join(POSITION)}, value)"
     clean_events(judged).selectExpr(line).write.text(path)
 

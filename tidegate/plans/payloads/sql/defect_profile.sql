@@ -4,7 +4,8 @@ WITH flagged AS (
         date_trunc('hour', arrived_at) AS hour_start,
         error,
         error IS NULL AND user_id IS NULL AS no_user,
-        error IS NULL AND sent['duration_ms'].type IN ('string', 'array', 'object', 'float') AS drift,
+        error IS NULL
+            AND sent['duration_ms'].type IN ('string', 'array', 'object', 'float') AS drift,
         error IS NULL AND lag_ms >= 7200000 AS late,
         error IS NULL AND on_event_type IS NOT NULL AS bad_type
     FROM judged_messages)

@@ -44,8 +44,8 @@ def describe_compaction(table: SnapshotTable, before: Snapshot) -> DataFrame:
         .selectExpr("*", f"{partition_name(after)} AS partition")
     )
     for name, snapshot in (("files_before", before), ("files_after", after)):
-        counts = table.files(snapshot.folders).groupBy("partition").agg(*named(**{name: "count(*)"}))
-        partitions = partitions.join(counts, "partition")
+        counts = table.files(snapshot.folders).groupBy("partition").count()
+        partitions = partitions.join(counts.withColumnRenamed("count", name), "partition")
     return partitions.drop("partition")
 
 

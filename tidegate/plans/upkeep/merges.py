@@ -69,7 +69,7 @@ def last_versions(events: DataFrame) -> DataFrame:
 
 
 def plan_merge(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Each `event_id` of the source with its `action`: updated if the target has it, else inserted."""
+    """Each source `event_id` with its `action`: updated if the target has it, else inserted."""
     return (
         source.selectExpr("event_id", "true AS in_source")
         .union(target.selectExpr("event_id", "false"))

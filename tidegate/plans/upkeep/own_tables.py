@@ -12,6 +12,8 @@ from tidegate.schemas import TABLE_SCHEMAS
 from tidegate.sources.lake import Lake
 from tidegate.sources.snapshot_table import SnapshotTable, partition_name, partition_of
 
+_SPAN_SCHEMA = "folder string, added_seq bigint, removed_seq bigint"
+
 
 def compact(table: SnapshotTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the partitions that would end with fewer files, as one `replace` snapshot.
@@ -65,15 +67,15 @@ def as_lake(table: SnapshotTable, table_id: int = 0) -> Lake:
     snapshots, spans, live_since = [], [], {}
     for snapshot in table.history():
         seq_no, live = snapshot.snapshot_id, set(snapshot.folders)
-        parent = seq_no - 1 if seq_no else None
-        snapshots.append((seq_no, table_id, seq_no, parent, snapshot.commit_time, snapshot.operation))
+        parent, time = seq_no - 1 if seq_no else None, snapshot.commit_time
+        snapshots.append((seq_no, table_id, seq_no, parent, time, snapshot.operation))
         spans += [(folder, live_since.pop(folder), seq_no) for folder in live_since.keys() - live]
         live_since |= dict.fromkeys(live - live_since.keys(), seq_no)
     spans += [(folder, seq_no, None) for folder, seq_no in live_since.items()]
 
     folders = sorted({folder for folder, _, _ in spans})
     rows = table.scan(table.snapshot(), folders, f"{_file_id('_metadata.file_path')} AS file_id")
-    lifetimes = table.spark.createDataFrame(spans, "folder string, added_seq long, removed_seq long")
+    lifetimes = table.spark.createDataFrame(spans, _SPAN_SCHEMA)
     files = (
         table.files(folders)
         .selectExpr("*", f"{_file_id('file_path')} AS file_id", f"{table_id}L AS table_id")

@@ -44,7 +44,7 @@ def roll_back(lake: Lake, targets: DataFrame) -> Lake:
 
 
 def describe_rollback(before: Lake, after: Lake, targets: DataFrame) -> DataFrame:
-    """Per rolled-back table: its files and rows at the former latest snapshot and at the new one."""
+    """Per rolled-back table: its files and rows at the former latest snapshot and the new one."""
     was, is_now = (lake.current_files().select("table_id", "file_id") for lake in (before, after))
     contents = after.rows.groupBy("file_id").agg(*named(rows="count(*)", events="sum(event_count)"))
     changes = (

@@ -4,7 +4,8 @@ WITH plans AS (
     FROM compaction_plan
     GROUP BY table_id),
 expiries AS (
-    SELECT table_id, count(*) AS expired FROM snapshot_expiry WHERE decision = 'expire' GROUP BY ALL)
+    SELECT table_id, count(*) AS expired
+    FROM snapshot_expiry WHERE decision = 'expire' GROUP BY ALL)
 SELECT
     table_id,
     coalesce(status, 'pass') AS status,

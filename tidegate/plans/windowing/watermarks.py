@@ -55,7 +55,9 @@ def late_event_audit(
 
 def reconcile(judged: DataFrame) -> DataFrame:
     """Per partition and hour, every message as unreadable, rejected, dropped as late or counted."""
-    messages = materialize(judged.selectExpr(*POSITION, "arrived_at", "gate", "passed", _VALID_TIME))
+    messages = materialize(
+        judged.selectExpr(*POSITION, "arrived_at", "gate", "passed", _VALID_TIME)
+    )
     is_counted = f"passed AND NOT {is_dropped()}"
     return (
         with_newest_seen(messages)
@@ -112,7 +114,7 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_poisoning(judged: DataFrame) -> DataFrame:
-    """Per partition, the valid messages dropped if only they, or all messages, move the watermark."""
+    """Per partition, the valid messages dropped if only they, or all, move the watermark."""
     messages = materialize(
         judged.selectExpr(*POSITION, _VALID_TIME, f"{ungated_time_ms()} AS claimed_ms", "now_ms")
     )

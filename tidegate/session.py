@@ -47,7 +47,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached while several actions read it. Lost blocks are simply recomputed."""
-    frame.persist()
+    # Without this, a cached shuffle keeps all its partitions however small they turn out.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(frame.sparkSession, coalescing):
+        frame.persist()
     try:
         yield frame
     finally:

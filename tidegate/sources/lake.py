@@ -38,7 +38,7 @@ def last_snapshots(snapshots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """Any number of tables. `present` is the time for ages; by default that of the newest commit."""
+    """Any number of tables. Ages count from `present`, by default the newest commit's time."""
 
     snapshots: DataFrame
     files: DataFrame

@@ -113,7 +113,7 @@ class Controller:
 
 
 def controller_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A start-up drill: call the controller on a new location, while the job runs, and after a stop.
+    """A start-up drill: call the controller on a new folder, while the job runs, and after a stop.
 
     One row per attempt shows what it did, and that the outputs were neither wiped nor doubled.
     """

@@ -37,8 +37,9 @@ class LateCutoffJob:
     def start(self, judged: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Follow a judged stream that delivers each partition in offset order."""
         events = windows.countable_events(verdicts(judged), *POSITION, "arrived_at", "timestamp_ms")
+        writer = each_batch(events, self.process)
         checkpoint = f"{self.output}/checkpoints/late_cutoff"
-        return start_query(self.spark, each_batch(events, self.process), checkpoint, interval_seconds)
+        return start_query(self.spark, writer, checkpoint, interval_seconds)
 
     def process(self, events: DataFrame, batch: BatchId) -> None:
         """Handle one batch. The watermarks are stored last, so a replay cuts the same messages."""
@@ -48,7 +49,7 @@ class LateCutoffJob:
         with cached(events):
             marked = (
                 with_newest_seen(events)
-                .join(carried.withColumnRenamed("timestamp_ms", "carried_ms"), "partition_id", "left")
+                .join(carried.toDF("partition_id", "carried_ms"), "partition_id", "left")
                 .selectExpr(*events.columns, "greatest(newest_ms, carried_ms) AS newest_ms")
             )
             with cached(marked):

@@ -28,7 +28,7 @@ _REPORT_SCHEMA = """
 
 
 def recent_commits(spark: SparkSession, queries: Queries) -> DataFrame:
-    """One row per stage of the job and commit that Spark still remembers, the last 100 by default."""
+    """One row per stage and commit that Spark still remembers, the last 100 by default."""
     reports = [
         json.loads(progress.json) | {"stage": stage}
         for stage, query in queries._asdict().items()

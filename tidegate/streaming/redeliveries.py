@@ -28,7 +28,8 @@ def first_deliveries(judged: DataFrame) -> DataFrame:
     `dropDuplicates` would keep an arbitrary one of a batch's copies and shuffle them all. An
     aggregate picks the earliest, and folds a much-repeated id on the map side.
     """
-    earliest = f"min_by(struct({', '.join(_KEPT_COLUMNS)}), struct(arrived_at, {', '.join(POSITION)}))"
+    order = f"struct(arrived_at, {', '.join(POSITION)})"
+    earliest = f"min_by(struct({', '.join(_KEPT_COLUMNS)}), {order})"
     return (
         judged.where("passed")
         .selectExpr("event_id", *_KEPT_COLUMNS, runtime.BATCH_TIME)
@@ -58,7 +59,10 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def match_resends(
-    letters: DataFrame, judged: DataFrame, within_ms: int = RESEND_WITHIN_MS, salts: int = JOIN_SALTS
+    letters: DataFrame,
+    judged: DataFrame,
+    within_ms: int = RESEND_WITHIN_MS,
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Pair each letter with the valid messages of its event that arrive within the time limit.
 
@@ -93,7 +97,8 @@ def match_resends(
         .withWatermark("resent_time", slack)
     )
     matches = f"""event_id = letter_id AND period = letter_period AND salt = letter_salt
-        AND resent_time >= failed_time AND resent_time <= failed_time + {clock.interval(within_ms)}"""
+        AND resent_time >= failed_time
+        AND resent_time <= failed_time + {clock.interval(within_ms)}"""
     return waiting.join(resent, F.expr(matches)).selectExpr(
         "dlq_partition_id",
         "dlq_offset",
