@@ -13,7 +13,6 @@ JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-XX:MetaspaceSize=512m",
-    "-XX:+UseTransparentHugePages",
 )
 
 

@@ -30,7 +30,8 @@ from tidegate.plans.windowing import backfill
 from tidegate.schemas import AGGREGATE_COLUMNS, AGGREGATE_TABLE, DEAD_LETTER_TOPIC, RAW_TABLE
 from tidegate.sources import tables
 from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_table import SnapshotTable, UnknownSnapshotError
+from tidegate.sources.snapshot_log import UnknownSnapshotError
+from tidegate.sources.snapshot_table import SnapshotTable
 
 # The tables that each job must leave as they are when it runs again.
 STABLE_TABLES = {

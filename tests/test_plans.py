@@ -14,10 +14,12 @@ from tidegate.session import forced_settings
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(spark, odd_dir, capsys):
+    """A job's plan over tables that are folders of files, as large ones are."""
+
     def explain(job):
         with forced_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-            job(spark, sample_dir).explain("formatted")
+            job(spark, odd_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain

@@ -2,10 +2,12 @@
 
 import json
 import time
+from threading import Event
 
 import pytest
 
 from tests.support import MINUTE, NOW, add_rows, message, payload, report_text, stored, write_tables
+from tidegate.operators.gates import Gate
 from tidegate.schemas import MAIN_TOPIC
 from tidegate.sources.catalog_table import CatalogTable
 from tidegate.sources.snapshot_table import SnapshotTable
@@ -63,7 +65,7 @@ def test_windows_close_once_and_a_restart_neither_loses_nor_doubles(spark, job,
     job.drain()
     assert counts(job.table.read()) == {0: (3, 2), 5: (2, 1)}
     assert counts(job.table.read(first)) == {0: (3, 2)}
-    assert [commit.operation for commit in job.table.history()] == ["create", "append", "append"]
+    assert [change.operation for change in job.table.log.changes()][1:] == ["append", "append"]
     assert [row.msg_offset for row in job.dead_letters.read(spark).collect()] == [3]
     assert sorted(row.msg_offset for row in job.gate_metrics.read(spark).collect()) == [*range(8)]
 
@@ -103,6 +105,17 @@ def test_the_controller_starts_the_job_only_when_it_is_not_running(spark, job, t
     assert spark.streams.active == []
 
 
+def test_a_failure_of_one_stage_stops_the_whole_job_and_is_recorded(spark, job, tmp_path):
+    faulty = Gate("check_faulty", "if(msg_offset = 5, string(raise_error('gate broke')), NULL)")
+    controller = Controller(QualityJob(spark, job.source, job.output, gates=[faulty]))
+    controller.ensure_running(interval_seconds=0.2)
+    add_rows(tmp_path, MAIN_TOPIC, [at_minute(5, 8)])
+    with pytest.raises(Exception, match="gate broke"):
+        controller.supervise(Event())
+    assert controller.registry.current().job_state == "FAILED"
+    assert spark.streams.active == []
+
+
 def test_the_controller_fails_clearly_without_its_input_or_output(spark, job, tmp_path):
     (tmp_path / "a_file").touch()
     with pytest.raises(UnavailableError, match="input"):

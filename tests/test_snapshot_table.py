@@ -6,13 +6,8 @@ import pytest
 
 from tests.support import DAY
 from tidegate.plans.upkeep import own_tables
-from tidegate.sources.snapshot_table import (
-    BatchId,
-    CommitConflictError,
-    SchemaConflictError,
-    SnapshotTable,
-    UnknownSnapshotError,
-)
+from tidegate.sources.snapshot_log import FULL_LIST_EVERY, BatchId, UnknownSnapshotError
+from tidegate.sources.snapshot_table import CommitConflictError, SchemaConflictError, SnapshotTable
 from tidegate.sources.storage import RecordLog, materialize
 
 SCHEMA = "kind string, id int, value int"
@@ -130,6 +125,19 @@ def test_expiry_frees_what_only_old_snapshots_use(table):
         table.read(second.snapshot_id)
 
 
+def test_a_long_history_reads_the_same_through_any_handle(table):
+    live, states, watcher = [], [[]], SnapshotTable(table.spark, table.path)
+    for number in range(FULL_LIST_EVERY + 5):
+        removed = live[:2] if number % 5 == 4 else []
+        table.commit("overwrite", [f"folder{number:02}"], removed)
+        live = [*live[len(removed) :], f"folder{number:02}"]
+        states.append(live)
+        if number % 7 == 0:
+            assert watcher.snapshot().folders == live
+    newcomer = SnapshotTable(table.spark, table.path)
+    assert [newcomer.snapshot(number).folders for number in range(len(states))] == states
+
+
 def test_a_missing_table_is_reported_clearly(spark, output):
     with pytest.raises(FileNotFoundError, match="no table"):
         SnapshotTable(spark, output).read()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.columns import named
 from tidegate.operators.letters import open_letters
-from tidegate.schemas import DEAD_LETTER_TOPIC, POSITION
+from tidegate.schemas import POSITION
 from tidegate.session import cached
 from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
-from tidegate.sources.tables import read_table
+from tidegate.sources.tables import dead_letter_topic
 
 # A date, a time of day, up to six digits of fraction, and a zone.
 _ISO_TIME = (
@@ -53,4 +53,4 @@ def archive_letters(messages: DataFrame, output: str) -> SnapshotTable:
 def dlq_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dead-letter topic into its archive, and return the archive. A rerun adds nothing."""
     output = output_folder(spark, "dlq_archive_load", output)
-    return archive_letters(read_table(spark, data_dir, DEAD_LETTER_TOPIC), output).read()
+    return archive_letters(dead_letter_topic(spark, data_dir), output).read()

@@ -35,11 +35,13 @@ def describe_symptoms(letters: DataFrame) -> DataFrame:
     for pattern, mask in _MASKS:
         template = f"regexp_replace({template}, {quoted(pattern)}, '{mask}')"
     departures = f"array_distinct(array({', '.join(_departure(field) for field in EVENT_FIELDS)}))"
-    shape = f"""CASE
+    shape = """CASE
         WHEN event IS NULL THEN 'no payload'
         WHEN members IS NULL THEN coalesce('bare ' || json_type, 'not JSON')
-        ELSE coalesce(nullif(array_join({departures}, ', '), ''), 'as declared') END"""
-    return parse_messages(letters, payload="event").selectExpr(
+        WHEN departures = '' THEN 'as declared'
+        ELSE departures END"""
+    parsed = parse_messages(letters, payload="event")
+    return parsed.selectExpr("*", f"array_join({departures}, ', ') AS departures").selectExpr(
         *POSITION,
         "arrived_at",
         "reason",

@@ -14,7 +14,7 @@ from tidegate.operators.ordered import top_per_group
 from tidegate.schemas import AGGREGATE_COLUMNS
 from tidegate.sources.lake import COMMIT_ORDER, Lake, is_live, last_snapshots
 from tidegate.sources.reports import write_report
-from tidegate.sources.snapshot_table import UnknownSnapshotError
+from tidegate.sources.snapshot_log import UnknownSnapshotError
 from tidegate.sources.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)

@@ -9,7 +9,8 @@ from tidegate.operators.raw_events import with_ingested_day
 from tidegate.plans.upkeep.own_tables import compact
 from tidegate.schemas import AGGREGATE_PARTITIONS, RAW_PARTITIONS, RAW_TABLE
 from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_table import Snapshot, SnapshotTable, partition_name
+from tidegate.sources.snapshot_log import Snapshot
+from tidegate.sources.snapshot_table import SnapshotTable, partition_name
 from tidegate.sources.storage import output_folder
 from tidegate.sources.tables import stored_events
 

@@ -6,7 +6,8 @@ from tidegate.functions.columns import named
 from tidegate.operators import windows
 from tidegate.operators.gates import judge_events
 from tidegate.operators.holdout import with_last_day_flag
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
 from tidegate.sources.tables import stored_events
 

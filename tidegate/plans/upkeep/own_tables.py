@@ -44,33 +44,32 @@ def expire(table: SnapshotTable, before: datetime) -> list[str]:
 
     Returns the folders that only they used. Deleting those is left to the table's owner.
     """
-    oldest_kept, freed = table.snapshot().snapshot_id, set()
-    for snapshot in table.history():
-        if snapshot.snapshot_id < oldest_kept and snapshot.commit_time < before:
-            freed.update(snapshot.folders)
-        else:
-            oldest_kept = min(oldest_kept, snapshot.snapshot_id)
-            freed.difference_update(snapshot.folders)
+    changes, freed = list(table.log.changes()), set()
+    recent = (change for change in changes if change.committed_at >= before)
+    oldest_kept = next(recent, changes[-1]).snapshot_id
+    for change in changes:
+        if change.snapshot_id <= oldest_kept:
+            freed.update(change.removed)
+        freed.difference_update(change.added)
     if oldest_kept > table.snapshot().oldest_kept_id:
-        table.publish("expire", lambda latest: replace(latest, oldest_kept_id=oldest_kept))
+        table.log.publish("expire", lambda latest: replace(latest, oldest_kept_id=oldest_kept))
     return [f"{table.data_path}/{folder}" for folder in sorted(freed)]
 
 
 def restore(table: SnapshotTable, snapshot_id: int) -> None:
     """Publish a new snapshot with the rows of an earlier one. No data is rewritten."""
     folders = table.snapshot(snapshot_id).folders
-    table.publish("rollback", lambda latest: replace(latest, folders=folders))
+    table.log.publish("rollback", lambda latest: replace(latest, folders=folders))
 
 
 def as_lake(table: SnapshotTable, table_id: int = 0) -> Lake:
     """Describe an aggregate table as a lake, so that every lake report and audit runs on it."""
     snapshots, spans, live_since = [], [], {}
-    for snapshot in table.history():
-        seq_no, live = snapshot.snapshot_id, set(snapshot.folders)
-        parent, time = seq_no - 1 if seq_no else None, snapshot.commit_time
-        snapshots.append((seq_no, table_id, seq_no, parent, time, snapshot.operation))
-        spans += [(folder, live_since.pop(folder), seq_no) for folder in live_since.keys() - live]
-        live_since |= dict.fromkeys(live - live_since.keys(), seq_no)
+    for seq_no, operation, committed_at, added, removed in table.log.changes():
+        parent = seq_no - 1 if seq_no else None
+        snapshots.append((seq_no, table_id, seq_no, parent, committed_at, operation))
+        spans += [(folder, live_since.pop(folder), seq_no) for folder in removed]
+        live_since |= dict.fromkeys(added, seq_no)
     spans += [(folder, seq_no, None) for folder, seq_no in live_since.items()]
 
     folders = sorted({folder for folder, _, _ in spans})

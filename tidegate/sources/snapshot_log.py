@@ -1,0 +1,131 @@
+"""The log of a table's snapshots: one small JSON record per commit.
+
+A record names the folders that its commit added and removed. Only now and then does one list all
+live folders, so neither committing nor opening a table gets slower as its history grows.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from tidegate.sources.storage import RecordLog
+
+FULL_LIST_EVERY = 32
+
+
+class UnknownSnapshotError(LookupError):
+    """The requested snapshot does not exist or has expired."""
+
+
+class BatchId(NamedTuple):
+    """A streaming query's micro-batch. A table takes each one only once."""
+
+    query_id: str
+    number: int
+
+
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of a table. Snapshot 0 is the empty table as it was created."""
+
+    columns: dict[str, str]
+    partition_by: list[str]
+    snapshot_id: int = 0
+    operation: str = "create"
+    committed_at: str = field(default_factory=_now)
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    oldest_kept_id: int = 0
+
+    def has_batch(self, batch: BatchId | None) -> bool:
+        """Whether that micro-batch is part of this state."""
+        return batch is not None and self.last_batches.get(batch.query_id, -1) >= batch.number
+
+
+class Change(NamedTuple):
+    """What one commit did, and its time in UTC."""
+
+    snapshot_id: int
+    operation: str
+    committed_at: datetime
+    added: list[str]
+    removed: list[str]
+
+
+class SnapshotLog:
+    """The snapshots of the table at `table_path`."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._table_path = table_path
+        self._records = RecordLog(spark, f"{table_path}/snapshots")
+        self._latest: Snapshot | None = None
+
+    def begin(self, first: Snapshot) -> bool:
+        """Write the first snapshot; False if the log has one."""
+        return not len(self._records) and self._write(first, earlier_folders=[])
+
+    def latest(self) -> Snapshot:
+        """The newest snapshot. Only records written since the last call are read."""
+        length = len(self._records)
+        if not length:
+            raise FileNotFoundError(f"there is no table at {self._table_path}")
+        self._latest = self._replay(length - 1, known=self._latest)
+        return self._latest
+
+    def at(self, snapshot_id: int) -> Snapshot:
+        """The snapshot with that id."""
+        latest = self.latest()
+        if not latest.oldest_kept_id <= snapshot_id <= latest.snapshot_id:
+            raise UnknownSnapshotError(f"{self._table_path} has no snapshot {snapshot_id}")
+        return self._replay(snapshot_id)
+
+    def changes(self) -> Iterator[Change]:
+        """The unexpired commits, oldest first. The oldest counts as adding all that it holds."""
+        latest = self.latest()
+        for number in range(latest.oldest_kept_id, latest.snapshot_id + 1):
+            record = self._records.read(number)
+            if number == latest.oldest_kept_id:
+                record |= {"added": self._replay(number).folders, "removed": []}
+            time = datetime.fromisoformat(record["committed_at"])
+            yield Change(number, record["operation"], time, record["added"], record["removed"])
+
+    def publish(self, operation: str, change: Callable[[Snapshot], Snapshot]) -> None:
+        """Make `change` of the latest snapshot the next one, trying again if it is overtaken."""
+        while True:
+            latest = self.latest()
+            following = replace(
+                change(latest),
+                snapshot_id=latest.snapshot_id + 1,
+                operation=operation,
+                committed_at=max(_now(), latest.committed_at),
+            )
+            if self._write(following, latest.folders):
+                return
+
+    def _write(self, snapshot: Snapshot, earlier_folders: list[str]) -> bool:
+        before, after = set(earlier_folders), set(snapshot.folders)
+        record = asdict(snapshot)
+        record |= {"added": sorted(after - before), "removed": sorted(before - after)}
+        if snapshot.snapshot_id % FULL_LIST_EVERY:
+            del record["folders"]
+        if written := self._records.write(snapshot.snapshot_id, record):
+            self._latest = snapshot
+        return written
+
+    def _replay(self, snapshot_id: int, known: Snapshot | None = None) -> Snapshot:
+        last_full_list = snapshot_id - snapshot_id % FULL_LIST_EVERY
+        first = max(last_full_list, known.snapshot_id + 1) if known else last_full_list
+        for number in range(first, snapshot_id + 1):
+            record = self._records.read(number)
+            added, removed = record.pop("added"), set(record.pop("removed"))
+            if "folders" not in record:
+                record["folders"] = [name for name in known.folders if name not in removed] + added
+            known = Snapshot(**record)
+        return known

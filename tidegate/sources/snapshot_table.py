@@ -1,25 +1,24 @@
 """A partitioned Parquet table whose changes appear at once and whose history stays readable.
 
-Spark writes every change into a new folder; a small JSON record then names the folders that make
-up the table. Readers follow the newest record, so a job that stops before writing it has changed
-nothing, and no file is ever overwritten or deleted.
+Spark writes every change into a new folder, which a record in the table's log then makes part of
+it. Readers follow the log, so a job that stops before writing that record has changed nothing, and
+no file is ever overwritten or deleted.
 
     <table>/data/commit=<id>/event_type=click/event_date=2025-03-10/part-*.parquet
     <table>/snapshots/<snapshot id>.json
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegate.functions.sql_text import Sql, quoted
 from tidegate.session import cached, default_settings
-from tidegate.sources.storage import Location, RecordLog
+from tidegate.sources.snapshot_log import BatchId, Snapshot, SnapshotLog
+from tidegate.sources.storage import Location
 
 # Text that cannot safely name a folder (empty, long, upper case, not ASCII) is replaced there by
 # this mark and its hash, and kept exactly in the data files.
@@ -38,40 +37,10 @@ class SchemaConflictError(ValueError):
     """Rows do not fit the table's columns."""
 
 
-class UnknownSnapshotError(LookupError):
-    """The requested snapshot does not exist or has expired."""
-
-
 class CommitConflictError(RuntimeError):
     """Another writer replaced the data that this change was built on."""
 
 
-class BatchId(NamedTuple):
-    """A streaming query's micro-batch. A table takes each one only once."""
-
-    query_id: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One state of a table. Snapshot 0 is the empty table as it was created."""
-
-    columns: dict[str, str]
-    partition_by: list[str]
-    snapshot_id: int = 0
-    operation: str = "create"
-    committed_at: str = field(default_factory=lambda: _now())
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    oldest_kept_id: int = 0
-
-    @property
-    def commit_time(self) -> datetime:
-        """When the snapshot was published, in UTC."""
-        return datetime.fromisoformat(self.committed_at)
-
-
 class SnapshotTable:
     """A handle on the table at `path`."""
 
@@ -79,7 +48,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.data_path = f"{path}/data"
-        self._log = RecordLog(spark, f"{path}/snapshots")
+        self.log = SnapshotLog(spark, path)
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> "SnapshotTable":
@@ -90,30 +59,15 @@ class SnapshotTable:
 
     def create_if_absent(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> bool:
         """Create the empty table, and tell whether it had to be."""
-        first = Snapshot(_column_types(schema), list(partition_by))
-        return not len(self._log) and self._log.write(0, asdict(first))
+        return self.log.begin(Snapshot(_column_types(schema), list(partition_by)))
 
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
         """The snapshot with that id, or the latest."""
-        record = self._log.last()
-        if record is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        latest = Snapshot(**record)
-        if snapshot_id is None:
-            return latest
-        if not latest.oldest_kept_id <= snapshot_id <= latest.snapshot_id:
-            raise UnknownSnapshotError(f"{self.path} has no snapshot {snapshot_id}")
-        return Snapshot(**self._log.read(snapshot_id))
-
-    def history(self) -> Iterator[Snapshot]:
-        """The unexpired snapshots, oldest first."""
-        latest = self.snapshot()
-        for snapshot_id in range(latest.oldest_kept_id, latest.snapshot_id + 1):
-            yield Snapshot(**self._log.read(snapshot_id))
+        return self.log.latest() if snapshot_id is None else self.log.at(snapshot_id)
 
     def has_batch(self, batch: BatchId | None) -> bool:
         """Whether that micro-batch is already part of the table."""
-        return batch is not None and _has_batch(self.snapshot(), batch)
+        return self.snapshot().has_batch(batch)
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows at a snapshot, by default the latest, under that snapshot's own columns."""
@@ -174,7 +128,7 @@ class SnapshotTable:
         added = _column_types(schema)
         if clashes := added.keys() & self.snapshot().columns.keys():
             raise SchemaConflictError(f"{self.path} already has {', '.join(sorted(clashes))}")
-        self.publish("add_columns", lambda latest: replace(latest, columns=latest.columns | added))
+        self.log.publish("add_columns", lambda last: replace(last, columns=last.columns | added))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. Hot ones are split."""
@@ -215,26 +169,13 @@ class SnapshotTable:
         removed = set(removed)
 
         def apply(latest: Snapshot) -> Snapshot:
-            if not removed.issubset(latest.folders) or (batch and _has_batch(latest, batch)):
+            if not removed.issubset(latest.folders) or latest.has_batch(batch):
                 raise CommitConflictError(f"another writer changed the same data in {self.path}")
             kept = [folder for folder in latest.folders if folder not in removed]
             batches = latest.last_batches | ({batch.query_id: batch.number} if batch else {})
             return replace(latest, folders=[*kept, *added], last_batches=batches)
 
-        self.publish(operation, apply)
-
-    def publish(self, operation: str, change: Callable[[Snapshot], Snapshot]) -> None:
-        """Make `change` of the latest snapshot the next one, trying again if it is overtaken."""
-        while True:
-            latest = self.snapshot()
-            following = replace(
-                change(latest),
-                snapshot_id=latest.snapshot_id + 1,
-                operation=operation,
-                committed_at=max(_now(), latest.committed_at),
-            )
-            if self._log.write(following.snapshot_id, asdict(following)):
-                return
+        self.log.publish(operation, apply)
 
     def scan(self, snapshot: Snapshot, folders: Sequence[str], *extra: Sql) -> DataFrame:
         """The rows in some folders. `extra` expressions may use Spark's `_metadata` column."""
@@ -326,14 +267,6 @@ def _text_partitions(snapshot: Snapshot) -> list[str]:
     return [name for name in snapshot.partition_by if snapshot.columns[name] == "string"]
 
 
-def _has_batch(snapshot: Snapshot, batch: BatchId) -> bool:
-    return snapshot.last_batches.get(batch.query_id, -1) >= batch.number
-
-
 def _column_types(schema: StructType | str) -> dict[str, str]:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return {column.name: column.dataType.simpleString() for column in fields}
-
-
-def _now() -> str:
-    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")

@@ -10,7 +10,7 @@ from tidegate.sources.storage import Location
 
 # Spark gives a task at least this much of a file, which is a lot of compressed JSON to parse.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
+_WORTH_SPREADING_BYTES = 2**18
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,6 +41,12 @@ def main_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_file(messages, table_path(data_dir, MAIN_TOPIC))
 
 
+def dead_letter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter topic's messages, laid out for parsing."""
+    messages = read_table(spark, data_dir, DEAD_LETTER_TOPIC)
+    return spread_small_file(messages, table_path(data_dir, DEAD_LETTER_TOPIC))
+
+
 def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the main and the dead-letter topic, told apart by a `topic` column."""
     main, dead = (
@@ -64,7 +70,7 @@ def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable letters of the dead-letter topic."""
-    return read_letters(read_table(spark, data_dir, DEAD_LETTER_TOPIC))
+    return read_letters(dead_letter_topic(spark, data_dir))
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Bringing the main job up safely, and keeping a record of it for other jobs to read."""
 
+import logging
+import time
 from dataclasses import asdict, dataclass
+from threading import Event
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import COMMIT_INTERVAL_SECONDS
@@ -16,6 +20,9 @@ from tidegate.streaming.progress import record_progress
 from tidegate.streaming.quality_job import QualityJob, Queries
 from tidegate.streaming.registry import HEARTBEAT_SECONDS, JobRegistry
 
+log = logging.getLogger(__name__)
+
+_WATCH_SECONDS = 1
 _DRILL_INTERVAL_SECONDS = 0.1
 _ATTEMPT_SCHEMA = (
     "attempt int, namespace_created boolean, table_created boolean, submitted boolean, "
@@ -68,16 +75,18 @@ class Controller:
         record_progress(self.job, queries)
         self.registry.record(queries.job_id, FINISHED)
 
-    def supervise(self, heartbeat_seconds: float = HEARTBEAT_SECONDS) -> None:
-        """Block while the job runs here, recording its state and progress. Raises if it fails."""
+    def supervise(self, stop: Event, heartbeat_seconds: float = HEARTBEAT_SECONDS) -> None:
+        """Record the job's state and progress until `stop` is set. Raises if the job fails."""
         queries = self.running_queries()
         if queries is None:
             return
+        last_heartbeat = time.monotonic()
         try:
-            while all(query.isActive for query in queries):
-                self.registry.record(queries.job_id, RUNNING)
-                queries.journal.awaitTermination(heartbeat_seconds)
-                record_progress(self.job, queries)
+            while not stop.wait(_WATCH_SECONDS) and all(query.isActive for query in queries):
+                if time.monotonic() - last_heartbeat >= heartbeat_seconds:
+                    last_heartbeat = time.monotonic()
+                    self._heartbeat(queries)
+            self._heartbeat(queries)
         finally:
             self._shut_down(queries)
         for query in queries:
@@ -106,6 +115,13 @@ class Controller:
             raise UnavailableError(f"the job ended at once: {[q.exception() for q in queries]}")
         return queries
 
+    def _heartbeat(self, queries: Queries) -> None:
+        try:
+            self.registry.record(queries.job_id, RUNNING)
+            record_progress(self.job, queries)
+        except (OSError, Py4JJavaError, PySparkException):
+            log.exception("Job %s goes on, but its progress could not be recorded", queries.job_id)
+
     def _shut_down(self, queries: Queries) -> None:
         queries.stop()
         failed = any(query.exception() for query in queries)

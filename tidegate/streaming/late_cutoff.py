@@ -15,7 +15,8 @@ from tidegate.operators.lateness import is_dropped, with_newest_seen
 from tidegate.operators.records import verdicts
 from tidegate.schemas import POSITION
 from tidegate.session import cached
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable, append_to
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable, append_to
 from tidegate.sources.storage import output_folder
 from tidegate.streaming.running_counts import TABLE_KEY, window_table
 from tidegate.streaming.runtime import each_batch, finish, judged_stream, start_query

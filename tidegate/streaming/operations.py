@@ -4,6 +4,10 @@ Each function finds the job by its `output` folder, so they may run in different
 """
 
 import logging
+import signal
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,6 @@ from tidegate.defaults import (
     WATERMARK_DELAY_MS,
 )
 from tidegate.functions import clock
-from tidegate.functions.columns import overall
 from tidegate.operators import offsets
 from tidegate.operators.job_state import RUNNING
 from tidegate.plans.lake.time_travel import write_time_travel_report
@@ -35,9 +38,6 @@ from tidegate.streaming.registry import JobRegistry
 
 log = logging.getLogger(__name__)
 
-# If every write has expired, the last one is older than any limit.
-_LAST_WRITE = f"coalesce(max(committed_at), {clock.from_epoch_millis('0')})"
-
 
 def run_job(
     spark: SparkSession,
@@ -71,8 +71,9 @@ def run_job(
     if once:
         controller.drain()
     else:
-        log.info("%s", controller.ensure_running(commit_interval_seconds))
-        controller.supervise()
+        with _stop_requests() as stop:
+            log.info("%s", controller.ensure_running(commit_interval_seconds))
+            controller.supervise(stop)
     return controller.registry.as_poll()
 
 
@@ -118,26 +119,38 @@ def job_upkeep(
         return from_records(spark, [{"status": "skipped"}], "status string")
     table = _aggregate_table(spark, output)
     # Upkeep's own commits must not make a stalled job look fresh.
-    written = own_tables.as_lake(table).snapshots.where("operation IN ('create', 'append')")
+    writes = [change for change in table.log.changes() if change.operation in ("create", "append")]
+    last_write = writes[-1].committed_at if writes else datetime.fromtimestamp(0, UTC)
     own_tables.compact(table, target_bytes)
     cutoff = datetime.now(UTC).replace(tzinfo=None) - timedelta(days=retention_days)
     freed = [{"folder": folder} for folder in own_tables.expire(table, cutoff)]
     append_to(from_records(spark, freed, "folder string"), f"{output}/deletion_list")
-    checked = (
-        table.read()
-        .selectExpr(
-            "0L AS table_id",
-            f"{table.snapshot().snapshot_id}L AS snapshot_id",
-            "count(*) AS row_count",
-            f"{clock.utc_now()} AS now",
-        )
-        .withColumn("committed_at", overall(written, _LAST_WRITE))
+    checked = table.read().selectExpr(
+        "0L AS table_id",
+        f"{table.snapshot().snapshot_id}L AS snapshot_id",
+        "count(*) AS row_count",
+        f"{clock.literal(last_write)} AS committed_at",
+        f"{clock.utc_now()} AS now",
     )
     summary = materialize(nightly.validate(checked).drop("now"))
     nightly.write_notices(summary, "job_upkeep", output)
     return summary
 
 
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """An event that SIGINT and SIGTERM set, so that the job can record its own end."""
+    stop = threading.Event()
+    may_handle = threading.current_thread() is threading.main_thread()
+    numbers = (signal.SIGINT, signal.SIGTERM) if may_handle else ()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def _source(topic: str, kafka_servers: str | None) -> Source:
     return KafkaTopic(kafka_servers, topic) if kafka_servers else FileTopic(topic)
 

@@ -17,6 +17,12 @@ from tidegate.streaming.quality_job import QualityJob, Queries
 
 COMMIT_KEY = ("job_id", "stage", "batch_id", "commit_date")
 
+PROGRESS_SCHEMA = (
+    "job_id string, stage string, batch_id bigint, triggered_at timestamp_ntz, records_in bigint, "
+    "records_out bigint, watermark timestamp_ntz, duration_ms bigint, state_rows bigint, "
+    "state_bytes bigint, dropped_late bigint, commit_date date"
+)
+
 # The parts of Spark's progress report that are kept.
 _REPORT_SCHEMA = """
     stage string, batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
@@ -54,15 +60,15 @@ def recent_commits(spark: SparkSession, queries: Queries) -> DataFrame:
 
 
 def progress_table(job: QualityJob) -> SnapshotTable:
-    """The job's progress log."""
-    return SnapshotTable(job.spark, f"{job.output}/progress")
+    """The job's progress log, which is created empty if it is absent."""
+    table = SnapshotTable(job.spark, f"{job.output}/progress")
+    table.create_if_absent(PROGRESS_SCHEMA, ["commit_date"])
+    return table
 
 
 def record_progress(job: QualityJob, queries: Queries) -> None:
     """Add the recent commits to the progress log. Calling this again adds none of them twice."""
-    commits, table = recent_commits(job.spark, queries), progress_table(job)
-    table.create_if_absent(commits.schema, ["commit_date"])
-    table.upsert(commits, COMMIT_KEY)
+    progress_table(job).upsert(recent_commits(job.spark, queries), COMMIT_KEY)
 
 
 def as_metric_samples(progress: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from tidegate.defaults import CRITICAL_RATE, MINUTE_MS, WARNING_RATE, WINDOW_MS
 from tidegate.functions.clock import duration
 from tidegate.functions.columns import named
 from tidegate.operators.alerts import traffic_light
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
 from tidegate.streaming.runtime import finish, into_table, judged_stream, start_query
 

@@ -7,7 +7,8 @@ from tidegate.operators import raw_events
 from tidegate.operators.parsing import parse_messages
 from tidegate.schemas import NAMESPACE, RAW_EVENT_SCHEMA, RAW_PARTITIONS, RAW_TABLE, TYPED_FIELDS
 from tidegate.session import cached
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable, append_to
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable, append_to
 from tidegate.sources.storage import output_folder
 from tidegate.sources.topics import FileTopic
 from tidegate.streaming.runtime import each_batch, finish, start_query

@@ -12,7 +12,8 @@ from tidegate.operators.gates import judge_messages
 from tidegate.schemas import MAIN_TOPIC, POSITION, TABLE_SCHEMAS
 from tidegate.session import cached
 from tidegate.sources import tables
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import materialize, output_folder
 from tidegate.sources.topics import RECORD_SCHEMA, FileTopic
 from tidegate.streaming.runtime import each_batch, finish, start_query

@@ -10,7 +10,8 @@ from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
 from tidegate.operators.gates import judge_messages
 from tidegate.session import default_settings, forced_settings, runs_locally
-from tidegate.sources.snapshot_table import BatchId, SnapshotTable
+from tidegate.sources.snapshot_log import BatchId
+from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.topics import FileTopic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
