@@ -1,5 +1,7 @@
 """What the batch jobs leave behind besides their result, and what a second run does to it."""
 
+import json
+
 import pytest
 
 from tests.support import (
@@ -203,6 +205,33 @@ def test_mended_events_are_republished_and_the_rest_get_a_new_reason(spark, tmp_
     assert new_gates == [row.new_gate for row in outcomes[2:]]
 
 
+def mend_plainly(text):
+    try:
+        sent = json.loads(text)
+    except ValueError:
+        return text
+    if not isinstance(sent, dict):
+        return text
+    for name in ("event_type", "device_type"):
+        if name in sent and not isinstance(sent[name], list):
+            sent[name] = str(sent[name]).strip(" ").encode().lower().decode()
+    if not isinstance(sent.get("duration_ms"), int) or sent["duration_ms"] < 0:
+        sent["duration_ms"] = None
+    return json.dumps(sent)
+
+
+def test_repair_agrees_with_mending_by_hand_and_judging_afresh(spark, odd_dir, tmp_path):
+    mended = [
+        message(row["msg_offset"], mend_plainly(text), row["arrived_at"], row["partition_id"])
+        for row in SqlResults(odd_dir)["readable_letters"].to_pylist()
+        if (text := row["event"]) is not None
+    ]
+    judged = SqlResults(write_tables(tmp_path, page_events=mended))["judged_messages"]
+    outcomes = recovery.dlq_repair_replay(spark, odd_dir).drop("old_prefix")
+    outcomes = outcomes.withColumnsRenamed({"new_gate": "gate", "recovered": "passed"})
+    assert_same_rows(outcomes, judged.select(outcomes.columns))
+
+
 def test_exported_events_read_back_as_the_same_events(spark, odd_dir, output):
     exported = reading.serialize_valid_events(spark, odd_dir, output).drop("event_json")
     assert_same_rows(exported, SqlResults(odd_dir)["valid_messages"].select(exported.columns))

@@ -5,6 +5,8 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.support import (
     DAY,
     HOUR,
@@ -44,11 +46,13 @@ def test_heavy_senders_are_found_among_far_more_keys_than_are_tracked(spark):
         assert abs(row.approx_messages - exact[row.msg_key]) <= 0.001 * exact.total()
 
 
-def test_lateness_quantiles_are_lags_of_nearly_the_right_rank(spark, sample_dir):
-    valid, lags = SqlResults(sample_dir)["valid_messages"], defaultdict(list)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_lateness_quantiles_are_lags_of_nearly_the_right_rank(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    valid, lags = SqlResults(folder)["valid_messages"], defaultdict(list)
     for row in valid.select(["device_type", "lag_ms"]).to_pylist():
         lags[row["device_type"]].append(int(row["lag_ms"]))
-    estimates = watermarks.approx_lateness_quantiles(spark, sample_dir).collect()
+    estimates = watermarks.approx_lateness_quantiles(spark, folder).collect()
     assert len(estimates) == 5 * len(lags)
     for device, per_mille, messages, lag in estimates:
         ordered, slack = sorted(lags[device]), 0.0005 * messages + 1

@@ -2,7 +2,7 @@
 
 import json
 import time
-from threading import Event
+from threading import Event, Timer
 
 import pytest
 
@@ -15,7 +15,7 @@ from tidegate.sources.storage import RecordLog
 from tidegate.sources.topics import LATEST, FileTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from tidegate.streaming import operations, resume
 from tidegate.streaming.controller import Controller, UnavailableError, controller_start
-from tidegate.streaming.progress import progress_table
+from tidegate.streaming.progress import progress_table, stream_progress_log
 from tidegate.streaming.quality_job import QualityJob
 from tidegate.streaming.registry import LEASE_SECONDS
 from tidegate.streaming.visits import stream_user_sessions
@@ -124,6 +124,27 @@ def test_the_controller_fails_clearly_without_its_input_or_output(spark, job, tm
         Controller(QualityJob(spark, job.source, f"{tmp_path}/a_file/below")).ensure_running()
 
 
+def test_the_controller_can_wait_for_its_input(spark, tmp_path, output):
+    job = QualityJob(spark, FileTopic.in_folder(str(tmp_path)), output)
+    Timer(1, add_rows, [tmp_path, MAIN_TOPIC, []]).start()
+    controller = Controller(job, wait_seconds=60)
+    assert controller.ensure_running().submitted
+    controller.stop()
+
+
+def test_the_progress_log_accounts_for_what_each_stage_wrote(spark, job, tmp_path, output):
+    log = stream_progress_log(spark, str(tmp_path), output)
+    totals = log.groupBy("stage").sum("records_in", "records_out").collect()
+    assert sorted(totals) == [
+        ("dead_letters", 5, 1),
+        ("gate_metrics", 5, 5),
+        ("journal", 5, 5),
+        ("windows", 5, 1),
+    ]
+    last = log.where("stage = 'windows'").orderBy("batch_id").collect()[-1]
+    assert (last.watermark, last.state_rows) == (NOW + 5 * MINUTE, 1)
+
+
 def test_a_job_in_another_application_is_left_alone_until_it_falls_silent(spark, job):
     claim_from_elsewhere(job, seconds_ago=1)
     startup = Controller(job).ensure_running()

@@ -34,6 +34,7 @@ _OPTIONS = {
     "table_format": (str, "format in which the catalog table is created"),
     "start_position": (str, "earliest or latest; only counts at the first start"),
     "commit_interval_seconds": (float, "time between commits"),
+    "wait_seconds": (float, "how long to wait for the topic to become available"),
     "once": (bool, "process the backlog, then stop"),
     "even_if_stopped": (bool, "go ahead although the job is not running"),
     "statement": (str, "Spark SQL statement"),
@@ -48,6 +49,9 @@ _OPTIONS = {
     "limit": (int, "length of each ranking"),
     "target_bytes": (int, "file size that compaction aims for"),
     "retention_days": (int, "age beyond which snapshots expire"),
+    "max_rows": (int, "row count beyond which a table fails validation"),
+    "max_age_ms": (int, "snapshot age beyond which a table fails validation"),
+    "undo_hours": (int, "how far to roll back"),
     "snapshot_id": (int, "snapshot to read"),
     "as_of": (datetime.fromisoformat, "past time to read at, ISO 8601, UTC unless it has a zone"),
     "now": (datetime.fromisoformat, "time that ages count from; by default the newest commit's"),

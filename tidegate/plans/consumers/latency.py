@@ -16,7 +16,7 @@ _REPORT_KEY = ["consumer_group", "hour_start"]
 
 
 def message_latencies(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """For each message and each group on its topic, the `latency_ms`; null if never committed past.
+    """Per message and group on its topic, the `latency_ms`; null if never committed past.
 
     Messages and commits are laid on one line by falling offset, where the earliest commit beyond
     a message is a running minimum. No message is ever paired with the commits that follow it.
@@ -27,8 +27,8 @@ def message_latencies(messages: DataFrame, commits: DataFrame) -> DataFrame:
     waiting = messages.join(readers, list(PARTITION)).selectExpr(
         *READER, "msg_offset AS position", "arrived_at", "true AS is_message"
     )
-    marks = commits.selectExpr(
-        *READER, "committed_offset AS position", "committed_at", "false AS is_message"
+    marks = commits.groupBy(*READER, *named(position="committed_offset")).agg(
+        *named(committed_at="min(committed_at)", is_message="false")
     )
     rising = Ordering.by_counter(READER, "position", "is_message")
     line = waiting.unionByName(marks, allowMissingColumns=True)

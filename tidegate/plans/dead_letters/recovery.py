@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.defaults import MINUTE_MS, SECOND_MS
+from tidegate.defaults import SECOND_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.operators import gates
@@ -80,8 +80,8 @@ def audit_recovery(letters: DataFrame, judged: DataFrame) -> DataFrame:
     line = waiting.unionByName(resent, allowMissingColumns=True).selectExpr(
         "*", "reason_prefix IS NULL AS is_message"
     )
-    minute = clock.period_number("arrived_at", MINUTE_MS)
-    falling = Ordering(["event_id"], ["arrived_at", "is_message"], minute).reversed()
+    second = clock.period_number("arrived_at", SECOND_MS)
+    falling = Ordering(["event_id"], ["arrived_at", "is_message"], second).reversed()
     return (
         with_running(line, falling, resent_at=("min", "if(is_message, arrived_at, NULL)"))
         .where("NOT is_message")

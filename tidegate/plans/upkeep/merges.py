@@ -97,9 +97,13 @@ def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = No
     history = raw_events.with_ingested_day(tables.stored_events(spark, data_dir))
     # Stored on its own, this side of the joins below lets Spark split a much-repeated id.
     actions = materialize(plan_merge(events, history if is_first_merge else table.read()))
+
+    def with_source(target: DataFrame) -> DataFrame:
+        return target.join(actions, "event_id", "left_anti").unionByName(source)
+
     if is_first_merge:
-        table.overwrite(history.join(actions, "event_id", "left_anti").unionByName(source))
+        table.overwrite(with_source(history))
     else:
-        table.upsert(source, ["event_id"])
+        table.rewrite_matching(actions, ["event_id"], with_source)
     merged = table.read().select(*_REPORTED_COLUMNS)
     return merged.join(actions, "event_id", "left").fillna({"action": "kept"})

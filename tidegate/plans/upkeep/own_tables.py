@@ -3,8 +3,6 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
-
 from tidegate.defaults import TARGET_FILE_BYTES
 from tidegate.functions.sql_text import Sql
 from tidegate.operators.compaction import lay_out, plan_compaction

@@ -45,10 +45,13 @@ class Startup:
 
 
 class Controller:
-    """Starts, watches and stops one job, and keeps its `registry` up to date."""
+    """Starts, watches and stops one job, and keeps its `registry` up to date.
 
-    def __init__(self, job: QualityJob) -> None:
-        self.job = job
+    An input that is not there yet, as when everything boots at once, is given `wait_seconds`.
+    """
+
+    def __init__(self, job: QualityJob, wait_seconds: float = 0) -> None:
+        self.job, self.wait_seconds = job, wait_seconds
         self.registry = JobRegistry(job.spark, job.output)
 
     def running_queries(self) -> Queries | None:
@@ -99,8 +102,11 @@ class Controller:
 
     def _prepare(self) -> tuple[bool, bool]:
         """Check the input; create the namespace and the table, telling whether each had to be."""
-        if not self.job.source.is_available(self.job.spark):
-            raise UnavailableError(f"the input is unavailable: {self.job.source}")
+        deadline = time.monotonic() + self.wait_seconds
+        while not self.job.source.is_available(self.job.spark):
+            if time.monotonic() >= deadline:
+                raise UnavailableError(f"the input is unavailable: {self.job.source}")
+            time.sleep(_WATCH_SECONDS)
         try:
             return Location(self.job.spark, self.job.output).make_folder(), self.job.create_table()
         except (OSError, Py4JJavaError) as error:

@@ -50,6 +50,7 @@ def run_job(
     start_position: str = EARLIEST,
     commit_interval_seconds: float = COMMIT_INTERVAL_SECONDS,
     delay_ms: int = WATERMARK_DELAY_MS,
+    wait_seconds: float = 0,
     once: bool = False,
 ) -> DataFrame:
     """Run the main job until it is stopped, unless it runs already; return its recorded state."""
@@ -67,7 +68,7 @@ def run_job(
         dead_letters_to=letters,
         counts_to=CatalogTable(spark, catalog_table, table_format) if catalog_table else None,
     )
-    controller = Controller(job)
+    controller = Controller(job, wait_seconds)
     if once:
         controller.drain()
     else:
