@@ -7,6 +7,7 @@ import pytest
 from tests import odd_tables
 from tests.support import SqlResults, add_rows, assert_same_rows, side_by_side
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
+from tidegate.sources import topics
 from tidegate.streaming import (
     late_cutoff,
     rate_alerts,
@@ -65,3 +66,13 @@ def runs(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMING_JOBS, ids=lambda job: job.__name__)
 def test_a_restart_and_a_replayed_batch_change_nothing(job, runs, expected):
     assert_same_rows(runs[job].result(), expected[job.__name__])
+
+
+def test_a_large_backlog_is_loaded_in_steps(spark, tmp_path, output, expected, monkeypatch):
+    monkeypatch.setattr(topics, "_STEP_BYTES_PER_CORE", 1)
+    messages = odd_tables.build()[MAIN_TOPIC]
+    for part in (messages[500:], messages[:500]):
+        add_rows(tmp_path, MAIN_TOPIC, part)
+    loaded = raw_ingest.raw_events_ingest(spark, str(tmp_path), output)
+    assert_same_rows(loaded, expected["raw_events_ingest"])
+    assert raw_ingest.raw_table(spark, output).snapshot().snapshot_id == 2

@@ -19,7 +19,7 @@ from tidegate.operators.alerts import as_notices
 from tidegate.operators.commits import new_snapshots, next_commits, publish_lists
 from tidegate.operators.compaction import lay_out, plan_compaction
 from tidegate.operators.job_state import RUNNING, latest_polls
-from tidegate.plans.upkeep.retention import count_expired, decide_expiry, kept_snapshots
+from tidegate.plans.upkeep.retention import IS_EXPIRED, count_expired, decide_expiry
 from tidegate.schemas import AGGREGATE_COLUMNS, AGGREGATE_TABLE
 from tidegate.sources.lake import Lake
 from tidegate.sources.snapshot_table import SnapshotTable, append_to
@@ -74,10 +74,10 @@ def validate_snapshot(
 
 def compact_tables(
     lake: Lake, commits: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES
-) -> tuple[Lake, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Write the current rows of the tables in `commits` to `path`, in files of the target size.
 
-    Returns what this adds to the lake (`replace` snapshots, files and rows), and the plan.
+    Returns the plan, and the new files with the `row_count` read back from each.
     """
     files = lake.files_at(commits).selectExpr(
         "file_id",
@@ -95,25 +95,22 @@ def compact_tables(
     )
     arranged = lay_out(planned, _FOLDERS, total_bytes, target_bytes)
     table = SnapshotTable.like(arranged, path, _FOLDERS)
-    staged = table.stage(arranged)
-    table.commit("replace", staged, table.snapshot().folders)
-
-    written = table.scan(
-        table.snapshot(),
-        staged,
-        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id",
-        "_metadata.file_path",
-        "_metadata.file_size AS size_bytes",
+    table.commit("replace", table.stage(arranged), table.snapshot().folders)
+    return plan.select("folder.*", "*"), materialize(_read_back(table))
+
+
+def with_files_replaced(lake: Lake, commits: DataFrame, new_files: DataFrame) -> Lake:
+    """The lake with a `replace` snapshot per commit, at which just the new files are live."""
+    numbers = commits.select("table_id", "next_seq")
+    ended = lake.files.join(numbers, "table_id", "left").withColumn(
+        "removed_seq", F.coalesce("removed_seq", "next_seq")
     )
-    new_files = (
-        written.select("file_id", "file_path", "size_bytes", *_FOLDERS)
-        .distinct()
-        .withColumnsRenamed({"file_event_type": "event_type", "file_event_date": "event_date"})
-        .join(commits.selectExpr("table_id", "next_seq AS added_seq"), "table_id")
-        .withColumn("removed_seq", F.lit(None).cast("bigint"))
+    added = new_files.join(numbers.toDF("table_id", "added_seq"), "table_id")
+    return replace(
+        lake,
+        snapshots=lake.snapshots.unionByName(new_snapshots(commits, "replace")),
+        files=ended.unionByName(added, allowMissingColumns=True).select(*lake.files.columns),
     )
-    rows = written.select(*lake.rows.columns)
-    return Lake(new_snapshots(commits, "replace"), new_files, rows), plan.select("folder.*", "*")
 
 
 def maintain(
@@ -130,26 +127,19 @@ def maintain(
         .selectExpr("*", f"job_status <=> '{RUNNING}' AS is_running")
     )
     commits = tables.where("is_running AND snapshot_id IS NOT NULL")
-    added, plan = compact_tables(lake, commits, f"{output}/{AGGREGATE_TABLE}", target_bytes)
+    plan, new_files = compact_tables(lake, commits, f"{output}/{AGGREGATE_TABLE}", target_bytes)
 
     decisions = decide_expiry(lake, retention_days).join(commits, "table_id", "left_semi")
-    untouched = lake.snapshots.join(commits, "table_id", "left_anti")
-    replaced = (
-        lake.files.join(commits.select("table_id", "next_seq"), "table_id", "left")
-        .withColumn("removed_seq", F.coalesce("removed_seq", "next_seq"))
-        .select(*lake.files.columns)
-    )
-    changed = replace(
-        added,
-        snapshots=added.snapshots.unionByName(kept_snapshots(decisions)).unionByName(untouched),
-        files=replaced.unionByName(added.files),
-    )
-    read_back = publish_lists(changed, output).current_row_counts()
+    expired = materialize(decisions.where(IS_EXPIRED))
+    kept = replace(lake, snapshots=lake.snapshots.join(expired, "snapshot_id", "left_anti"))
+    published = publish_lists(with_files_replaced(kept, commits, new_files), output)
 
+    live = new_files.join(published.current_files(), "file_id", "left_semi")
+    sizes = live.groupBy("table_id").agg(*named(row_count="sum(row_count)"))
     planned = plan.groupBy("table_id").agg(
         *named(files_before="sum(files_before)", files_planned="sum(files_after)")
     )
-    for counts in (planned, count_expired(decisions), read_back):
+    for counts in (planned, count_expired(expired), sizes):
         tables = tables.join(counts, "table_id", "left")
     return validate(tables.fillna(0, list(_COUNTS))).selectExpr(
         "table_id",
@@ -188,3 +178,21 @@ def nightly_maintenance(
     summary = materialize(maintain(lake, polls, output, target_bytes, retention_days))
     write_notices(summary, job, output)
     return summary
+
+
+def _read_back(table: SnapshotTable) -> DataFrame:
+    snapshot = table.snapshot()
+    rows = table.scan(snapshot, snapshot.folders, "_metadata.file_path", "_metadata.file_size")
+    return (
+        rows.groupBy("file_path", "file_size", *_FOLDERS)
+        .count()
+        .selectExpr(
+            "shiftrightunsigned(xxhash64(file_path), 1) AS file_id",
+            "table_id",
+            "file_path",
+            "file_event_type AS event_type",
+            "file_event_date AS event_date",
+            "file_size AS size_bytes",
+            "count AS row_count",
+        )
+    )

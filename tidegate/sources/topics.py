@@ -4,7 +4,7 @@ A topic is either files on shared storage or a Kafka topic. The latter needs Spa
 `spark-sql-kafka-0-10` package on the class path.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +23,8 @@ LATEST = "latest"
 
 RECORD_SCHEMA = "partition_id bigint, msg_offset bigint, value string"
 
+_STEP_BYTES_PER_CORE = 2**29
+
 
 @dataclass(frozen=True)
 class FileTopic:
@@ -30,13 +32,21 @@ class FileTopic:
 
     path: str
     schema: str = TABLE_SCHEMAS[MAIN_TOPIC]
-    max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str, name: str = MAIN_TOPIC) -> "FileTopic":
         """The topic of that name in a data folder."""
         return cls(table_path(data_dir, name), TABLE_SCHEMAS[name])
 
+    def in_steps(self, spark: SparkSession) -> "FileTopic":
+        """The same topic, with a large backlog cut into batches that fit the cluster's memory.
+
+        Files then come by their age, so this only suits jobs to which order does not matter.
+        """
+        cores = spark.sparkContext.defaultParallelism
+        return replace(self, max_bytes_per_batch=cores * _STEP_BYTES_PER_CORE)
+
     def is_available(self, spark: SparkSession) -> bool:
         """Whether the topic exists."""
         return Location(spark, self.path).exists()
@@ -54,8 +64,8 @@ class FileTopic:
         under `checkpoint`, so files that arrive while the job is down are still read.
         """
         reader = spark.readStream.schema(self.schema)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         folder, _, name = self.path.rpartition("/")
         # A file stream accepts a single file only as a pattern.
         is_file = Location(spark, self.path).file_size() is not None

@@ -43,23 +43,19 @@ class LateCutoffJob:
         return start_query(self.spark, writer, checkpoint, interval_seconds)
 
     def process(self, events: DataFrame, batch: BatchId) -> None:
-        """Handle one batch. The watermarks are stored last, so a replay cuts the same messages."""
+        """Handle one batch. The watermarks move last, so a replay cuts the same messages."""
         if self._newest.has_batch(batch):
             return
         carried = self._newest.read()
         with cached(events):
-            marked = (
-                with_newest_seen(events)
-                .join(carried.toDF("partition_id", "carried_ms"), "partition_id", "left")
-                .selectExpr(*events.columns, "greatest(newest_ms, carried_ms) AS newest_ms")
-            )
-            with cached(marked):
+            times = carried.unionByName(events.select(*carried.columns))
+            newest = times.groupBy("partition_id").agg(*named(timestamp_ms="max(timestamp_ms)"))
+            staged = self._newest.stage(newest)
+            with cached(_with_watermarks(events, carried)) as marked:
                 late = marked.where(is_dropped()).drop("window_ms", "user_key")
                 append_to(late, f"{self.output}/late_events", batch)
                 self._count(marked.where(f"NOT {is_dropped()}"), batch)
-            times = carried.unionByName(events.select(*carried.columns))
-            newest = times.groupBy("partition_id").agg(*named(timestamp_ms="max(timestamp_ms)"))
-            self._newest.overwrite(newest, batch)
+        self._newest.commit("overwrite", staged, self._newest.snapshot().folders, batch)
 
     def _count(self, on_time: DataFrame, batch: BatchId) -> None:
         """Store the batch's users per window, and count again the windows that it touched."""
@@ -84,3 +80,12 @@ def stream_late_drop_windows(
     job = LateCutoffJob(spark, output_folder(spark, "stream_late_drop_windows", output))
     finish(job.start(judged_stream(spark, data_dir)))
     return job.counts.read().drop("event_date")
+
+
+def _with_watermarks(events: DataFrame, carried: DataFrame) -> DataFrame:
+    """Add `newest_ms`, from the batch's earlier messages and from the batches before it."""
+    return (
+        with_newest_seen(events)
+        .join(carried.toDF("partition_id", "carried_ms"), "partition_id", "left")
+        .selectExpr(*events.columns, "greatest(newest_ms, carried_ms) AS newest_ms")
+    )

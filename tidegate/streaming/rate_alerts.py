@@ -57,5 +57,5 @@ def stream_reject_rate_alerts(
 ) -> DataFrame:
     """Stream the topic through the sliding reject rate, and return the standing alerts."""
     output = output_folder(spark, "stream_reject_rate_alerts", output)
-    finish(start_rate_alerts(judged_stream(spark, data_dir), output, threshold))
+    finish(start_rate_alerts(judged_stream(spark, data_dir, in_steps=True), output, threshold))
     return SnapshotTable(spark, f"{output}/rate_alerts").read().drop("alert_date")

@@ -39,7 +39,7 @@ def start_raw_ingest(
 def raw_events_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the messages that are not loaded yet, and return the table with `extra` summarized."""
     output = output_folder(spark, "raw_events_ingest", output)
-    finish(start_raw_ingest(FileTopic.in_folder(data_dir).stream(spark), output))
+    finish(start_raw_ingest(FileTopic.in_folder(data_dir).in_steps(spark).stream(spark), output))
     summary = ("size(extra) AS extra_keys", "extra['ua'] AS ua")
     rows = raw_table(spark, output).read()
     return rows.selectExpr(*TYPED_FIELDS, *summary, "ingested_at", "ingested_day")

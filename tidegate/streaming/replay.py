@@ -13,6 +13,9 @@ from tidegate.sources.topics import FileTopic
 
 REPLAY_BATCHES = 3
 
+# A stretch of a time-ordered topic lands in few files. Small row groups let all cores share them.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def replay(messages: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Iterator[FileTopic]:
     """Copy the messages, unchanged, to a topic in `folder`, and yield that after each stretch.
@@ -33,5 +36,5 @@ def replay(messages: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> I
     bounds = [clock.literal(first + span * step / batches) for step in range(batches + 1)]
     for start, end in pairwise(bounds):
         stretch = messages.where(f"arrived_at >= {start} AND arrived_at < {end}")
-        stretch.write.mode("append").parquet(folder)
+        stretch.write.option("parquet.block.size", _ROW_GROUP_BYTES).mode("append").parquet(folder)
         yield topic

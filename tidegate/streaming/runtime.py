@@ -34,9 +34,10 @@ BatchHandler = Callable[[DataFrame, BatchId], None]
 _STARTING = threading.Lock()
 
 
-def judged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_stream(spark: SparkSession, data_dir: str, in_steps: bool = False) -> DataFrame:
     """The main topic of a data folder as a stream, parsed and judged by the standard gates."""
-    return judge_messages(FileTopic.in_folder(data_dir).stream(spark))
+    topic = FileTopic.in_folder(data_dir)
+    return judge_messages((topic.in_steps(spark) if in_steps else topic).stream(spark))
 
 
 def counted(stream: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def dead_letter_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Route the topic's rejected messages to `dead_letters`, and return those letters decoded."""
     output = output_folder(spark, "dead_letter_stream", output)
     destination = RecordFolder(f"{output}/dead_letters")
-    finish(start_dead_letters(judged_stream(spark, data_dir), destination, output))
+    finish(start_dead_letters(judged_stream(spark, data_dir, in_steps=True), destination, output))
     return records.decode_dead_letters(destination.read(spark))
 
 
@@ -39,5 +39,5 @@ def stream_gate_metrics(spark: SparkSession, data_dir: str, output: str | None =
     """Write one metric per message to `gate_metrics`, and return those records decoded."""
     output = output_folder(spark, "stream_gate_metrics", output)
     destination = RecordFolder(f"{output}/gate_metrics")
-    finish(start_gate_metrics(judged_stream(spark, data_dir), destination, output))
+    finish(start_gate_metrics(judged_stream(spark, data_dir, in_steps=True), destination, output))
     return records.decode_metrics(destination.read(spark))
