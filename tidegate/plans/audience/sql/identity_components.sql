@@ -5,10 +5,16 @@ WITH RECURSIVE visits AS (
     FROM passing_events),
 offers (user_id, label) AS (
     SELECT DISTINCT user_id, user_id FROM visits
-    UNION
-    SELECT other.user_id, offers.label
-    FROM offers JOIN visits AS own USING (user_id) JOIN visits AS other USING (session_id)
-    WHERE offers.label < other.user_id),
+    UNION ALL
+    SELECT user_id, min(offered)
+    FROM (
+        SELECT
+            user_id,
+            label,
+            if(session_id IS NULL, label, min(label) OVER (PARTITION BY session_id)) AS offered
+        FROM offers JOIN visits USING (user_id))
+    GROUP BY user_id, label
+    QUALIFY bool_or(min(offered) < label) OVER ()),
 identities AS (SELECT user_id, min(label) AS identity_id FROM offers GROUP BY user_id),
 sizes AS (
     SELECT

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.defaults import SECOND_MS, WATERMARK_DELAY_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import OFFSET_ORDER, Ordering, with_neighbour, with_running
 from tidegate.schemas import MAIN_TOPIC, POSITION
 from tidegate.sources.storage import materialize
@@ -52,10 +53,9 @@ def _with_other_messages(spells: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     # Exact times matter only within a second that holds a reading; the rest is counted per second.
     read_seconds = readings.selectExpr(f"{_SECOND} AS second", "true AS is_read").distinct()
+    timed = arrivals.selectExpr("partition_id", f"{clock.epoch_micros('arrived_at')} AS micros")
     counts = (
-        arrivals.selectExpr("partition_id", f"{clock.epoch_micros('arrived_at')} AS micros")
-        .selectExpr("*", f"{_SECOND} AS second")
-        .join(read_seconds, "second", "left")
+        join_summary(timed.selectExpr("*", f"{_SECOND} AS second"), read_seconds, "second", "left")
         .selectExpr(
             "explode(array(NULL, partition_id)) AS scope", "if(is_read, micros, second) AS micros"
         )
