@@ -1,4 +1,7 @@
-"""What the batch jobs leave behind besides their result, and what a second run does to it."""
+"""What the batch jobs leave behind besides their result, and what a second run does to it.
+
+The broken payloads here are made up for the tests.
+"""
 
 import json
 
@@ -23,7 +26,7 @@ from tests.support import (
 )
 from tidegate.operators import raw_events, records
 from tidegate.operators.gates import judge_messages
-from tidegate.plans.dead_letters import archive, monitor, recovery
+from tidegate.plans.dead_letters import archive, monitor, reasons, recovery
 from tidegate.plans.lake import time_travel
 from tidegate.plans.monitoring import dashboard, health
 from tidegate.plans.payloads import reading
@@ -173,6 +176,13 @@ def test_the_dead_letter_check_alerts_only_above_its_threshold(spark, tmp_path,
     assert alert.fields == {"dlq_rate": "0.2", "threshold": "0.05", "top_reasons": "check_schema=1"}
 
 
+def test_the_newest_letters_are_found_behind_any_number_of_malformed_ones(spark, tmp_path):
+    contents = [letter("{}", "check_schema:x")] * 4 + [b"{"] * 100 + [letter("{}", "last")]
+    messages = [message(n, content, NOW + n * MINUTE) for n, content in enumerate(contents)]
+    sample = reasons.dlq_latest_sample(spark, write_tables(tmp_path, dlq_events=messages), size=3)
+    assert [row.msg_offset for row in sorted(sample.collect())] == [104, 3, 2]
+
+
 def test_the_archive_accounts_for_every_message(spark, odd_dir, output):
     copies = archive.dlq_archive_load(spark, odd_dir, output).selectExpr("sum(copies)").first()[0]
     received = tables.read_table(spark, odd_dir, DEAD_LETTER_TOPIC).count()

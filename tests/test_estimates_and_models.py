@@ -62,6 +62,15 @@ def test_lateness_quantiles_are_lags_of_nearly_the_right_rank(spark, request, ta
         assert first - slack <= messages * per_mille / 1000 <= last + slack
 
 
+def test_lateness_quantiles_hold_for_far_more_lags_than_a_sketch_keeps(spark):
+    count = 2_000_000
+    judged = spark.range(count, numPartitions=6).selectExpr(
+        "true AS passed", "'tv' AS device_type", "0 AS timestamp_ms", f"id * 7 % {count} AS now_ms"
+    )
+    for row in watermarks.estimate_lateness(judged).collect():
+        assert abs(row.lag_ms - count * row.per_mille / 1000) <= 0.0005 * count
+
+
 def test_daily_and_weekly_users_come_from_the_stored_sketches(spark, tmp_path, output):
     chance = random.Random(4)
     events = [

@@ -54,6 +54,10 @@ def test_the_metric_name_is_pushed_to_the_scan(plan_of):
     assert "EqualTo(metric_name,records_out)" in plan_of(job_metrics.events_per_second)
 
 
+def test_the_newest_letters_are_read_from_the_end_of_the_topic(plan_of):
+    assert "GreaterThanOrEqual(arrived_at," in plan_of(reasons.dlq_latest_sample)
+
+
 def test_samples_are_cut_before_any_shuffle(plan_of):
     assert steps(plan_of(reasons.dlq_latest_sample), "TakeOrderedAndProject") == 1
     assert "100, Partial" in plan_of(reasons.dlq_stratified_sample)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.sql_text import Sql
 
+# Grouping by this first merges sketches in two steps, so no task has to merge one from every task.
+MERGE_GROUP: Sql = "spark_partition_id() % 256 AS merge_group"
+
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, or 0 where there is no whole."""

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import HOUR_MS
-from tidegate.functions.columns import named, overall
+from tidegate.functions.columns import MERGE_GROUP, named, overall
 from tidegate.functions.sql_text import Sql
 from tidegate.schemas import EVENT_TYPES, MAIN_TOPIC
 from tidegate.sources.storage import materialize
@@ -13,9 +13,6 @@ from tidegate.sources.tables import passing_events, read_table
 
 HEAVY_SHARE = 0.0015
 
-# Summaries are merged in this many groups first, so no task has to merge one from every task.
-_MERGE_GROUPS = 256
-
 AUTOMATED_SCORE = 0.6
 
 # A user with this many events is half believed to be what the three signals say.
@@ -31,7 +28,7 @@ def find_heavy_senders(messages: DataFrame, min_share: float = HEAVY_SHARE) -> D
     tracked, most_reported = math.ceil(10 / min_share), math.ceil(2 / min_share)
     summaries = (
         messages.where("msg_key IS NOT NULL")
-        .selectExpr("msg_key", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .selectExpr("msg_key", MERGE_GROUP)
         .groupBy("merge_group")
         .agg(*named(n="count(*)", summary=f"approx_top_k_accumulate(msg_key, {tracked})"))
     )

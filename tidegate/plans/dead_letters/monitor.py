@@ -14,7 +14,6 @@ from tidegate.functions import clock
 from tidegate.functions.columns import named, overall
 from tidegate.operators import offsets
 from tidegate.operators.alerts import as_notices, traffic_light
-from tidegate.operators.letters import read_letters
 from tidegate.plans.dead_letters.reasons import count_reasons, newest_letters
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
 from tidegate.sources import tables
@@ -33,13 +32,13 @@ def check_dead_letters(
     group: str = CONSUMER_GROUP,
 ) -> DataFrame:
     """One row: the dead letters' share of a group's lag, and the top reasons of the newest ones."""
-    letters = read_letters(messages.where(f"topic = '{DEAD_LETTER_TOPIC}'"))
+    letters = newest_letters(messages.where(f"topic = '{DEAD_LETTER_TOPIC}'"))
     # The sample has at most 200 letters, which bounds the list of its reasons.
     ranked = "array_sort(collect_list(struct(-letters AS order, reason_prefix, letters)))"
     label = "reason -> reason.reason_prefix || '=' || reason.letters"
     top = f"array_join(transform(slice({ranked}, 1, {TOP_REASONS}), {label}), ',')"
     sample = overall(
-        count_reasons(newest_letters(letters)),
+        count_reasons(letters),
         f"struct(coalesce(sum(letters), 0) AS sample_size, {top} AS top_reasons)",
     )
     return (

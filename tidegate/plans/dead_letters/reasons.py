@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.defaults import HOUR_MS, SECOND_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named, overall, ratio
+from tidegate.operators.letters import read_letters
 from tidegate.operators.ordered import top_per_group, with_rank
-from tidegate.schemas import POSITION
+from tidegate.schemas import DEAD_LETTER_TOPIC, POSITION
 from tidegate.sources import tables
 from tidegate.sources.storage import materialize
 
@@ -15,6 +16,9 @@ SAMPLE_SIZE_PER_REASON = 100
 
 _ARRIVAL_ORDER = ["arrived_at", *POSITION]
 
+# The newest letters are first looked for among this many times as many messages.
+_SEARCH_FACTOR = 5
+
 
 def count_reasons(letters: DataFrame) -> DataFrame:
     """The number of `letters` per reason prefix."""
@@ -50,15 +54,24 @@ def dlq_reason_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons_by_hour(tables.dead_letters(spark, data_dir))
 
 
-def newest_letters(letters: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """The `size` letters that arrived last."""
+def newest_letters(messages: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """The `size` readable letters that arrived last.
+
+    Only the end of the topic is parsed. If that holds too few letters, all of the topic is.
+    """
+    times = messages.select("arrived_at").orderBy("arrived_at", ascending=False)
+    since = times.limit(_SEARCH_FACTOR * size).selectExpr("min(arrived_at)").first()[0]
+    letters = read_letters(messages.where(f"arrived_at >= {clock.literal(since)}"))
+    if letters.count() < size:
+        letters = read_letters(messages)
     return letters.orderBy(_ARRIVAL_ORDER, ascending=False).limit(size)
 
 
 def dlq_latest_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """The newest readable dead letters, numbered from the very newest."""
     newest_first = ", ".join(f"{column} DESC" for column in _ARRIVAL_ORDER)
-    return newest_letters(tables.dead_letters(spark, data_dir), size).selectExpr(
+    messages = tables.read_table(spark, data_dir, DEAD_LETTER_TOPIC)
+    return newest_letters(messages, size).selectExpr(
         f"row_number() OVER (ORDER BY {newest_first}) AS rank_no",
         *POSITION,
         "arrived_at",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import HOUR_MS, MAX_LEAD_MS, SECOND_MS, WATERMARK_DELAY_MS
 from tidegate.functions import clock
-from tidegate.functions.columns import named
+from tidegate.functions.columns import MERGE_GROUP, named
 from tidegate.operators.gates import READABLE
 from tidegate.operators.lateness import is_dropped, overdue_ms, with_newest_seen
 from tidegate.operators.parsing import ungated_time_ms
@@ -22,8 +22,8 @@ from tidegate.sources.storage import materialize
 CANDIDATE_DELAYS_SECONDS = (0, 30, 120, 600, 3600, 21600, 86400)
 QUANTILES_PER_MILLE = (500, 900, 950, 990, 999)
 
-# A quantile's rank is off by at most one in this many messages.
-_QUANTILE_ACCURACY = 20_000
+# A KLL sketch of this size takes under a megabyte, and is off by about 1 rank in 10,000 at most.
+_SKETCH_SIZE = 2**15
 
 # Only valid messages move the watermark.
 _VALID_TIME = "if(passed, timestamp_ms, NULL) AS timestamp_ms"
@@ -143,12 +143,16 @@ def estimate_lateness(
 ) -> DataFrame:
     """Quantiles of the valid messages' lag per device, from a mergeable summary of bounded size."""
     fractions = ", ".join(f"{quantile / 1000}D" for quantile in per_mille)
-    lags = f"percentile_approx(now_ms - timestamp_ms, array({fractions}), {_QUANTILE_ACCURACY})"
+    merged = f"kll_merge_agg_bigint(sketch, {_SKETCH_SIZE})"
+    lags = f"kll_sketch_get_quantile_bigint({merged}, array({fractions}))"
     labelled = f"arrays_zip(array({', '.join(map(str, per_mille))}), lags)"
     return (
         judged.where("passed")
+        .selectExpr("device_type", "now_ms - timestamp_ms AS lag_ms", MERGE_GROUP)
+        .groupBy("device_type", "merge_group")
+        .agg(*named(n="count(*)", sketch=f"kll_sketch_agg_bigint(lag_ms, {_SKETCH_SIZE})"))
         .groupBy("device_type")
-        .agg(*named(messages="count(*)", lags=lags))
+        .agg(*named(messages="sum(n)", lags=lags))
         .selectExpr("*", f"inline({labelled}) AS (per_mille, lag_ms)")
         .selectExpr("device_type", "per_mille", "messages", "lag_ms")
     )
