@@ -140,16 +140,16 @@ class SqlResults:
     """What DuckDB makes of a data folder. Steps that statements share are computed once."""
 
     def __init__(self, folder):
-        self._database = duckdb.connect()
+        self.database = duckdb.connect()
         for name in TABLE_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            self._database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+            self.database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
 
     def __getitem__(self, name):
         for step, text in crosscheck.steps(name).items():
-            self._database.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
-        return self._database.table(name).to_arrow_table()
+            self.database.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
+        return self.database.table(name).to_arrow_table()
 
 
 @contextmanager

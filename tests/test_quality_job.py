@@ -181,6 +181,13 @@ def test_the_jobs_own_outputs_feed_its_reports_and_upkeep(spark, job, tmp_path,
     assert stored(spark, f"{output}/deletion_list").count() == 2
 
 
+def test_a_job_that_has_written_nothing_yet_has_a_health_report(spark, tmp_path, output):
+    topic = add_rows(tmp_path, MAIN_TOPIC, [])
+    operations.run_job(spark, topic, output, once=True)
+    health = operations.job_health(spark, topic, output).first()
+    assert (health.row_count, health.page_events_lag) == (0, 0)
+
+
 def test_a_stop_between_writing_and_committing_offsets_doubles_nothing(
     spark, tmp_path, output, monkeypatch
 ):

@@ -38,6 +38,11 @@ from tidegate.streaming.registry import JobRegistry
 
 log = logging.getLogger(__name__)
 
+_UPKEEP_SCHEMA = (
+    "table_id bigint, snapshot_id bigint, row_count bigint, committed_at timestamp_ntz, "
+    "too_large boolean, stale boolean, status string"
+)
+
 
 def run_job(
     spark: SparkSession,
@@ -117,7 +122,7 @@ def job_upkeep(
     The folders that expiry frees are added to the `deletion_list` table; none is deleted.
     """
     if not even_if_stopped and job_status(spark, output).first().job_state != RUNNING:
-        return from_records(spark, [{"status": "skipped"}], "status string")
+        return from_records(spark, [{"status": "skipped"}], _UPKEEP_SCHEMA)
     table = _aggregate_table(spark, output)
     # Upkeep's own commits must not make a stalled job look fresh.
     writes = [change for change in table.log.changes() if change.operation in ("create", "append")]
