@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidegate.functions.columns import named
 from tidegate.operators.joins import join_summary
-from tidegate.sources.storage import materialize
+from tidegate.sources.storage import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,15 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of one type, in either order.
     """
-    links = materialize(
-        edges.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-        .distinct()
-    )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    with scratch_tables(edges.sparkSession) as store:
+        links = store(
+            edges.toDF("a", "b")
+            .where("a != b")
+            .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+            .distinct()
+        )
+        while not _are_stars(links):
+            links = store(_small_star(_large_star(links)))
+        return materialize(links.selectExpr("high AS node", "low AS component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -3,15 +3,23 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.session import runs_locally
+from tidegate.session import default_settings, runs_locally
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 class Location:
-    """A path on a Hadoop-compatible file system. Nothing here overwrites or deletes."""
+    """A path on a Hadoop-compatible file system. It deletes only its own scratch folders."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -56,11 +64,15 @@ class Location:
             stream.close()
 
     def publish_text(self, child: str, text: str) -> bool:
+        """As `publish`, for a text."""
+        return self.publish(child, text.encode())
+
+    def publish(self, child: str, content: bytes) -> bool:
         """Make a small file appear with all its content at once; False if the name is taken."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(child) and self._system.rename(draft, self._child(child)):
@@ -76,6 +88,17 @@ class Location:
         self._system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_scratch_folder(self) -> Iterator[str]:
+        """A fresh child path that is removed again at the end of the block."""
+        path = self.new_scratch_folder()
+        try:
+            yield path
+        finally:
+            own = self._child(path.rpartition("/")[2])
+            self._system.delete(own, True)
+            self._system.cancelDeleteOnExit(own)
+
     def _child(self, name: str) -> Any:
         return self._path.suffix(f"/{name}")
 
@@ -117,14 +140,12 @@ class RecordLog:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegate-"))
-    return context.getCheckpointDir()
+    return _local_mode_folder()
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
@@ -138,6 +159,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, outlives lost executors and gives later steps true size statistics.
     """
     spark = frame.sparkSession
-    path = Location(spark, shared_folder(spark)).new_scratch_folder()
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, Location(spark, shared_folder(spark)).new_scratch_folder())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables are removed at the end of the block.
+
+    Whatever must outlast the block has to be written or materialized inside it.
+    """
+    with Location(spark, shared_folder(spark)).passing_scratch_folder() as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    with default_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _local_mode_folder() -> str:
+    """In local mode every task runs on this machine, so any folder of it is a shared one."""
+    return tempfile.mkdtemp(prefix="tidegate-")
