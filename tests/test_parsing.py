@@ -136,6 +136,41 @@ def test_a_very_long_text_is_kept_whole(spark):
     assert field_values(spark, "page_url", [url]) == [url]
 
 
+def with_literals(**literals):
+    """A payload in which some members are exactly these JSON texts."""
+    members = "".join(f', "{key}": {text}' for key, text in literals.items() if text is not ABSENT)
+    return payload(**dict.fromkeys(literals, ABSENT))[:-1] + members.encode() + b"}"
+
+
+def test_huge_numbers_and_deep_nesting_are_valid_and_hide_no_missing_field(spark):
+    for big in ("9" * 1001, "9" * 70_000, "[" * 1100 + "]" * 1100):
+        contents = [with_literals(big=big, page_url=url) for url in ('"/"', "null", ABSENT)]
+        errors = [row.error for row in parsed(spark, contents)]
+        assert errors == [None, None, parsing.MISSING_FIELDS]
+
+
+def test_a_float_in_a_text_field_keeps_its_spelling(spark):
+    sent = ["1e400", "12345678.5", "-0.10", '[1.50,{"a":2E+3},"x:1.5,","\\"7\\""]']
+    rows = parsed(spark, [with_literals(page_url=literal) for literal in sent])
+    assert [row.page_url for row in rows] == sent
+    malformed = [with_literals(page_url=text) for text in ("01.5", "1.", "1.5.2", "1e", "{1.5: 2}")]
+    assert {row.error for row in parsed(spark, malformed)} == {parsing.INVALID_JSON}
+
+
+def test_a_float_timestamp_is_truncated_exactly(spark):
+    times = {
+        "9007199254740993.5": 9007199254740993,
+        "-9223372036854775808.9": -(2**63),
+        "0." + "9" * 50: 0,
+        "9.007199254740993e15": 9007199254740993,
+        "1e-999999999": 0,
+        "1e400": None,
+        "9223372036854775808.0": None,
+    }
+    rows = parsed(spark, [with_literals(timestamp_ms=literal) for literal in times])
+    assert [row.timestamp_ms for row in rows] == list(times.values())
+
+
 @IN_BATCHES
 @given(st.lists(payloads(), min_size=40, max_size=40))
 def test_parsing_agrees_with_a_plain_json_reader(spark, contents):

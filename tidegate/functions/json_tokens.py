@@ -8,6 +8,9 @@ string now starts with one. A value read this way is called a *token*:
     token    ' 7'    '7'    '1.0'    'true'    '[1," a"]'    NULL
 
 Its first character gives its JSON type. The functions here turn tokens back into text and JSON.
+
+`from_json` would pass a float through a double and spell it anew. So floats are put in quotes too,
+without the space, and their tokens are their literals.
 """
 
 from collections.abc import Sequence
@@ -16,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from tidegate.functions.sql_text import Sql, evaluated_once, let, quoted, quoted_list
 
-# The tokens of false, zero, "", [] and {}.
-_EMPTY_TOKENS = ("false", "0", "0.0", "-0.0", " ", "[]", "{}")
+# The tokens of false, "", [] and {}.
+_EMPTY_TOKENS = ("false", " ", "[]", "{}")
 
 # `from_json` ignores whatever follows the first value, so a document is parsed as the first item
 # of a list that has to end with this one. Its key has no space, which no document can imitate.
@@ -27,13 +30,22 @@ _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'corrupt',
-    'maxNumLen', '65536',
+    'maxNumLen', '2147483647',
+    'maxNestingDepth', '2147483647',
     'maxStringLen', '2147483647')"""
 
 # A quote spelled by its code point, and the same after an even number of backslashes.
 _CODED_QUOTE = "\\u0022"
 _CODED_QUOTE_PATTERN = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
+# What may be a float; then, exactly, everything up to the next one outside a string, and that one.
+_MAYBE_FLOAT_PATTERN = r"[:,\[]\s*+-?\d++[.eE]"
+_NEXT_FLOAT_PATTERN = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+_QUOTED_FLOAT_PATTERN = r'"(-?\d[^"]*+)"'
+
 # An escaped surrogate in JSON text that was itself written into a JSON string.
 _SURROGATE_PATTERN = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89A-F])"
 
@@ -88,10 +100,19 @@ def explode_members(frame: DataFrame, text: str) -> DataFrame:
 
 
 def from_json(text: Sql, schema: str) -> Sql:
-    """Spark's `from_json`, held to standard JSON and free of its limit on string length."""
+    """Spark's `from_json`, held to standard JSON and with every limit lifted that can be."""
     return f"from_json({text}, '{schema}', {_STANDARD_JSON})"
 
 
+def absent_members(text: Sql, fields: Sequence[str]) -> Sql:
+    """Those of `fields` that the JSON object `text` lacks. One whose value is null is present."""
+    # This swap keeps valid JSON valid, and leaves a null token only for what is absent.
+    without_nulls = f"replace({text}, 'null', 'true')"
+    members = from_json(without_nulls, ", ".join(f"{name} string" for name in fields))
+    absent = ", ".join(f"if(members.{name} IS NULL, '{name}', NULL)" for name in fields)
+    return let("members", members, f"array_compact(array({absent}))")
+
+
 def member(token: Sql, key: str) -> Sql:
     """The token of one member of an object token."""
     members = from_json(token, f"` {key}` string")
@@ -122,13 +143,14 @@ def is_object(token: Sql) -> Sql:
 
 def is_integer(token: Sql) -> Sql:
     """Whether the value is a number of any size without a fraction or exponent."""
-    # Only numbers start with a minus or a digit, and `from_json` spells every float with a point.
-    return f"({token} >= '-' AND {token} < ':' AND NOT contains({token}, '.'))"
+    is_float = " OR ".join(f"contains({token}, '{mark}')" for mark in ".eE")
+    return f"({_is_number(token)} AND NOT ({is_float}))"
 
 
 def is_empty(token: Sql) -> Sql:
     """Whether the value is absent, null, false, zero, "", [] or {}."""
-    return f"({token} IS NULL OR {token} IN ({quoted_list(_EMPTY_TOKENS)}))"
+    is_zero = f"{number_value(token)} <=> 0D"
+    return f"({token} IS NULL OR {token} IN ({quoted_list(_EMPTY_TOKENS)}) OR {is_zero})"
 
 
 def string_value(token: Sql) -> Sql:
@@ -138,7 +160,7 @@ def string_value(token: Sql) -> Sql:
 
 def number_value(token: Sql) -> Sql:
     """A JSON number as a double; null for any other value."""
-    return f"if({is_string(token)}, NULL, try_cast(replace({token}, '\"') AS double))"
+    return f"if({_is_number(token)}, try_cast({token} AS double), NULL)"
 
 
 def plain_text(token: Sql) -> Sql:
@@ -159,7 +181,8 @@ def non_string_json(token: Sql) -> Sql:
     # `from_json` escapes letters beyond U+FFFF inside nested values; decode just those again.
     unescaped = f"regexp_replace(to_json(array(json)), {quoted(_SURROGATE_PATTERN)}, '$1$2')"
     restored = f"if(contains(json, 'uD'), get_json_object({unescaped}, '$[0]'), json)"
-    return let("json", _unmarked(token), restored)
+    bare_floats = f"regexp_replace({token}, {quoted(_QUOTED_FLOAT_PATTERN)}, '$1')"
+    return let("json", _unmarked(bare_floats), restored)
 
 
 def string_map(object_json: Sql) -> Sql:
@@ -179,10 +202,20 @@ def _parse(text: Sql, item_type: str) -> Sql:
         contains({text}, {quoted(_CODED_QUOTE)}),
         regexp_replace({text}, {quoted(_CODED_QUOTE_PATTERN)}, {plain_quote}),
         {text})"""
-    listed = f"""concat('{{"items":[', replace({visible_quotes}, '"', '" '), ',{_END_ITEM}]}}')"""
+    marked = f"""replace({visible_quotes}, '"', '" ')"""
+    exact = f"""if(
+        {text} RLIKE {quoted(_MAYBE_FLOAT_PATTERN)},
+        regexp_replace({marked}, {quoted(_NEXT_FLOAT_PATTERN)}, '$1"$2"'),
+        {marked})"""
+    listed = f"""concat('{{"items":[', {exact}, ',{_END_ITEM}]}}')"""
     return from_json(listed, f"items array<{item_type}>, corrupt string")
 
 
+def _is_number(token: Sql) -> Sql:
+    """Only numbers start with a minus or a digit."""
+    return f"({token} >= '-' AND {token} < ':')"
+
+
 def _unmarked(text: Sql) -> Sql:
     return f"""replace({text}, '" ', '"')"""
 

@@ -66,7 +66,7 @@ def type_name(json_type: Sql) -> Sql:
 
 def missing_fields() -> Sql:
     """The sorted required keys that a parsed message's object lacks; a null value is present."""
-    return f"array_except(array({quoted_list(sorted(REQUIRED_FIELDS))}), json_object_keys(text))"
+    return json.absent_members("text", sorted(REQUIRED_FIELDS))
 
 
 def user_key() -> Sql:
@@ -99,7 +99,7 @@ def ungated_time_ms() -> Sql:
 
 
 def _error() -> Sql:
-    # A null token stands for both null and absent, so only such rows have their keys listed.
+    # A null token stands for both null and absent, so only such rows are read again.
     may_lack_field = " OR ".join(f"members.{field} IS NULL" for field in REQUIRED_FIELDS)
     extra_fits = f"{json.is_object('members.extra')} OR {json.is_empty('members.extra')}"
     return f"""CASE
@@ -128,12 +128,17 @@ def _as_integer(token: Sql) -> Sql:
 
 def _as_epoch_millis(token: Sql) -> Sql:
     """Integers, booleans, strings of digits and truncated floats, within 64 bits."""
+    # A double only sorts out the extremes; it has too few digits to truncate exactly.
+    size = f"abs({json.number_value(token)})"
     return rf"""CASE
         WHEN {json.is_integer(token)} OR {token} RLIKE r'\A +[+-]?[0-9]+ *\z'
             THEN try_cast({token} AS bigint)
         WHEN {token} = 'true' THEN 1
         WHEN {token} = 'false' THEN 0
-        ELSE {_truncated(json.number_value(token))} END"""
+        WHEN {token} RLIKE r'\A-?[0-9]+\.[0-9]+\z'
+            THEN try_cast(substring_index({token}, '.', 1) AS bigint)
+        WHEN {size} < 0.5 THEN 0
+        WHEN {size} < 1e19 THEN try_cast(try_cast({token} AS decimal(38, 19)) AS bigint) END"""
 
 
 def _truncated(number: Sql) -> Sql:

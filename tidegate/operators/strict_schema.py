@@ -41,7 +41,7 @@ def _rule_without_value(field: str) -> Sql:
     if field in _NULLABLE_FIELDS:
         return "NULL"
     if_absent = "'required'" if field in REQUIRED_FIELDS else "NULL"
-    return f"if(array_contains(json_object_keys(text), '{field}'), 'type', {if_absent})"
+    return f"if(size({json.absent_members('text', [field])}) = 0, 'type', {if_absent})"
 
 
 def _value_rules(field: str, token: Sql) -> list[tuple[str, Sql]]:
