@@ -1,6 +1,7 @@
 """The building blocks for ordered and linked data agree with brute force, and split hot keys."""
 
 import random
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -28,8 +29,11 @@ def as_frame(spark, series):
     return spark.createDataFrame(rows, "key string, place bigint, value bigint")
 
 
-def test_running_totals_carry_over_from_block_to_block(spark, series):
-    totals = with_running(as_frame(spark, series), SMALL_BLOCKS, before=("sum", "value"))
+@pytest.mark.parametrize("levels", [1, 2])
+def test_running_totals_carry_over_from_block_to_block(spark, series, levels, monkeypatch):
+    monkeypatch.setattr("tidegate.operators.ordered.BLOCK_SIZE", 3)
+    ordering = replace(SMALL_BLOCKS, levels=levels)
+    totals = with_running(as_frame(spark, series), ordering, before=("sum", "value"))
     assert {(row.key, row.place): row.before for row in totals.collect()} == {
         (key, place): total
         for key, points in series.items()

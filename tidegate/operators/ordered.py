@@ -23,12 +23,16 @@ Running = tuple[Literal["sum", "min", "max"], Sql]
 
 @dataclass(frozen=True)
 class Ordering:
-    """An order within each value of `keys`. `block` must never fall while `order` rises."""
+    """An order within each value of `keys`. `block` must never fall while `order` rises.
+
+    Where blocks are so fine that a key has very many, further `levels` put them into blocks too.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Sql
     descending: bool = False
+    levels: int = 1
 
     @classmethod
     def by_counter(cls, keys: Sequence[str], counter: str, *ties: str) -> "Ordering":
@@ -64,14 +68,21 @@ def with_running(frame: DataFrame, ordering: Ordering, **columns: Running) -> Da
         return [f"{total} OVER ({window}) AS {name}" for name, total in totals.items()]
 
     direction = "DESC" if ordering.descending else "ASC"
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*named(**totals))
-        .selectExpr(*keys, "_block", "false AS _is_row", *running(keys, [f"_block {direction}"]))
-    )
+    summaries = rows.groupBy(*keys, "_block").agg(*named(**totals))
+    if ordering.levels == 1:
+        carried = summaries.selectExpr(*keys, "_block", *running(keys, [f"_block {direction}"]))
+    else:
+        coarser = replace(
+            ordering, order=["_fine"], block=f"_fine div {BLOCK_SIZE}", levels=ordering.levels - 1
+        )
+        carried = with_running(
+            summaries.toDF(*keys, "_fine", *(f"{name}_{ordering.levels}" for name in columns)),
+            coarser,
+            **{name: (own[0], f"{name}_{ordering.levels}") for name, own in columns.items()},
+        ).selectExpr(*keys, "_fine AS _block", *columns)
     within_block = ["_is_row", *(f"{column} {direction}" for column in ordering.order)]
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        rows.unionByName(carried.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
         .selectExpr(*frame.columns, "_is_row", *running([*keys, "_block"], within_block))
         .where("_is_row")
         .drop("_is_row")

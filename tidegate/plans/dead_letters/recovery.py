@@ -81,7 +81,7 @@ def audit_recovery(letters: DataFrame, judged: DataFrame) -> DataFrame:
         "*", "reason_prefix IS NULL AS is_message"
     )
     second = clock.period_number("arrived_at", SECOND_MS)
-    falling = Ordering(["event_id"], ["arrived_at", "is_message"], second).reversed()
+    falling = Ordering(["event_id"], ["arrived_at", "is_message"], second, levels=2).reversed()
     return (
         with_running(line, falling, resent_at=("min", "if(is_message, arrived_at, NULL)"))
         .where("NOT is_message")

@@ -65,7 +65,7 @@ def _with_other_messages(spells: DataFrame, arrivals: DataFrame) -> DataFrame:
     timeline = readings.unionByName(counts, allowMissingColumns=True).selectExpr(
         "*", "spell IS NULL AS is_arrival"
     )
-    ordering = Ordering(["scope"], ["micros", "is_arrival"], _SECOND)
+    ordering = Ordering(["scope"], ["micros", "is_arrival"], _SECOND, levels=2)
     return (
         with_running(timeline, ordering, earlier=("sum", "arrivals"))
         .where("NOT is_arrival")
