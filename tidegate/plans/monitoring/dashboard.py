@@ -4,16 +4,18 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidegate.defaults import HOUR_MS
+from tidegate.defaults import HOUR_MS, MINUTE_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
 from tidegate.operators.letters import read_letters
+from tidegate.operators.offsets import latest_commits
 from tidegate.plans.consumers.lag import main_topic_lag_by_minute
 from tidegate.plans.dead_letters.monitor import compare_throughput
 from tidegate.plans.dead_letters.reasons import reasons_by_hour
-from tidegate.plans.monitoring.job_metrics import checkpoint_durations, counter_rates
+from tidegate.plans.monitoring.job_metrics import checkpoint_durations, counter_rates, last_readings
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
 from tidegate.sources import tables
 from tidegate.sources.snapshot_table import save
@@ -25,7 +27,8 @@ def panel_points(
 ) -> DataFrame:
     """The points of every panel in the hour that starts at `hour`.
 
-    Only the counter and lag panels look back before that hour; the others scan nothing else.
+    Only the counter and lag panels look back before that hour, and they reduce what lies there to
+    one row per series before anything is put in order.
     """
     start = clock.literal(hour)
     end = f"{start} + {clock.interval(HOUR_MS)}"
@@ -42,9 +45,16 @@ def panel_points(
         )
 
     arrivals = in_hour(messages, "arrived_at")
-    rates = counter_rates(samples.where(f"scraped_at < {end}"))
+    readings = last_readings(samples.where(f"scraped_at < {start}"))
+    rates = counter_rates(in_hour(samples, "scraped_at").unionByName(readings))
     throughput = rates.groupBy("minute_start").agg(*named(per_second="sum(per_second)"))
-    lag = main_topic_lag_by_minute(messages, commits)
+    just_before = F.expr(f"{start} - {clock.interval(MINUTE_MS)}")
+    positions = latest_commits(commits.where(f"committed_at < {start}"))
+    positions = positions.withColumn("committed_at", just_before)
+    lag = main_topic_lag_by_minute(
+        messages.withColumn("arrived_at", F.greatest("arrived_at", just_before)),
+        in_hour(commits, "committed_at").unionByName(positions),
+    )
     checkpoints = checkpoint_durations(in_hour(samples, "scraped_at"))
     reasons = reasons_by_hour(read_letters(arrivals.where(f"topic = '{DEAD_LETTER_TOPIC}'")))
     panels = [

@@ -43,6 +43,15 @@ def counter_rates(samples: DataFrame, metric: str = "records_out") -> DataFrame:
     )
 
 
+def last_readings(samples: DataFrame, metric: str = "records_out") -> DataFrame:
+    """Each series' last finite sample, which is all that `counter_rates` needs of the past."""
+    return (
+        samples.where(f"metric_name = {quoted(metric)} AND {_IS_FINITE}")
+        .groupBy("job_id", "metric_name", "subtask")
+        .agg(*named(scraped_at="max(scraped_at)", sample_value="max_by(sample_value, scraped_at)"))
+    )
+
+
 def events_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each job put out per second, minute by minute."""
     return counter_rates(read_table(spark, data_dir, "metric_samples"))
