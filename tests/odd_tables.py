@@ -64,6 +64,8 @@ def build(seed=7):
         "page_events_raw": _history(chance),
         **_lake(chance),
         **_job_records(chance),
+        "site_events": [row | {"site_id": chance.randrange(3)} for row in messages],
+        "site_window_counts": [_window_row(chance, chance.randrange(4)) for _ in range(200)],
     }
 
 

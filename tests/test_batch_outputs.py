@@ -13,6 +13,7 @@ from tests.support import (
     MINUTE,
     NOW,
     SqlResults,
+    add_rows,
     assert_same_rows,
     letter,
     message,
@@ -34,9 +35,8 @@ from tidegate.plans.upkeep import compaction, evolution, merges, nightly, retent
 from tidegate.plans.windowing import backfill
 from tidegate.schemas import AGGREGATE_COLUMNS, AGGREGATE_TABLE, DEAD_LETTER_TOPIC, RAW_TABLE
 from tidegate.sources import tables
-from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_log import UnknownSnapshotError
-from tidegate.sources.snapshot_table import SnapshotTable
+from tidegate.sources.lake import COMPACTED_ROWS, Lake
+from tidegate.sources.snapshot_table import SnapshotTable, UnknownSnapshotError
 
 # The tables that each job must leave as they are when it runs again.
 STABLE_TABLES = {
@@ -113,13 +113,27 @@ def test_nightly_maintenance_compacts_expires_and_reports(spark, lake_dir, outpu
     ]
     assert [row.seq_no for row in snapshots if row.table_id == STOPPED] == [1, 2, 3]
     current = Lake.in_folder(spark, lake_dir).current_rows().where(f"table_id != {STOPPED}")
-    compacted = stored(spark, f"{output}/{AGGREGATE_TABLE}")
+    compacted = stored(spark, f"{output}/{COMPACTED_ROWS}")
     assert_same_rows(compacted, current.select("table_id", *AGGREGATE_COLUMNS))
     assert [row.text for row in stored(spark, f"{output}/alerts").collect()] == [
         "Table 2 failed validation (rows=2)"
     ]
     assert stored(spark, f"{output}/notes").count() == 2
 
+    published = Lake.in_folder(spark, output)
+    shown = [event_counts(published, row.snapshot_id) for row in snapshots if row.table_id == FRESH]
+    assert shown == [[1, 2], [1, 3], [1, 3]]
+    second_night = sorted(nightly.nightly_maintenance(spark, output, output).collect())
+    assert [row[1:6] for row in second_night[:2]] == [("pass", 1, 1, 0, 2), ("fail", 1, 1, 0, 2)]
+    assert_same_rows(Lake.in_folder(spark, output).files, published.files)
+    assert_same_rows(Lake.in_folder(spark, output).current_rows(), published.current_rows())
+
+
+def test_maintenance_keeps_the_current_rows_of_odd_tables(spark, odd_dir, output):
+    nightly.nightly_maintenance(spark, odd_dir, output)
+    after, before = (Lake.in_folder(spark, folder).current_rows() for folder in (output, odd_dir))
+    assert_same_rows(after, before.select("table_id", *AGGREGATE_COLUMNS))
+
 
 def test_expiry_writes_the_kept_snapshots_and_counts_the_rest(spark, lake_dir, output):
     retention.snapshot_expiry(spark, lake_dir, output, now=NOW + 100 * DAY)
@@ -130,11 +144,12 @@ def test_expiry_writes_the_kept_snapshots_and_counts_the_rest(spark, lake_dir, o
 
 def test_a_rollback_leaves_every_earlier_snapshot_as_it_was(spark, lake_dir, output):
     rollback.snapshot_rollback(spark, lake_dir, output)
-    lists = (stored(spark, f"{output}/{name}") for name in ("table_snapshots", "data_files"))
-    after = Lake(*lists, Lake.in_folder(spark, lake_dir).rows)
+    after = Lake.in_folder(spark, output)
     newest = after.latest_snapshots().where(f"table_id = {FRESH}").first().snapshot_id
     shown = [event_counts(after, snapshot_id) for snapshot_id in (11, 12, 13, newest)]
     assert shown == [[1], [1, 2], [1, 3], [1, 2]]
+    unreachable = retention.unreachable_files(spark, output, now=NOW + 100 * DAY).collect()
+    assert sorted(row.file_id for row in unreachable) == [13, 23, 33]
 
 
 def test_time_travel_takes_a_time_or_a_snapshot(spark, lake_dir):
@@ -263,6 +278,37 @@ def test_compacting_the_event_table_keeps_its_rows(spark, odd_dir, output):
     assert_same_rows(table.read(), table.read(table.snapshot().snapshot_id - 1))
 
 
+@pytest.mark.parametrize("failing_commit", [2, 4])
+def test_a_stop_at_a_commit_leaves_the_event_table_to_be_completed(
+    spark, tmp_path, output, monkeypatch, failing_commit
+):
+    events = [stored_event(NOW + hours * HOUR) for hours in range(-12, 12)]
+    folder, commit = write_tables(tmp_path / "input", page_events_raw=events), SnapshotTable.commit
+
+    def commit_or_stop(table, *arguments, **options):
+        if table.snapshot().snapshot_id + 1 == failing_commit:
+            raise OSError("storage is gone")
+        commit(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
+        patch.setattr(SnapshotTable, "commit", commit_or_stop)
+        compaction.compact_raw_table(spark, folder, output)
+    (partition,) = compaction.compact_raw_table(spark, folder, output).collect()
+    assert (partition.row_count, partition.files_after) == (24, 1)
+
+
+def test_a_correction_takes_in_what_the_topic_gained_since(spark, tmp_path, output):
+    def corrected(first_offset, *minutes):
+        sent = (payload(NOW + minute * MINUTE) for minute in minutes)
+        arrivals = [message(*pair, NOW + HOUR) for pair in enumerate(sent, first_offset)]
+        add_rows(tmp_path, "page_events", arrivals)
+        rows = backfill.late_event_correction(spark, str(tmp_path), output).collect()
+        return [row.event_count for row in sorted(rows)]
+
+    assert corrected(0, 0, 20, 1) == [2, 1]
+    assert corrected(3, 21, 40) == [2, 2, 1]
+
+
 def test_a_null_in_a_required_column_stops_a_load(spark, tmp_path):
     folder = write_tables(tmp_path, page_events_raw=[stored_event(session_id=None)])
     with pytest.raises(Exception, match="session_id must not be null"):

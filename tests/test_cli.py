@@ -59,7 +59,7 @@ def test_sql_sees_the_judged_messages(run, topic_dir, capsys):
 def test_there_is_a_view_of_everything_that_the_folder_holds(spark, topic_dir, odd_dir):
     assert views.create_views(spark, str(topic_dir)) == [MAIN_TOPIC, "judged_messages"]
     names = views.create_views(spark, odd_dir)
-    assert len(names) == 14
+    assert len(names) == 16
     assert not any(spark.table(name).isEmpty() for name in names[-4:])
 
 

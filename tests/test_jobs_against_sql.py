@@ -1,6 +1,9 @@
 """Every job runs on realistic, odd and empty tables, and agrees with its plain SQL statement."""
 
+import threading
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import SqlResults, assert_same_rows, side_by_side
 from tidegate import crosscheck
@@ -29,12 +32,25 @@ def expected(folder):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folder):
+    """Each job's rows, and the plans of its result and of everything that it wrote on the way."""
+    own, write = threading.local(), DataFrameWriter.parquet
+
+    def plan_of(rows):
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+    def write_and_note(writer, *arguments):
+        getattr(own, "plans", []).append(plan_of(writer._df))
+        write(writer, *arguments)
+
     def run(job):
+        own.plans = []
         result = job(spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), "".join([*own.plans, plan_of(result)])
 
-    with side_by_side(request, run) as futures:
-        yield futures
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+        with side_by_side(request, run) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

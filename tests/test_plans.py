@@ -7,6 +7,7 @@ import pytest
 from tidegate.plans.consumers import lag
 from tidegate.plans.dead_letters import reasons
 from tidegate.plans.gating import outcomes
+from tidegate.plans.lake import time_travel
 from tidegate.plans.monitoring import job_metrics
 from tidegate.plans.payloads import conformance, reading
 from tidegate.plans.windowing import backfill
@@ -54,8 +55,9 @@ def test_the_metric_name_is_pushed_to_the_scan(plan_of):
     assert "EqualTo(metric_name,records_out)" in plan_of(job_metrics.events_per_second)
 
 
-def test_the_newest_letters_are_read_from_the_end_of_the_topic(plan_of):
-    assert "GreaterThanOrEqual(arrived_at," in plan_of(reasons.dlq_latest_sample)
+def test_time_travel_scans_only_the_range_of_its_files(plan_of):
+    plan = plan_of(time_travel.table_as_of_read)
+    assert "GreaterThanOrEqual(file_id," in plan and "LessThanOrEqual(file_id," in plan
 
 
 def test_samples_are_cut_before_any_shuffle(plan_of):

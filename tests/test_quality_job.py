@@ -1,23 +1,32 @@
 """The main streaming job, its controller, and the checks on what it writes."""
 
 import json
-import time
+from dataclasses import replace
 from threading import Event, Timer
 
 import pytest
 
 from tests.support import MINUTE, NOW, add_rows, message, payload, report_text, stored, write_tables
 from tidegate.operators.gates import Gate
+from tidegate.plans.consumers.lag import partition_lag
+from tidegate.plans.dead_letters.monitor import dlq_monitor
+from tidegate.plans.dead_letters.reasons import dlq_reason_counts
+from tidegate.plans.windowing.backfill import quality_window_backfill
 from tidegate.schemas import MAIN_TOPIC
-from tidegate.sources.catalog_table import CatalogTable
 from tidegate.sources.snapshot_table import SnapshotTable
-from tidegate.sources.storage import RecordLog
-from tidegate.sources.topics import LATEST, FileTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
+from tidegate.sources.topics import (
+    LATEST,
+    FileTopic,
+    KafkaTopic,
+    RecordFolder,
+    from_kafka_rows,
+    to_kafka_rows,
+)
 from tidegate.streaming import operations, resume
 from tidegate.streaming.controller import Controller, UnavailableError, controller_start
-from tidegate.streaming.progress import progress_table, stream_progress_log
-from tidegate.streaming.quality_job import QualityJob
-from tidegate.streaming.registry import LEASE_SECONDS
+from tidegate.streaming.progress import progress_log
+from tidegate.streaming.quality_job import QualityJob, stream_progress_log
+from tidegate.streaming.registry import JobRegistry
 from tidegate.streaming.visits import stream_user_sessions
 
 ARRIVAL = NOW + 120 * MINUTE
@@ -49,12 +58,6 @@ def job(spark, tmp_path, output):
     return QualityJob(spark, FileTopic(add_rows(tmp_path, MAIN_TOPIC, BACKLOG)), output)
 
 
-def claim_from_elsewhere(job, seconds_ago):
-    record = {"job_id": "other", "job_state": "RUNNING", "application": "another-application"}
-    registry = RecordLog(job.spark, f"{job.output}/job_registry")
-    registry.append(record | {"polled_at": time.time() - seconds_ago})
-
-
 def test_windows_close_once_and_a_restart_neither_loses_nor_doubles(spark, job, tmp_path):
     job.drain()
     first = job.table.snapshot().snapshot_id
@@ -65,16 +68,18 @@ def test_windows_close_once_and_a_restart_neither_loses_nor_doubles(spark, job,
     job.drain()
     assert counts(job.table.read()) == {0: (3, 2), 5: (2, 1)}
     assert counts(job.table.read(first)) == {0: (3, 2)}
-    assert [change.operation for change in job.table.log.changes()][1:] == ["append", "append"]
-    assert [row.msg_offset for row in job.dead_letters.read(spark).collect()] == [3]
-    assert sorted(row.msg_offset for row in job.gate_metrics.read(spark).collect()) == [*range(8)]
+    assert [row.operation for row in sorted(job.table.history().collect())][1:] == ["append"] * 2
+    letters = spark.read.parquet(job.outputs.letter_destination.path).collect()
+    assert [(row.msg_offset, row.source_offset) for row in letters] == [(0, 3)]
+    metrics = job.outputs.gate_metrics.read(spark).collect()
+    assert sorted(row.msg_offset for row in metrics) == [*range(8)]
 
 
 def test_a_commit_writes_one_file_per_partition(job, tmp_path):
     add_rows(tmp_path, MAIN_TOPIC, [at_minute(9 + n, 0, country_code=f"C{n}") for n in range(40)])
     job.drain()
-    files = job.table.files(job.table.snapshot().folders).collect()
-    assert [file.partition for file in files] == ["event_type=play/event_date=2025-03-10"]
+    (file,) = job.table.files(job.table.folders()).collect()
+    assert file.folder.endswith("/event_type=play/event_date=2025-03-10")
 
 
 def test_starting_at_the_latest_message_skips_the_backlog_only_once(spark, job, tmp_path):
@@ -82,15 +87,37 @@ def test_starting_at_the_latest_message_skips_the_backlog_only_once(spark, job,
     late_starter.drain()
     add_rows(tmp_path, MAIN_TOPIC, [at_minute(5, 8)])
     late_starter.drain()
-    assert [row.msg_offset for row in job.gate_metrics.read(spark).collect()] == [5]
+    assert [row.msg_offset for row in job.outputs.gate_metrics.read(spark).collect()] == [5]
+
 
+def test_a_backlog_of_many_files_is_journaled_in_steps_and_none_of_it_is_late(
+    spark, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr("tidegate.sources.topics._STEP_BYTES_PER_CORE", 1)
+    for part in (BACKLOG[4:], BACKLOG[2:4], BACKLOG[:2]):
+        add_rows(tmp_path, MAIN_TOPIC, part)
+    log = stream_progress_log(spark, str(tmp_path), output)
+    assert log.where("stage = 'journal'").count() == 3
+    assert counts(stored(spark, f"{output}/page_events_aggregated")) == {0: (3, 2)}
+
+
+def test_the_stream_replaces_the_open_windows_of_a_backfill(spark, job, tmp_path, output):
+    job.drain()
+    quality_window_backfill(spark, str(tmp_path), output)
+    add_rows(tmp_path, MAIN_TOPIC, [at_minute(5, 8), at_minute(6, 12)])
+    job.drain()
+    assert counts(job.table.read()) == {0: (3, 2), 5: (2, 1)}
+    assert job.table.read().count() == 2
 
-def test_the_counts_can_go_to_a_catalog_table(spark, job):
-    table = CatalogTable(spark, "clicks.window_counts")
-    to_catalog = QualityJob(spark, job.source, job.output, counts_to=table)
+
+def test_the_counts_can_go_to_a_catalog_table_of_another_format(spark, job):
+    name = "clicks.window_counts"
+    to_catalog = replace(job, catalog_table=name, table_format="orc")
     assert [to_catalog.create_table(), to_catalog.create_table()] == [True, False]
     to_catalog.drain()
-    assert counts(table.read()) == {0: (3, 2)}
+    assert counts(to_catalog.table.read()) == {0: (3, 2)}
+    health = operations.job_health(spark, job.source.path, job.output, table=name).first()
+    assert (health.row_count, health.snapshot_id) == (1, None)
 
 
 def test_the_controller_starts_the_job_only_when_it_is_not_running(spark, job, tmp_path, output):
@@ -111,8 +138,8 @@ def test_a_failure_of_one_stage_stops_the_whole_job_and_is_recorded(spark, job,
     controller.ensure_running(interval_seconds=0.2)
     add_rows(tmp_path, MAIN_TOPIC, [at_minute(5, 8)])
     with pytest.raises(Exception, match="gate broke"):
-        controller.supervise(Event())
-    assert controller.registry.current().job_state == "FAILED"
+        controller.wait(Event())
+    assert controller.registry.latest().first().job_state == "FAILED"
     assert spark.streams.active == []
 
 
@@ -135,26 +162,56 @@ def test_the_controller_can_wait_for_its_input(spark, tmp_path, output):
 def test_the_progress_log_accounts_for_what_each_stage_wrote(spark, job, tmp_path, output):
     log = stream_progress_log(spark, str(tmp_path), output)
     totals = log.groupBy("stage").sum("records_in", "records_out").collect()
-    assert sorted(totals) == [
-        ("dead_letters", 5, 1),
-        ("gate_metrics", 5, 5),
-        ("journal", 5, 5),
-        ("windows", 5, 1),
-    ]
+    assert sorted(totals) == [("journal", 5, 4), ("outputs", 5, 5), ("windows", 5, 1)]
     last = log.where("stage = 'windows'").orderBy("batch_id").collect()[-1]
     assert (last.watermark, last.state_rows) == (NOW + 5 * MINUTE, 1)
 
 
-def test_a_job_in_another_application_is_left_alone_until_it_falls_silent(spark, job):
-    claim_from_elsewhere(job, seconds_ago=1)
+def test_a_job_in_another_application_is_left_alone_unless_it_is_taken_over(spark, job):
+    JobRegistry(spark, job.output, "another-application").record("other", "RUNNING")
     startup = Controller(job).ensure_running()
     assert (startup.submitted, startup.job_id, job.active_queries()) == (False, "other", [])
     with pytest.raises(UnavailableError, match="other"):
         Controller(job).drain()
 
-    claim_from_elsewhere(job, seconds_ago=LEASE_SECONDS + 1)
-    assert Controller(job).registry.running_elsewhere() is None
-    assert operations.job_status(spark, job.output).first().job_state == "FAILED"
+    Controller(job, take_over=True).drain()
+    own = JobRegistry(spark, job.output).polls().where("job_id != 'other'").orderBy("polled_at")
+    assert [row.job_state for row in own.collect()] == ["RUNNING", "FINISHED"]
+
+
+def test_the_monitors_read_the_jobs_own_letters_and_offsets_after_a_failed_commit(
+    spark, output, monkeypatch
+):
+    def deliver(offsets):
+        """Every tenth event comes from a device that the gates do not know."""
+        rows = [at_minute(3 * n, n, device_type="tv" if n % 10 else "car") for n in offsets]
+        return add_rows(output, MAIN_TOPIC, rows)
+
+    topic, name, write = deliver(range(20)), "monitored.counts", RecordFolder.write_batch
+
+    def fail_on_offsets(folder, *arguments):
+        if "consumer_offsets" in folder.path:
+            raise OSError("storage is gone")
+        write(folder, *arguments)
+
+    operations.run_job(spark, topic, output, catalog_table=name, once=True)
+    deliver(range(20, 30))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is gone"):
+        patch.setattr(RecordFolder, "write_batch", fail_on_offsets)
+        operations.run_job(spark, topic, output, catalog_table=name, once=True)
+    operations.run_job(spark, topic, output, catalog_table=name, once=True)
+    deliver([38])
+
+    check = (3, 27, 0.1, 0.05, True, 3, "check_device_type=3")
+    assert dlq_monitor(spark, output).collect() == [check]
+    assert operations.job_dlq_monitor(spark, topic, output).collect() == [(*check, 1)]
+    assert stored(spark, f"{output}/alerts").count() == 1
+    assert dlq_reason_counts(spark, output).collect() == [("check_device_type", 3, 1, 1)]
+    assert sorted(row.lag for row in partition_lag(spark, output).collect()) == [3, 27]
+    health = operations.job_health(spark, topic, output, table=name).first()
+    assert (health.records_in, health.records_out, health.failed_checkpoints) == (30, 27, 1)
+    assert (health.page_events_lag, health.dlq_events_lag, health.row_count) == (27, 3, 5)
+    assert operations.job_upkeep(spark, output, name, even_if_stopped=True).first().row_count == 5
 
 
 def test_the_jobs_own_outputs_feed_its_reports_and_upkeep(spark, job, tmp_path, output):
@@ -163,12 +220,13 @@ def test_the_jobs_own_outputs_feed_its_reports_and_upkeep(spark, job, tmp_path,
     status = operations.run_job(spark, job.source.path, output, once=True).first()
     add_rows(tmp_path, MAIN_TOPIC, [at_minute(7, 14)])
 
-    journal = progress_table(job).read().where("stage = 'journal'").orderBy("batch_id").collect()
-    assert [(row.records_in, row.records_out) for row in journal] == [(5, 5), (2, 2)]
+    journal = progress_log(spark, output).where("stage = 'journal'").orderBy("batch_id").collect()
+    assert [(row.records_in, row.records_out) for row in journal] == [(5, 4), (2, 2)]
+    assert operations.job_status(spark, output).first().records_in == 2
 
     health = operations.job_health(spark, job.source.path, output).first()
     assert (health.job_id, health.status) == (status.job_id, "FINISHED")
-    assert (health.records_in, health.records_out) == (2, 1)
+    assert (health.records_in, health.records_out) == (7, 6)
     assert (health.page_events_lag, health.row_count) == (1, 2)
 
     operations.job_history(spark, output)
@@ -177,12 +235,15 @@ def test_the_jobs_own_outputs_feed_its_reports_and_upkeep(spark, job, tmp_path,
     assert operations.job_upkeep(spark, output).first().status == "skipped"
     upkeep = operations.job_upkeep(spark, output, retention_days=0, even_if_stopped=True).first()
     assert (upkeep.status, upkeep.row_count) == ("pass", 2)
-    assert len(job.table.snapshot().folders) == 1
+    assert job.table.folders().count() == 1
     assert stored(spark, f"{output}/deletion_list").count() == 2
 
 
 def test_a_job_that_has_written_nothing_yet_has_a_health_report(spark, tmp_path, output):
     topic = add_rows(tmp_path, MAIN_TOPIC, [])
+    health = operations.job_health(spark, topic, output, table="no.such_table").first()
+    assert (health.status, health.records_in, health.row_count) == ("no_job", None, None)
+    assert ["rows", "n/a"] in map(str.split, report_text(f"{output}/health_reports").splitlines())
     operations.run_job(spark, topic, output, once=True)
     health = operations.job_health(spark, topic, output).first()
     assert (health.row_count, health.page_events_lag) == (0, 0)
@@ -232,10 +293,11 @@ def test_kafka_rows_map_to_messages_and_back(spark):
     assert to_kafka_rows(records).collect() == [("2:9", "{}")]
 
 
-def test_kafka_servers_topic_and_start_are_configurable():
+def test_kafka_servers_topic_and_start_are_configurable(spark):
     letters = KafkaTopic("broker.example.test:9092", "rejects")
     servers = {"kafka.bootstrap.servers": "broker.example.test:9092"}
     assert letters.sink_options() == servers | {"topic": "rejects"}
     assert letters.source_options(LATEST)["startingOffsets"] == "latest"
+    assert "maxOffsetsPerTrigger" in letters.in_steps(spark).source_options(LATEST)
     with pytest.raises(ValueError, match="start position"):
         letters.source_options("yesterday")

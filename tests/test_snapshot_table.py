@@ -1,14 +1,21 @@
 """Changes to a table appear at once, are taken only once, and leave its history readable."""
 
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import DAY
 from tidegate.plans.upkeep import own_tables
-from tidegate.sources.snapshot_log import FULL_LIST_EVERY, BatchId, UnknownSnapshotError
-from tidegate.sources.snapshot_table import CommitConflictError, SchemaConflictError, SnapshotTable
-from tidegate.sources.storage import RecordLog, materialize
+from tidegate.sources.catalog_table import open_table, register
+from tidegate.sources.snapshot_table import (
+    BatchId,
+    SchemaConflictError,
+    SnapshotTable,
+    UnknownSnapshotError,
+)
+from tidegate.sources.storage import materialize, scratch_tables
 
 SCHEMA = "kind string, id int, value int"
 
@@ -28,114 +35,146 @@ def content(table, snapshot_id=None):
     return sorted(map(tuple, table.read(snapshot_id).collect()), key=lambda row: row[1])
 
 
+def folders(table, snapshot_id=None):
+    return {row.folder for row in table.folders(table.snapshot(snapshot_id)).collect()}
+
+
 def test_a_table_is_created_only_once(table):
-    table.append(rows(table, ("a", 1, 10)))
+    table.append(rows(table, ("play", 1, 10)))
     assert not table.create_if_absent(SCHEMA, ["kind"])
-    assert content(table) == [("a", 1, 10)]
+    assert content(table) == [("play", 1, 10)]
 
 
 def test_any_text_survives_as_a_partition_value(table):
-    kinds = ["a", "A", "", " a ", "a/b=c%20", "é😀", "007", "x" * 5000, "a\n", None]
+    kinds = ["play", "~0", "A", "", " a ", "a/b=c%20", "é😀", "007", "x" * 5000, "a\n", None]
     values = [(kind, place, 0) for place, kind in enumerate([*kinds, "__HIVE_DEFAULT_PARTITION__"])]
     table.append(rows(table, *values))
     assert content(table) == values
 
 
 def test_an_upsert_rewrites_only_what_it_touches_and_keeps_the_past(table):
-    table.append(rows(table, ("a", 1, 10), ("a", 2, 20), ("b", 3, 30)))
+    table.append(rows(table, ("play", 1, 10), ("play", 2, 20), ("seek", 3, 30)))
     before = table.snapshot()
-    table.upsert(rows(table, ("c", 2, 21), ("a", 4, 40)), ["id"])
-    assert content(table) == [("a", 1, 10), ("c", 2, 21), ("b", 3, 30), ("a", 4, 40)]
-    assert content(table, before.snapshot_id) == [("a", 1, 10), ("a", 2, 20), ("b", 3, 30)]
-    (untouched,) = set(before.folders) & set(table.snapshot().folders)
-    assert untouched.endswith("kind=b")
+    table.upsert(rows(table, ("click", 2, 21), ("play", 4, 40)), ["id"])
+    assert content(table) == [("play", 1, 10), ("click", 2, 21), ("seek", 3, 30), ("play", 4, 40)]
+    assert content(table, before.snapshot_id) == [("play", 1, 10), ("play", 2, 20), ("seek", 3, 30)]
+    (untouched,) = folders(table, before.snapshot_id) & folders(table)
+    assert untouched.endswith("kind=seek")
 
 
 def test_a_batch_is_taken_only_once(table):
     for batch in (BatchId("one", 0), BatchId("one", 0), BatchId("other", 0)):
-        table.append(rows(table, ("a", 1, 10)), batch)
+        table.append(rows(table, ("play", 1, 10)), batch)
     assert table.read().count() == 2
 
 
 def test_a_stop_before_the_commit_changes_nothing(table):
-    table.append(rows(table, ("a", 1, 10)))
-    table.stage(rows(table, ("a", 2, 20)))
-    assert content(table) == [("a", 1, 10)]
+    table.append(rows(table, ("play", 1, 10)))
+    table.stage(rows(table, ("play", 2, 20)))
+    assert content(table) == [("play", 1, 10)]
 
 
-def test_a_rewrite_keeps_a_concurrent_append_but_yields_to_another_rewrite(table):
-    table.append(rows(table, ("a", 1, 10)))
-    old, staged = table.snapshot().folders, table.stage(rows(table, ("a", 1, 11)))
-    SnapshotTable(table.spark, table.path).append(rows(table, ("a", 2, 20)))
+def test_a_rewrite_keeps_a_concurrent_append(table):
+    table.append(rows(table, ("play", 1, 10)))
+    old, staged = table.folders(), table.stage(rows(table, ("play", 1, 11)))
+    SnapshotTable(table.spark, table.path).append(rows(table, ("play", 2, 20)))
     table.commit("replace", staged, old)
-    assert content(table) == [("a", 1, 11), ("a", 2, 20)]
-    with pytest.raises(CommitConflictError):
-        table.commit("replace", staged, old)
+    assert content(table) == [("play", 1, 11), ("play", 2, 20)]
 
 
 def test_a_new_column_is_null_in_old_rows_and_absent_from_old_snapshots(table):
-    table.append(rows(table, ("a", 1, 10)))
+    table.append(rows(table, ("play", 1, 10)))
     before = table.snapshot()
     table.add_columns("note string")
-    table.append(rows(table, ("a", 2, 20, "new"), schema=f"{SCHEMA}, note string"))
-    assert content(table) == [("a", 1, 10, None), ("a", 2, 20, "new")]
-    assert content(table, before.snapshot_id) == [("a", 1, 10)]
-    assert set(before.folders) < set(table.snapshot().folders)
+    table.append(rows(table, ("play", 2, 20, "new"), schema=f"{SCHEMA}, note string"))
+    assert content(table) == [("play", 1, 10, None), ("play", 2, 20, "new")]
+    assert content(table, before.snapshot_id) == [("play", 1, 10)]
+    assert folders(table, before.snapshot_id) < folders(table)
 
 
 def test_conflicting_columns_are_refused(table):
     with pytest.raises(SchemaConflictError, match="value string"):
-        table.append(rows(table, ("a", 1, "ten"), schema="kind string, id int, value string"))
+        table.append(rows(table, ("play", 1, "ten"), schema="kind string, id int, value string"))
     with pytest.raises(SchemaConflictError, match="already has value"):
         table.add_columns("value string")
 
 
 def test_compaction_rewrites_only_partitions_that_gain_from_it(table):
-    table.append(rows(table, ("a", 1, 10), ("b", 2, 20), ("É", 3, 30)))
-    table.append(rows(table, ("a", 4, 40), ("É", 5, 50)))
+    table.append(rows(table, ("play", 1, 10), ("seek", 2, 20), ("É", 3, 30)))
+    table.append(rows(table, ("play", 4, 40), ("É", 5, 50)))
     before = table.snapshot()
     assert own_tables.compact(table) == 2
     after = table.snapshot()
     assert (after.operation, after.snapshot_id) == ("replace", before.snapshot_id + 1)
-    assert table.files(after.folders).count() == 3
+    assert table.files(table.folders()).count() == 3
     assert content(table) == content(table, before.snapshot_id)
     assert own_tables.compact(table) == 0
 
 
 def test_a_large_partition_is_compacted_into_several_files(table):
     many = table.spark.range(6000, numPartitions=6)
-    table.commit("append", table.stage(many.selectExpr("'a' AS kind", "int(id) AS id")))
-    size = table.files(table.snapshot().folders).selectExpr("sum(size_bytes)").first()[0]
+    table.commit("append", table.stage(many.selectExpr("'play' AS kind", "int(id) AS id")))
+    size = table.files(table.folders()).selectExpr("sum(size_bytes)").first()[0]
     own_tables.compact(table, target_bytes=size // 3 + 1)
-    assert table.files(table.snapshot().folders).count() == 3
+    assert table.files(table.folders()).count() == 3
     assert table.read().distinct().count() == 6000
 
 
 def test_expiry_frees_what_only_old_snapshots_use(table):
-    table.append(rows(table, ("a", 1, 10)))
+    table.append(rows(table, ("play", 1, 10)))
     first = table.snapshot()
-    table.overwrite(rows(table, ("a", 2, 20)))
+    table.overwrite(rows(table, ("play", 2, 20)))
     second = table.snapshot()
     own_tables.restore(table, first.snapshot_id)
     now = datetime.now(UTC).replace(tzinfo=None)
-    assert own_tables.expire(table, now - DAY) == []
-    assert own_tables.expire(table, now + DAY) == [f"{table.data_path}/{second.folders[0]}"]
-    assert content(table) == [("a", 1, 10)]
+    assert own_tables.expire(table, now - DAY).isEmpty()
+    (replaced,) = folders(table, second.snapshot_id)
+    assert own_tables.expire(table, now + DAY).collect() == [(f"{table.data_path}/{replaced}",)]
+    assert content(table) == [("play", 1, 10)]
     with pytest.raises(UnknownSnapshotError):
         table.read(second.snapshot_id)
 
 
-def test_a_long_history_reads_the_same_through_any_handle(table):
-    live, states, watcher = [], [[]], SnapshotTable(table.spark, table.path)
-    for number in range(FULL_LIST_EVERY + 5):
-        removed = live[:2] if number % 5 == 4 else []
-        table.commit("overwrite", [f"folder{number:02}"], removed)
-        live = [*live[len(removed) :], f"folder{number:02}"]
-        states.append(live)
-        if number % 7 == 0:
-            assert watcher.snapshot().folders == live
+def test_a_history_reads_the_same_through_any_handle(table):
+    live, states, watcher = [], [set()], SnapshotTable(table.spark, table.path)
+    for number in range(7):
+        removed = table.folders().where(f"folder <= 'commit={number - 3}'")
+        table.commit("overwrite", table.spark.sql(f"SELECT 'commit={number}' AS folder"), removed)
+        live = [*live[-2:], f"commit={number}"]
+        states.append(set(live))
+        if number % 3 == 0:
+            assert folders(watcher) == states[-1]
     newcomer = SnapshotTable(table.spark, table.path)
-    assert [newcomer.snapshot(number).folders for number in range(len(states))] == states
+    assert [folders(newcomer, number) for number in range(len(states))] == states
+
+
+def test_junk_types_share_a_few_folders_and_read_back_exactly(table):
+    values = [(f"junk {number}", number, 0) for number in range(10_000)]
+    table.append(rows(table, *values))
+    assert len(folders(table)) == 8
+    assert content(table) == values
+
+
+def test_many_folders_are_read_as_few_are(table, monkeypatch):
+    monkeypatch.setattr("tidegate.sources.snapshot_table._MAX_NAMED_FOLDERS", 1)
+    table.append(rows(table, ("play", 1, 10), ("seek", 2, 20), ("click", 3, 30)))
+    table.stage(rows(table, ("play", 9, 90)))
+    table.upsert(rows(table, ("play", 1, 11), ("seek", 4, 40)), ["kind", "id"])
+    assert content(table) == [("play", 1, 11), ("seek", 2, 20), ("click", 3, 30), ("seek", 4, 40)]
+    assert table.files(table.folders()).count() == 3
+
+
+def test_a_named_table_can_be_read_in_sql_and_opened_by_its_name(spark, table):
+    register(table, "named.kinds")
+    assert spark.table("named.kinds").isEmpty()
+    table.append(rows(table, ("play", 1, 10)))
+    table.overwrite(rows(table, ("play", 2, 20), ("Odd/Kind", 3, 30)))
+    for part in ("data", "commits"):
+        spark.sql(f"REFRESH TABLE named.kinds_{part}")
+    assert spark.sql("SELECT * FROM named.kinds ORDER BY id").collect() == content(table)
+    assert content(open_table(spark, "named.kinds"), 1) == [("play", 1, 10)]
+    with pytest.raises(ValueError, match="another table"):
+        register(SnapshotTable.like(table.read(), f"{table.path}_other"), "named.kinds")
 
 
 def test_a_missing_table_is_reported_clearly(spark, output):
@@ -143,12 +182,12 @@ def test_a_missing_table_is_reported_clearly(spark, output):
         SnapshotTable(spark, output).read()
 
 
-def test_a_record_log_finds_its_end_and_never_overwrites(spark, output):
-    for number in range(11):
-        assert len(RecordLog(spark, output)) == number
-        RecordLog(spark, output).append({"number": number})
-    assert not RecordLog(spark, output).write(10, {"number": -1})
-    assert RecordLog(spark, output).last() == {"number": 10}
+def test_scratch_tables_go_at_the_end_of_their_block(spark):
+    with scratch_tables(spark) as store:
+        passing = store(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(Path(urlparse(path).path).exists() for path in passing.inputFiles())
+    assert lasting.count() == 3
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

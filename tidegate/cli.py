@@ -16,6 +16,7 @@ from tidegate.views import run_sql
 COMMANDS = (
     operations.run_job,
     operations.job_status,
+    operations.job_dlq_monitor,
     operations.job_health,
     operations.job_history,
     operations.job_upkeep,
@@ -30,8 +31,10 @@ _OPTIONS = {
     "topic": (str, "Parquet file or folder of messages, or a topic's name with --kafka-servers"),
     "kafka_servers": (str, "Kafka bootstrap servers"),
     "dead_letters_to": (str, "folder for the dead letters, or their topic with --kafka-servers"),
-    "catalog_table": (str, "write the counts to this [catalog.]namespace.table instead"),
-    "table_format": (str, "format in which the catalog table is created"),
+    "catalog_table": (str, "make the counts known as this [catalog.]namespace.table"),
+    "table_format": (str, "create the catalog table in this installed format instead"),
+    "table": (str, "catalog name or folder of the counts; by default the job's own folder"),
+    "take_over": (bool, "start although a killed application left the job recorded as running"),
     "start_position": (str, "earliest or latest; only counts at the first start"),
     "commit_interval_seconds": (float, "time between commits"),
     "wait_seconds": (float, "how long to wait for the topic to become available"),
@@ -44,7 +47,7 @@ _OPTIONS = {
     "gap_ms": (int, "idle time that ends a visit"),
     "min_idle_ms": (int, "silence beyond which a partition counts as idle"),
     "min_share": (float, "share of the messages from which a sender is reported"),
-    "batches": (int, "number of batches in which the topic is replayed"),
+    "batches": (int, "number of steps in which a backlog is applied"),
     "size": (int, "size of the sample"),
     "limit": (int, "length of each ranking"),
     "target_bytes": (int, "file size that compaction aims for"),

@@ -16,12 +16,6 @@ COMMIT_INTERVAL_SECONDS = 60
 CHECKPOINT_TIMEOUT_MS = MINUTE_MS
 CONSUMER_GROUP = "quality-job"
 
-# How far out of arrival order a stream may deliver its messages.
-MAX_DISORDER_MS = 6 * HOUR_MS
-
-# A watermark this far behind drops nothing that the freshness gate admits, yet lets state expire.
-FRESHNESS_HORIZON_MS = MAX_LAG_MS + MAX_LEAD_MS + MAX_DISORDER_MS
-
 # Dead-letter shares at which monitoring turns yellow and red.
 WARNING_RATE = 0.05
 CRITICAL_RATE = 0.10

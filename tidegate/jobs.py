@@ -9,11 +9,10 @@ from tidegate.plans.models import durations, reject_risk, volume
 from tidegate.plans.monitoring import availability, dashboard, health, job_metrics
 from tidegate.plans.payloads import conformance, reading
 from tidegate.plans.upkeep import compaction, evolution, merges, nightly, retention, rollback
-from tidegate.plans.windowing import backfill, idle_partitions, watermarks
+from tidegate.plans.windowing import backfill, idle_partitions, reconciliation, watermarks
 from tidegate.streaming import (
     controller,
     late_cutoff,
-    progress,
     quality_job,
     rate_alerts,
     raw_ingest,
@@ -28,7 +27,7 @@ JOBS_BY_SUBJECT = {
     "Streaming": (
         quality_job.quality_window_stream,
         controller.controller_start,
-        progress.stream_progress_log,
+        quality_job.stream_progress_log,
         side_outputs.dead_letter_stream,
         side_outputs.stream_gate_metrics,
         raw_ingest.raw_events_ingest,
@@ -68,6 +67,7 @@ JOBS_BY_SUBJECT = {
         backfill.late_event_correction,
         watermarks.late_event_audit,
         watermarks.ingest_reconciliation,
+        reconciliation.aggregate_source_reconciliation,
         watermarks.watermark_delay_sweep,
         watermarks.watermark_poison_audit,
         watermarks.approx_lateness_quantiles,

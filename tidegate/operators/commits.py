@@ -1,11 +1,11 @@
 """Adding one new snapshot to each of many tables in a lake, as a change to its lists."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegate.functions.columns import named
-from tidegate.functions.sql_text import quoted
+from tidegate.functions.sql_text import Sql, quoted
 from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_table import save
 
 
 def next_commits(lake: Lake) -> DataFrame:
@@ -20,23 +20,31 @@ def next_commits(lake: Lake) -> DataFrame:
     return lake.latest_snapshots().join(free, "table_id").withColumn("now", lake.now())
 
 
-def new_snapshots(commits: DataFrame, operation: str, parent: str = "snapshot_id") -> DataFrame:
+def new_snapshots(
+    commits: DataFrame,
+    operation: str,
+    parent: str = "snapshot_id",
+    time: Sql = "greatest(now, committed_at)",
+) -> DataFrame:
     """The snapshot rows for some of the `next_commits`."""
     return commits.selectExpr(
         "shiftrightunsigned(xxhash64(table_id, next_seq, snapshot_id), 1) AS snapshot_id",
         "table_id",
         "next_seq AS seq_no",
         f"{parent} AS parent_id",
-        "greatest(now, committed_at) AS committed_at",
+        f"{time} AS committed_at",
         f"{quoted(operation)} AS operation",
     )
 
 
-def publish_lists(changed: Lake, output: str) -> Lake:
-    """Write a lake's file and snapshot lists, and return it as read through them.
+def leave_live(files: DataFrame, wanted: Sql) -> DataFrame:
+    """Change a file list so that just the `wanted` files are live at each one's `next_seq`.
 
-    The files go first: no earlier snapshot sees their changes, so a stop in between is harmless.
+    A file whose `next_seq` is null is left alone, and must not be wanted. A wanted file that had
+    been removed gets a second entry, so every earlier snapshot shows what it always did.
     """
-    files = save(changed.files, f"{output}/data_files")
-    snapshots = save(changed.snapshots, f"{output}/table_snapshots")
-    return Lake(snapshots, files, changed.rows, changed.present)
+    ending = f"coalesce(removed_seq, if({wanted}, NULL, next_seq))"
+    restored = files.where(f"{wanted} AND removed_seq IS NOT NULL").withColumns(
+        {"added_seq": F.col("next_seq"), "removed_seq": F.lit(None).cast("bigint")}
+    )
+    return files.withColumn("removed_seq", F.expr(ending)).unionByName(restored)

@@ -1,6 +1,5 @@
 """Planning how many files each partition should have, and laying rows out to match."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +31,7 @@ def plan_compaction(
 
 
 def lay_out(
-    rows: DataFrame, partition: Sequence[str], total_bytes: int, target_bytes: int
+    rows: DataFrame, partition: Sequence[str], plan: DataFrame, target_bytes: int
 ) -> DataFrame:
     """Shuffle rows so that a partitioned write gives each partition its `files_after` files.
 
@@ -40,8 +39,10 @@ def lay_out(
     integer; both are dropped. A partition's files go to consecutive tasks, so a large partition is
     written in parallel, and no two of its files can fall together as they would by hashing.
     """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(parallelism, math.ceil(total_bytes / target_bytes))
+    # Small partitions share tasks, but there is always one for each file of the largest.
+    needed = f"greatest(max(files_after), ceil(sum(total_bytes) / {target_bytes}), 1)"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(plan.selectExpr(needed).first()[0], cores)
     first_task = f"bigint(hash({', '.join(partition)}))"
     task = F.expr(f"int(pmod({first_task} + pmod(spread, files_after), {tasks}))")
     return rows.repartitionById(tasks, task).drop("spread", "files_after")

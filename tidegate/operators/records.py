@@ -14,7 +14,7 @@ from tidegate.schemas import POSITION
 _ISO_8601_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
+def verdicts(judged: DataFrame, *also: str) -> DataFrame:
     """Judged messages cut down to what the dead letters, the metrics and the counts need.
 
     Jobs with several outputs store this once instead of parsing the topic for each of them.
@@ -31,6 +31,7 @@ def verdicts(judged: DataFrame) -> DataFrame:
         "event_type",
         "country_code",
         f"if(passed, {user_key()}, NULL) AS user_key",
+        *also,
     )
 
 

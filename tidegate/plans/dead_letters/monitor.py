@@ -56,6 +56,18 @@ def check_dead_letters(
     )
 
 
+def alert_if_exceeded(check: DataFrame, output: str) -> DataFrame:
+    """Run a check, add a row to `alerts` if it passes its threshold, and return its result."""
+    check = materialize(check)
+    if check.first().exceeded:
+        text = """format_string(
+            'Dead-letter rate %.1f%% exceeds %.1f%%; top reasons: %s',
+            100 * dlq_rate, 100 * threshold, top_reasons)"""
+        figures = ["dlq_rate", "threshold", "top_reasons"]
+        append_to(as_notices(check, "dlq_monitor", "error", text, figures), f"{output}/alerts")
+    return check
+
+
 def dlq_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -65,15 +77,8 @@ def dlq_monitor(
 ) -> DataFrame:
     """The hourly dead-letter check. Adds a row to the `alerts` table if the threshold is passed."""
     messages, commits = tables.both_topics(spark, data_dir), tables.offset_commits(spark, data_dir)
-    check = materialize(check_dead_letters(messages, commits, threshold, group))
-    if check.first().exceeded:
-        text = """format_string(
-            'Dead-letter rate %.1f%% exceeds %.1f%%; top reasons: %s',
-            100 * dlq_rate, 100 * threshold, top_reasons)"""
-        figures = ["dlq_rate", "threshold", "top_reasons"]
-        alerts = f"{output_folder(spark, 'dlq_monitor', output)}/alerts"
-        append_to(as_notices(check, "dlq_monitor", "error", text, figures), alerts)
-    return check
+    output = output_folder(spark, "dlq_monitor", output)
+    return alert_if_exceeded(check_dead_letters(messages, commits, threshold, group), output)
 
 
 def hourly_checks(

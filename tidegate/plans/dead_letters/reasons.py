@@ -16,9 +16,6 @@ SAMPLE_SIZE_PER_REASON = 100
 
 _ARRIVAL_ORDER = ["arrived_at", *POSITION]
 
-# The newest letters are first looked for among this many times as many messages.
-_SEARCH_FACTOR = 5
-
 
 def count_reasons(letters: DataFrame) -> DataFrame:
     """The number of `letters` per reason prefix."""
@@ -55,16 +52,8 @@ def dlq_reason_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_letters(messages: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """The `size` readable letters that arrived last.
-
-    Only the end of the topic is parsed. If that holds too few letters, all of the topic is.
-    """
-    times = messages.select("arrived_at").orderBy("arrived_at", ascending=False)
-    since = times.limit(_SEARCH_FACTOR * size).selectExpr("min(arrived_at)").first()[0]
-    letters = read_letters(messages.where(f"arrived_at >= {clock.literal(since)}"))
-    if letters.count() < size:
-        letters = read_letters(messages)
-    return letters.orderBy(_ARRIVAL_ORDER, ascending=False).limit(size)
+    """The `size` readable letters that arrived last."""
+    return read_letters(messages).orderBy(_ARRIVAL_ORDER, ascending=False).limit(size)
 
 
 def dlq_latest_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:

@@ -142,20 +142,22 @@ def commit_stall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_publish_delay(lake: Lake, limit_ms: int = MAX_SNAPSHOT_AGE_MS) -> DataFrame:
     """Per table and day: how long after its end each window was first committed.
 
-    Only a window's first commit counts, so compactions and repeated rows change nothing.
+    Only a window's first commit counts, so compactions and repeated rows change nothing. If that
+    commit has expired, the window's delay is unknown, and it is in none of the delay figures.
     """
     commits = lake.snapshots.selectExpr("table_id", "seq_no AS added_seq", "committed_at")
-    files = lake.files.join(commits, ["table_id", "added_seq"])
-    delay = clock.elapsed("window_end", "published_at", SECOND_MS)
+    delay = clock.elapsed("window_end", "committed_at", SECOND_MS)
     return (
         lake.rows.where("window_end IS NOT NULL")
-        .join(files.select("file_id", "table_id", "committed_at"), "file_id")
+        .join(lake.files.select("file_id", "table_id", "added_seq"), "file_id")
         .groupBy("table_id", "window_end")
-        .agg(*named(published_at="min(committed_at)"))
+        .agg(*named(added_seq="min(added_seq)"))
+        .join(commits, ["table_id", "added_seq"], "left")
         .groupBy("table_id", *named(event_date=f"date(window_end - {_WINDOW})"))
         .agg(
             *named(
                 windows="count(*)",
+                unknown_windows="count_if(committed_at IS NULL)",
                 overdue_windows=f"count_if({delay} > {limit_ms / SECOND_MS}D)",
                 mean_delay_seconds=f"avg({delay})",
                 max_delay_seconds=f"max({delay})",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.defaults import HOUR_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import Ordering, with_neighbour, with_running
 from tidegate.operators.trees import Forest
 from tidegate.sources.lake import COMMIT_ORDER, Lake, is_live
@@ -65,19 +66,28 @@ def snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_latest(lake: Lake) -> DataFrame:
-    """Each table's latest snapshot with the rows that it added and holds, without the history."""
+    """Each table's latest snapshot with the rows that it added and holds; nulls if it has none."""
     latest = lake.snapshots.join(lake.latest_snapshots(), "snapshot_id", "left_semi")
     counted = lake.files.join(lake.rows_per_file(), "file_id")
-    return (
-        latest.join(counted, "table_id", "left")
-        .groupBy("table_id", "snapshot_id", "committed_at", "operation")
+    totals = (
+        join_summary(counted, lake.latest_snapshots(), "table_id")
+        .groupBy("table_id")
         .agg(
             *named(
-                added_records="sum(if(added_seq = seq_no, row_count, 0))",
-                total_records=f"sum(if({is_live()}, row_count, 0))",
+                added="sum(row_count) FILTER (WHERE added_seq = seq_no)",
+                total=f"sum(row_count) FILTER (WHERE {is_live()})",
             )
         )
     )
+    described = latest.join(totals, "table_id", "left").selectExpr(
+        "table_id",
+        "snapshot_id",
+        "committed_at",
+        "operation",
+        "coalesce(added, 0) AS added_records",
+        "coalesce(total, 0) AS total_records",
+    )
+    return lake.table_ids().join(described, "table_id", "left")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from tidegate.defaults import DAY_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import top_per_group
 from tidegate.schemas import AGGREGATE_COLUMNS
 from tidegate.sources.lake import COMMIT_ORDER, Lake, is_live, last_snapshots
 from tidegate.sources.reports import write_report
-from tidegate.sources.snapshot_log import UnknownSnapshotError
+from tidegate.sources.snapshot_table import UnknownSnapshotError
 from tidegate.sources.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,11 @@ def table_as_of_read(
 ) -> DataFrame:
     """The rows of every table at a past time, or of one table at one of its snapshots."""
     lake = Lake.in_folder(spark, data_dir)
-    rows = lake.rows_at(choose_snapshots(lake, as_of, snapshot_id))
+    files = lake.files_at(choose_snapshots(lake, as_of, snapshot_id))
+    files = materialize(files.select("file_id", "table_id", "snapshot_id"))
+    # As constants, the bounds of the file ids reach the scan, which skips all that lies outside.
+    least, greatest = files.selectExpr("min(file_id)", "max(file_id)").first()
+    rows = lake.rows.where(F.col("file_id").between(least, greatest)).join(files, "file_id")
     return rows.selectExpr("table_id", "snapshot_id", *AGGREGATE_COLUMNS)
 
 
@@ -61,7 +66,8 @@ def net_changes(lake: Lake, earlier: DataFrame) -> DataFrame:
         earlier.selectExpr("table_id", "seq_no AS earlier_seq"), "table_id", "left"
     )
     weight = f"int({is_live()}) - int({is_live('earlier_seq')})"
-    files = lake.files.join(ends, "table_id").select("file_id", "table_id", *named(weight=weight))
+    files = join_summary(lake.files, ends, "table_id")
+    files = files.select("file_id", "table_id", *named(weight=weight))
     return (
         lake.rows.join(files.where("weight != 0"), "file_id")
         .groupBy("table_id", *AGGREGATE_COLUMNS)

@@ -9,8 +9,7 @@ from tidegate.operators.raw_events import with_ingested_day
 from tidegate.plans.upkeep.own_tables import compact
 from tidegate.schemas import AGGREGATE_PARTITIONS, RAW_PARTITIONS, RAW_TABLE
 from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_log import Snapshot
-from tidegate.sources.snapshot_table import SnapshotTable, partition_name
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.storage import output_folder
 from tidegate.sources.tables import stored_events
 
@@ -28,26 +27,21 @@ def compaction_plan(
     return plan_compaction(files, LAKE_PARTITION, target_bytes)
 
 
-def describe_compaction(table: SnapshotTable, before: Snapshot) -> DataFrame:
+def describe_compaction(table: SnapshotTable, earlier_id: int) -> DataFrame:
     """Each partition of an event table: what it holds now, and its files then and now."""
-    after = table.snapshot()
-    partitions = (
-        table.read()
-        .groupBy(*RAW_PARTITIONS)
-        .agg(
-            *named(
-                row_count="count(*)",
-                distinct_events="count(DISTINCT event_id)",
-                extra_entries="sum(greatest(size(extra), 0))",
-                duration_sum="coalesce(sum(duration_ms), 0)",
-            )
+    then, now = (table.read(chosen, "_metadata.file_path") for chosen in (earlier_id, None))
+    partitions = now.groupBy(*RAW_PARTITIONS).agg(
+        *named(
+            row_count="count(*)",
+            distinct_events="count(DISTINCT event_id)",
+            extra_entries="sum(greatest(size(extra), 0))",
+            duration_sum="coalesce(sum(duration_ms), 0)",
         )
-        .selectExpr("*", f"{partition_name(after)} AS partition")
     )
-    for name, snapshot in (("files_before", before), ("files_after", after)):
-        counts = table.files(snapshot.folders).groupBy("partition").count()
-        partitions = partitions.join(counts.withColumnRenamed("count", name), "partition")
-    return partitions.drop("partition")
+    for name, rows in (("files_before", then), ("files_after", now)):
+        files = rows.groupBy(*RAW_PARTITIONS).agg(*named(**{name: "count(DISTINCT file_path)"}))
+        partitions = partitions.join(files, list(RAW_PARTITIONS))
+    return partitions
 
 
 def compact_raw_table(
@@ -56,17 +50,13 @@ def compact_raw_table(
     output: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Compact the event table under `output`; if it is empty, load the event history first."""
+    """Compact the event table under `output`, after the loads of the history that it lacks."""
     events = with_ingested_day(stored_events(spark, data_dir))
     path = f"{output_folder(spark, 'compact_raw_table', output)}/{RAW_TABLE}"
     table = SnapshotTable.like(events, path, RAW_PARTITIONS)
-    if not table.snapshot().folders:
-        loads = [
-            events.where(f"hour(ingested_at) BETWEEN {hour} AND {hour + LOAD_EVERY_HOURS - 1}")
-            for hour in range(0, 24, LOAD_EVERY_HOURS)
-        ]
-        for folders in [table.stage(table.clustered(load)) for load in loads]:
-            table.commit("append", folders)
-    before = table.snapshot()
+    for hour in range(0, 24, LOAD_EVERY_HOURS):
+        load = events.where(f"hour(ingested_at) BETWEEN {hour} AND {hour + LOAD_EVERY_HOURS - 1}")
+        table.append(load, BatchId("history", hour))
+    loaded = table.snapshot().snapshot_id
     compact(table, target_bytes)
-    return describe_compaction(table, before)
+    return describe_compaction(table, loaded)

@@ -93,7 +93,7 @@ def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = No
     events = raw_events.loadable(prepared)
     source = raw_events.as_raw_rows(last_versions(events))
     table = SnapshotTable.like(source, f"{output}/{RAW_TABLE}", RAW_PARTITIONS)
-    is_first_merge = not table.snapshot().folders
+    is_first_merge = table.snapshot().snapshot_id == 0
     history = raw_events.with_ingested_day(tables.stored_events(spark, data_dir))
     # Stored on its own, this side of the joins below lets Spark split a much-repeated id.
     actions = materialize(plan_merge(events, history if is_first_merge else table.read()))

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegate.defaults import (
     HOUR_MS,
@@ -16,23 +15,19 @@ from tidegate.defaults import (
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.operators.alerts import as_notices
-from tidegate.operators.commits import new_snapshots, next_commits, publish_lists
+from tidegate.operators.commits import leave_live, new_snapshots, next_commits
 from tidegate.operators.compaction import lay_out, plan_compaction
 from tidegate.operators.job_state import RUNNING, latest_polls
 from tidegate.plans.upkeep.retention import IS_EXPIRED, count_expired, decide_expiry
-from tidegate.schemas import AGGREGATE_COLUMNS, AGGREGATE_TABLE
-from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_table import SnapshotTable, append_to
+from tidegate.schemas import AGGREGATE_COLUMNS
+from tidegate.sources.lake import COMPACTED_ROWS, Lake, is_live
+from tidegate.sources.snapshot_table import SnapshotTable, append_to, file_id
 from tidegate.sources.storage import materialize, output_folder
-from tidegate.sources.tables import read_table
 
 # Rows stay in their file's partition and keep their own type and date, even where those differ.
 _FOLDERS = ["table_id", "file_event_type", "file_event_date"]
 _COUNTS = ("files_before", "files_planned", "expired_snapshots", "row_count")
 
-# A stored row of counts never takes this much, whatever size the file list records.
-_MAX_ROW_BYTES = 1024
-
 
 def validate(
     tables: DataFrame, max_rows: int = MAX_TABLE_ROWS, max_age_ms: int = MAX_SNAPSHOT_AGE_MS
@@ -48,8 +43,13 @@ def validate(
 def validate_lake(
     lake: Lake, max_rows: int = MAX_TABLE_ROWS, max_age_ms: int = MAX_SNAPSHOT_AGE_MS
 ) -> DataFrame:
-    """Whether each table is within its row bound and has a fresh snapshot."""
-    sized = lake.latest_snapshots().join(lake.current_row_counts(), "table_id", "left").fillna(0)
+    """Whether each table is within its row bound and not stale. One may have no snapshot yet."""
+    sized = (
+        lake.table_ids()
+        .join(lake.latest_snapshots(), "table_id", "left")
+        .join(lake.current_row_counts(), "table_id", "left")
+        .fillna({"row_count": 0})
+    )
     return validate(sized.withColumn("now", lake.now()), max_rows, max_age_ms).selectExpr(
         "table_id",
         "snapshot_id",
@@ -73,69 +73,70 @@ def validate_snapshot(
 
 
 def compact_tables(
-    lake: Lake, commits: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """Write the current rows of the tables in `commits` to `path`, in files of the target size.
+    lake: Lake, commits: DataFrame, output: str, target_bytes: int = TARGET_FILE_BYTES
+) -> tuple[DataFrame, Lake]:
+    """Rewrite the partitions of the tables in `commits` that would end with fewer files.
 
-    Returns the plan, and the new files with the `row_count` read back from each.
+    Returns the plan for all their partitions, and the lake with a `replace` snapshot for each table
+    that changed. That has the time of the snapshot before it, whose rows it holds, so compaction
+    never makes a stalled table look fresh.
     """
     files = lake.files_at(commits).selectExpr(
         "file_id",
         "size_bytes",
         "struct(table_id, event_type AS file_event_type, event_date AS file_event_date) AS folder",
     )
-    plan = materialize(plan_compaction(files, ["folder"], target_bytes))
-    recorded_bytes = plan.selectExpr("coalesce(sum(total_bytes), 0)").first()[0]
-    total_bytes = min(recorded_bytes, lake.rows.count() * _MAX_ROW_BYTES)
-    planned = lake.rows.join(files.join(plan, "folder"), "file_id").selectExpr(
-        "folder.*",
+    plan = materialize(plan_compaction(files, ["folder"], target_bytes).select("folder.*", "*"))
+    due = plan.where("rewrite")
+    replaced = files.join(due, "folder")
+    planned = lake.rows.join(replaced, "file_id").selectExpr(
+        *_FOLDERS,
         *AGGREGATE_COLUMNS,
         "files_after",
         "hash(file_id, window_start, country_code) AS spread",
     )
-    arranged = lay_out(planned, _FOLDERS, total_bytes, target_bytes)
-    table = SnapshotTable.like(arranged, path, _FOLDERS)
-    table.commit("replace", table.stage(arranged), table.snapshot().folders)
-    return plan.select("folder.*", "*"), materialize(_read_back(table))
-
-
-def with_files_replaced(lake: Lake, commits: DataFrame, new_files: DataFrame) -> Lake:
-    """The lake with a `replace` snapshot per commit, at which just the new files are live."""
-    numbers = commits.select("table_id", "next_seq")
-    ended = lake.files.join(numbers, "table_id", "left").withColumn(
-        "removed_seq", F.coalesce("removed_seq", "next_seq")
+    arranged = lay_out(planned, _FOLDERS, due, target_bytes)
+    table = SnapshotTable.like(arranged, f"{output}/{COMPACTED_ROWS}", _FOLDERS)
+    staged = table.stage(arranged)
+    table.commit("append", staged)
+
+    changed = commits.join(due, "table_id", "left_semi")
+    numbers = changed.select("table_id", "seq_no", "next_seq")
+    marked = lake.files.join(numbers, "table_id", "left").join(
+        replaced.selectExpr("file_id", "true AS is_replaced"), "file_id", "left"
+    )
+    added = _describe_files(table, staged).join(
+        numbers.selectExpr("table_id", "next_seq AS added_seq"), "table_id"
     )
-    added = new_files.join(numbers.toDF("table_id", "added_seq"), "table_id")
-    return replace(
+    listed = leave_live(marked, f"({is_live()} AND is_replaced IS NULL)")
+    snapshots = new_snapshots(changed, "replace", time="committed_at")
+    return plan, replace(
         lake,
-        snapshots=lake.snapshots.unionByName(new_snapshots(commits, "replace")),
-        files=ended.unionByName(added, allowMissingColumns=True).select(*lake.files.columns),
+        snapshots=lake.snapshots.unionByName(snapshots),
+        files=listed.unionByName(added, allowMissingColumns=True).select(*lake.files.columns),
     )
 
 
 def maintain(
     lake: Lake,
-    polls: DataFrame,
     output: str,
     target_bytes: int = TARGET_FILE_BYTES,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Compact and expire the tables whose job is running, then validate what was written."""
+    """Compact and expire the tables whose job is running, then validate what was published."""
     tables = materialize(
         next_commits(lake)
-        .join(latest_polls(polls), "table_id", "full")
+        .join(latest_polls(lake.polls()), "table_id", "full")
         .selectExpr("*", f"job_status <=> '{RUNNING}' AS is_running")
     )
     commits = tables.where("is_running AND snapshot_id IS NOT NULL")
-    plan, new_files = compact_tables(lake, commits, f"{output}/{AGGREGATE_TABLE}", target_bytes)
+    plan, compacted = compact_tables(lake, commits, output, target_bytes)
 
     decisions = decide_expiry(lake, retention_days).join(commits, "table_id", "left_semi")
     expired = materialize(decisions.where(IS_EXPIRED))
-    kept = replace(lake, snapshots=lake.snapshots.join(expired, "snapshot_id", "left_anti"))
-    published = publish_lists(with_files_replaced(kept, commits, new_files), output)
+    kept = compacted.snapshots.join(expired, "snapshot_id", "left_anti")
+    sizes = replace(compacted, snapshots=kept).publish(output).current_row_counts()
 
-    live = new_files.join(published.current_files(), "file_id", "left_semi")
-    sizes = live.groupBy("table_id").agg(*named(row_count="sum(row_count)"))
     planned = plan.groupBy("table_id").agg(
         *named(files_before="sum(files_before)", files_planned="sum(files_after)")
     )
@@ -170,29 +171,27 @@ def nightly_maintenance(
 ) -> DataFrame:
     """Maintain the tables into `output`, with an alert per failed one and a note per finished one.
 
-    A failed validation never stops the job, and the inputs are left as they are.
+    A failed validation never stops the job, and the inputs are left as they are. The output is a
+    lake that every table job can read, this one included.
     """
     job = "nightly_maintenance"
     output = output_folder(spark, job, output)
-    lake, polls = Lake.in_folder(spark, data_dir, now), read_table(spark, data_dir, "job_polls")
-    summary = materialize(maintain(lake, polls, output, target_bytes, retention_days))
+    lake = Lake.in_folder(spark, data_dir, now)
+    summary = materialize(maintain(lake, output, target_bytes, retention_days))
     write_notices(summary, job, output)
     return summary
 
 
-def _read_back(table: SnapshotTable) -> DataFrame:
-    snapshot = table.snapshot()
-    rows = table.scan(snapshot, snapshot.folders, "_metadata.file_path", "_metadata.file_size")
+def _describe_files(table: SnapshotTable, folders: DataFrame) -> DataFrame:
     return (
-        rows.groupBy("file_path", "file_size", *_FOLDERS)
-        .count()
+        table.scan(folders, "_metadata.file_path", "_metadata.file_size")
         .selectExpr(
-            "shiftrightunsigned(xxhash64(file_path), 1) AS file_id",
+            f"{file_id('file_path')} AS file_id",
             "table_id",
             "file_path",
             "file_event_type AS event_type",
             "file_event_date AS event_date",
             "file_size AS size_bytes",
-            "count AS row_count",
         )
+        .distinct()
     )

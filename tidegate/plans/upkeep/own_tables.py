@@ -1,16 +1,17 @@
 """Upkeep of the snapshot tables that this library writes. It is safe beside an appending job."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from tidegate.defaults import TARGET_FILE_BYTES
-from tidegate.functions.sql_text import Sql
+from tidegate.functions import clock
+from tidegate.functions.columns import named
+from tidegate.functions.sql_text import quoted
 from tidegate.operators.compaction import lay_out, plan_compaction
-from tidegate.schemas import TABLE_SCHEMAS
 from tidegate.sources.lake import Lake
-from tidegate.sources.snapshot_table import SnapshotTable, partition_name, partition_of
-
-_SPAN_SCHEMA = "folder string, added_seq bigint, removed_seq bigint"
+from tidegate.sources.snapshot_table import FOLDER_PARTITION, SnapshotTable, file_id, partition_name
+from tidegate.sources.storage import scratch_tables
 
 
 def compact(table: SnapshotTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -19,70 +20,83 @@ def compact(table: SnapshotTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     Returns their number. Until that snapshot is published, readers see the table as it was.
     """
     snapshot = table.snapshot()
-    plan = plan_compaction(table.files(snapshot.folders), ["partition"], target_bytes)
-    plan = plan.where("rewrite").select("partition", "files_after", "total_bytes")
-    # No longer than the snapshot's own list of folders.
-    sizes = {row.partition: row.total_bytes for row in plan.collect()}
-    if not sizes:
-        return 0
-    folders = [folder for folder in snapshot.folders if partition_of(folder) in sizes]
-    rows = table.scan(snapshot, folders, "hash(_metadata.file_name, _metadata.row_index) AS spread")
-    planned = (
-        rows.selectExpr("*", f"{partition_name(snapshot)} AS partition")
-        .join(plan, "partition")
-        .drop("partition", "total_bytes")
-    )
-    arranged = lay_out(planned, snapshot.partition_by or ["0"], sum(sizes.values()), target_bytes)
-    table.commit("replace", table.stage(arranged), folders)
-    return len(sizes)
-
-
-def expire(table: SnapshotTable, before: datetime) -> list[str]:
+    files = table.files(table.folders(snapshot)).selectExpr("*", f"{FOLDER_PARTITION} AS partition")
+    with scratch_tables(table.spark) as store:
+        plan = store(plan_compaction(files, ["partition"], target_bytes).where("rewrite"))
+        if partitions := plan.count():
+            folders = store(files.join(plan, "partition", "left_semi").select("folder").distinct())
+            planned = (
+                table.scan(folders, "hash(_metadata.file_name, _metadata.row_index) AS spread")
+                .selectExpr("*", f"{partition_name(snapshot)} AS partition")
+                .join(plan.select("partition", "files_after"), "partition")
+            )
+            arranged = lay_out(planned, ["partition"], plan, target_bytes).drop("partition")
+            table.commit("replace", table.stage(arranged), folders)
+    return partitions
+
+
+def expire(table: SnapshotTable, before: datetime) -> DataFrame:
     """Expire the snapshots committed before that UTC time, except the latest.
 
-    Returns the folders that only they used. Deleting those is left to the table's owner.
+    Returns each `folder` that only they used. Deleting those is left to the table's owner.
     """
-    changes, freed = list(table.log.changes()), set()
-    recent = (change for change in changes if change.committed_at >= before)
-    oldest_kept = next(recent, changes[-1]).snapshot_id
-    for change in changes:
-        if change.snapshot_id <= oldest_kept:
-            freed.update(change.removed)
-        freed.difference_update(change.added)
-    if oldest_kept > table.snapshot().oldest_kept_id:
-        table.log.publish("expire", lambda latest: replace(latest, oldest_kept_id=oldest_kept))
-    return [f"{table.data_path}/{folder}" for folder in sorted(freed)]
+    latest = table.snapshot()
+    recent = table.history().where(f"committed_at >= {clock.literal(before)}")
+    oldest_kept = recent.selectExpr(f"least(min(snapshot_id), {latest.snapshot_id})").first()[0]
+    if oldest_kept > latest.oldest_kept_id:
+        table.commit("expire", oldest_kept_id=oldest_kept)
+    return (
+        table.commits()
+        .where(f"folder IS NOT NULL AND snapshot_id >= {latest.oldest_kept_id}")
+        .groupBy("folder")
+        .agg(*named(last_use="max(snapshot_id)"))
+        .where(f"last_use < {oldest_kept}")
+        .selectExpr(f"{quoted(table.data_path)} || '/' || folder AS folder")
+    )
 
 
 def restore(table: SnapshotTable, snapshot_id: int) -> None:
     """Publish a new snapshot with the rows of an earlier one. No data is rewritten."""
-    folders = table.snapshot(snapshot_id).folders
-    table.log.publish("rollback", lambda latest: replace(latest, folders=folders))
+    table.commit("rollback", table.folders(table.snapshot(snapshot_id)), table.folders())
 
 
 def as_lake(table: SnapshotTable, table_id: int = 0) -> Lake:
     """Describe an aggregate table as a lake, so that every lake report and audit runs on it."""
-    snapshots, spans, live_since = [], [], {}
-    for seq_no, operation, committed_at, added, removed in table.log.changes():
-        parent = seq_no - 1 if seq_no else None
-        snapshots.append((seq_no, table_id, seq_no, parent, committed_at, operation))
-        spans += [(folder, live_since.pop(folder), seq_no) for folder in removed]
-        live_since |= dict.fromkeys(added, seq_no)
-    spans += [(folder, seq_no, None) for folder, seq_no in live_since.items()]
-
-    folders = sorted({folder for folder, _, _ in spans})
-    rows = table.scan(table.snapshot(), folders, f"{_file_id('_metadata.file_path')} AS file_id")
-    lifetimes = table.spark.createDataFrame(spans, _SPAN_SCHEMA)
+    latest = table.snapshot()
+    is_kept = f"snapshot_id BETWEEN {latest.oldest_kept_id} AND {latest.snapshot_id}"
+    snapshots = (
+        table.history()
+        .where(is_kept)
+        .selectExpr(
+            "snapshot_id",
+            f"{table_id}L AS table_id",
+            "snapshot_id AS seq_no",
+            "nullif(snapshot_id, 0) - 1 AS parent_id",
+            "committed_at",
+            "operation",
+        )
+    )
+    # Over an unbroken run of snapshots, their id and their rank rise in step.
+    run = "snapshot_id - row_number() OVER (PARTITION BY folder ORDER BY snapshot_id)"
+    lifetimes = (
+        table.commits()
+        .where(f"folder IS NOT NULL AND {is_kept}")
+        .selectExpr("folder", "snapshot_id", f"{run} AS run")
+        .groupBy("folder", "run")
+        .agg(
+            *named(
+                added_seq="min(snapshot_id)",
+                removed_seq=f"nullif(max(snapshot_id), {latest.snapshot_id}) + 1",
+            )
+        )
+    )
+    folders = lifetimes.select("folder")
+    rows = table.scan(folders, f"{file_id('_metadata.file_path')} AS file_id")
     files = (
         table.files(folders)
-        .selectExpr("*", f"{_file_id('file_path')} AS file_id", f"{table_id}L AS table_id")
+        .selectExpr("*", f"{file_id('file_path')} AS file_id", f"{table_id}L AS table_id")
         .join(rows.select("file_id", "event_type", "event_date").distinct(), "file_id")
         .join(lifetimes, "folder")
-        .drop("folder", "partition")
+        .drop("folder", "run")
     )
-    history = table.spark.createDataFrame(snapshots, TABLE_SCHEMAS["table_snapshots"])
-    return Lake(history, files, rows, present=datetime.now(UTC))
-
-
-def _file_id(path: Sql) -> Sql:
-    return f"xxhash64(substring_index({path}, '/commit=', -1))"
+    return Lake(snapshots, files, rows, present=datetime.now(UTC))

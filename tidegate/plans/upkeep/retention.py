@@ -59,8 +59,9 @@ def snapshot_expiry(
 def find_unreachable(lake: Lake, kept: DataFrame) -> DataFrame:
     """The files live at none of the `kept` snapshots, and those that no commit lists at all.
 
-    A file is needed exactly if it is live at the first kept snapshot from its own commit onward.
-    That snapshot is a running minimum, so files are never paired with all of a table's snapshots.
+    An entry of the file list is needed exactly if it is live at the first kept snapshot from its
+    own commit onward. That snapshot is a running minimum, so files are never paired with all of a
+    table's snapshots. A file that a rollback restored has several entries, and any one keeps it.
     """
     commits = materialize(
         lake.files.selectExpr("table_id", "added_seq", "NULL AS kept_seq")
@@ -70,10 +71,13 @@ def find_unreachable(lake: Lake, kept: DataFrame) -> DataFrame:
     )
     falling = Ordering.by_counter(["table_id"], "added_seq").reversed()
     next_kept = with_running(commits, falling, later_seq=("min", "kept_seq"))
+    details = {name: f"max({name})" for name in ("table_id", "file_path", "size_bytes")}
     return (
         lake.files.join(next_kept, ["table_id", "added_seq"])
+        .groupBy("file_id")
+        .agg(*named(is_needed=f"any({is_live('coalesce(kept_seq, later_seq)')})", **details))
         .join(lake.rows_per_file(), "file_id", "full")
-        .where(f"NOT {is_live('coalesce(kept_seq, later_seq)')}")
+        .where("is_needed IS NOT TRUE")
         .selectExpr(
             "file_id",
             "if(table_id IS NULL, 'orphan', 'unreferenced') AS cause",

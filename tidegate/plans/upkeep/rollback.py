@@ -1,12 +1,13 @@
 """Undoing recent commits by publishing a snapshot that restores an earlier one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegate.defaults import HOUR_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
-from tidegate.operators.commits import new_snapshots, next_commits, publish_lists
+from tidegate.operators.commits import leave_live, new_snapshots, next_commits
 from tidegate.sources.lake import Lake, is_live, last_snapshots
 from tidegate.sources.storage import materialize, output_folder
 
@@ -25,21 +26,13 @@ def choose_targets(lake: Lake, undo_hours: int = UNDO_HOURS) -> DataFrame:
 
 
 def roll_back(lake: Lake, targets: DataFrame) -> Lake:
-    """The lake with a new snapshot per target, at which exactly the target's files are live.
-
-    A restored file gets a second entry, so every earlier snapshot shows what it always did.
-    """
-    files, wanted = lake.files.join(targets, "table_id", "left"), is_live("target_seq")
-    ending = f"coalesce(removed_seq, if({wanted}, NULL, next_seq))"
-    closed = files.withColumn("removed_seq", F.expr(ending))
-    restored = files.where(f"{wanted} AND removed_seq IS NOT NULL").withColumns(
-        {"added_seq": F.col("next_seq"), "removed_seq": F.lit(None).cast("bigint")}
-    )
-    return Lake(
-        lake.snapshots.unionByName(new_snapshots(targets, "overwrite", parent="target_id")),
-        closed.unionByName(restored).selectExpr(*lake.files.columns),
-        lake.rows,
-        lake.present,
+    """The lake with a new snapshot per target, at which exactly the target's files are live."""
+    files = leave_live(lake.files.join(targets, "table_id", "left"), is_live("target_seq"))
+    snapshots = new_snapshots(targets, "overwrite", parent="target_id")
+    return replace(
+        lake,
+        snapshots=lake.snapshots.unionByName(snapshots),
+        files=files.select(*lake.files.columns),
     )
 
 
@@ -75,4 +68,4 @@ def snapshot_rollback(
     lake = Lake.in_folder(spark, data_dir)
     targets = materialize(choose_targets(lake, undo_hours))
     output = output_folder(spark, "snapshot_rollback", output)
-    return describe_rollback(lake, publish_lists(roll_back(lake, targets), output), targets)
+    return describe_rollback(lake, roll_back(lake, targets).publish(output), targets)

@@ -5,7 +5,6 @@ SELECT
     row_count,
     age_micros / 3600e6 AS age_hours,
     row_count > 500000000 AS too_large,
-    age_hours > 2 AS stale,
+    coalesce(age_hours > 2, false) AS stale,
     if(too_large OR stale, 'fail', 'pass') AS status
 FROM watched_tables
-WHERE snapshot_id IS NOT NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import WINDOW_MS
 from tidegate.functions import json_tokens as json
-from tidegate.functions.clock import floor_to
+from tidegate.functions.clock import epoch_millis, floor_to
 from tidegate.functions.columns import named, overall
 from tidegate.operators import windows
 from tidegate.operators.gates import judge_messages
@@ -12,14 +12,19 @@ from tidegate.operators.lateness import is_dropped, with_newest_seen
 from tidegate.operators.parsing import ungated_time_ms
 from tidegate.operators.records import dead_letter_records, verdicts
 from tidegate.schemas import AGGREGATE_PARTITIONS, AGGREGATE_SCHEMA, AGGREGATE_TABLE, POSITION
+from tidegate.session import cached
 from tidegate.sources import tables
-from tidegate.sources.snapshot_table import SnapshotTable, save
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable, save
 from tidegate.sources.storage import materialize, output_folder
 
 # The key of a message that does not state its event type or country as text.
 UNKNOWN_TYPE = "unknown"
 UNKNOWN_COUNTRY = "??"
 
+# A backfill marks the table with the start of the newest window that it wrote.
+_BACKFILLED_UNTIL = "backfill"
+_TABLE_KEY = [*windows.WINDOW_KEY, "event_date"]
+
 
 class ReconciliationError(RuntimeError):
     """The outputs do not account for every input message."""
@@ -41,22 +46,35 @@ def rebuild_outputs(messages: DataFrame, output: str) -> SnapshotTable:
 
     table = SnapshotTable(messages.sparkSession, f"{output}/{AGGREGATE_TABLE}")
     table.create_if_absent(AGGREGATE_SCHEMA, AGGREGATE_PARTITIONS)
-    earlier = table.snapshot()
+    earlier = table.folders()
     rows = windows.as_aggregate_rows(windows.count_windows(windows.countable_events(judged)))
     staged = table.stage(table.clustered(rows))
 
-    counted, rejected, received = (
-        table.scan(earlier, staged)
-        .selectExpr("coalesce(sum(event_count), 0)")
+    counted, newest_ms, rejected, received = (
+        table.scan(staged)
+        .selectExpr("coalesce(sum(event_count), 0)", epoch_millis("max(window_start)"))
         .select("*", overall(dead_letters, "count(*)"), overall(messages, "count(*)"))
         .first()
     )
     if counted + rejected != received:
         raise ReconciliationError(f"{counted} counted and {rejected} rejected of {received}")
-    table.commit("overwrite", staged, earlier.folders)
+    table.commit("overwrite", staged, earlier, BatchId(_BACKFILLED_UNTIL, newest_ms or 0))
     return table
 
 
+def add_closed_windows(table: SnapshotTable, rows: DataFrame, batch: BatchId) -> None:
+    """Append a stream's windows. They replace those that a backfill wrote while they were open."""
+    until_ms = table.snapshot().marks.get(_BACKFILLED_UNTIL)
+    if until_ms is None:
+        table.append(rows, batch)
+        return
+    with cached(rows):
+        if rows.where(f"{epoch_millis('window_start')} <= {until_ms}").count():
+            table.upsert(rows, _TABLE_KEY, batch)
+        else:
+            table.append(rows, batch)
+
+
 def quality_window_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -87,10 +105,21 @@ def ungated_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_ungated(tables.parsed_messages(spark, data_dir))
 
 
+def catch_up(table: SnapshotTable, counts: DataFrame) -> None:
+    """Upsert the on-time counts of the groups of which the table has fewer events, or none."""
+    on_time = counts.where("on_time_events > 0").selectExpr(
+        *windows.GROUP, "on_time_events AS event_count", "on_time_users AS unique_users"
+    )
+    stored = table.read().selectExpr(*_TABLE_KEY, "event_count AS stored_count")
+    compared = windows.as_aggregate_rows(on_time).join(stored, _TABLE_KEY, "left")
+    behind = compared.where("coalesce(stored_count, 0) < event_count").drop("stored_count")
+    table.upsert(behind, _TABLE_KEY)
+
+
 def correct_late_groups(table: SnapshotTable, counts: DataFrame) -> None:
     """Upsert the complete `counts` of just those groups that lost a message to the watermark."""
     late_groups = counts.where("event_count > on_time_events")
-    table.upsert(windows.as_aggregate_rows(late_groups), [*windows.WINDOW_KEY, "event_date"])
+    table.upsert(windows.as_aggregate_rows(late_groups), _TABLE_KEY)
 
 
 def count_with_and_without_late(judged: DataFrame) -> DataFrame:
@@ -117,17 +146,13 @@ def late_event_correction(
 ) -> DataFrame:
     """Merge the events that the watermark dropped into the table, and show each group's change.
 
-    If `output` holds no aggregate table yet, it starts with the counts of the on-time events.
+    The table under `output` is first brought up to the counts of the on-time events.
     """
     path = f"{output_folder(spark, 'late_event_correction', output)}/{AGGREGATE_TABLE}"
     counts = materialize(count_with_and_without_late(tables.judged_messages(spark, data_dir)))
     table = SnapshotTable(spark, path)
     table.create_if_absent(AGGREGATE_SCHEMA, AGGREGATE_PARTITIONS)
-    if not table.snapshot().folders:
-        on_time = counts.where("on_time_events > 0").selectExpr(
-            *windows.GROUP, "on_time_events AS event_count", "on_time_users AS unique_users"
-        )
-        table.append(windows.as_aggregate_rows(on_time))
+    catch_up(table, counts)
     before = table.read().selectExpr(
         *windows.WINDOW_KEY, "event_count AS old_event_count", "unique_users AS old_unique_users"
     )

@@ -77,4 +77,9 @@ TABLE_SCHEMAS = {
         "job_id string, metric_name string, subtask int, scraped_at timestamp_ntz, "
         "sample_value double"
     ),
+    "site_events": (
+        "partition_id bigint, msg_offset bigint, arrived_at timestamp_ntz, site_id bigint, "
+        "payload binary"
+    ),
+    "site_window_counts": f"site_id bigint, {AGGREGATE_SCHEMA}",
 }

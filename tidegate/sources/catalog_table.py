@@ -1,10 +1,21 @@
-"""A table in one of the session's catalogs, for clusters that have a table format installed."""
+"""Tables by name: those of a format that the cluster has installed, and named snapshot tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.functions.sql_text import quoted
+from tidegate.sources.snapshot_table import (
+    COMMIT_SCHEMA,
+    SnapshotTable,
+    exact_columns,
+    stored_folder,
+    stored_schema,
+)
+
+_PATH_PROPERTY = "tidegate.path"
+
 # Spark's own file formats, whose partitions the catalog only knows once it has looked for them.
 _FILE_FORMATS = ("parquet", "orc")
 
@@ -15,7 +26,7 @@ class CatalogTable:
 
     spark: SparkSession
     name: str
-    provider: str = "parquet"
+    provider: str
 
     def __post_init__(self) -> None:
         if "." not in self.name:
@@ -43,3 +54,42 @@ class CatalogTable:
 
     def _is_partitioned(self) -> bool:
         return any(column.isPartition for column in self.spark.catalog.listColumns(self.name))
+
+
+def register(table: SnapshotTable, name: str) -> None:
+    """Give a snapshot table a name in the catalog: a view of its latest snapshot.
+
+    The view joins the external tables `<name>_data` and `<name>_commits`. As with any Parquet
+    table, a SQL session sees later commits after `REFRESH TABLE` on these two.
+    """
+    spark, snapshot = table.spark, table.snapshot()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
+    for part, schema in (("data", stored_schema(snapshot)), ("commits", COMMIT_SCHEMA)):
+        place = quoted(f"{table.path}/{part}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name}_{part} ({schema}) USING parquet LOCATION {place}"
+        )
+    spark.sql(
+        f"""CREATE VIEW IF NOT EXISTS {name}
+        TBLPROPERTIES ('{_PATH_PROPERTY}' = {quoted(table.path)}) AS
+        SELECT {", ".join(exact_columns(snapshot))} FROM {name}_data
+        WHERE {stored_folder(snapshot)} IN (
+            SELECT folder FROM {name}_commits
+            WHERE snapshot_id = (SELECT max(snapshot_id) FROM {name}_commits))"""
+    )
+    if _registered_path(spark, name) != table.path:
+        raise ValueError(f"the name {name} belongs to another table")
+
+
+def open_table(spark: SparkSession, name_or_folder: str) -> SnapshotTable | CatalogTable:
+    """The table in a folder, or the one that the catalog knows under a name."""
+    path = name_or_folder if "/" in name_or_folder else _registered_path(spark, name_or_folder)
+    if path:
+        return SnapshotTable(spark, path)
+    details = spark.sql(f"DESCRIBE EXTENDED {name_or_folder}")
+    provider = details.where("col_name = 'Provider'").first()
+    return CatalogTable(spark, name_or_folder, provider.data_type if provider else "view")
+
+
+def _registered_path(spark: SparkSession, name: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PATH_PROPERTY)

@@ -4,8 +4,11 @@ A table's snapshots are ordered by commit time, then by `seq_no`. A file and its
 a snapshot from the commit that added the file until the one that removed it.
 """
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,16 @@ from tidegate.defaults import HOUR_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named, overall
 from tidegate.functions.sql_text import Sql
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import Ordering
-from tidegate.schemas import AGGREGATE_TABLE
+from tidegate.schemas import AGGREGATE_COLUMNS, AGGREGATE_TABLE
+from tidegate.sources.snapshot_table import SnapshotTable, file_id, save
+from tidegate.sources.storage import Location
 from tidegate.sources.tables import read_table
 
+COMPACTED_ROWS = "compacted_rows"
+_LISTS = ("table_snapshots", "data_files")
+
 COMMIT_ORDER = Ordering(
     keys=["table_id"],
     order=["committed_at", "seq_no", "snapshot_id"],
@@ -38,18 +47,49 @@ def last_snapshots(snapshots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """Any number of tables. Ages count from `present`, by default the newest commit's time."""
+    """Any number of tables. Ages count from `present`, by default the newest commit's time.
+
+    `folders` hold the rows: a data folder, and then the outputs of the upkeep that built on it.
+    """
 
     snapshots: DataFrame
     files: DataFrame
     rows: DataFrame
     present: datetime | None = None
+    folders: tuple[str, ...] = ()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, now: datetime | None = None) -> "Lake":
-        """The lake whose three frames are tables of a data folder."""
-        names = ("table_snapshots", "data_files", AGGREGATE_TABLE)
-        return cls(*(read_table(spark, data_dir, name) for name in names), present=now)
+        """The lake of a data folder, or the one that an upkeep job published to its output."""
+        origin = Location(spark, f"{data_dir}/origin")
+        if origin.exists():
+            records = origin.rows("json", "published_ns bigint, folders array<string>")
+            folders = records.selectExpr("max_by(folders, published_ns)").first()[0]
+            lists = (SnapshotTable(spark, f"{data_dir}/{name}").read() for name in _LISTS)
+        else:
+            folders, lists = [data_dir], (read_table(spark, data_dir, name) for name in _LISTS)
+        return cls(*lists, _rows_in(spark, folders), now, tuple(folders))
+
+    def publish(self, output: str) -> "Lake":
+        """Write the file and snapshot lists, and return the lake as `in_folder(output)` reads it.
+
+        Rows stay where they are. The files go first: no earlier snapshot sees their changes, so a
+        stop in between is harmless.
+        """
+        spark, folders = self.files.sparkSession, tuple(dict.fromkeys([*self.folders, output]))
+        files = save(self.files, f"{output}/data_files")
+        snapshots = save(self.snapshots, f"{output}/table_snapshots")
+        origin = {"published_ns": time.time_ns(), "folders": folders}
+        Location(spark, f"{output}/origin").add_record(origin)
+        return Lake(snapshots, files, _rows_in(spark, folders), self.present, folders)
+
+    def polls(self) -> DataFrame:
+        """The controller's checks on the jobs that write the tables."""
+        return read_table(self.files.sparkSession, self.folders[0], "job_polls")
+
+    def table_ids(self) -> DataFrame:
+        """Every table that is polled or has a snapshot."""
+        return self.polls().select("table_id").union(self.snapshots.select("table_id")).distinct()
 
     def now(self) -> Column:
         """The present, for use beside any row."""
@@ -71,7 +111,7 @@ class Lake:
     def files_at(self, chosen: DataFrame) -> DataFrame:
         """The files live at the chosen snapshots, at most one per table, with its `snapshot_id`."""
         commits = chosen.selectExpr("table_id", "snapshot_id", "seq_no")
-        return self.files.join(commits, "table_id").where(is_live()).drop("seq_no")
+        return join_summary(self.files, commits, "table_id").where(is_live()).drop("seq_no")
 
     def rows_at(self, chosen: DataFrame) -> DataFrame:
         """The rows live at the chosen snapshots, with their `table_id` and `snapshot_id`."""
@@ -94,3 +134,14 @@ class Lake:
         """The `row_count` of every table that has current rows."""
         counted = self.current_files().join(self.rows_per_file(), "file_id")
         return counted.groupBy("table_id").agg(*named(row_count="sum(row_count)"))
+
+
+def _rows_in(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    compacted = (SnapshotTable(spark, f"{folder}/{COMPACTED_ROWS}") for folder in folders)
+    numbered = f"{file_id('_metadata.file_path')} AS file_id"
+    parts = (
+        table.read(None, numbered).select("file_id", *AGGREGATE_COLUMNS)
+        for table in compacted
+        if table.exists()
+    )
+    return reduce(DataFrame.unionByName, parts, read_table(spark, folders[0], AGGREGATE_TABLE))

@@ -1,54 +1,93 @@
 """A partitioned Parquet table whose changes appear at once and whose history stays readable.
 
-Spark writes every change into a new folder, which a record in the table's log then makes part of
-it. Readers follow the log, so a job that stops before writing that record has changed nothing, and
-no file is ever overwritten or deleted.
+It is two plain Parquet tables. Each change writes new folders of `data`, and then adds one file to
+`commits` that lists all folders which are live from now on. A snapshot's rows are the semi-join of
+the data with that list, so a job that stops before it commits has changed nothing, and no file is
+ever overwritten or deleted.
 
     <table>/data/commit=<id>/event_type=click/event_date=2025-03-10/part-*.parquet
-    <table>/snapshots/<snapshot id>.json
+    <table>/commits/<snapshot id>.parquet
+
+One job at a time may replace rows. Another may append meanwhile.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegate.functions.sql_text import Sql, quoted
+from tidegate.functions.clock import utc_now
+from tidegate.functions.sql_text import Sql, quoted, quoted_list
+from tidegate.schemas import EVENT_TYPES
 from tidegate.session import cached, default_settings
-from tidegate.sources.snapshot_log import BatchId, Snapshot, SnapshotLog
+from tidegate.sources.literals import from_records
 from tidegate.sources.storage import Location
 
-# Text that cannot safely name a folder (empty, long, upper case, not ASCII) is replaced there by
-# this mark and its hash, and kept exactly in the data files.
-_HASHED = "~"
-_SAFE_FOLDER_NAME = r"\A[a-z0-9_-]{1,64}\z"
+# A commit has one row that describes its snapshot, and one row with each live `folder`.
+COMMIT_SCHEMA = (
+    "snapshot_id bigint, folder string, operation string, committed_at timestamp_ntz, "
+    "schema string, partition_by array<string>, marks map<string, bigint>, oldest_kept_id bigint"
+)
+
+# The partition part of a `folder`, such as `event_type=click/event_date=2025-03-10`.
+FOLDER_PARTITION: Sql = "regexp_extract(folder, '/(.*)', 1)"
+
+# The text that partitions a table is an event type. A known one names its folder. All others share
+# this many folders, and are kept exactly in the data files, so junk cannot multiply the folders.
+_SHARED_FOLDERS = 8
+_SHARED_MARK = "~"
 _NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to so many folders are opened by name, which spares a small change the listing of all others.
+_MAX_NAMED_FOLDERS = 1000
+
 # A small partitioned write costs by the file, not by the byte, so it should keep all its tasks.
 _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# Captures a data file's folder, and the partition within that.
-_FILE_PATH = ".*/(commit=[0-9a-f]+/?(.*))/[^/]+$"
-
 
 class SchemaConflictError(ValueError):
     """Rows do not fit the table's columns."""
 
 
-class CommitConflictError(RuntimeError):
-    """Another writer replaced the data that this change was built on."""
+class UnknownSnapshotError(LookupError):
+    """The requested snapshot does not exist or has expired."""
+
+
+class BatchId(NamedTuple):
+    """A numbered step of a writer, such as a micro-batch. A table takes each one only once."""
+
+    writer: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of a table. `marks` has the number of each writer's last batch."""
+
+    schema: str
+    partition_by: list[str]
+    snapshot_id: int = 0
+    operation: str = "create"
+    marks: dict[str, int] = field(default_factory=dict)
+    oldest_kept_id: int = 0
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """Each column's type."""
+        return dict(column.split(" ", 1) for column in self.schema.split(", "))
 
 
 class SnapshotTable:
-    """A handle on the table at `path`."""
+    """A handle on the table at `path`. Lists of folders are frames with the column `folder`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.data_path = f"{path}/data"
-        self.log = SnapshotLog(spark, path)
+        self.spark, self.path = spark, path
+        self.data_path, self.commits_path = f"{path}/data", f"{path}/commits"
+        self._last_seen: Snapshot | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> "SnapshotTable":
@@ -57,36 +96,69 @@ class SnapshotTable:
         table.create_if_absent(rows.schema, partition_by)
         return table
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._has_commit(0)
+
     def create_if_absent(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> bool:
-        """Create the empty table, and tell whether it had to be."""
-        return self.log.begin(Snapshot(_column_types(schema), list(partition_by)))
+        """Create the empty table as snapshot 0, and tell whether it had to be."""
+        if self.exists():
+            return False
+        Location(self.spark, self.data_path).make_folder()
+        return self._publish(Snapshot(_ddl(_column_types(schema)), list(partition_by)), None)
 
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
         """The snapshot with that id, or the latest."""
-        return self.log.latest() if snapshot_id is None else self.log.at(snapshot_id)
+        latest = self._last_seen = self._described(self._latest_id())
+        if snapshot_id is None:
+            return latest
+        if not latest.oldest_kept_id <= snapshot_id <= latest.snapshot_id:
+            raise UnknownSnapshotError(f"{self.path} has no snapshot {snapshot_id}")
+        return self._described(snapshot_id)
+
+    def commits(self) -> DataFrame:
+        """The commits table, expired snapshots included."""
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def history(self) -> DataFrame:
+        """The id, operation and UTC time of every snapshot that can be read."""
+        is_kept = f"folder IS NULL AND snapshot_id >= {self.snapshot().oldest_kept_id}"
+        return self.commits().where(is_kept).select("snapshot_id", "operation", "committed_at")
+
+    def folders(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The folders that are live at a snapshot, by default the latest."""
+        listed = self._commit((snapshot or self.snapshot()).snapshot_id)
+        return listed.where("startswith(folder, 'commit=')").select("folder")
 
     def has_batch(self, batch: BatchId | None) -> bool:
-        """Whether that micro-batch is already part of the table."""
-        return self.snapshot().has_batch(batch)
+        """Whether that batch is already part of the table."""
+        return batch is not None and self.snapshot().marks.get(batch.writer, -1) >= batch.number
 
-    def read(self, snapshot_id: int | None = None) -> DataFrame:
+    def read(self, snapshot_id: int | None = None, *extra: Sql) -> DataFrame:
         """The rows at a snapshot, by default the latest, under that snapshot's own columns."""
         snapshot = self.snapshot(snapshot_id)
-        return self.scan(snapshot, snapshot.folders)
+        return self._rows(snapshot, self.folders(snapshot), [self.data_path], extra)
+
+    def scan(self, folders: DataFrame, *extra: Sql) -> DataFrame:
+        """The rows in some folders. `extra` expressions may use Spark's `_metadata` column."""
+        return self._rows(self.snapshot(), folders, self._paths_to_list(folders), extra)
+
+    def files(self, folders: DataFrame) -> DataFrame:
+        """The data files in some folders, with their sizes. Only the listing is read."""
+        return self._listing(self._paths_to_list(folders)).join(folders, "folder", "left_semi")
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows. Nothing is committed if there are none."""
         if self.has_batch(batch):
             return
-        snapshot, added = self.snapshot(), self.stage(self.clustered(rows))
-        # A partition's folder exists only if it has rows.
-        if added and (snapshot.partition_by or not self.scan(snapshot, added).isEmpty()):
-            self.commit("append", added, batch=batch)
+        path = self._write(self.clustered(rows))
+        if not self.spark.read.schema("_ int").parquet(path).isEmpty():
+            self.commit("append", self._listing([path]).select("folder"), batch=batch)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows."""
         if not self.has_batch(batch):
-            replaced = self.snapshot().folders
+            replaced = self.folders()
             self.commit("overwrite", self.stage(self.clustered(rows)), replaced, batch)
 
     def upsert(
@@ -96,7 +168,7 @@ class SnapshotTable:
 
         def combine(stored: DataFrame) -> DataFrame:
             others = stored.join(rows.select(*keys), list(keys), "left_anti")
-            return others.unionByName(rows.where(keep))
+            return rows.where(keep).unionByName(others)
 
         self.rewrite_matching(rows, keys, combine, batch)
 
@@ -113,122 +185,154 @@ class SnapshotTable:
         """
         if self.has_batch(batch):
             return
-        snapshot = self.snapshot()
-        if not snapshot.folders:
-            self.append(combine(self.read()), batch)
+        if self.snapshot().snapshot_id == 0:
+            self.append(combine(self.read().limit(0)), batch)
             return
-        with cached(rows):
-            touched = self._folders_with_keys(snapshot, rows, keys)
-            added = self.stage(self.clustered(combine(self.scan(snapshot, touched))))
-        if added or touched:
-            self.commit("overwrite", added, touched, batch)
+        with cached(rows), cached(self.folders_with(rows, keys)) as touched:
+            if touched.isEmpty():
+                self.append(combine(self.scan(touched)), batch)
+            else:
+                merged = self.clustered(combine(self.scan(touched)))
+                self.commit("overwrite", self.stage(merged), touched, batch)
+
+    def folders_with(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The live folders that may hold a key of `rows`."""
+        snapshot = self.snapshot()
+        if set(snapshot.partition_by) <= set(keys):
+            partitions = rows.selectExpr(f"{partition_name(snapshot)} AS partition").distinct()
+            is_inside = F.expr(f"{FOLDER_PARTITION} = partition")
+            return self.folders(snapshot).join(partitions, is_inside, "left_semi")
+        stored = self.read(snapshot.snapshot_id, "_folder AS folder")
+        return stored.join(rows.select(*keys), list(keys), "left_semi").select("folder").distinct()
 
     def add_columns(self, schema: str) -> None:
         """Add nullable columns. Existing files stay as they are and read as null there."""
-        added = _column_types(schema)
-        if clashes := added.keys() & self.snapshot().columns.keys():
+        present, added = self.snapshot().columns, _column_types(schema)
+        if clashes := added.keys() & present.keys():
             raise SchemaConflictError(f"{self.path} already has {', '.join(sorted(clashes))}")
-        self.log.publish("add_columns", lambda last: replace(last, columns=last.columns | added))
+        self.commit("add_columns", schema=_ddl(present | added))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. Hot ones are split."""
-        partition_by = self.snapshot().partition_by
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows into new folders that no snapshot names yet, and return these."""
         snapshot = self.snapshot()
-        given = _column_types(rows.schema)
-        if conflicts := [name for name in given if snapshot.columns.get(name) != given[name]]:
-            raise SchemaConflictError(
-                f"{self.path} has the columns {snapshot.columns} and cannot take "
-                + ", ".join(f"{name} {given[name]}" for name in conflicts)
-            )
-        commit = f"commit={uuid.uuid4().hex}"
-        stored = rows.selectExpr(
-            *[f"`{name}`" for name in given if name not in snapshot.partition_by],
-            *[f"{name} AS exact_{name}" for name in _text_partitions(snapshot)],
-            *[f"{_folder_value(snapshot, name)} AS {name}" for name in snapshot.partition_by],
-        )
         if not snapshot.partition_by:
-            stored.write.parquet(f"{self.data_path}/{commit}")
-            return [commit]
-        with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS):
-            stored.write.partitionBy(*snapshot.partition_by).parquet(f"{self.data_path}/{commit}")
-        pattern = "/".join([commit, *(f"{name}=*" for name in snapshot.partition_by)])
-        return Location(self.spark, self.data_path).glob(pattern)
+            return rows
+        placed = rows.selectExpr("*", f"{partition_name(snapshot)} AS _partition")
+        return placed.hint("rebalance", "_partition").drop("_partition")
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows into new folders that no snapshot names yet, and return these."""
+        return self._listing([self._write(rows)]).select("folder")
 
     def commit(
         self,
         operation: str,
-        added: Sequence[str],
-        removed: Collection[str] = (),
+        added: DataFrame | None = None,
+        removed: DataFrame | None = None,
         batch: BatchId | None = None,
+        **changes: str | int,
     ) -> None:
-        """Publish staged folders in place of `removed`, keeping what others added meanwhile."""
-        removed = set(removed)
-
-        def apply(latest: Snapshot) -> Snapshot:
-            if not removed.issubset(latest.folders) or latest.has_batch(batch):
-                raise CommitConflictError(f"another writer changed the same data in {self.path}")
-            kept = [folder for folder in latest.folders if folder not in removed]
-            batches = latest.last_batches | ({batch.query_id: batch.number} if batch else {})
-            return replace(latest, folders=[*kept, *added], last_batches=batches)
-
-        self.log.publish(operation, apply)
-
-    def scan(self, snapshot: Snapshot, folders: Sequence[str], *extra: Sql) -> DataFrame:
-        """The rows in some folders. `extra` expressions may use Spark's `_metadata` column."""
-        exact = _text_partitions(snapshot)
-        stored = snapshot.columns | {f"exact_{name}": "string" for name in exact}
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.items()) + ", commit string"
-
-        def read(some: Sequence[str], from_files: Collection[str]) -> DataFrame:
-            columns = [
-                f"exact_{name} AS {name}" if name in from_files else f"`{name}`"
-                for name in snapshot.columns
-            ]
-            reader = self.spark.read.format("parquet").schema(schema)
-            return self._load(reader, some).selectExpr(*columns, *extra)
-
+        """Publish staged folders in place of `removed`, with any `changes` to the `Snapshot`."""
+        while True:
+            latest = self.snapshot()
+            live = self.folders(latest)
+            live = live if removed is None else live.join(removed, "folder", "left_anti")
+            following = replace(
+                latest,
+                snapshot_id=latest.snapshot_id + 1,
+                operation=operation,
+                marks=latest.marks | dict([batch] if batch else []),
+                **changes,
+            )
+            if self._publish(following, live if added is None else live.union(added)):
+                return
+
+    def _publish(self, snapshot: Snapshot, folders: DataFrame | None) -> bool:
+        """Add a snapshot's file to the commits table; False if its number was taken meanwhile."""
+        rows = from_records(self.spark, [asdict(snapshot)], COMMIT_SCHEMA)
+        if folders is not None:
+            listed = folders.coalesce(1).distinct()
+            rows = rows.unionByName(listed, allowMissingColumns=True)
+        stamps = {"snapshot_id": f"{snapshot.snapshot_id}L", "committed_at": utc_now()}
+        rows = rows.withColumns({name: F.expr(value) for name, value in stamps.items()})
+        commits = Location(self.spark, self.commits_path)
+        if is_published := commits.publish_file(f"{snapshot.snapshot_id}.parquet", rows):
+            self._last_seen = snapshot
+        return is_published
+
+    def _has_commit(self, snapshot_id: int) -> bool:
+        return Location(self.spark, self.commits_path).exists(f"{snapshot_id}.parquet")
+
+    def _latest_id(self) -> int:
+        if not self._last_seen and not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        # Probing in growing steps finds the end without listing a folder that only ever grows.
+        latest, step = self._last_seen.snapshot_id if self._last_seen else 0, 1
+        while (is_there := self._has_commit(latest + step)) or step > 1:
+            latest, step = (latest + step, 2 * step) if is_there else (latest, 1)
+        return latest
+
+    def _commit(self, snapshot_id: int) -> DataFrame:
+        path = f"{self.commits_path}/{snapshot_id}.parquet"
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+    def _described(self, snapshot_id: int) -> Snapshot:
+        if self._last_seen and self._last_seen.snapshot_id == snapshot_id:
+            return self._last_seen
+        row = self._commit(snapshot_id).where("folder IS NULL").drop("folder", "committed_at")
+        return Snapshot(**row.first().asDict())
+
+    def _write(self, rows: DataFrame) -> str:
+        snapshot, given = self.snapshot(), _column_types(rows.schema)
+        if conflicts := [name for name in given if snapshot.columns.get(name) != given[name]]:
+            refused = _ddl({name: given[name] for name in conflicts})
+            raise SchemaConflictError(f"{self.path} has {snapshot.schema} and not {refused}")
+        stored = rows.selectExpr(
+            *[f"`{name}`" for name in given if name not in snapshot.partition_by],
+            *[f"{name} AS exact_{name}" for name in _text_partitions(snapshot)],
+            *[f"{_folder_value(snapshot, name)} AS {name}" for name in snapshot.partition_by],
+        )
+        path = f"{self.data_path}/commit={uuid.uuid4().hex}"
+        settings = _KEEP_SMALL_TASKS if snapshot.partition_by else {}
+        with default_settings(rows.sparkSession, settings):
+            stored.write.partitionBy(*snapshot.partition_by).parquet(path)
+        return path
+
+    def _rows(
+        self, snapshot: Snapshot, folders: DataFrame, paths: Sequence[str], extra: Sequence[Sql]
+    ) -> DataFrame:
+        reader = self.spark.read.format("parquet").schema(stored_schema(snapshot))
+        data = self._load(reader.option("basePath", self.data_path), paths)
+        data = data.selectExpr("*", "_metadata", f"{stored_folder(snapshot)} AS _folder")
+        live = data.join(folders.toDF("_folder"), "_folder", "left_semi")
+        plain = [f"`{name}`" for name in snapshot.columns]
+        if not _text_partitions(snapshot):
+            return live.selectExpr(*plain, *extra)
         # Scanning the two kinds apart lets Spark prune the plain folders by their names.
-        hashed = [folder for folder in folders if f"={_HASHED}" in folder]
-        rows = read([folder for folder in folders if f"={_HASHED}" not in folder], ())
-        return rows.unionByName(read(hashed, exact)) if hashed else rows
+        is_shared = f"contains(_folder, '={_SHARED_MARK}')"
+        shared = live.where(is_shared).selectExpr(*exact_columns(snapshot), *extra)
+        return live.where(f"NOT {is_shared}").selectExpr(*plain, *extra).union(shared)
 
-    def files(self, folders: Sequence[str]) -> DataFrame:
-        """The data files in some folders, with their sizes. Only the listing is read."""
-        listing = self._load(self.spark.read.format("binaryFile"), folders)
-        return listing.selectExpr(
+    def _listing(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return self._load(reader, paths).selectExpr(
             "path AS file_path",
             "length AS size_bytes",
-            f"regexp_extract(path, '{_FILE_PATH}', 1) AS folder",
-            f"regexp_extract(path, '{_FILE_PATH}', 2) AS partition",
+            "regexp_extract(path, '.*/(commit=[0-9a-f]+.*)/', 1) AS folder",
         )
 
-    def _load(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+    def _paths_to_list(self, folders: DataFrame) -> list[str]:
+        some = folders.coalesce(1).take(_MAX_NAMED_FOLDERS + 1)
+        if len(some) > _MAX_NAMED_FOLDERS:
+            return [self.data_path]
+        return sorted({f"{self.data_path}/{row.folder}" for row in some})
+
+    def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
         # Many folders are listed by a Spark job, by default with one task for each.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        if not folders:
-            return reader.load([]).limit(0)
         with default_settings(self.spark, listing):
-            paths = [f"{self.data_path}/{folder}" for folder in folders]
-            return reader.option("basePath", self.data_path).load(paths)
-
-    def _folders_with_keys(
-        self, snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]
-    ) -> list[str]:
-        """Only folder names are collected, no more than a snapshot's own record holds."""
-        if set(snapshot.partition_by) <= set(keys):
-            values = rows.select(*snapshot.partition_by).distinct()
-            partitions = {row[0] for row in values.selectExpr(partition_name(snapshot)).collect()}
-            return [folder for folder in snapshot.folders if partition_of(folder) in partitions]
-        stored = self.scan(snapshot, snapshot.folders, "commit")
-        matches = stored.join(rows.select(*keys), list(keys), "left_semi")
-        folder = f"concat('commit=', commit, '/', {partition_name(snapshot)})"
-        found = matches.select("commit", *snapshot.partition_by).distinct().selectExpr(folder)
-        return [row[0] for row in found.collect()]
+            return reader.load(list(paths))
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -243,16 +347,38 @@ def append_to(rows: DataFrame, path: str, batch: BatchId | None = None) -> None:
     SnapshotTable.like(rows, path).append(rows, batch)
 
 
-def partition_of(folder: str) -> str:
-    """The partition part of a folder's name, such as `event_type=click/event_date=2025-03-10`."""
-    return folder.partition("/")[2]
+def partition_name(snapshot: Snapshot) -> Sql:
+    """The name of the partition that a row belongs in."""
+    return _path_of({name: _folder_value(snapshot, name) for name in snapshot.partition_by})
 
 
-def partition_name(snapshot: Snapshot) -> Sql:
-    """The same name, for the partition that a row belongs to."""
+def stored_schema(snapshot: Snapshot) -> str:
+    """The columns of the `data` table."""
+    stored = {f"`{name}`": kind for name, kind in snapshot.columns.items()}
+    exact = {f"exact_{name}": "string" for name in _text_partitions(snapshot)}
+    return _ddl(stored | exact | {"commit": "string"})
+
+
+def stored_folder(snapshot: Snapshot) -> Sql:
+    """The folder that a row of the `data` table lies in."""
+    return _path_of({name: name for name in ("commit", *snapshot.partition_by)})
+
+
+def exact_columns(snapshot: Snapshot) -> list[Sql]:
+    """The table's columns, from any row of the `data` table."""
+    texts = _text_partitions(snapshot)
+    return [f"exact_{c} AS {c}" if c in texts else f"`{c}`" for c in snapshot.columns]
+
+
+def file_id(path: Sql) -> Sql:
+    """A number for a data file that stays the same wherever its table is mounted."""
+    return f"shiftrightunsigned(xxhash64(substring_index({path}, '/commit=', -1)), 1)"
+
+
+def _path_of(values: Mapping[str, Sql]) -> Sql:
     levels = [
-        f"'{name}=' || coalesce(string({_folder_value(snapshot, name)}), '{_NULL_FOLDER_NAME}')"
-        for name in snapshot.partition_by
+        f"'{name}=' || coalesce(string({value}), '{_NULL_FOLDER_NAME}')"
+        for name, value in values.items()
     ]
     return f"concat_ws({', '.join([quoted('/'), *levels])})"
 
@@ -260,7 +386,8 @@ def partition_name(snapshot: Snapshot) -> Sql:
 def _folder_value(snapshot: Snapshot, name: str) -> Sql:
     if name not in _text_partitions(snapshot):
         return name
-    return f"if({name} RLIKE r'{_SAFE_FOLDER_NAME}', {name}, '{_HASHED}' || md5({name}))"
+    shared = f"'{_SHARED_MARK}' || crc32({name}) % {_SHARED_FOLDERS}"
+    return f"if({name} IN ({quoted_list(EVENT_TYPES)}), {name}, {shared})"
 
 
 def _text_partitions(snapshot: Snapshot) -> list[str]:
@@ -270,3 +397,7 @@ def _text_partitions(snapshot: Snapshot) -> list[str]:
 def _column_types(schema: StructType | str) -> dict[str, str]:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return {column.name: column.dataType.simpleString() for column in fields}
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -9,6 +9,7 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidegate.session import default_settings, runs_locally
 
@@ -38,60 +39,55 @@ class Location:
             raise OSError(f"cannot create the folder {self.path}")
         return absent
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path is a single file, else None."""
-        if not self._system.isFile(self._path):
-            return None
-        return self._system.getFileStatus(self._path).getLen()
-
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this one that match `pattern`, relative to it."""
-        matches = self._system.globStatus(self._child(pattern))
-        if not matches:
-            return []
-        # Joined inside the JVM, thousands of paths reach Python in a single call.
-        jvm, depth = self.spark._jvm, pattern.count("/") + 1
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
-        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
-
-    def read_text(self, child: str) -> str:
-        """The content of a small file."""
-        stream = self._system.open(self._child(child))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def is_file(self) -> bool:
+        """Whether the path is a single file."""
+        return self._system.isFile(self._path)
 
-    def publish_text(self, child: str, text: str) -> bool:
-        """As `publish`, for a text."""
-        return self.publish(child, text.encode())
+    def rows(self, file_format: str, schema: str) -> DataFrame:
+        """The folder as a table with just those columns; empty if the folder is absent."""
+        reader = self.spark.read.format(file_format).schema(schema)
+        rows = reader.load([self.path] if self.exists() else [])
+        return rows.select(StructType.fromDDL(schema).names)
 
     def publish(self, child: str, content: bytes) -> bool:
         """Make a small file appear with all its content at once; False if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        draft = self._child(_draft_name())
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self.exists(child) and self._system.rename(draft, self._child(child)):
-            return True
+        return self._move(draft, child)
+
+    def add_record(self, record: dict) -> None:
+        """Add one row to the folder's table of JSON files."""
+        self.publish(f"{uuid.uuid4().hex}.json", json.dumps(record).encode())
+
+    def publish_file(self, child: str, rows: DataFrame) -> bool:
+        """As `publish`, for one Parquet file of a few rows."""
+        with self.passing_scratch_folder(".draft") as draft:
+            rows.coalesce(1).write.mode("append").parquet(draft)
+            pattern = self._child(f"{draft.rpartition('/')[2]}/part-*")
+            return self._move(self._system.globStatus(pattern)[0].getPath(), child)
+
+    def publish_folder(self, child: str, rows: DataFrame) -> None:
+        """Make a Parquet folder appear with all its rows at once, unless it is there already."""
         if not self.exists(child):
-            raise OSError(f"cannot write {self.path}/{child}")
-        return False
+            draft = _draft_name()
+            rows.write.parquet(f"{self.path}/{draft}")
+            self._move(self._child(draft), child)
 
-    def new_scratch_folder(self) -> str:
+    def new_scratch_folder(self, prefix: str = "scratch") -> str:
         """A fresh child path that is removed again when this application ends."""
-        name = f"scratch-{uuid.uuid4().hex}"
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._child(name))
         self._system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
     @contextmanager
-    def passing_scratch_folder(self) -> Iterator[str]:
+    def passing_scratch_folder(self, prefix: str = "scratch") -> Iterator[str]:
         """A fresh child path that is removed again at the end of the block."""
-        path = self.new_scratch_folder()
+        path = self.new_scratch_folder(prefix)
         try:
             yield path
         finally:
@@ -99,45 +95,17 @@ class Location:
             self._system.delete(own, True)
             self._system.cancelDeleteOnExit(own)
 
+    def _move(self, draft: Any, child: str) -> bool:
+        if not self.exists(child) and self._system.rename(draft, self._child(child)):
+            return True
+        if not self.exists(child):
+            raise OSError(f"cannot write {self.path}/{child}")
+        return False
+
     def _child(self, name: str) -> Any:
         return self._path.suffix(f"/{name}")
 
 
-class RecordLog:
-    """An append-only folder of JSON records numbered 0, 1, 2 and so on."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Location(spark, path)
-        self._known_length = 0
-
-    def __len__(self) -> int:
-        # Probing in growing steps finds the end without listing a folder that only ever grows.
-        while self._folder.exists(f"{self._known_length}.json"):
-            step = 1
-            while self._folder.exists(f"{self._known_length + 2 * step - 1}.json"):
-                step *= 2
-            self._known_length += step
-        return self._known_length
-
-    def read(self, number: int) -> dict:
-        """The record with that number."""
-        return json.loads(self._folder.read_text(f"{number}.json"))
-
-    def last(self) -> dict | None:
-        """The newest record, if there is one."""
-        length = len(self)
-        return self.read(length - 1) if length else None
-
-    def write(self, number: int, record: dict) -> bool:
-        """Add the record under that number; False if another writer got there first."""
-        return self._folder.publish_text(f"{number}.json", json.dumps(record))
-
-    def append(self, record: dict) -> None:
-        """Add the record after all others."""
-        while not self.write(len(self), record):
-            continue
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -172,6 +140,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _draft_name() -> str:
+    """A name that Spark's readers pass over."""
+    return f".draft-{uuid.uuid4().hex}"
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     with default_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
         frame.write.mode("append").parquet(path)

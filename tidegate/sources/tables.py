@@ -6,11 +6,6 @@ from tidegate.operators.gates import judge_events, judge_messages
 from tidegate.operators.letters import read_letters
 from tidegate.operators.parsing import parse_messages
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC, POSITION, RAW_TABLE, TABLE_SCHEMAS
-from tidegate.sources.storage import Location
-
-# Spark gives a task at least this much of a file, which is a lot of compressed JSON to parse.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**18
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,45 +14,35 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
-    """Share out the messages of a file too small to give every core a split of its own.
-
-    Anything larger is left alone, so a topic of real size is never shuffled before it is parsed.
-    """
-    spark = messages.sparkSession
-    size, cores = Location(spark, path).file_size() or 0, spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return messages.repartition(cores, *POSITION)
-    return messages
+    """One input table. The batches in which a streaming job wrote it are no column of it."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.drop("batch")
 
 
 def main_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main topic's messages, laid out for parsing."""
-    messages = read_table(spark, data_dir, MAIN_TOPIC)
-    return spread_small_file(messages, table_path(data_dir, MAIN_TOPIC))
+    """The main topic's messages."""
+    return read_table(spark, data_dir, MAIN_TOPIC)
 
 
 def dead_letter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter topic's messages, laid out for parsing."""
-    messages = read_table(spark, data_dir, DEAD_LETTER_TOPIC)
-    return spread_small_file(messages, table_path(data_dir, DEAD_LETTER_TOPIC))
+    """The dead-letter topic's messages."""
+    return read_table(spark, data_dir, DEAD_LETTER_TOPIC)
 
 
-def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the main and the dead-letter topic, told apart by a `topic` column."""
+def unite_topics(main: DataFrame, dead: DataFrame) -> DataFrame:
+    """The messages of a main and a dead-letter topic, told apart by a `topic` column."""
     main, dead = (
-        read_table(spark, data_dir, topic).selectExpr(
-            f"'{topic}' AS topic", *POSITION, "arrived_at", "payload"
-        )
-        for topic in (MAIN_TOPIC, DEAD_LETTER_TOPIC)
+        messages.selectExpr(f"'{topic}' AS topic", *POSITION, "arrived_at", "payload")
+        for topic, messages in ((MAIN_TOPIC, main), (DEAD_LETTER_TOPIC, dead))
     )
     return main.unionByName(dead)
 
 
+def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two topics of a data folder, united."""
+    return unite_topics(main_topic(spark, data_dir), dead_letter_topic(spark, data_dir))
+
+
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main topic, parsed."""
     return parse_messages(main_topic(spark, data_dir))

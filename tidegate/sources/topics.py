@@ -4,6 +4,7 @@ A topic is either files on shared storage or a Kafka topic. The latter needs Spa
 `spark-sql-kafka-0-10` package on the class path.
 """
 
+import json
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -14,9 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidegate.defaults import CONSUMER_GROUP
 from tidegate.functions.clock import from_instant
-from tidegate.schemas import MAIN_TOPIC, POSITION, TABLE_SCHEMAS
-from tidegate.sources.storage import Location, RecordLog
-from tidegate.sources.tables import spread_small_file, table_path
+from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC, POSITION, TABLE_SCHEMAS
+from tidegate.sources.storage import Location
+from tidegate.sources.tables import table_path
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -24,6 +25,7 @@ LATEST = "latest"
 RECORD_SCHEMA = "partition_id bigint, msg_offset bigint, value string"
 
 _STEP_BYTES_PER_CORE = 2**29
+_STEP_MESSAGES_PER_CORE = 2**22
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,12 @@ class FileTopic:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         folder, _, name = self.path.rpartition("/")
         # A file stream accepts a single file only as a pattern.
-        is_file = Location(spark, self.path).file_size() is not None
+        is_file = Location(spark, self.path).is_file()
         messages = reader.parquet(f"{folder or '.'}/{{{name}}}" if is_file else self.path)
         if _checked(start) == LATEST:
             since = _first_start(spark, checkpoint)
             messages = messages.where(f"_metadata.file_modification_time > TIMESTAMP '{since}'")
-        return spread_small_file(messages, self.path)
+        return messages.drop("batch")
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,17 @@ class RecordFolder:
         """An exactly-once writer for a stream of records."""
         return records.writeStream.format("parquet").option("path", self.path)
 
+    def write_batch(self, records: DataFrame, number: int) -> None:
+        """Add a numbered batch of records, whole and only once."""
+        Location(records.sparkSession, self.path).publish_folder(f"batch={number}", records)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all committed batches."""
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        return Location(spark, self.path).rows("parquet", RECORD_SCHEMA)
+
+    def as_topic(self, spark: SparkSession) -> DataFrame:
+        """Records that were written as the messages of a dead-letter topic."""
+        return Location(spark, self.path).rows("parquet", TABLE_SCHEMAS[DEAD_LETTER_TOPIC])
 
 
 @dataclass(frozen=True)
@@ -98,15 +108,22 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     consumer_group: str = CONSUMER_GROUP
+    max_messages_per_batch: int | None = None
+
+    def in_steps(self, spark: SparkSession) -> "KafkaTopic":
+        """The same topic, with a large backlog cut into batches that fit the cluster's memory."""
+        cores = spark.sparkContext.defaultParallelism
+        return replace(self, max_messages_per_batch=cores * _STEP_MESSAGES_PER_CORE)
 
     def source_options(self, start: str) -> dict[str, str]:
         """The options of Spark's Kafka source."""
+        step = self.max_messages_per_batch
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "groupIdPrefix": self.consumer_group,
             "startingOffsets": _checked(start),
-        }
+        } | ({"maxOffsetsPerTrigger": str(step)} if step else {})
 
     def sink_options(self) -> dict[str, str]:
         """The options of Spark's Kafka sink."""
@@ -136,6 +153,14 @@ class KafkaTopic:
         """A writer for a stream of records."""
         return to_kafka_rows(records).writeStream.format("kafka").options(**self.sink_options())
 
+    def write_batch(self, records: DataFrame, number: int) -> None:
+        """Send a batch of records. A replayed batch is sent again, under the same keys."""
+        to_kafka_rows(records).write.format("kafka").options(**self.sink_options()).save()
+
+    def as_topic(self, spark: SparkSession) -> DataFrame:
+        """The records that were sent, as messages."""
+        return self.read(spark)
+
 
 Source = FileTopic | KafkaTopic
 Destination = RecordFolder | KafkaTopic
@@ -153,8 +178,9 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records for Spark's Kafka sink, keyed by source position so that readers can drop repeats."""
-    return records.selectExpr(f"concat_ws(':', {', '.join(POSITION)}) AS key", "value")
+    """Records for Spark's Kafka sink, keyed by position so that readers can drop repeats."""
+    value = "value" if "value" in records.columns else "payload AS value"
+    return records.selectExpr(f"concat_ws(':', {', '.join(POSITION)}) AS key", value)
 
 
 def _checked(start: str) -> str:
@@ -166,7 +192,7 @@ def _checked(start: str) -> str:
 def _first_start(spark: SparkSession, checkpoint: str | None) -> str:
     if checkpoint is None:
         raise ValueError("starting at the latest message needs a checkpoint to remember it in")
-    starts = RecordLog(spark, f"{checkpoint}/first_start")
-    if not len(starts):
-        starts.write(0, {"at": datetime.now(UTC).isoformat()})
-    return starts.read(0)["at"]
+    starts = Location(spark, f"{checkpoint}/first_start")
+    if not starts.exists("0.json"):
+        starts.publish("0.json", json.dumps({"at": datetime.now(UTC).isoformat()}).encode())
+    return starts.rows("json", "at string").first().at

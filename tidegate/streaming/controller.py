@@ -1,13 +1,13 @@
 """Bringing the main job up safely, and keeping a record of it for other jobs to read."""
 
-import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from threading import Event
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidegate.defaults import COMMIT_INTERVAL_SECONDS
 from tidegate.functions.columns import overall
@@ -16,11 +16,9 @@ from tidegate.schemas import NAMESPACE
 from tidegate.sources.literals import from_records
 from tidegate.sources.storage import Location, output_folder
 from tidegate.sources.topics import FileTopic
-from tidegate.streaming.progress import record_progress
-from tidegate.streaming.quality_job import QualityJob, Queries
-from tidegate.streaming.registry import HEARTBEAT_SECONDS, JobRegistry
-
-log = logging.getLogger(__name__)
+from tidegate.streaming.quality_job import QualityJob, Run, new_job_id
+from tidegate.streaming.registry import JobRegistry
+from tidegate.streaming.runtime import finish
 
 _WATCH_SECONDS = 1
 _DRILL_INTERVAL_SECONDS = 0.1
@@ -45,60 +43,58 @@ class Startup:
 
 
 class Controller:
-    """Starts, watches and stops one job, and keeps its `registry` up to date.
+    """Starts and stops one job, and notes both in its `registry`.
 
-    An input that is not there yet, as when everything boots at once, is given `wait_seconds`.
+    An input that is not there yet, as when everything boots at once, is given `wait_seconds`. A job
+    that another application recorded as running is left alone. If that application was killed
+    before it could record the end, say so with `take_over`.
     """
 
-    def __init__(self, job: QualityJob, wait_seconds: float = 0) -> None:
-        self.job, self.wait_seconds = job, wait_seconds
+    def __init__(self, job: QualityJob, wait_seconds: float = 0, take_over: bool = False) -> None:
+        self.job, self.wait_seconds, self.take_over = job, wait_seconds, take_over
         self.registry = JobRegistry(job.spark, job.output)
-
-    def running_queries(self) -> Queries | None:
-        """The job, if all of it runs in this application."""
-        active = self.job.active_queries()
-        return Queries(*active) if len(active) == len(Queries._fields) else None
+        self.run: Run | None = None
 
     def ensure_running(self, interval_seconds: float = COMMIT_INTERVAL_SECONDS) -> Startup:
         """Create what is missing and start the job from its checkpoints, unless it runs already."""
         created = self._prepare()
-        if job_id := self.registry.running_elsewhere():
-            return Startup(*created, submitted=False, job_id=job_id)
-        running = self.running_queries()
-        queries = running or self._submit(interval_seconds)
-        self.registry.record(queries.job_id, RUNNING)
-        return Startup(*created, submitted=running is None, job_id=queries.job_id)
+        if self.run and not self.run.is_active:
+            self.stop()
+        if running := self._running_job():
+            return Startup(*created, submitted=False, job_id=running.job_id)
+        with self._recorded_start() as job_id:
+            self.run = self.job.start(job_id, interval_seconds)
+        if not self.run.is_active:
+            errors = [query.exception() for query in self.run.queries]
+            self.stop()
+            raise UnavailableError(f"the job ended at once: {errors}")
+        return Startup(*created, submitted=True, job_id=job_id)
 
     def drain(self) -> None:
         """Create what is missing, process the backlog and stop. Refuses if the job is running."""
         self._prepare()
-        if job_id := self.registry.running_elsewhere():
-            raise UnavailableError(f"job {job_id} is writing to {self.job.output}")
-        queries = self.job.drain()
-        record_progress(self.job, queries)
-        self.registry.record(queries.job_id, FINISHED)
-
-    def supervise(self, stop: Event, heartbeat_seconds: float = HEARTBEAT_SECONDS) -> None:
-        """Record the job's state and progress until `stop` is set. Raises if the job fails."""
-        queries = self.running_queries()
-        if queries is None:
-            return
-        last_heartbeat = time.monotonic()
-        try:
-            while not stop.wait(_WATCH_SECONDS) and all(query.isActive for query in queries):
-                if time.monotonic() - last_heartbeat >= heartbeat_seconds:
-                    last_heartbeat = time.monotonic()
-                    self._heartbeat(queries)
-            self._heartbeat(queries)
-        finally:
-            self._shut_down(queries)
-        for query in queries:
-            query.awaitTermination()
+        if running := self._running_job():
+            raise UnavailableError(f"job {running.job_id} is writing to {self.job.output}")
+        with self._recorded_start() as job_id:
+            self.job.drain(job_id)
+        self.registry.record(job_id, FINISHED)
+
+    def wait(self, stop: Event) -> None:
+        """Let the job run until `stop` is set. If a stage fails, stop the others and raise."""
+        if run := self.run:
+            try:
+                while run.is_active and not stop.is_set():
+                    stop.wait(_WATCH_SECONDS)
+                finish(*(query for query in run.queries if not query.isActive))
+            finally:
+                self.stop()
 
     def stop(self) -> None:
-        """Stop the job if it runs in this application."""
-        if queries := self.running_queries():
-            self._shut_down(queries)
+        """Stop the job, if this controller started it."""
+        if run := self.run:
+            self.run, has_failed = None, any(query.exception() for query in run.queries)
+            run.stop()
+            self.registry.record(run.job_id, FAILED if has_failed else CANCELED)
 
     def _prepare(self) -> tuple[bool, bool]:
         """Check the input; create the namespace and the table, telling whether each had to be."""
@@ -112,26 +108,21 @@ class Controller:
         except (OSError, Py4JJavaError) as error:
             raise UnavailableError(f"the output is unavailable: {self.job.output}") from error
 
-    def _submit(self, interval_seconds: float) -> Queries:
-        for leftover in self.job.active_queries():
-            leftover.stop()
-        queries = self.job.start(interval_seconds)
-        if not all(query.isActive for query in queries):
-            self._shut_down(queries)
-            raise UnavailableError(f"the job ended at once: {[q.exception() for q in queries]}")
-        return queries
+    def _running_job(self) -> Row | None:
+        record = self.registry.latest().first()
+        runs_elsewhere = self.registry.runs_elsewhere(record) and not self.take_over
+        return record if runs_elsewhere or self.job.active_queries() else None
 
-    def _heartbeat(self, queries: Queries) -> None:
+    @contextmanager
+    def _recorded_start(self) -> Iterator[str]:
+        """A new job id, recorded as running before any work is done, and as failed on an error."""
+        job_id = new_job_id()
+        self.registry.record(job_id, RUNNING)
         try:
-            self.registry.record(queries.job_id, RUNNING)
-            record_progress(self.job, queries)
-        except (OSError, Py4JJavaError, PySparkException):
-            log.exception("Job %s goes on, but its progress could not be recorded", queries.job_id)
-
-    def _shut_down(self, queries: Queries) -> None:
-        queries.stop()
-        failed = any(query.exception() for query in queries)
-        self.registry.record(queries.job_id, FAILED if failed else CANCELED)
+            yield job_id
+        except BaseException:
+            self.registry.record(job_id, FAILED)
+            raise
 
 
 def controller_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -145,11 +136,10 @@ def controller_start(spark: SparkSession, data_dir: str, output: str | None = No
 
     def attempt(number: int) -> dict:
         startup = controller.ensure_running(_DRILL_INTERVAL_SECONDS)
-        queries = controller.running_queries()
-        if queries is None:
-            raise UnavailableError(f"job {startup.job_id} does not run in this application")
-        queries.wait_until_caught_up()
-        letters = overall(job.dead_letters.read(spark), "count(*)").alias("dead_letters")
+        if controller.run is None:
+            raise UnavailableError(f"job {startup.job_id} was started by somebody else")
+        controller.run.wait_until_caught_up()
+        letters = overall(job.outputs.dead_letters(), "count(*)").alias("dead_letters")
         sizes = job.table.read().selectExpr("count(*) AS table_rows").select("*", letters).first()
         return {"attempt": number} | asdict(startup) | sizes.asDict()
 

@@ -5,48 +5,52 @@ stream happened to be cut. Here each partition has its own, which moves with eve
 same messages are late however the stream is batched or restarted.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.defaults import DAY_MS
 from tidegate.functions.columns import named
 from tidegate.operators import windows
 from tidegate.operators.lateness import is_dropped, with_newest_seen
 from tidegate.operators.records import verdicts
 from tidegate.schemas import POSITION
 from tidegate.session import cached
-from tidegate.sources.snapshot_log import BatchId
-from tidegate.sources.snapshot_table import SnapshotTable, append_to
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable, append_to
 from tidegate.sources.storage import output_folder
-from tidegate.streaming.running_counts import TABLE_KEY, window_table
+from tidegate.streaming.running_counts import ExactCounts, read_counts
 from tidegate.streaming.runtime import each_batch, finish, judged_stream, start_query
 
 
 class LateCutoffJob:
     """Keeps `on_time_counts` and `late_events` under `output`, with its state beside them.
 
-    The state is two tables: each partition's newest event time, and the on-time events per window
-    and user. Open windows are written too and revised, so the end of the input closes them all.
+    The state is two tables: each partition's newest event time, and the on-time users of each
+    window. Open windows are written too and revised, so the end of the input closes them all.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
-        self.counts = window_table(spark, f"{output}/on_time_counts", "unique_users bigint")
         self._newest = SnapshotTable(spark, f"{output}/state/newest_times")
         self._newest.create_if_absent("partition_id bigint, timestamp_ms bigint")
 
     def start(self, judged: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Follow a judged stream that delivers each partition in offset order."""
         events = windows.countable_events(verdicts(judged), *POSITION, "arrived_at", "timestamp_ms")
-        writer = each_batch(events, self.process)
+        counts = ExactCounts(events, f"{self.output}/on_time_counts", measures={})
+        writer = each_batch(events, partial(self._process, counts))
         checkpoint = f"{self.output}/checkpoints/late_cutoff"
         return start_query(self.spark, writer, checkpoint, interval_seconds)
 
-    def process(self, events: DataFrame, batch: BatchId) -> None:
+    def counts(self) -> DataFrame:
+        """The counts so far."""
+        return read_counts(self.spark, f"{self.output}/on_time_counts", "unique_users bigint")
+
+    def _process(self, counts: ExactCounts, events: DataFrame, batch: BatchId) -> None:
         """Handle one batch. The watermarks move last, so a replay cuts the same messages."""
         if self._newest.has_batch(batch):
             return
-        carried = self._newest.read()
+        carried = self._newest.scan(self._newest.folders())
         with cached(events):
             times = carried.unionByName(events.select(*carried.columns))
             newest = times.groupBy("partition_id").agg(*named(timestamp_ms="max(timestamp_ms)"))
@@ -54,23 +58,8 @@ class LateCutoffJob:
             with cached(_with_watermarks(events, carried)) as marked:
                 late = marked.where(is_dropped()).drop("window_ms", "user_key")
                 append_to(late, f"{self.output}/late_events", batch)
-                self._count(marked.where(f"NOT {is_dropped()}"), batch)
-        self._newest.commit("overwrite", staged, self._newest.snapshot().folders, batch)
-
-    def _count(self, on_time: DataFrame, batch: BatchId) -> None:
-        """Store the batch's users per window, and count again the windows that it touched."""
-        first, last = on_time.selectExpr("min(window_ms)", "max(window_ms)").first()
-        if first is None:
-            return
-        per_user = windows.count_per_user(on_time).selectExpr("*", f"window_ms div {DAY_MS} AS day")
-        members = SnapshotTable.like(per_user, f"{self.output}/state/window_users", ["day"])
-        members.append(per_user, batch)
-        touched = members.read().where(
-            f"day BETWEEN {first // DAY_MS} AND {last // DAY_MS + 1} "
-            f"AND window_ms BETWEEN {first} AND {last}"
-        )
-        merged = touched.groupBy(*windows.GROUP, "user_key").agg(*named(events="sum(events)"))
-        self.counts.upsert(windows.with_window_times(windows.sum_users(merged)), TABLE_KEY, batch)
+                counts.add(marked.where(f"NOT {is_dropped()}"), batch)
+        self._newest.commit("overwrite", staged, self._newest.folders(), batch)
 
 
 def stream_late_drop_windows(
@@ -79,7 +68,7 @@ def stream_late_drop_windows(
     """Stream the topic into five-minute counts without its late events, and return the counts."""
     job = LateCutoffJob(spark, output_folder(spark, "stream_late_drop_windows", output))
     finish(job.start(judged_stream(spark, data_dir)))
-    return job.counts.read().drop("event_date")
+    return job.counts()
 
 
 def _with_watermarks(events: DataFrame, carried: DataFrame) -> DataFrame:

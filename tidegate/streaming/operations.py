@@ -1,6 +1,7 @@
 """Running the main job as a service, and the scheduled checks and upkeep of what it writes.
 
 Each function finds the job by its `output` folder, so they may run in different applications.
+A `table` is a name in the catalog or a folder, by default the job's own.
 """
 
 import logging
@@ -8,29 +9,38 @@ import signal
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.defaults import (
     COMMIT_INTERVAL_SECONDS,
     CONSUMER_GROUP,
+    HOUR_MS,
     RETENTION_DAYS,
     TARGET_FILE_BYTES,
+    WARNING_RATE,
     WATERMARK_DELAY_MS,
 )
 from tidegate.functions import clock
+from tidegate.functions.columns import named, overall
 from tidegate.operators import offsets
 from tidegate.operators.job_state import RUNNING
+from tidegate.plans.dead_letters.monitor import alert_if_exceeded, check_dead_letters
 from tidegate.plans.lake.time_travel import write_time_travel_report
-from tidegate.plans.monitoring.health import describe_jobs, summarize_health, write_health_report
+from tidegate.plans.monitoring.health import write_health_report
+from tidegate.plans.monitoring.job_metrics import latest_metrics
 from tidegate.plans.upkeep import nightly, own_tables
-from tidegate.schemas import AGGREGATE_TABLE, MAIN_TOPIC
-from tidegate.sources.catalog_table import CatalogTable
+from tidegate.schemas import AGGREGATE_TABLE
+from tidegate.sources.catalog_table import open_table
 from tidegate.sources.literals import from_records
 from tidegate.sources.snapshot_table import SnapshotTable, append_to
 from tidegate.sources.storage import materialize
-from tidegate.sources.topics import EARLIEST, FileTopic, KafkaTopic, RecordFolder, Source
+from tidegate.sources.tables import unite_topics
+from tidegate.sources.topics import EARLIEST, FileTopic, KafkaTopic, RecordFolder
 from tidegate.streaming import progress
 from tidegate.streaming.controller import Controller
 from tidegate.streaming.quality_job import QualityJob
@@ -38,6 +48,7 @@ from tidegate.streaming.registry import JobRegistry
 
 log = logging.getLogger(__name__)
 
+_TABLE_FIGURES = "row_count bigint, snapshot_id bigint, committed_at timestamp_ntz"
 _UPKEEP_SCHEMA = (
     "table_id bigint, snapshot_id bigint, row_count bigint, committed_at timestamp_ntz, "
     "too_large boolean, stale boolean, status string"
@@ -51,68 +62,111 @@ def run_job(
     kafka_servers: str | None = None,
     dead_letters_to: str | None = None,
     catalog_table: str | None = None,
-    table_format: str = "parquet",
+    table_format: str | None = None,
     start_position: str = EARLIEST,
     commit_interval_seconds: float = COMMIT_INTERVAL_SECONDS,
     delay_ms: int = WATERMARK_DELAY_MS,
     wait_seconds: float = 0,
+    take_over: bool = False,
     once: bool = False,
 ) -> DataFrame:
     """Run the main job until it is stopped, unless it runs already; return its recorded state."""
-    letters = None
-    if dead_letters_to and kafka_servers:
-        letters = KafkaTopic(kafka_servers, dead_letters_to)
-    elif dead_letters_to:
-        letters = RecordFolder(dead_letters_to)
-    job = QualityJob(
-        spark,
-        _source(topic, kafka_servers),
-        output,
-        start_position,
+    job = replace(
+        _job(spark, topic, output, kafka_servers, dead_letters_to),
+        start_position=start_position,
         watermark_delay_ms=delay_ms,
-        dead_letters_to=letters,
-        counts_to=CatalogTable(spark, catalog_table, table_format) if catalog_table else None,
+        catalog_table=catalog_table,
+        table_format=table_format,
     )
-    controller = Controller(job, wait_seconds)
+    controller = Controller(job, wait_seconds, take_over)
     if once:
         controller.drain()
     else:
         with _stop_requests() as stop:
             log.info("%s", controller.ensure_running(commit_interval_seconds))
-            controller.supervise(stop)
-    return controller.registry.as_poll()
+            controller.wait(stop)
+    return controller.registry.latest()
 
 
 def job_status(spark: SparkSession, output: str) -> DataFrame:
-    """The id and state of the job that writes to `output`."""
-    return JobRegistry(spark, output).as_poll()
+    """The id, state and latest metrics of the job that writes to `output`."""
+    metrics = latest_metrics(progress.as_metric_samples(progress.progress_log(spark, output)))
+    status = JobRegistry(spark, output).latest()
+    return status.join(metrics.drop("failed_checkpoints"), "job_id", "left")
+
+
+def job_dlq_monitor(
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    kafka_servers: str | None = None,
+    dead_letters_to: str | None = None,
+    threshold: float = WARNING_RATE,
+) -> DataFrame:
+    """The hourly dead-letter check, on the main job's own letters and committed offsets."""
+    job = _job(spark, topic, output, kafka_servers, dead_letters_to)
+    commits = job.outputs.offset_commits()
+    check = check_dead_letters(_both_topics(job), commits, threshold)
+    started = overall(commits, "count(DISTINCT partition_id)")
+    return alert_if_exceeded(check.withColumn("committed_partitions", started), output)
 
 
 def job_health(
-    spark: SparkSession, topic: str, output: str, kafka_servers: str | None = None
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    kafka_servers: str | None = None,
+    dead_letters_to: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Write the health report of the main job from its own progress log, journal and table."""
-    job = QualityJob(spark, _source(topic, kafka_servers), output)
-    commits = progress.progress_table(job).read()
-    jobs = describe_jobs(
-        job_status(spark, output),
-        progress.as_metric_samples(commits),
-        progress.as_checkpoints(commits),
+    """Write the health report of the main job, from its own records and across its restarts.
+
+    What is unknown, because no job has run or the table is missing or unreadable, shows as n/a.
+    """
+    job = _job(spark, topic, output, kafka_servers, dead_letters_to)
+    lags = offsets.group_lag(_both_topics(job), job.outputs.offset_commits(), CONSUMER_GROUP)
+    completed = f"FILTER (WHERE stage = 'windows' AND status = '{progress.COMPLETED}')"
+    commits = f"""struct(
+        count_if(status = '{progress.FAILED}') AS failed,
+        max(struct(batch_id, duration_ms)) {completed} AS last)"""
+    sections = {
+        "job": overall(JobRegistry(spark, output).latest(), "struct(job_id, job_state)"),
+        "totals": overall(job.outputs.totals(), "struct(sum(messages) AS n, sum(letters) AS bad)"),
+        "commits": overall(progress.progress_log(spark, output), commits),
+        "lags": overall(lags.agg(*named(**offsets.TOPIC_LAGS)), "struct(*)"),
+    }
+    figures = _table_figures(spark, table or f"{output}/{AGGREGATE_TABLE}")
+    summary = from_records(spark, [figures], _TABLE_FIGURES).withColumns(sections)
+    age = clock.elapsed("committed_at", clock.utc_now(), HOUR_MS)
+    report = summary.selectExpr(
+        "0L AS table_id",
+        f"date({clock.utc_now()}) AS report_date",
+        "job.job_id",
+        "coalesce(job.job_state, 'no_job') AS status",
+        "nvl2(job, coalesce(totals.n, 0), NULL) AS records_in",
+        "nvl2(job, coalesce(totals.n - totals.bad, 0), NULL) AS records_out",
+        "nvl2(job, commits.failed, NULL) AS failed_checkpoints",
+        "commits.last.duration_ms AS last_checkpoint_ms",
+        "commits.last.batch_id AS checkpoint_id",
+        "lags.main_lag AS page_events_lag",
+        "lags.dlq_lag AS dlq_events_lag",
+        "row_count",
+        "snapshot_id",
+        f"round({age}, 2) AS snapshot_age_hours",
     )
-    messages = job.source.read(spark).selectExpr("*", f"'{MAIN_TOPIC}' AS topic")
-    lags = offsets.group_lag(messages, progress.as_offset_commits(job), CONSUMER_GROUP)
-    lake = own_tables.as_lake(_aggregate_table(spark, output))
-    return write_health_report(summarize_health(lake, jobs, lags), output)
+    return write_health_report(report, output)
 
 
-def job_history(spark: SparkSession, output: str) -> DataFrame:
+def job_history(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
     """Write the time-travel report of the main job's own aggregate table."""
-    return write_time_travel_report(own_tables.as_lake(_aggregate_table(spark, output)), output)
+    lake = own_tables.as_lake(_snapshot_table(spark, output, table))
+    return write_time_travel_report(lake, output)
 
 
 def job_upkeep(
     spark: SparkSession,
     output: str,
+    table: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
     retention_days: int = RETENTION_DAYS,
     even_if_stopped: bool = False,
@@ -121,22 +175,24 @@ def job_upkeep(
 
     The folders that expiry frees are added to the `deletion_list` table; none is deleted.
     """
-    if not even_if_stopped and job_status(spark, output).first().job_state != RUNNING:
+    running = JobRegistry(spark, output).latest().where(f"job_state = '{RUNNING}'")
+    if not even_if_stopped and running.isEmpty():
         return from_records(spark, [{"status": "skipped"}], _UPKEEP_SCHEMA)
-    table = _aggregate_table(spark, output)
+    counts = _snapshot_table(spark, output, table)
+    own_tables.compact(counts, target_bytes)
+    freed = own_tables.expire(counts, datetime.now(UTC) - timedelta(days=retention_days))
+    append_to(freed, f"{output}/deletion_list")
     # Upkeep's own commits must not make a stalled job look fresh.
-    writes = [change for change in table.log.changes() if change.operation in ("create", "append")]
-    last_write = writes[-1].committed_at if writes else datetime.fromtimestamp(0, UTC)
-    own_tables.compact(table, target_bytes)
-    cutoff = datetime.now(UTC).replace(tzinfo=None) - timedelta(days=retention_days)
-    freed = [{"folder": folder} for folder in own_tables.expire(table, cutoff)]
-    append_to(from_records(spark, freed, "folder string"), f"{output}/deletion_list")
-    checked = table.read().selectExpr(
-        "0L AS table_id",
-        f"{table.snapshot().snapshot_id}L AS snapshot_id",
-        "count(*) AS row_count",
-        f"{clock.literal(last_write)} AS committed_at",
-        f"{clock.utc_now()} AS now",
+    writes = counts.commits().where("operation IN ('create', 'append', 'overwrite')")
+    checked = (
+        counts.read()
+        .selectExpr(
+            "0L AS table_id",
+            f"{counts.snapshot().snapshot_id}L AS snapshot_id",
+            "count(*) AS row_count",
+            f"{clock.utc_now()} AS now",
+        )
+        .withColumn("committed_at", overall(writes, "max(committed_at)"))
     )
     summary = materialize(nightly.validate(checked).drop("now"))
     nightly.write_notices(summary, "job_upkeep", output)
@@ -157,9 +213,35 @@ def _stop_requests() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _source(topic: str, kafka_servers: str | None) -> Source:
-    return KafkaTopic(kafka_servers, topic) if kafka_servers else FileTopic(topic)
+def _job(
+    spark: SparkSession, topic: str, output: str, servers: str | None, letters_to: str | None
+) -> QualityJob:
+    if servers:
+        source, letters = KafkaTopic(servers, topic), letters_to and KafkaTopic(servers, letters_to)
+    else:
+        source, letters = FileTopic(topic), letters_to and RecordFolder(letters_to)
+    return QualityJob(spark, source, output, dead_letters_to=letters or None)
 
 
-def _aggregate_table(spark: SparkSession, output: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output}/{AGGREGATE_TABLE}")
+def _both_topics(job: QualityJob) -> DataFrame:
+    return unite_topics(job.source.read(job.spark), job.outputs.dead_letters())
+
+
+def _snapshot_table(spark: SparkSession, output: str, name: str | None) -> SnapshotTable:
+    table = open_table(spark, name or f"{output}/{AGGREGATE_TABLE}")
+    if not isinstance(table, SnapshotTable):
+        raise ValueError(f"{name} is a {table.provider} table; use that format's own procedures")
+    return table
+
+
+def _table_figures(spark: SparkSession, name: str) -> dict:
+    """A table's rows and latest snapshot, as far as it has them; nothing if it cannot be read."""
+    try:
+        table = open_table(spark, name)
+        figures = {"row_count": table.read().count()}
+        if isinstance(table, SnapshotTable) and (latest := table.snapshot().snapshot_id):
+            figures |= table.history().where(f"snapshot_id = {latest}").first().asDict()
+    except (OSError, Py4JJavaError, PySparkException) as error:
+        log.warning("The table %s cannot be read: %s", name, str(error).partition("\n")[0])
+        return {}
+    return figures

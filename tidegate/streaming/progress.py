@@ -1,31 +1,33 @@
 """The main job's own progress, commit by commit, for the health report and the dashboard."""
 
 import json
+import logging
+from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
 
-from tidegate.defaults import CONSUMER_GROUP
 from tidegate.functions import clock
-from tidegate.functions.columns import named
-from tidegate.functions.sql_text import quoted
-from tidegate.schemas import MAIN_TOPIC
-from tidegate.sources.literals import from_records
-from tidegate.sources.snapshot_table import SnapshotTable
-from tidegate.sources.storage import output_folder
-from tidegate.sources.topics import FileTopic
-from tidegate.streaming.quality_job import QualityJob, Queries
-
-COMMIT_KEY = ("job_id", "stage", "batch_id", "commit_date")
-
-PROGRESS_SCHEMA = (
-    "job_id string, stage string, batch_id bigint, triggered_at timestamp_ntz, records_in bigint, "
-    "records_out bigint, watermark timestamp_ntz, duration_ms bigint, state_rows bigint, "
-    "state_bytes bigint, dropped_late bigint, commit_date date"
-)
+from tidegate.sources.storage import Location
+
+log = logging.getLogger(__name__)
 
-# The parts of Spark's progress report that are kept.
+COMPLETED = "COMPLETED"
+FAILED = "FAILED"
+
+_DELIVERY_SECONDS = 60
+
+# The parts of Spark's progress report that are read.
 _REPORT_SCHEMA = """
-    stage string, batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
+    job_id string, stage string, status string,
+    batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
     durationMs struct<triggerExecution: bigint>,
     eventTime struct<watermark: timestamp_ltz>,
     observedMetrics struct<output: struct<records: bigint>>,
@@ -33,55 +35,83 @@ _REPORT_SCHEMA = """
         numRowsTotal: bigint, memoryUsedBytes: bigint, numRowsDroppedByWatermark: bigint>>"""
 
 
-def recent_commits(spark: SparkSession, queries: Queries) -> DataFrame:
-    """One row per stage and commit that Spark still remembers, the last 100 by default."""
-    reports = [
-        json.loads(progress.json) | {"stage": stage}
-        for stage, query in queries._asdict().items()
-        for progress in query.recentProgress
-        if "addBatch" in progress.durationMs
-    ]
+class CommitRecorder(StreamingQueryListener):
+    """Adds each commit of the queries under `output` to its progress log, as it ends or fails."""
+
+    def __init__(self, spark: SparkSession, output: str, job_id: str) -> None:
+        self._streams, self._job_id = spark.streams, job_id
+        self._log = Location(spark, f"{output}/progress")
+        self._prefix = f"{output}/checkpoints/"
+        self._stages: dict[str, str] = {}
+        self._ended: dict[str, Event] = {}
+        self._stopped: set[str] = set()
+        self._streams.addListener(self)
+
+    def expect_stop(self, query: StreamingQuery) -> None:
+        """A commit that a deliberate stop cuts short has not failed."""
+        self._stopped.add(str(query.runId))
+
+    def close(self) -> None:
+        """Wait for the last reports of the queries, which must have stopped, and stop listening."""
+        if not all(ended.wait(_DELIVERY_SECONDS) for ended in list(self._ended.values())):
+            log.warning("The last commits of job %s may be missing from its log", self._job_id)
+        self._streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if (event.name or "").startswith(self._prefix):
+            self._ended[str(event.runId)] = Event()
+            self._stages[str(event.runId)] = event.name.removeprefix(self._prefix)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if "addBatch" in event.progress.durationMs:
+            self._record(str(event.progress.runId), COMPLETED, json.loads(event.progress.json))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        try:
+            if event.exception and str(event.runId) not in self._stopped:
+                self._record(str(event.runId), FAILED, {"timestamp": datetime.now(UTC).isoformat()})
+        finally:
+            self._ended.get(str(event.runId), Event()).set()
+
+    def _record(self, run_id: str, status: str, report: dict) -> None:
+        if stage := self._stages.get(run_id):
+            own = {"job_id": self._job_id, "stage": stage, "status": status}
+            self._log.add_record(report | own)
+
+
+def progress_log(spark: SparkSession, output: str) -> DataFrame:
+    """One row per stage and commit, completed or failed, of all runs of the job under `output`."""
     over_state = "coalesce(aggregate(stateOperators.{}, 0L, (sum, part) -> sum + part), 0)"
     watermark = clock.from_instant("nullif(eventTime.watermark, timestamp_millis(0))")
-    return from_records(spark, reports, _REPORT_SCHEMA).selectExpr(
-        f"'{queries.job_id}' AS job_id",
+    reports = Location(spark, f"{output}/progress").rows("json", _REPORT_SCHEMA)
+    return reports.selectExpr(
+        "job_id",
         "stage",
         "batchId AS batch_id",
+        "status",
         f"{clock.from_instant('timestamp')} AS triggered_at",
-        "numInputRows AS records_in",
+        "coalesce(numInputRows, 0) AS records_in",
         "coalesce(observedMetrics.output.records, 0) AS records_out",
         f"{watermark} AS watermark",
         "durationMs.triggerExecution AS duration_ms",
         f"{over_state.format('numRowsTotal')} AS state_rows",
         f"{over_state.format('memoryUsedBytes')} AS state_bytes",
         f"{over_state.format('numRowsDroppedByWatermark')} AS dropped_late",
-        "date(triggered_at) AS commit_date",
     )
 
 
-def progress_table(job: QualityJob) -> SnapshotTable:
-    """The job's progress log, which is created empty if it is absent."""
-    table = SnapshotTable(job.spark, f"{job.output}/progress")
-    table.create_if_absent(PROGRESS_SCHEMA, ["commit_date"])
-    return table
-
-
-def record_progress(job: QualityJob, queries: Queries) -> None:
-    """Add the recent commits to the progress log. Calling this again adds none of them twice."""
-    progress_table(job).upsert(recent_commits(job.spark, queries), COMMIT_KEY)
-
-
 def as_metric_samples(progress: DataFrame) -> DataFrame:
     """The log in the shape of `metric_samples`, which the metric queries and panels read."""
     so_far = "OVER (PARTITION BY job_id, stage ORDER BY batch_id)"
     metrics = f"""stack(4,
         'journal', 'records_in', total_in,
-        'windows', 'records_out', total_out,
+        'journal', 'records_out', total_out,
         'windows', 'last_checkpoint_ms', duration_ms,
         'windows', 'input_watermark', {clock.epoch_millis("watermark")}
         ) AS (measured_at, metric_name, value)"""
     return (
-        progress.selectExpr(
+        progress.where(f"status = '{COMPLETED}'")
+        .selectExpr(
             "*", f"sum(records_in) {so_far} AS total_in", f"sum(records_out) {so_far} AS total_out"
         )
         .selectExpr("*", metrics)
@@ -94,40 +124,3 @@ def as_metric_samples(progress: DataFrame) -> DataFrame:
             "double(value) AS sample_value",
         )
     )
-
-
-def as_checkpoints(progress: DataFrame) -> DataFrame:
-    """The commits of the stateful stage in the shape of `job_checkpoints`."""
-    return progress.where("stage = 'windows'").selectExpr(
-        "job_id",
-        "batch_id AS checkpoint_id",
-        "triggered_at",
-        "'COMPLETED' AS status",
-        "duration_ms",
-        "state_bytes",
-    )
-
-
-def as_offset_commits(job: QualityJob) -> DataFrame:
-    """How far the job has read each partition, in the shape of `consumer_offsets`."""
-    judged = job.spark.read.schema("partition_id bigint, msg_offset bigint")
-    return (
-        judged.parquet(job.journal_path)
-        .groupBy("partition_id")
-        .agg(
-            *named(
-                consumer_group=quoted(CONSUMER_GROUP),
-                topic=quoted(MAIN_TOPIC),
-                committed_offset="max(msg_offset) + 1",
-                committed_at=clock.utc_now(),
-            )
-        )
-    )
-
-
-def stream_progress_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the main job over the topic's backlog, and return the log of all its commits so far."""
-    output = output_folder(spark, "stream_progress_log", output)
-    job = QualityJob(spark, FileTopic.in_folder(data_dir), output)
-    record_progress(job, job.drain())
-    return progress_table(job).read()

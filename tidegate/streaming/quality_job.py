@@ -1,17 +1,18 @@
 """The main job: gate the topic, dead-letter the failures and append the closed windows' counts.
 
-                                 +--> dead letters
-    topic --> gates --> journal -+--> gate metrics
+                                 +--> dead letters, gate metrics, then offsets
+    topic --> gates --> journal -+
                                  +--> watermark --> windows --> aggregate table
 
-A Spark query has one sink, so the verdicts go to a narrow Parquet journal that three more queries
+A Spark query has one sink, so the verdicts go to a narrow Parquet journal that two more queries
 follow. Each payload is thus parsed and judged once, and every hop is exactly-once. The watermark
 comes after the gates, so a rejected message can never close a window early.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,42 +21,53 @@ from tidegate.defaults import COMMIT_INTERVAL_SECONDS, WATERMARK_DELAY_MS
 from tidegate.operators import windows
 from tidegate.operators.gates import STANDARD_GATES, Gate, judge_messages
 from tidegate.operators.records import verdicts
+from tidegate.plans.windowing.backfill import add_closed_windows
 from tidegate.schemas import AGGREGATE_PARTITIONS, AGGREGATE_SCHEMA, AGGREGATE_TABLE
-from tidegate.sources.catalog_table import CatalogTable
+from tidegate.sources.catalog_table import CatalogTable, register
 from tidegate.sources.snapshot_table import SnapshotTable
 from tidegate.sources.storage import output_folder
-from tidegate.sources.topics import EARLIEST, Destination, FileTopic, RecordFolder, Source
-from tidegate.streaming.runtime import counted, finish, into_table, start_query
-from tidegate.streaming.side_outputs import start_dead_letters, start_gate_metrics
+from tidegate.sources.topics import EARLIEST, Destination, FileTopic, Source
+from tidegate.streaming.job_outputs import JobOutputs
+from tidegate.streaming.progress import CommitRecorder, progress_log
+from tidegate.streaming.runtime import counted, each_batch, finish, into_table, start_query
 
+STAGES = ("journal", "outputs", "windows")
 
-class Queries(NamedTuple):
-    """One run of the job, upstream first."""
 
-    journal: StreamingQuery
-    dead_letters: StreamingQuery
-    gate_metrics: StreamingQuery
-    windows: StreamingQuery
+@dataclass(frozen=True)
+class Run:
+    """One start of the job: its queries, upstream first, and what records their commits."""
+
+    job_id: str
+    queries: Sequence[StreamingQuery]
+    recorder: CommitRecorder
 
     @property
-    def job_id(self) -> str:
-        """An id that changes with every start."""
-        return str(self.journal.runId)
+    def is_active(self) -> bool:
+        """Whether all of it runs."""
+        return all(query.isActive for query in self.queries)
 
     def wait_until_caught_up(self) -> None:
         """Block until everything that the topic holds now has reached the outputs."""
-        for query in self:
+        for query in self.queries:
             query.processAllAvailable()
 
     def stop(self) -> None:
         """Stop the run. The next one resumes from its checkpoints."""
-        for query in self:
-            query.stop()
+        for query in self.queries:
+            if query.isActive:
+                self.recorder.expect_stop(query)
+                query.stop()
+        self.recorder.close()
 
 
 @dataclass(frozen=True)
 class QualityJob:
-    """The job's settings. Its checkpoints lie under `output`, and by default all outputs too."""
+    """The job's settings. Its checkpoints lie under `output`, and by default all outputs too.
+
+    With a `catalog_table` name, the counts are also known to the catalog. With a `table_format` as
+    well, they are a table of that format, which then keeps their snapshots.
+    """
 
     spark: SparkSession
     source: Source
@@ -65,73 +77,75 @@ class QualityJob:
     watermark_delay_ms: int = WATERMARK_DELAY_MS
     dead_letters_to: Destination | None = None
     gate_metrics_to: Destination | None = None
-    counts_to: CatalogTable | None = None
+    catalog_table: str | None = None
+    table_format: str | None = None
 
     @property
     def table(self) -> SnapshotTable | CatalogTable:
         """The aggregate table, which gains a snapshot with every commit that closes a window."""
-        return self.counts_to or SnapshotTable(self.spark, f"{self.output}/{AGGREGATE_TABLE}")
-
-    @property
-    def journal_path(self) -> str:
-        """Where the verdict on every message is kept."""
-        return f"{self.output}/journal"
-
-    @property
-    def dead_letters(self) -> Destination:
-        """Where the dead letters go."""
-        return self.dead_letters_to or RecordFolder(f"{self.output}/dead_letters")
+        if self.catalog_table and self.table_format:
+            return CatalogTable(self.spark, self.catalog_table, self.table_format)
+        return SnapshotTable(self.spark, f"{self.output}/{AGGREGATE_TABLE}")
 
     @property
-    def gate_metrics(self) -> Destination:
-        """Where the metric records go."""
-        return self.gate_metrics_to or RecordFolder(f"{self.output}/gate_metrics")
+    def outputs(self) -> JobOutputs:
+        """The dead letters, gate metrics and offsets."""
+        return JobOutputs(self.spark, self.output, self.dead_letters_to, self.gate_metrics_to)
 
     def create_table(self) -> bool:
         """Create the aggregate table if it is absent, and tell whether it was."""
-        return self.table.create_if_absent(AGGREGATE_SCHEMA, AGGREGATE_PARTITIONS)
-
-    def start(self, interval_seconds: float = COMMIT_INTERVAL_SECONDS) -> Queries:
-        """Start the job in the background, committing at that interval."""
-        return self._start_all_or_none(interval_seconds)
+        table = self.table
+        was_absent = table.create_if_absent(AGGREGATE_SCHEMA, AGGREGATE_PARTITIONS)
+        if self.catalog_table and isinstance(table, SnapshotTable):
+            register(table, self.catalog_table)
+        return was_absent
+
+    def start(self, job_id: str, interval_seconds: float | None = COMMIT_INTERVAL_SECONDS) -> Run:
+        """Journal the backlog, then go on in the background, committing at that interval.
+
+        The backlog is journaled in steps of bounded size, so a failure repeats only one. The
+        windows start afterwards and see all of it at once, so none of it turns late.
+        """
+        if self.active_queries():
+            raise RuntimeError(f"a job that writes to {self.output} is running already")
+        self.create_table()
+        recorder = CommitRecorder(self.spark, self.output, job_id)
+        try:
+            return Run(job_id, self._start_queries(interval_seconds), recorder)
+        except BaseException:
+            Run(job_id, self.active_queries(), recorder).stop()
+            raise
 
-    def drain(self) -> Queries:
+    def drain(self, job_id: str | None = None) -> None:
         """Process the backlog and stop."""
-        queries = self._start_all_or_none(None)
-        finish(*queries)
-        return queries
+        run = self.start(job_id or new_job_id(), interval_seconds=None)
+        try:
+            for query in run.queries:
+                query.awaitTermination()
+        finally:
+            run.stop()
 
     def active_queries(self) -> list[StreamingQuery]:
         """Those of the job's queries that run in this application, upstream first."""
         active = {query.name: query for query in self.spark.streams.active}
-        names = [self._checkpoint(name) for name in Queries._fields]
-        return [active[name] for name in names if name in active]
-
-    def _start_all_or_none(self, interval: float | None) -> Queries:
-        if self.active_queries():
-            raise RuntimeError(f"a job that writes to {self.output} is running already")
-        try:
-            return self._start_queries(interval)
-        except BaseException:
-            for query in self.active_queries():
-                query.stop()
-            raise
+        return [active[name] for name in map(self._checkpoint, STAGES) if name in active]
 
-    def _start_queries(self, interval: float | None) -> Queries:
-        self.create_table()
-        messages = self.source.stream(self.spark, self.start_position, self._checkpoint("source"))
+    def _start_queries(self, interval: float | None) -> list[StreamingQuery]:
+        spark, journal_path = self.spark, f"{self.output}/journal"
+        source = self.source.in_steps(spark)
+        messages = source.stream(spark, self.start_position, self._checkpoint("source"))
         judged = verdicts(judge_messages(messages, self.gates))
-        writer = counted(judged).writeStream.format("parquet").option("path", self.journal_path)
-        journal = start_query(self.spark, writer, self._checkpoint("journal"), interval)
-        if interval is None:
-            finish(journal)
-        entries = self.spark.readStream.schema(judged.schema).parquet(self.journal_path)
-        return Queries(
-            journal=journal,
-            windows=self._start_counting(entries, interval),
-            dead_letters=start_dead_letters(entries, self.dead_letters, self.output, interval),
-            gate_metrics=start_gate_metrics(entries, self.gate_metrics, self.output, interval),
-        )
+        writer = counted(judged, "passed").writeStream.format("parquet").options(path=journal_path)
+        journal = start_query(spark, writer, self._checkpoint("journal"))
+        finish(journal)
+        if interval is not None:
+            journal = start_query(spark, writer, self._checkpoint("journal"), interval)
+        entries = spark.readStream.schema(judged.schema).parquet(journal_path)
+        counting = self._start_counting(entries, interval)
+        in_steps = FileTopic(journal_path, judged.schema.toDDL()).in_steps(spark).stream(spark)
+        writer = each_batch(counted(in_steps), self.outputs.write)
+        outputs = start_query(spark, writer, self._checkpoint("outputs"), interval)
+        return [journal, outputs, counting]
 
     def _start_counting(self, entries: DataFrame, interval: float | None) -> StreamingQuery:
         events = windows.countable_events(entries, "timestamp_ms")
@@ -141,7 +155,7 @@ class QualityJob:
             writer = rows.writeStream.format(table.provider).partitionBy(*AGGREGATE_PARTITIONS)
             name = table.name
         else:
-            writer, name = into_table(rows, table, table.append), None
+            writer, name = into_table(rows, table, partial(add_closed_windows, table)), None
         checkpoint = self._checkpoint("windows")
         return start_query(
             self.spark, writer, checkpoint, interval, closes_windows=True, catalog_table=name
@@ -151,6 +165,11 @@ class QualityJob:
         return f"{self.output}/checkpoints/{name}"
 
 
+def new_job_id() -> str:
+    """An id for one start of the job."""
+    return str(uuid.uuid4())
+
+
 def quality_window_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -159,3 +178,10 @@ def quality_window_stream(
     job = QualityJob(spark, FileTopic.in_folder(data_dir), output)
     job.drain()
     return job.table.read()
+
+
+def stream_progress_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the main job over the topic's backlog, and return the log of all its commits so far."""
+    output = output_folder(spark, "stream_progress_log", output)
+    QualityJob(spark, FileTopic.in_folder(data_dir), output).drain()
+    return progress_log(spark, output)

@@ -4,39 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.defaults import HOUR_MS, MAX_DISORDER_MS
+from tidegate.defaults import HOUR_MS, SECOND_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
 from tidegate.operators.letters import read_letters, with_event_id
 from tidegate.schemas import DEAD_LETTER_TOPIC, POSITION
-from tidegate.sources.snapshot_table import SnapshotTable
+from tidegate.session import cached
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.storage import output_folder
 from tidegate.sources.topics import FileTopic
 from tidegate.streaming import runtime
+from tidegate.streaming.period_state import PeriodState
 
 RESEND_WITHIN_MS = HOUR_MS
 
-# The messages of one event id and period are spread over this many join keys.
-JOIN_SALTS = 4
-
 _KEPT_COLUMNS = (*POSITION, "arrived_at", "user_id", "event_type", "page_url", "timestamp_ms")
 
 
-def first_deliveries(judged: DataFrame) -> DataFrame:
-    """In update mode: each event id's first valid delivery, in the batch that brings it.
+def first_positions(deliveries: DataFrame) -> DataFrame:
+    """In update mode: the position of each event id's first delivery, in the batch that brings it.
 
     `dropDuplicates` would keep an arbitrary one of a batch's copies and shuffle them all. An
-    aggregate picks the earliest, and folds a much-repeated id on the map side.
+    aggregate picks the earliest, and folds a much-repeated id on the map side. Its state is a
+    digest of the id and a few numbers, however long the id or the event is.
     """
-    order = f"struct(arrived_at, {', '.join(POSITION)})"
-    earliest = f"min_by(struct({', '.join(_KEPT_COLUMNS)}), {order})"
+    earliest = f"min(struct(arrived_at, {', '.join(POSITION)}))"
     return (
-        judged.where("passed")
-        .selectExpr("event_id", *_KEPT_COLUMNS, runtime.BATCH_TIME)
-        .groupBy("event_id")
-        .agg(*named(delivery=earliest, is_new=runtime.IS_NEW_KEY))
+        deliveries.selectExpr("*", runtime.BATCH_TIME)
+        .groupBy(*named(digest="unhex(sha2(event_id, 256))"))
+        .agg(*named(first=earliest, is_new=runtime.IS_NEW_KEY))
         .where("is_new")
-        .selectExpr("event_id", "delivery.*")
+        .select(*(f"first.{column}" for column in POSITION))
     )
 
 
@@ -44,9 +42,18 @@ def start_deduplication(
     judged: DataFrame, output: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Append each valid event to `unique_events` once. Ids are remembered without a time limit."""
-    firsts = first_deliveries(judged)
-    table = SnapshotTable.like(firsts, f"{output}/unique_events")
-    writer = runtime.into_table(firsts, table, table.append, "update")
+    deliveries = judged.where("passed").select("event_id", *_KEPT_COLUMNS)
+    table = SnapshotTable.like(deliveries, f"{output}/unique_events")
+
+    def append_firsts(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            firsts = rows.where("event_id IS NULL").select(*POSITION)
+            events = rows.where("event_id IS NOT NULL")
+            table.append(events.join(firsts, list(POSITION), "left_semi"), batch)
+
+    # The events bypass the state, and meet the positions that it lets through in the same batch.
+    both = deliveries.unionByName(first_positions(deliveries), allowMissingColumns=True)
+    writer = runtime.into_table(both, table, append_firsts, "update")
     checkpoint = f"{output}/checkpoints/unique_events"
     return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
 
@@ -59,54 +66,72 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def match_resends(
-    letters: DataFrame,
-    judged: DataFrame,
-    within_ms: int = RESEND_WITHIN_MS,
-    salts: int = JOIN_SALTS,
+    letters: DataFrame, messages: DataFrame, within_ms: int = RESEND_WITHIN_MS
 ) -> DataFrame:
-    """Pair each letter with the valid messages of its event that arrive within the time limit.
+    """Pair each letter with the messages of its event that arrive within the time limit.
 
-    The join key adds the period of arrival and a salt to the id, so a much-repeated id is spread
-    out and meets only letters from nearby. The time bounds let Spark expire both sides' state.
+    Both sides have a `period` as long as that limit. It is part of the join key, so a much-repeated
+    id meets only letters from nearby, and Spark splits what is still hot over several tasks.
     """
-    period = clock.period_number("arrived_at", within_ms)
-    arrival, slack = clock.to_instant("arrived_at"), clock.duration(MAX_DISORDER_MS)
-    waiting = (
-        with_event_id(letters)
-        .selectExpr("*", f"explode(sequence({period}, {period} + 1)) AS period")
-        .selectExpr(
-            "partition_id AS dlq_partition_id",
-            "msg_offset AS dlq_offset",
-            "reason_prefix",
-            f"{arrival} AS failed_time",
-            "event_id AS letter_id",
-            "period AS letter_period",
-            f"explode(sequence(0, {salts - 1})) AS letter_salt",
-        )
-        .withWatermark("failed_time", slack)
+    waiting = letters.selectExpr(
+        "partition_id AS dlq_partition_id",
+        "msg_offset AS dlq_offset",
+        "event_id",
+        "reason_prefix",
+        "arrived_at AS failed_at",
+        "explode(array(period, period + 1)) AS period",
     )
-    resent = (
-        judged.where("passed")
+    return (
+        waiting.join(messages.drop("reason_prefix"), ["event_id", "period"])
+        .where(f"arrived_at BETWEEN failed_at AND failed_at + {clock.interval(within_ms)}")
         .selectExpr(
+            "dlq_partition_id",
+            "dlq_offset",
             *POSITION,
-            f"{arrival} AS resent_time",
             "event_id",
-            f"{period} AS period",
-            f"pmod(hash({', '.join(POSITION)}), {salts}) AS salt",
+            "reason_prefix",
+            f"{clock.elapsed('failed_at', 'arrived_at', SECOND_MS)} AS wait_seconds",
         )
-        .withWatermark("resent_time", slack)
     )
-    matches = f"""event_id = letter_id AND period = letter_period AND salt = letter_salt
-        AND resent_time >= failed_time
-        AND resent_time <= failed_time + {clock.interval(within_ms)}"""
-    return waiting.join(resent, F.expr(matches)).selectExpr(
-        "dlq_partition_id",
-        "dlq_offset",
-        *POSITION,
-        "event_id",
-        "reason_prefix",
-        "(unix_micros(resent_time) - unix_micros(failed_time)) / 1e6 AS wait_seconds",
+
+
+def start_resend_join(
+    letters: DataFrame,
+    judged: DataFrame,
+    output: str,
+    within_ms: int = RESEND_WITHIN_MS,
+    interval_seconds: float | None = None,
+) -> StreamingQuery:
+    """Append each pair to `resent_events` in the batch that brings its second half.
+
+    Both sides are kept by period, so the two topics may come in any order and any time apart.
+    """
+    shared = ("event_id", *POSITION, "arrived_at")
+    sightings = (
+        with_event_id(letters)
+        .where("event_id IS NOT NULL")
+        .select(*shared, "reason_prefix")
+        .unionByName(judged.where("passed").select(*shared), allowMissingColumns=True)
+        .withColumn("period", F.expr(clock.period_number("arrived_at", within_ms)))
     )
+    seen = PeriodState(sightings, f"{output}/sightings")
+
+    def pairs_of(failed: DataFrame, resent: DataFrame) -> DataFrame:
+        is_letter = F.isnotnull("reason_prefix")
+        return match_resends(failed.where(is_letter), resent.where(~is_letter), within_ms)
+
+    table = SnapshotTable.like(pairs_of(sightings, sightings), f"{output}/resent_events")
+
+    def join(new: DataFrame, batch: BatchId) -> None:
+        with cached(new):
+            nearby = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
+            old = seen.of_periods(nearby)
+            table.append(pairs_of(new, new.unionByName(old)).union(pairs_of(old, new)), batch)
+            seen.add(new, batch)
+
+    writer = runtime.into_table(sightings, seen.table, join)
+    checkpoint = f"{output}/checkpoints/resent_events"
+    return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
 
 
 def stream_dlq_resend_join(
@@ -114,9 +139,7 @@ def stream_dlq_resend_join(
 ) -> DataFrame:
     """Join the two topics as streams, append the pairs to `resent_events`, and return them."""
     output = output_folder(spark, "stream_dlq_resend_join", output)
-    letters = read_letters(FileTopic.in_folder(data_dir, DEAD_LETTER_TOPIC).stream(spark))
-    pairs = match_resends(letters, runtime.judged_stream(spark, data_dir))
-    path = f"{output}/resent_events"
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    runtime.finish(runtime.start_query(spark, writer, f"{output}/checkpoints/resent_events"))
-    return spark.read.schema(pairs.schema).parquet(path)
+    dead = FileTopic.in_folder(data_dir, DEAD_LETTER_TOPIC).in_steps(spark).stream(spark)
+    judged = runtime.judged_stream(spark, data_dir, in_steps=True)
+    runtime.finish(start_resend_join(read_letters(dead), judged, output))
+    return SnapshotTable(spark, f"{output}/resent_events").read()

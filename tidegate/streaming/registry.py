@@ -1,64 +1,37 @@
-"""The record of the job that writes to a folder, which any application can read."""
+"""The id and state of the job that writes to a folder, for any application to read."""
 
-import time
-from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tidegate.operators.job_state import FAILED, RUNNING
+from tidegate.operators.job_state import RUNNING
 from tidegate.schemas import TABLE_SCHEMAS
-from tidegate.sources.literals import from_records
-from tidegate.sources.storage import RecordLog
-
-# A running job is recorded again this often, and counts as dead after five missed records.
-HEARTBEAT_SECONDS = 60
-LEASE_SECONDS = 5 * HEARTBEAT_SECONDS
-
-
-@dataclass(frozen=True)
-class JobRecord:
-    """A job's state as its Spark `application` saw it at the epoch second `polled_at`."""
-
-    job_id: str
-    job_state: str
-    application: str
-    polled_at: float
-
-    @property
-    def is_alive(self) -> bool:
-        """Whether the job was running and has not missed its heartbeats since."""
-        return self.job_state == RUNNING and time.time() - self.polled_at < LEASE_SECONDS
+from tidegate.sources.storage import Location
 
 
 class JobRegistry:
-    """The log of job records under `<output>/job_registry`."""
+    """A table of JSON rows under `<output>/job_registry`, one for each start and end of the job."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, application: str | None = None) -> None:
         self._spark, self._path = spark, f"{output}/job_registry"
-        self._application = spark.sparkContext.applicationId
-
-    def current(self) -> JobRecord | None:
-        """The last record, if a job was ever started."""
-        last = RecordLog(self._spark, self._path).last()
-        return JobRecord(**last) if last else None
+        self._application = application or spark.sparkContext.applicationId
 
     def record(self, job_id: str, state: str) -> None:
         """Note the state of a job of this application."""
-        record = JobRecord(job_id, state, self._application, time.time())
-        RecordLog(self._spark, self._path).append(asdict(record))
-
-    def running_elsewhere(self) -> str | None:
-        """The id of the job, if it is alive in another application."""
-        last = self.current()
-        is_foreign = last is not None and last.application != self._application
-        return last.job_id if is_foreign and last.is_alive else None
-
-    def as_poll(self, table_id: int = 0) -> DataFrame:
-        """The present state as one row of `job_polls`. A job that fell silent shows as failed."""
-        now = datetime.now(UTC).replace(tzinfo=None)
-        poll = {"table_id": table_id, "polled_at": now.isoformat()}
-        if last := self.current():
-            fell_silent = last.job_state == RUNNING and not last.is_alive
-            poll |= {"job_id": last.job_id, "job_state": FAILED if fell_silent else last.job_state}
-        return from_records(self._spark, [poll], TABLE_SCHEMAS["job_polls"])
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        poll = {"table_id": 0, "job_id": job_id, "job_state": state, "polled_at": now}
+        Location(self._spark, self._path).add_record(poll | {"application": self._application})
+
+    def polls(self) -> DataFrame:
+        """All records, with the columns of `job_polls` and the `application` that made each."""
+        schema = f"{TABLE_SCHEMAS['job_polls']}, application string"
+        return Location(self._spark, self._path).rows("json", schema)
+
+    def latest(self) -> DataFrame:
+        """The last record; no row if no job was ever started."""
+        return self.polls().orderBy("polled_at", ascending=False).limit(1)
+
+    def runs_elsewhere(self, record: Row | None) -> bool:
+        """Whether a record says that the job runs in another application."""
+        is_running = record is not None and record.job_state == RUNNING
+        return is_running and record.application != self._application

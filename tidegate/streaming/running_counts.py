@@ -1,131 +1,138 @@
-"""Keyed tables of window counts that take in every late event which the freshness gate admits."""
+"""Keyed tables of window counts that take in every valid event, however late or out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.defaults import FRESHNESS_HORIZON_MS, WATERMARK_DELAY_MS, WINDOW_MS
+from tidegate.defaults import HOUR_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from tidegate.functions.columns import named
+from tidegate.functions.sql_text import Sql
 from tidegate.operators import windows
-from tidegate.operators.gates import judge_messages
 from tidegate.operators.records import verdicts
-from tidegate.sources.snapshot_log import BatchId
-from tidegate.sources.snapshot_table import SnapshotTable
+from tidegate.session import cached
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.storage import output_folder
-from tidegate.sources.tables import main_topic
 from tidegate.streaming import runtime
-from tidegate.streaming.replay import REPLAY_BATCHES, replay
+from tidegate.streaming.period_state import PeriodState
 
-TABLE_KEY = ("window_start", "window_end", "event_type", "country_code", "event_date")
+BACKLOG_BATCHES = 3
 
 # A sketch has 2^13 registers: 8 KiB at most, for a standard error of 1.2%.
 _SKETCH_BITS = 13
 
-_STREAM_GROUP = ("window", "event_type", "country_code")
+# Counts and state are partitioned by the window's hour, and a batch touches only its own hours.
+_PERIOD: Sql = f"window_ms div {HOUR_MS} AS period"
+_KEY = (*windows.GROUP, "period")
+_MEMBER = [*_KEY, "user_key"]
 
 
-def window_table(spark: SparkSession, path: str, measures: str) -> SnapshotTable:
-    """A table with a row per window and key, partitioned by date; created if it is absent."""
-    table = SnapshotTable(spark, path)
-    table.create_if_absent(
-        "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, "
-        f"country_code string, event_count bigint, {measures}, event_date date",
-        ["event_date"],
-    )
-    return table
+class ExactCounts:
+    """A table of events and exact distinct users per window and key, kept up batch by batch.
 
+    `events` are countable events. `measures` names further columns of theirs, each with the
+    function that combines it. The state is the users that each group has seen.
+    """
 
-def exact_counts_table(spark: SparkSession, output: str) -> SnapshotTable:
-    """The table that `start_exact_counts` keeps."""
-    measures = "unique_users bigint, late_count bigint, last_arrived_at timestamp_ntz"
-    return window_table(spark, f"{output}/window_counts", measures)
+    def __init__(self, events: DataFrame, path: str, measures: Mapping[str, str]) -> None:
+        combined = {name: f"{function}({name})" for name, function in measures.items()}
+        self._per_user = named(event_count="count(*)", **combined)
+        self._totals = named(
+            event_count="sum(event_count)", unique_users="sum(unique_users)", **combined
+        )
+        self._path = path
+        self.members = PeriodState(events.selectExpr("*", _PERIOD).select(_MEMBER), f"{path}_users")
+
+    def add(self, events: DataFrame, batch: BatchId) -> None:
+        """Count a batch. Its users are remembered last, so a replay finds the same ones new."""
+        if self.members.table.has_batch(batch):
+            return
+        per_user = events.selectExpr("*", _PERIOD).groupBy(_MEMBER).agg(*self._per_user)
+        with cached(per_user):
+            known = self.members.of_periods(per_user).selectExpr("*", "true AS is_known")
+            is_new = "bigint(user_key IS NOT NULL AND is_known IS NULL) AS unique_users"
+            with cached(per_user.join(known, _MEMBER, "left").selectExpr("*", is_new)) as marked:
+                changes = marked.groupBy(*_KEY).agg(*self._totals)
+                _merge_into(self._path, changes, self._totals, batch)
+                self.members.add(marked.where("unique_users = 1").select(_MEMBER), batch)
+
+
+def read_counts(spark: SparkSession, path: str, measures: str) -> DataFrame:
+    """A table of counts with its windows' times. `measures` declares its further columns."""
+    table = SnapshotTable(spark, path)
+    keys = "window_ms bigint, event_type string, country_code string, period bigint"
+    table.create_if_absent(f"{keys}, event_count bigint, {measures}", ["period"])
+    return windows.with_window_times(table.read()).drop("period", "event_date")
 
 
 def start_exact_counts(
-    judged: DataFrame, output: str, interval_seconds: float | None = None
+    judged: DataFrame, output: str, batches: int = 1, interval_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep each window's events and exact distinct users up to date.
+    """Keep `window_counts` up to date. Each micro-batch is applied in so many `batches`.
 
-    State holds one row per group for its totals and one per group and user. A batch rewrites only
-    the days that it touches: the totals replace the stored ones, and new users add to them.
+    Those cover equal stretches of arrival time, oldest first, so a long backlog shows step by step.
     """
-    is_late = f"now_ms >= window_ms + {WINDOW_MS + WATERMARK_DELAY_MS}"
-    updates = (
-        _windowed_events(judged)
-        .selectExpr("*", runtime.BATCH_TIME)
-        .selectExpr("*", "explode(array_distinct(array(NULL, user_key))) AS member")
-        .groupBy(*_STREAM_GROUP, "member")
-        .agg(
-            *named(
-                event_count="count(*)",
-                late_count=f"count_if({is_late})",
-                last_arrived_at="max(arrived_at)",
-                unique_users=f"bigint(member IS NOT NULL AND {runtime.IS_NEW_KEY})",
-            )
-        )
+    is_late = f"now_ms >= {windows.WINDOW_START_MS} + {WINDOW_MS + WATERMARK_DELAY_MS}"
+    events = windows.countable_events(
+        verdicts(judged),
+        "now_ms",
+        f"bigint({is_late}) AS late_count",
+        "arrived_at AS last_arrived_at",
     )
-    # No user's figure exceeds the group's and totals only grow, so the greatest is the current one.
-    combined = named(
-        event_count="max(event_count)",
-        late_count="max(late_count)",
-        last_arrived_at="max(last_arrived_at)",
-        unique_users="sum(unique_users)",
-    )
-    table = exact_counts_table(judged.sparkSession, output)
-
-    def merge(rows: DataFrame, batch: BatchId) -> None:
-        changes = windows.with_window_times(rows.groupBy(*windows.GROUP).agg(*combined))
-        table.rewrite_matching(
-            changes,
-            TABLE_KEY,
-            lambda stored: stored.unionByName(changes).groupBy(*TABLE_KEY).agg(*combined),
-            batch,
-        )
+    measures = {"late_count": "sum", "last_arrived_at": "max"}
+    counts = ExactCounts(events, f"{output}/window_counts", measures)
+
+    def count(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            first, last = rows.selectExpr("min(now_ms)", "max(now_ms)").first()
+            for step in range(0 if first is None else batches):
+                is_due = f"(now_ms - {first}) * {batches} div {last - first + 1} = {step}"
+                counts.add(rows.where(is_due), batch._replace(number=batch.number * batches + step))
 
-    writer = runtime.into_table(windows.with_window_ms(updates), table, merge, "update")
     checkpoint = f"{output}/checkpoints/window_counts"
-    return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
+    writer = runtime.each_batch(events, count)
+    return runtime.start_query(judged.sparkSession, writer, checkpoint, interval_seconds)
 
 
 def stream_window_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
-    """Replay the topic in arrival order into the keyed `window_counts` table, and return that."""
+    """Stream the topic in arrival order into the keyed `window_counts` table, and return that."""
     output = output_folder(spark, "stream_window_upsert", output)
-    for topic in replay(main_topic(spark, data_dir), f"{output}/replayed_topic", batches):
-        runtime.finish(start_exact_counts(judge_messages(topic.stream(spark)), output))
-    return exact_counts_table(spark, output).read().drop("event_date")
-
-
-def estimated_counts_table(spark: SparkSession, output: str) -> SnapshotTable:
-    """The table that `start_estimated_counts` keeps."""
-    return window_table(spark, f"{output}/estimated_counts", "approx_users bigint")
+    judged = runtime.judged_stream(spark, data_dir, in_steps=True)
+    runtime.finish(start_exact_counts(judged, output, batches))
+    measures = "unique_users bigint, late_count bigint, last_arrived_at timestamp_ntz"
+    return read_counts(spark, f"{output}/window_counts", measures)
 
 
 def start_estimated_counts(
     judged: DataFrame, output: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep each window's events and estimated users up to date, with one sketch as its state."""
-    users = f"hll_sketch_estimate(hll_sketch_agg(user_key, {_SKETCH_BITS}))"
-    totals = named(event_count="count(*)", approx_users=users)
-    updates = windows.with_window_ms(_windowed_events(judged).groupBy(*_STREAM_GROUP).agg(*totals))
-    table = estimated_counts_table(judged.sparkSession, output)
+    """Keep `estimated_counts` up to date. A group's only state is the sketch of its `users`."""
+    sketched = named(event_count="count(*)", users=f"hll_sketch_agg(user_key, {_SKETCH_BITS})")
+    merged = named(event_count="sum(event_count)", users="hll_union_agg(users)")
 
-    def upsert(rows: DataFrame, batch: BatchId) -> None:
-        table.upsert(windows.with_window_times(rows), TABLE_KEY, batch)
+    def count(rows: DataFrame, batch: BatchId) -> None:
+        changes = rows.selectExpr("*", _PERIOD).groupBy(*_KEY).agg(*sketched)
+        _merge_into(f"{output}/estimated_counts", changes, merged, batch)
 
-    writer = runtime.into_table(updates, table, upsert, "update")
+    writer = runtime.each_batch(windows.countable_events(verdicts(judged)), count)
     checkpoint = f"{output}/checkpoints/estimated_counts"
-    return runtime.start_query(table.spark, writer, checkpoint, interval_seconds)
+    return runtime.start_query(judged.sparkSession, writer, checkpoint, interval_seconds)
 
 
 def approx_window_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into five-minute counts with estimated distinct users, and return them."""
     output = output_folder(spark, "approx_window_users", output)
-    runtime.finish(start_estimated_counts(runtime.judged_stream(spark, data_dir), output))
-    counts = estimated_counts_table(spark, output).read()
-    return counts.selectExpr(*windows.WINDOW_KEY, "event_count", "approx_users")
+    judged = runtime.judged_stream(spark, data_dir, in_steps=True)
+    runtime.finish(start_estimated_counts(judged, output))
+    return read_counts(spark, f"{output}/estimated_counts", "users binary").selectExpr(
+        *windows.WINDOW_KEY, "event_count", "hll_sketch_estimate(users) AS approx_users"
+    )
+
 
+def _merge_into(path: str, changes: DataFrame, combined: list[Column], batch: BatchId) -> None:
+    def merge(stored: DataFrame) -> DataFrame:
+        return changes.unionByName(stored).groupBy(*_KEY).agg(*combined)
 
-def _windowed_events(judged: DataFrame) -> DataFrame:
-    events = windows.countable_events(verdicts(judged), "timestamp_ms", "arrived_at", "now_ms")
-    return windows.with_event_time_window(events, FRESHNESS_HORIZON_MS)
+    SnapshotTable.like(changes, path, ["period"]).rewrite_matching(changes, _KEY, merge, batch)

@@ -10,8 +10,7 @@ from tidegate.functions.columns import named
 from tidegate.functions.sql_text import Sql
 from tidegate.operators.gates import judge_messages
 from tidegate.session import default_settings, forced_settings, runs_locally
-from tidegate.sources.snapshot_log import BatchId
-from tidegate.sources.snapshot_table import SnapshotTable
+from tidegate.sources.snapshot_table import BatchId, SnapshotTable
 from tidegate.sources.topics import FileTopic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -40,9 +39,9 @@ def judged_stream(spark: SparkSession, data_dir: str, in_steps: bool = False) ->
     return judge_messages((topic.in_steps(spark) if in_steps else topic).stream(spark))
 
 
-def counted(stream: DataFrame) -> DataFrame:
+def counted(stream: DataFrame, which: Sql = "true") -> DataFrame:
     """The stream, with its rows per batch noted as `output.records` in the progress reports."""
-    return stream.observe("output", *named(records="count(*)"))
+    return stream.observe("output", *named(records=f"count(if({which}, 1, NULL))"))
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:

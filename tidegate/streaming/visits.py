@@ -1,57 +1,59 @@
-"""Each user's valid events, grouped into visits that end after thirty idle minutes."""
+"""Each user's valid events, grouped into visits that end after thirty idle minutes.
+
+Time is cut into slots as long as the idle gap, so a user's events in one slot belong to one visit.
+The stream keeps one summary per user and slot. Summaries merge in any order, so no event is ever
+too late, and one that fills a gap joins the visits on both sides of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.defaults import FRESHNESS_HORIZON_MS, MINUTE_MS
+from tidegate.defaults import HOUR_MS, MINUTE_MS
 from tidegate.functions import clock
 from tidegate.functions.columns import named
-from tidegate.sources.snapshot_table import SnapshotTable, save
-from tidegate.sources.storage import Location, output_folder
-from tidegate.streaming.runtime import finish, into_table, judged_stream, start_query
+from tidegate.sources.snapshot_table import SnapshotTable
+from tidegate.sources.storage import output_folder
+from tidegate.streaming.period_state import PeriodState
+from tidegate.streaming.runtime import each_batch, finish, judged_stream, start_query
 
 IDLE_GAP_MS = 30 * MINUTE_MS
 
-# Named as Spark names them in its state, so that open and closed visits are read alike.
-_AGGREGATES = {
-    "min": "min(timestamp_ms)",
-    "max": "max(timestamp_ms)",
-    "count": "count(*)",
-    "sum": "sum(int(event_type = 'error'))",
-}
-
 
 def start_visits(
     judged: DataFrame, output: str, gap_ms: int = IDLE_GAP_MS, interval_seconds: float | None = None
 ) -> StreamingQuery:
-    """Append a visit to `closed_visits` once no event that passes the gates can extend it.
-
-    Until then it stays in the query's state, where a late event can still join two visits into one.
-    """
-    visits = _as_visits(
-        judged.where("passed")
-        .select("user_id", "event_type", "timestamp_ms")
-        .withColumn("time", F.timestamp_millis("timestamp_ms"))
-        .withWatermark("time", clock.duration(FRESHNESS_HORIZON_MS))
-        .groupBy("user_id", F.session_window("time", clock.duration(gap_ms)))
-        .agg(*named(**_AGGREGATES))
+    """Keep the summaries in `visit_slots` up to date."""
+    events = judged.where("passed").selectExpr(
+        "user_id",
+        f"{clock.floor_to('timestamp_ms', gap_ms)} AS slot_ms",
+        f"slot_ms div {HOUR_MS} AS period",
+        "timestamp_ms AS first_ms",
+        "timestamp_ms AS last_ms",
+        "1L AS event_count",
+        "bigint(event_type = 'error') AS error_count",
+    )
+    slots = PeriodState(events, f"{output}/visit_slots", fold=_merge_slots)
+    writer = each_batch(events, lambda rows, batch: slots.add(_merge_slots(rows), batch))
+    checkpoint = f"{output}/checkpoints/visits"
+    return start_query(judged.sparkSession, writer, checkpoint, interval_seconds)
+
+
+def all_visits(spark: SparkSession, output: str, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """The visits so far, finished or not. This may be read while the stream runs."""
+    in_order = "OVER (PARTITION BY user_id ORDER BY slot_ms)"
+    continues = f"first_ms - lag(last_ms) {in_order} <= {gap_ms}"
+    numbered = (
+        _merge_slots(SnapshotTable(spark, f"{output}/visit_slots").read())
+        .selectExpr("*", f"if({continues}, 0, 1) AS begins")
+        .selectExpr("*", f"sum(begins) {in_order} AS visit_no")
+    )
+    return _merge(numbered, "visit_no").selectExpr(
+        "user_id",
+        f"{clock.from_epoch_millis('first_ms')} AS started_at",
+        f"{clock.from_epoch_millis('last_ms')} AS ended_at",
+        "event_count",
+        "error_count",
     )
-    table = SnapshotTable.like(visits, f"{output}/closed_visits")
-    writer = into_table(visits, table, table.append)
-    return start_query(table.spark, writer, _checkpoint(output), interval_seconds)
-
-
-def all_visits(spark: SparkSession, output: str) -> DataFrame:
-    """The closed visits and the open ones, which are copied from the state to `open_visits`.
-
-    Call this while the query is stopped, so that no visit moves from one to the other meanwhile.
-    """
-    closed = SnapshotTable(spark, f"{output}/closed_visits").read()
-    if not Location(spark, _checkpoint(output)).exists("state"):
-        return closed
-    state = spark.read.format("statestore").load(_checkpoint(output)).select("value.*")
-    return closed.unionByName(save(_as_visits(state), f"{output}/open_visits"))
 
 
 def stream_user_sessions(
@@ -59,19 +61,20 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Stream the topic into visits, and return them all, finished or not."""
     output = output_folder(spark, "stream_user_sessions", output)
-    finish(start_visits(judged_stream(spark, data_dir), output, gap_ms))
-    return all_visits(spark, output)
+    finish(start_visits(judged_stream(spark, data_dir, in_steps=True), output, gap_ms))
+    return all_visits(spark, output, gap_ms)
 
 
-def _as_visits(aggregates: DataFrame) -> DataFrame:
-    return aggregates.selectExpr(
-        "user_id",
-        f"{clock.from_epoch_millis('min')} AS started_at",
-        f"{clock.from_epoch_millis('max')} AS ended_at",
-        "count AS event_count",
-        "sum AS error_count",
-    )
+def _merge_slots(summaries: DataFrame) -> DataFrame:
+    return _merge(summaries, "slot_ms", "period")
 
 
-def _checkpoint(output: str) -> str:
-    return f"{output}/checkpoints/visits"
+def _merge(summaries: DataFrame, *keys: str) -> DataFrame:
+    return summaries.groupBy("user_id", *keys).agg(
+        *named(
+            first_ms="min(first_ms)",
+            last_ms="max(last_ms)",
+            event_count="sum(event_count)",
+            error_count="sum(error_count)",
+        )
+    )
