@@ -40,6 +40,7 @@ _OPTIONS = {
     "wait_seconds": (float, "how long to wait for the topic to become available"),
     "once": (bool, "process the backlog, then stop"),
     "even_if_stopped": (bool, "go ahead although the job is not running"),
+    "tokenizer_dir": (str, "folder of the tokenizer files; by default $TOKENIZER_DIR"),
     "statement": (str, "Spark SQL statement"),
     "group": (str, "consumer group"),
     "threshold": (float, "level from which a row is flagged"),
@@ -61,13 +62,14 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable[..., DataFrame]] = COMMANDS,
+    description: str = "Quality gates, window counts and upkeep for clickstreams.",
+) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(
-        prog="tidegate", description="Quality gates, window counts and upkeep for clickstreams."
-    )
+    parser = argparse.ArgumentParser(prog="tidegate", description=description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in COMMANDS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             _dashed(job.__name__), help=about.splitlines()[0], description=about
@@ -80,9 +82,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one command, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, master, save_to, show = (options.pop(key) for key in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidegate").setLevel(logging.INFO)
