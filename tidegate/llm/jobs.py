@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.llm import bpe
+from tidegate.llm.chat_format import format_conversations
 from tidegate.llm.language_id import identify_languages, train_language_model
 from tidegate.llm.line_dedup import dedup_lines
 from tidegate.llm.max_score import integer_vectors, top_k_search
@@ -62,6 +63,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation as segments of training text with their loss flags."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labelled ones and the rest."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -104,3 +110,17 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
         "source",
         "ids",
     )
+
+
+JOBS = (
+    document_languages,
+    document_quality,
+    deduplicated_lines,
+    near_duplicate_documents,
+    deduplicated_passages,
+    formatted_conversations,
+    token_digests,
+    packing_manifest,
+    embedding_neighbours,
+    top_integer_scores,
+)
