@@ -1,4 +1,5 @@
 import random
+from itertools import accumulate
 
 import numpy as np
 from hypothesis import given
@@ -26,6 +27,16 @@ def cartesian_tree(values, left, right, length):
         yield from cartesian_tree(values, root + 1, right, length)
 
 
+def repeated_words(texts, identity):
+    """Per text, the words in a run of twelve that has the `identity` of an earlier text's run."""
+    seen, repeated = set(), []
+    for parts in texts:
+        runs = [identity(parts[at : at + 12]) for at in range(len(parts) - 11)]
+        repeated.append({at + no for at, run in enumerate(runs) if run in seen for no in range(12)})
+        seen.update(runs)
+    return repeated
+
+
 @given(HASH_LISTS, st.integers(1, 9))
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(lists, length):
     hashes = as_hashes(lists)
@@ -51,24 +62,26 @@ def test_joined_windows_give_the_min_hashes_of_every_passage(lists, length):
 def test_verbatim_repeats_agree_with_brute_force(spark):
     """Documents hold random parts of a few passages, so a key's first holder is often no match."""
     draw, passages = random.Random(0), [words(f"passage {number}", 40) for number in range(3)]
+    passages += [draw.choices(["la", "di"], [5, 1], k=40), ["la"] * 20 + ["di", "da"] * 10]
     texts = []
-    for number in range(60):
+    for number in range(150):
         parts = words(number, draw.randint(0, 15))
         for _ in range(2):
             first = draw.randrange(25)
             parts += draw.choice(passages)[first : first + draw.randint(6, 18)]
             parts += words(draw.random(), draw.randint(0, 3))
         texts.append(parts)
-    seen, expected = set(), []
-    for parts in texts:
-        runs = [tuple(parts[at : at + 12]) for at in range(len(parts) - 11)]
-        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(12)}
-        expected.append([word for at, word in enumerate(parts) if at not in gone])
-        seen.update(runs)
-    assert expected != texts
     rule = PassageRule(min_words=12, shingle_words=3, min_percent=100, bands=1)
     result = by_id(dedup_substrings(documents(spark, map(" ".join, texts)), rule))
-    assert [result[at].text.split() for at in range(60)] == expected
+    # Only repetitive passages can have the same shingles without being the same.
+    verbatim = repeated_words(texts, tuple)
+    same_shingles = repeated_words(texts, lambda run: frozenset(zip(run, run[1:], run[2:])))
+    assert sum(map(len, verbatim)) > 1000
+    for at, parts in enumerate(texts):
+        begins = enumerate(accumulate((len(word) + 1 for word in parts), initial=0))
+        gone = {no for no, begin in begins for span in result[at].spans if begin in range(*span)}
+        assert verbatim[at] <= gone <= same_shingles[at]
+        assert result[at].text.split() == [word for no, word in enumerate(parts) if no not in gone]
 
 
 def test_near_repeats_go_and_short_ones_stay(spark):

@@ -7,8 +7,9 @@ A passage is a run of `min_words` words, and its tokens are its word shingles.
    the two min-hashes. There are several such bands.
 2. Each class is lined up with the first class of the corpus that has its key, and every passage is
    verified against the one opposite it by the Jaccard similarity of their shingles.
-3. A passage that fails may still be a copy of some other holder of the key. All such passages are
-   fingerprinted and grouped, so a verbatim repeat is never missed.
+3. A passage that fails may still be a copy of some other holder of the key, and repetitive text may
+   have been lined up wrongly. All such passages are fingerprinted and grouped, so a verbatim repeat
+   is never missed.
 
 A passage that a million documents share thus costs a million comparisons, not their square.
 """
@@ -87,30 +88,38 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
 
 
 def _passage_classes(rule: PassageRule, corpus: DataFrame) -> DataFrame:
-    """Each class's `key`, the word at which its first min-hash stands, and the bytes around it."""
+    """Each class's `key`, the word at which its first min-hash stands, and the bytes around it.
+
+    Where a text repeats itself, neighbouring classes have the same key. They become one, which
+    `is_ambiguous`: any of its anchors could be the one to line up by.
+    """
     functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
 
     def classes(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
         tokens = shingles(words.hashes, rule.shingle_words)
-        keys, anchors = [], []
-        for band in functions:
-            hashed = (Ragged(tokens.values * factor, tokens.offsets) for factor in band)
-            trees = [compact_windows(hashes, rule.tokens) for hashes in hashed]
-            nodes, key = join_intervals(trees, rule.tokens), band[0]
-            for least in tokens.values[nodes]:
-                key = mix(least + key)
-            keys.append(key.view(np.int64))
-            anchors.append(nodes[0])
-        anchors = np.concatenate(anchors)
+        keys, anchors = map(np.concatenate, zip(*(_band(tokens, own, rule) for own in functions)))
         rows = np.searchsorted(tokens.offsets, anchors, "right") - 1
         anchors -= tokens.offsets[rows]
+        differs = np.diff([keys, rows, anchors // _EXCERPT_WORDS], prepend=-1).any(axis=0)
+        rows, firsts, lasts = rows[differs], anchors[differs], anchors[np.roll(differs, -1)]
         origins, counts = words.hashes.starts[rows], words.hashes.lengths[rows]
-        begins = words.begins[origins + np.maximum(anchors - rule.tokens + 1, 0)]
-        ends = words.ends[origins + np.minimum(anchors + rule.min_words, counts) - 1]
-        return np.concatenate(keys), batch["doc_id"].take(rows), anchors, begins, ends
+        begins = words.begins[origins + np.maximum(firsts - rule.tokens + 1, 0)]
+        ends = words.ends[origins + np.minimum(lasts + rule.min_words, counts) - 1]
+        return keys[differs], batch["doc_id"].take(rows), firsts, begins, ends, lasts > firsts
+
+    schema = "key long, doc_id long, anchor int, begin int, end int, is_ambiguous boolean"
+    return map_slices(corpus, classes, schema)
 
-    return map_slices(corpus, classes, "key long, doc_id long, anchor int, begin int, end int")
+
+def _band(tokens: Ragged, factors: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each class of passages under these hash functions, and the first one's node."""
+    hashed = (Ragged(tokens.values * factor, tokens.offsets) for factor in factors)
+    nodes = join_intervals([compact_windows(hashes, rule.tokens) for hashes in hashed], rule.tokens)
+    keys = factors[0]
+    for least in tokens.values[nodes]:
+        keys = mix(least + keys)
+    return keys.view(np.int64), nodes[0]
 
 
 def _alignments(classes: DataFrame, rule: PassageRule) -> DataFrame:
@@ -120,14 +129,20 @@ def _alignments(classes: DataFrame, rule: PassageRule) -> DataFrame:
     """
     firsts = (
         classes.groupBy("key")
-        .agg(*named(first="min(struct(doc_id, anchor, begin, end))", last_doc="max(doc_id)"))
+        .agg(
+            *named(
+                first="min(struct(doc_id, anchor, begin, end))",
+                last_doc="max(doc_id)",
+                may_misalign="any(is_ambiguous)",
+            )
+        )
         .where("last_doc > first.doc_id")
     )
     reach = f"min(anchor) - {rule.tokens - 1}"
     return (
         join_summary(classes, firsts, "key")
         .selectExpr("*", "first.doc_id AS source", "first.anchor - anchor AS shift")
-        .where("doc_id != source OR shift != 0")
+        .where("doc_id != source OR shift != 0 OR may_misalign")
         .groupBy("doc_id", "source", "shift", *named(part=f"anchor div {_EXCERPT_WORDS}"))
         .agg(
             *named(
@@ -135,6 +150,7 @@ def _alignments(classes: DataFrame, rule: PassageRule) -> DataFrame:
                 end="max(end)",
                 source_begin="min(first.begin)",
                 source_end="max(first.end)",
+                may_misalign="any(may_misalign)",
                 lead=f"greatest({reach}, 0) + shift - greatest({reach} + shift, 0)",
             )
         )
@@ -147,15 +163,14 @@ def _excerpt_pairs(alignments: DataFrame, corpus: DataFrame) -> DataFrame:
     opposite = "substr(content, source_begin + 1, source_end - source_begin)"
     return (
         alignments.join(contents.withColumnRenamed("doc_id", "source"), "source")
-        .selectExpr(
-            "doc_id", "begin", "end", "lead", f"if(source < doc_id, {opposite}, NULL) AS opposite"
-        )
+        .selectExpr("* EXCEPT (content)", f"if(source < doc_id, {opposite}, NULL) AS opposite")
         .join(contents, "doc_id")
         .selectExpr(
             "doc_id",
             "xxhash64(content) AS text_hash",
             "begin",
             "lead",
+            "may_misalign",
             "substr(content, begin + 1, end - begin) AS excerpt",
             "opposite",
         )
@@ -163,7 +178,7 @@ def _excerpt_pairs(alignments: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
-    """Give the runs of confirmed passages, and each other passage with its fingerprint."""
+    """Give the runs of confirmed passages, and each undecided passage with its fingerprint."""
     words, other_words = split_words(pairs["excerpt"]), split_words(pairs["opposite"]).hashes
     own, other = (shingles(side, rule.shingle_words) for side in (words.hashes, other_words))
     counts = np.maximum(words.hashes.lengths - rule.min_words + 1, 0)
@@ -188,7 +203,9 @@ def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
         )
 
     continues = same & np.roll(same, 1) & (starts > 0)
-    firsts, lasts = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
+    undecided = np.flatnonzero(~same | pairs["may_misalign"].to_numpy(zero_copy_only=False)[rows])
+    firsts = np.concatenate([undecided, np.flatnonzero(same & ~continues)])
+    lasts = np.concatenate([undecided, np.flatnonzero(same & ~np.roll(continues, -1))])
     first_words, rows = words.hashes.starts[rows] + starts, rows[firsts]
     origins = pairs["begin"].to_numpy()[rows]
     return (
@@ -196,7 +213,7 @@ def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
         pairs["text_hash"].take(rows),
         origins + words.begins[first_words[firsts]],
         origins + words.ends[first_words[lasts] + rule.min_words - 1],
-        pa.array(fingerprints[firsts].view(np.int64), mask=same[firsts]),
+        pa.array(fingerprints[firsts].view(np.int64), mask=np.arange(len(firsts)) >= len(undecided)),
     )
 
 
@@ -221,7 +238,7 @@ def _are_similar(own: np.ndarray, other: np.ndarray, min_percent: int) -> np.nda
 
 
 def _verbatim_repeats(verdicts: DataFrame) -> DataFrame:
-    """Of the unconfirmed passages, those that an earlier document has too."""
+    """Of the undecided passages, those that an earlier document has too."""
     passages = verdicts.where("fingerprint IS NOT NULL")
     holders = (
         passages.groupBy("fingerprint")
