@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegate.functions.columns import named
 from tidegate.llm.collisions import colliding_rows
@@ -76,7 +77,7 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
         classes = store(colliding_rows(corpus, partial(_passage_classes, rule)))
         verdicts = store(
             map_slices(
-                _excerpt_pairs(_alignments(classes, rule), corpus),
+                _excerpt_pairs(store(_alignments(classes, rule)), corpus),
                 partial(_verify, rule),
                 "doc_id long, text_hash long, begin int, end int, fingerprint long",
                 by="excerpt",
@@ -159,12 +160,12 @@ def _alignments(classes: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _excerpt_pairs(alignments: DataFrame, corpus: DataFrame) -> DataFrame:
     """Fetch both sides of each alignment. Both joins read the same shuffle of the texts."""
-    contents = corpus.selectExpr("doc_id", "binary(text) AS content")
+    contents = corpus.selectExpr("doc_id AS holder", "binary(text) AS content")
     opposite = "substr(content, source_begin + 1, source_end - source_begin)"
     return (
-        alignments.join(contents.withColumnRenamed("doc_id", "source"), "source")
-        .selectExpr("* EXCEPT (content)", f"if(source < doc_id, {opposite}, NULL) AS opposite")
-        .join(contents, "doc_id")
+        alignments.join(contents, F.expr("holder = source"))
+        .selectExpr(*alignments.columns, f"if(source < doc_id, {opposite}, NULL) AS opposite")
+        .join(contents, F.expr("holder = doc_id"))
         .selectExpr(
             "doc_id",
             "xxhash64(content) AS text_hash",
