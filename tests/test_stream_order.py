@@ -9,9 +9,11 @@ import pytest
 from tests.support import DAY, HOUR, MINUTE, NOW, add_rows, letter, message, payload, side_by_side
 from tidegate.schemas import DEAD_LETTER_TOPIC, MAIN_TOPIC
 from tidegate.sources import topics
-from tidegate.streaming import late_cutoff, period_state, redeliveries, running_counts, visits
+from tidegate.sources.snapshot_table import BatchId
+from tidegate.streaming import late_cutoff, redeliveries, running_counts, visits
+from tidegate.streaming.period_state import FOLD_EVERY_BATCHES, PeriodState
 
-BATCHES = 6
+BATCHES = 20
 USERS = 10
 
 # Each job's gap from one batch to the next, and the column that adds up to its input.
@@ -47,7 +49,6 @@ def runs(request, spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(topics, "_STEP_BYTES_PER_CORE", 1)
-        patch.setattr(period_state, "FOLD_EVERY_BATCHES", 4)
         with side_by_side(request, run) as futures:
             yield futures
 
@@ -66,3 +67,19 @@ def test_a_commit_writes_no_more_rows_than_its_batch_brought(job, runs):
         written[folder] = sum(pq.read_metadata(part).num_rows for part in folder.rglob("part-*"))
     assert max(written.values()) <= 2 * USERS
     assert all(rows <= 1 for folder, rows in written.items() if "_counts/" in str(folder))
+
+
+def test_the_folders_of_a_period_are_folded_from_time_to_time(spark, output):
+    def ones(*periods):
+        return spark.range(1).selectExpr(f"explode(array{periods}) AS period", "1L AS n")
+
+    def add_up(rows):
+        return rows.groupBy("period").sum("n").toDF("period", "n")
+
+    state = PeriodState(ones(1, 2), output, add_up)
+    state.add(ones(1, 2), BatchId("job", 0))
+    for _ in range(2):
+        state.add(ones(2, 3), BatchId("job", FOLD_EVERY_BATCHES - 1))
+    assert sorted(state.table.read().collect()) == [(1, 1), (2, 2), (3, 1)]
+    assert state.table.folders().count() == 3
+    assert state.of_periods(ones(2, 9)).collect() == [(2, 2)]

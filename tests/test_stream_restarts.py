@@ -14,6 +14,7 @@ from tidegate.streaming import (
     raw_ingest,
     redeliveries,
     running_counts,
+    runtime,
     side_outputs,
     visits,
 )
@@ -59,8 +60,11 @@ def runs(request, spark, tmp_path_factory):
         forget_last_commits(output)
         return job(spark, folder, output).toArrow()
 
-    with side_by_side(request, run) as futures:
-        yield futures
+    # Restarts are tested with the checkpoint settings of a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "runs_locally", lambda _: False)
+        with side_by_side(request, run) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS, ids=lambda job: job.__name__)

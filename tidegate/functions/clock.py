@@ -60,11 +60,6 @@ def from_epoch_millis(millis: Sql) -> Sql:
     return f"({_EPOCH} + {interval(1)} * ({millis}))"
 
 
-def to_instant(time: Sql) -> Sql:
-    """A UTC time as Spark's zoned timestamp, which watermarks require."""
-    return f"timestamp_micros({epoch_micros(time)})"
-
-
 def from_instant(instant: Sql) -> Sql:
     """The UTC time of a zoned timestamp."""
     return f"({_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({instant}))"
