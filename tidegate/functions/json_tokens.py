@@ -143,8 +143,7 @@ def is_object(token: Sql) -> Sql:
 
 def is_integer(token: Sql) -> Sql:
     """Whether the value is a number of any size without a fraction or exponent."""
-    is_float = " OR ".join(f"contains({token}, '{mark}')" for mark in ".eE")
-    return f"({_is_number(token)} AND NOT ({is_float}))"
+    return f"(trim(LEADING '-0123456789' FROM {token}) = '')"
 
 
 def is_empty(token: Sql) -> Sql:

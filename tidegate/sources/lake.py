@@ -76,7 +76,9 @@ class Lake:
         Rows stay where they are. The files go first: no earlier snapshot sees their changes, so a
         stop in between is harmless.
         """
-        spark, folders = self.files.sparkSession, tuple(dict.fromkeys([*self.folders, output]))
+        spark = self.files.sparkSession
+        places = (Location(spark, folder).absolute() for folder in (*self.folders, output))
+        folders = tuple(dict.fromkeys(places))
         files = save(self.files, f"{output}/data_files")
         snapshots = save(self.snapshots, f"{output}/table_snapshots")
         origin = {"published_ns": time.time_ns(), "folders": folders}

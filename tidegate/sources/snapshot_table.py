@@ -127,8 +127,9 @@ class SnapshotTable:
 
     def folders(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The folders that are live at a snapshot, by default the latest."""
-        listed = self._commit((snapshot or self.snapshot()).snapshot_id)
-        return listed.where("startswith(folder, 'commit=')").select("folder")
+        snapshot_id = (snapshot or self.snapshot()).snapshot_id
+        listed = self._commit(snapshot_id).where("startswith(folder, 'commit=')").select("folder")
+        return listed if snapshot_id else listed.limit(0)
 
     def has_batch(self, batch: BatchId | None) -> bool:
         """Whether that batch is already part of the table."""
@@ -186,7 +187,7 @@ class SnapshotTable:
         if self.has_batch(batch):
             return
         if self.snapshot().snapshot_id == 0:
-            self.append(combine(self.read().limit(0)), batch)
+            self.append(combine(self.read()), batch)
             return
         with cached(rows), cached(self.folders_with(rows, keys)) as touched:
             if touched.isEmpty():

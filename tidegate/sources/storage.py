@@ -32,6 +32,10 @@ class Location:
         """Whether the path, or the named child of it, exists."""
         return self._system.exists(self._child(child))
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def make_folder(self) -> bool:
         """Create the folder if it is absent, and tell whether it was."""
         absent = not self.exists()

@@ -24,8 +24,6 @@ class PeriodState:
 
     def of_periods(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods that occur in `rows`."""
-        if self.table.snapshot().snapshot_id == 0:
-            return self.table.read().limit(0)
         return self.table.scan(self.table.folders_with(rows, ["period"]))
 
     def add(self, rows: DataFrame, batch: BatchId) -> None:
