@@ -214,7 +214,7 @@ def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
         pairs["text_hash"].take(rows),
         origins + words.begins[first_words[firsts]],
         origins + words.ends[first_words[lasts] + rule.min_words - 1],
-        pa.array(fingerprints[firsts].view(np.int64), mask=np.arange(len(firsts)) >= len(undecided)),
+        pa.array(fingerprints[firsts].view(np.int64), mask=np.arange(len(rows)) >= len(undecided)),
     )
 
 
@@ -265,6 +265,7 @@ def _merged_spans(passages: DataFrame) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Spans are few, so a hash join on them lets the texts stream past without being sorted."""
     pieces = """zip_with(
         concat(array(0), spans.end),
         concat(spans.begin, array(length(content))),
@@ -272,7 +273,7 @@ def _rewritten(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return (
         wrapped(docs)
         .selectExpr("*", "xxhash64(string(original.text)) AS text_hash")
-        .join(spans, ["doc_id", "text_hash"], "left")
+        .join(spans.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
         .selectExpr("*", "binary(string(original.text)) AS content")
         .selectExpr("*", f"coalesce(array_join({pieces}, ''), original.text) AS text")
         .selectExpr(
