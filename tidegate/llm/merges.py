@@ -12,7 +12,9 @@ from tidegate.llm.ragged import Ragged, ranges
 # Words up to this length are merged side by side. That takes quadratic time in a word's length,
 # so longer ones are merged one at a time with a heap.
 _SHORT_WORD = 48
-_NO_RULE = np.iinfo(np.uint32).max
+_NO_RULE = 2**31 - 1
+# The bits of a cell that hold its token. All of them set stands for the end of a word.
+_TOKEN = 2**32 - 1
 
 
 class MergeRules:
@@ -21,7 +23,7 @@ class MergeRules:
     def __init__(self, rules: Sequence[tuple[int, int, int]]) -> None:
         lefts, rights, merged = np.array(rules, np.int64).reshape(-1, 3).T
         self._pairs = pd.Index((lefts << 32) | rights)
-        self._merged = merged.astype(np.int32)
+        self._merged = merged.copy()
         if not self._pairs.is_unique:
             raise ValueError("the tokenizer lists a merge twice")
 
@@ -36,40 +38,43 @@ class MergeRules:
             lengths[done] = merged.shape[1]
         return Ragged.of_lengths(tokens[ranges(words.starts, lengths)], lengths)
 
-    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """The rank of each pair; `_NO_RULE` if there is none."""
-        pairs = (lefts.astype(np.int64) << 32) | rights
-        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+    def _cells(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Each left token, under the rank of its pair with the right one in the upper bits."""
+        ranks = self._pairs.get_indexer(((lefts << 32) | rights).ravel()).reshape(lefts.shape)
+        return ((ranks & _NO_RULE) << 32) | lefts
 
     def _merge_short(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield word numbers and their finished tokens, one row per word.
 
-        The words of one length form a matrix. After one merge each, they join the words that were
-        shorter by one from the start.
+        The words of one length form a matrix of `_cells`. After one merge each, they join the words
+        that were shorter by one from the start.
         """
         lengths = words.lengths
+        tokens = words.values.astype(np.int64)
+        following = np.roll(tokens, -1)
+        following[words.offsets[1:] - 1] = _TOKEN
+        unmerged = self._cells(tokens, following)
         longest = int(lengths[lengths <= _SHORT_WORD].max(initial=1))
-        active = np.empty(0, np.int64)
-        tokens, ranks = np.empty((0, longest), np.int32), np.empty((0, longest - 1), np.uint32)
-        for length in range(longest, 1, -1):
+        active, cells = np.empty(0, np.int64), np.empty(0, np.int64)
+        for length in range(longest, 0, -1):
             joining = np.flatnonzero(lengths == length)
-            fresh = words.values[words.offsets[joining, None] + np.arange(length)]
-            active, tokens = np.concatenate([active, joining]), np.vstack([tokens, fresh])
-            ranks = np.vstack([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
-
-            places = ranks.argmin(axis=1)
-            rules = ranks[np.arange(len(active)), places]
-            done, going = np.flatnonzero(rules == _NO_RULE), np.flatnonzero(rules != _NO_RULE)
-            yield active[done], tokens[done]
-
-            active, places, rows = active[going], places[going], np.arange(len(going))
-            tokens, ranks = _without(tokens[going], places), _without(ranks[going], places)
-            tokens[rows, places] = self._merged[rules[going]]
-            for pairs in (places - 1, places):
-                inside = np.flatnonzero((pairs >= 0) & (pairs < length - 2))
-                at = pairs[inside]
-                ranks[inside, at] = self._ranks(tokens[inside, at], tokens[inside, at + 1])
-        yield active, tokens
+            fresh = unmerged[words.offsets[joining, None] + np.arange(length)]
+            active = np.concatenate([active, joining])
+            matrix = np.concatenate([cells, fresh.ravel()]).reshape(-1, length)
+
+            rows, places = np.arange(len(active)), matrix.argmin(axis=1)
+            rules = matrix[rows, places] >> 32
+            going = rules != _NO_RULE
+            yield active[~going], matrix[~going] & _TOKEN
+
+            stays = np.repeat(going, length)
+            stays[rows * length + places] = False
+            active, places, cells = active[going], places[going], matrix.ravel()[stays]
+            at, merged = rows[: len(active)] * (length - 1) + places, self._merged[rules[going]]
+            after = np.where(places < length - 2, cells.take(at + 1, mode="clip") & _TOKEN, _TOKEN)
+            cells[at] = self._cells(merged, after)
+            before = at[places > 0] - 1
+            cells[before] = self._cells(cells[before] & _TOKEN, merged[places > 0])
 
     def _merge_long(self, tokens: list[int | None]) -> list[int]:
         rank_of, count = self._rank_of_pair, len(tokens)
@@ -96,9 +101,3 @@ class MergeRules:
     @cached_property
     def _rank_of_pair(self) -> dict[int, int]:
         return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
-
-
-def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Drop one cell from each row."""
-    is_before = np.arange(matrix.shape[1] - 1) < columns[:, None]
-    return np.where(is_before, matrix[:, :-1], matrix[:, 1:])

@@ -19,6 +19,7 @@ from tidegate.llm.ragged import Ragged
 
 # A special token is passed on as a word behind this byte, which no UTF-8 text holds.
 SPECIAL_MARK = b"\xff"
+_BORDER = "\uffff"
 
 # The split patterns of byte-level tokenizers that keep white space, and of those that drop it.
 _SPACES_KEPT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -48,9 +49,10 @@ class Pretokenizer:
         if any(regex.search(r"\s", own["content"]) or any(map(own.get, options)) for own in added):
             raise ValueError("only special tokens that are matched as plain words are supported")
         folding = (config["normalizer"] or {"normalizers": []}).get("normalizers")
-        self._pattern = regex.compile(_split_pattern(config["pre_tokenizer"] or {}))
-        if folding != [] and (folding, self._pattern.pattern) != (_FOLDING, _SPACES_DROPPED):
+        pattern = _split_pattern(config["pre_tokenizer"] or {})
+        if folding != [] and (folding, pattern) != (_FOLDING, _SPACES_DROPPED):
             raise ValueError("this tokenizer's normaliser is not supported")
+        self._pattern = regex.compile(f"{_BORDER}|{pattern.replace('[^', f'[^{_BORDER}')}")
         self.special_ids = {token["content"]: token["id"] for token in added}
         self._folds_case = bool(folding)
         self._rules = {name: config[name] for name in ("normalizer", "pre_tokenizer")}
@@ -59,17 +61,21 @@ class Pretokenizer:
         """Each text as a sequence of word numbers, and the different words that they stand for."""
         text_chunks, chunks = _chunks(texts)
         # Below the combining marks, all versions of Unicode agree and text is already normalised.
-        unusual = pc.match_substring_regex(chunks, r"[^\x00-\x{02FF}]")
+        unusual = pc.match_substring_regex(chunks, r"[^\x00-\x{02FF}]|[\x09-\x20\x85\xA0]$")
         for special in self.special_ids:
             unusual = pc.or_(unusual, pc.match_substring(chunks, special))
-        strings = chunks.to_numpy(zero_copy_only=False)
-        folded = map(str.lower, strings) if self._folds_case else strings
-        parts = [tuple(words) for words in map(self._pattern.findall, folded)]
-        for chunk in np.flatnonzero(unusual):
-            parts[chunk] = self._split_by_the_rules(strings[chunk])
-        words = pa.array(list(chain.from_iterable(parts)), pa.binary()).dictionary_encode()
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        chunk_words = Ragged.of_lengths(words.indices.to_numpy(), counts)
+        # All usual chunks are split in one call, and the border after each comes out as a word.
+        usual = _BORDER.join([*chunks.filter(pc.invert(unusual)).to_numpy(False), ""])
+        usual = usual.lower() if self._folds_case else usual
+        found = pa.array(self._pattern.findall(usual, concurrent=False), pa.binary())
+        is_border = pc.equal(found, _BORDER.encode())
+        others = [self._split_by_the_rules(chunk) for chunk in chunks.filter(unusual).to_pylist()]
+        words = [found.filter(pc.invert(is_border)), pa.array(chain(*others), pa.binary())]
+        words = pa.concat_arrays(words).dictionary_encode()
+        counts = np.diff(np.flatnonzero(is_border), prepend=-1) - 1
+        counts = np.concatenate([counts, np.fromiter(map(len, others), np.int64)])
+        places = np.argsort(np.argsort(unusual, kind="stable"), kind="stable")
+        chunk_words = Ragged.of_lengths(words.indices.to_numpy(), counts).take(places)
         return text_chunks.substitute(chunk_words), words.dictionary
 
     def _split_by_the_rules(self, chunk: str) -> tuple[bytes, ...]:
