@@ -7,6 +7,8 @@ from tidegate.llm import line_dedup
 from tidegate.llm.documents import apply_edits
 from tidegate.llm.edit_distance import bigram_parity, parities_allow, within_edits
 from tidegate.llm.line_dedup import dedup_lines
+from tidegate.llm.segment_index import SegmentIndex
+from tidegate.sources.storage import materialize
 
 LETTERS = "abé😀 "
 
@@ -72,6 +74,24 @@ def test_it_agrees_with_brute_force_when_buckets_are_split(spark, monkeypatch, m
     assert [result[at].text for at in range(50)] == by_brute_force(texts, max_edits, 8)
 
 
+def test_lines_from_one_template_do_not_stay_in_one_bucket(spark):
+    """Each even line has a twin with one more letter."""
+    index, code = SegmentIndex(2), "left(md5(string(id div 2)), 10)"
+    line = f"'By ' || {code} || ', who wrote this in the usual place as ' || reverse({code})"
+    entries = (
+        spark.range(4000)
+        .selectExpr("id", f"{line} || repeat('!', int(id % 2)) AS line")
+        .selectExpr("*", "length(line) AS chars")
+        .selectExpr("id", "line", f"posexplode({index.keys('line')}) AS (slot, key)")
+    )
+    crowded = materialize(index.buckets(entries))
+    thinned = materialize(index.thin_out(crowded, "line", 100, materialize))
+    assert crowded.selectExpr("max(size)").first()[0] == 4000
+    assert thinned.selectExpr("max(size)").first()[0] <= 100
+    twins = thinned.selectExpr("key", "id", "id div 2 AS pair").distinct().groupBy("key", "pair")
+    assert twins.count().where("count = 2").select("pair").distinct().count() == 2000
+
+
 def test_odd_rows(spark):
     line, long_line = prose(1, 12), prose(2, 30_000)
     rows = [

@@ -23,6 +23,15 @@ def within_edits(left: Sql, right: Sql, max_edits: int) -> Sql:
     return let("t", let("m", middles, letters), close)
 
 
+def common_prefix(left: str, right: str) -> Sql:
+    """How many first code points two columns share, by bisection; for equal ones, all or more."""
+    reach = "known + shiftleft(1, bit)"
+    return f"""aggregate(
+        sequence(int(log2(length({left}) + 1)), 0), 0,
+        (known, bit) -> if(
+            substr({left}, 1, {reach}) = substr({right}, 1, {reach}), {reach}, known))"""
+
+
 def bigram_parity(text: Sql) -> Sql:
     """64 bits, of which one edit flips at most four: the parity of the text's hashed bigrams."""
     bigrams = f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
@@ -60,10 +69,6 @@ def _banded(rows: Sql, columns: Sql, max_edits: int) -> Sql:
 
 
 def _trim_and_turn(pair: Sql) -> Sql:
-    """Drop the common prefix of the texts `a` and `b`, found by bisection, and reverse the rest."""
-    reach = "known + shiftleft(1, bit)"
-    common = f"""aggregate(
-        sequence(int(log2(length(p.a) + 1)), 0), 0,
-        (known, bit) -> if(substr(p.a, 1, {reach}) = substr(p.b, 1, {reach}), {reach}, known))"""
+    """Drop the common prefix of the texts `a` and `b`, and reverse the rest."""
     rests = "named_struct('a', reverse(substr(p.a, n + 1)), 'b', reverse(substr(p.b, n + 1)))"
-    return let("p", pair, let("n", common, rests))
+    return let("p", pair, let("n", common_prefix("p.a", "p.b"), rests))

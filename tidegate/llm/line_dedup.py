@@ -1,12 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-The join is Pass-Join (Li, Deng, Wang and Feng, VLDB 2011). Cut a line into `max_edits + 1`
-segments: any line within `max_edits` edits holds one of them unchanged, close to the same place. So
-each line is indexed under its segments, and probes that index with the few substrings that could be
-a segment of a line as long as itself or a little shorter. Lines that meet are verified.
-
-Everything here is built-in Spark expressions. Copies of a line are merged before the join, the
-index holds hashes, and text is fetched only for the lines that meet another.
+Lines meet in a segment-partition index (`segment_index`), and are then verified with a banded
+bit-parallel edit distance (`edit_distance`). All of it is built-in Spark expressions. Copies of a
+line are merged first, the index holds hashes, and text is fetched only for lines that meet another.
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +13,11 @@ from tidegate.functions.sql_text import Sql, evaluated_once
 from tidegate.llm.collisions import colliding_rows
 from tidegate.llm.documents import has_words, identified_texts, wrapped
 from tidegate.llm.edit_distance import bigram_parity, parities_allow, within_edits
-from tidegate.operators.joins import join_summary
+from tidegate.llm.segment_index import SegmentIndex
 from tidegate.sources.storage import materialize, scratch_tables
 
 _LINES: Sql = r"split(text, '\n')"
-# A bucket is verified in blocks of about this many lines.
+# A larger bucket is thinned out, and if that fails, verified in blocks of about this many lines.
 _BLOCK_LINES = 512
 # From this size on, a bucket has enough pairs to repay a parity sketch of each of its lines.
 _CROWDED_LINES = 8
@@ -39,11 +35,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, or some segments would be empty")
-    corpus = identified_texts(docs)
+    corpus, index = identified_texts(docs), SegmentIndex(max_edits)
     with scratch_tables(docs.sparkSession) as store:
-        firsts = store(_first_occurrences(corpus, max_edits, min_chars))
-        entries = store(colliding_rows(firsts, lambda lines: _index_entries(lines, max_edits)))
-        near = _near_repeats(store(_candidates(entries, corpus)), max_edits)
+        firsts = store(_first_occurrences(corpus, index, min_chars))
+        entries = index.buckets(store(colliding_rows(firsts, _index_entries)))
+        candidates = store(_candidates(entries, corpus))
+        members = candidates.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
+        near = _near_repeats(index.thin_out(members, "line", _BLOCK_LINES, store), index)
         kept = materialize(
             firsts.join(near, ["doc_id", "line_no", "line_hash"], "left_anti")
             .groupBy("doc_id")
@@ -52,7 +50,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     return _rewritten(wrapped(docs).join(kept, "doc_id", "left"))
 
 
-def _first_occurrences(corpus: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _first_occurrences(corpus: DataFrame, index: SegmentIndex, min_chars: int) -> DataFrame:
     """One row per different line: where it first stands, and its index keys."""
     return (
         corpus.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
@@ -62,7 +60,7 @@ def _first_occurrences(corpus: DataFrame, max_edits: int, min_chars: int) -> Dat
             "struct(doc_id, line_no) AS place",
             "xxhash64(line) AS line_hash",
             "crc32(line) AS line_check",
-            f"if(chars >= {min_chars}, array({', '.join(_keys(max_edits))}), NULL) AS keys",
+            f"if(chars >= {min_chars}, {index.keys('line')}, NULL) AS keys",
         )
         .groupBy("line_hash", "line_check", "keys")
         .agg(*named(place="min(place)"))
@@ -70,47 +68,16 @@ def _first_occurrences(corpus: DataFrame, max_edits: int, min_chars: int) -> Dat
     )
 
 
-def _keys(max_edits: int) -> list[Sql]:
-    """The keys of a line's own segments, followed by those of its other probes."""
-    parts = max_edits + 1
-
-    def key(shorter_by: int, segment: int, shift: int) -> Sql:
-        length = f"(chars - {shorter_by})"
-        begin, end = (f"int({length} * {cut}L div {parts})" for cut in (segment, segment + 1))
-        content = f"substr(line, {begin} + {shift + 1}, {end} - {begin})"
-        return f"xxhash64({length}, {segment}, {content})"
-
-    # Some matching segment has no more edits on either side than it has segments there, and the
-    # edits on a side must pay for the difference in length on that side.
-    probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(parts)
-        for segment in range(parts)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
-    own = [(0, segment, 0) for segment in range(parts)]
-    return [key(*probe) for probe in dict.fromkeys(own + probes)]
-
-
-def _index_entries(lines: DataFrame, max_edits: int) -> DataFrame:
-    return lines.selectExpr("doc_id", "line_no", "posexplode(keys) AS (slot, key)").selectExpr(
-        "key", "doc_id", "line_no", f"slot <= {max_edits} AS is_segment"
-    )
+def _index_entries(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("doc_id", "line_no", "posexplode(keys) AS (slot, key)")
 
 
 def _candidates(entries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The text of each line that meets another under a segment's key, with those `buckets`."""
-    sizes = (
-        entries.groupBy("key")
-        .agg(*named(size="count(*)", is_indexed="max(is_segment)"))
-        .where("is_indexed")
-    )
+    """The text of each line that has entries, with those as its `buckets`."""
     wanted = (
-        join_summary(entries, sizes, "key")
-        .repartition("doc_id")
+        entries.repartition("doc_id")
         .groupBy("doc_id", "line_no")
-        .agg(*named(buckets="collect_list(struct(key, is_segment, size))"))
+        .agg(*named(buckets="collect_list(struct(key, slot, size))"))
         .groupBy("doc_id")
         .agg(*named(wanted="collect_list(struct(line_no, buckets))"))
     )
@@ -124,17 +91,16 @@ def _candidates(entries: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(members: DataFrame, index: SegmentIndex) -> DataFrame:
     """The lines with an earlier one nearby. The join stops at a line's first match in a block."""
-    members = candidates.selectExpr("doc_id", "line_no", "line", "parity", "inline(buckets)")
     members = members.selectExpr("*", f"int(ceil(size / {_BLOCK_LINES})) AS blocks")
     earlier = members.selectExpr("*", "pmod(hash(doc_id, line_no), blocks) AS block").alias("e")
     later = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").alias("l")
     matches = f"""l.key = e.key AND l.block = e.block AND if(
         (e.doc_id < l.doc_id OR e.doc_id = l.doc_id AND e.line_no < l.line_no)
-            AND (e.is_segment OR l.is_segment)
-            AND {parities_allow("e.parity", "l.parity", max_edits)},
-        {within_edits("e.line", "l.line", max_edits)},
+            AND ({index.is_segment("e.slot")} OR {index.is_segment("l.slot")})
+            AND {parities_allow("e.parity", "l.parity", index.max_edits)},
+        {within_edits("e.line", "l.line", index.max_edits)},
         false)"""
     return later.join(earlier, F.expr(matches), "left_semi").selectExpr(
         "doc_id", "line_no", "xxhash64(line) AS line_hash"
