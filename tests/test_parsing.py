@@ -149,6 +149,11 @@ def test_huge_numbers_and_deep_nesting_are_valid_and_hide_no_missing_field(spark
         assert errors == [None, None, parsing.MISSING_FIELDS]
 
 
+def test_what_exceeds_the_fixed_limits_of_sparks_reader_is_rejected_and_never_passes(spark):
+    contents = [with_literals(**{"k" * 60_000: "1"}), with_literals(extra="[" * 1100 + "]" * 1100)]
+    assert [row.error for row in parsed(spark, contents)] == [parsing.INVALID_JSON] * 2
+
+
 def test_a_float_in_a_text_field_keeps_its_spelling(spark):
     sent = ["1e400", "12345678.5", "-0.10", '[1.50,{"a":2E+3},"x:1.5,","\\"7\\""]']
     rows = parsed(spark, [with_literals(page_url=literal) for literal in sent])
