@@ -17,6 +17,7 @@ from tidegate.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from tidegate.llm.ragged import Ragged
 from tidegate.llm.tasks import Batches, Columns, map_batches, map_slices, share_file
 from tidegate.llm.vocabulary import BYTES_PER_STEP, Vocabulary
+from tidegate.sources.storage import scratch_tables
 
 _ROWS_PER_STEP = 256
 
@@ -34,17 +35,14 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def publish_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000) -> str:
-    """Compile the corpus's `max_words` most frequent words, send the file out, and give its name.
+    """Compile up to `max_words` of the most frequent words, send the file out, and give its name.
 
     The lexicon decides only how fast a word is encoded, never its ids.
     """
-    frequent = (
-        word_counts(docs, vocabulary)
-        .where(F.length("word") <= MAX_WORD_BYTES)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(max_words)
-    )
-    words = frequent.toArrow()["word"].combine_chunks()
+    with scratch_tables(docs.sparkSession) as store:
+        counts = store(word_counts(docs, vocabulary).where(F.length("word") <= MAX_WORD_BYTES))
+        frequent = counts.where(F.col("occurrences") > _highest_count_left_out(counts, max_words))
+        words = frequent.select("word").toArrow()["word"].combine_chunks()
     ids = (own.tolist() for own in vocabulary.encode_words(words))
     compiled = compile_lexicon(dict(zip(words.to_pylist(), ids)))
     path = share_file(docs.sparkSession, ".lexicon", compiled)
@@ -84,3 +82,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     known = encoded.selectExpr("bigint(doc_id) AS doc_id", "array_compact(ids) AS ids")
     return map_batches(known, run, "doc_id long, text string")
+
+
+def _highest_count_left_out(counts: DataFrame, max_words: int) -> int:
+    """Find the cut in a histogram, so that no task has to merge every other task's top words."""
+    histogram = counts.groupBy("occurrences").count()
+    for occurrences, words in histogram.orderBy(F.desc("occurrences")).take(max_words + 1):
+        max_words -= words
+        if max_words < 0:
+            return occurrences
+    return 0
