@@ -72,6 +72,30 @@ def test_hostile_texts_and_roles_make_the_round_trip(spark):
         assert audits[at][1:5] == (len(talk), digest(spoken), len(learned), digest(learned))
 
 
+def test_an_audit_reuses_the_shuffle_of_the_formatting(spark):
+    rows = [(at, turn * 1000**at, "user", "text") for at in range(3) for turn in range(3)]
+    audits = conversation_digests(format_conversations(table(spark, rows, TURNS)))
+    assert [row.n_turns for row in audits.collect()] == [3, 3, 3]
+    plan = audits._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_an_export_is_audited_alike_however_its_rows_lie(spark, output):
+    rows = [
+        (at, turn * 10**at, ("user", "assistant")[turn % 2], f"turn {turn}")
+        for at in range(7)
+        for turn in range(-4, 20)
+    ]
+    formatted = format_conversations(table(spark, rows, TURNS))
+    assert {row.conv_id for row in formatted.where("is_split").collect()} == {4, 5, 6}
+    formatted.repartition(5).write.parquet(output)
+    audits = conversation_digests(spark.read.parquet(output)).collect()
+    spoken = "".join(f"{role}\n{text}\n" for at, _, role, text in rows if at == 0)
+    assert sorted(row[:3] for row in audits) == [(at, 24, digest(spoken)) for at in range(7)]
+    assert all(row.in_order and row.finished for row in audits)
+
+
 def test_odd_rows(spark):
     long_text = "word </s> " * 200_000
     rows = [

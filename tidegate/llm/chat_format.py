@@ -12,9 +12,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.columns import named
 from tidegate.llm.chat_template import INSTRUCTION_TEMPLATE, START, ChatTemplate
 from tidegate.llm.tasks import Batches, columns_of, map_batches, rows_of
-from tidegate.operators.ordered import Ordering, with_running
+from tidegate.operators.ordered import BLOCK_SIZE
 
 _AFTER_ALL_TURNS = 2**63 - 1
 
@@ -26,7 +27,8 @@ def format_conversations(
 
     Returns one row per turn: `conv_id`, `position` from 0, `role`, `segments` (each a `text` and a
     `loss` flag), `violation` (null if the role may speak here) and `may_end`. A conversation's text
-    is all its segments in order. A turn that is out of order is flagged, and still formatted.
+    is all its segments in order. A turn that is out of order is flagged, and still formatted. The
+    turns of one `part` are formatted in one task, and a conversation of several parts `is_split`.
 
     A null text or role is empty. Rows without a turn come last, ties go by role and then text, and
     a repeated row is a further turn. Rows without a `conv_id` form one conversation.
@@ -37,25 +39,21 @@ def format_conversations(
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",
     )
-    placed = with_running(
-        rows,
-        Ordering.by_counter(["conv_id"], "turn", "role", "text"),
-        before=("sum", "1L"),
-        previous=("max", "struct(turn, role)"),
-    )
-    role, state = F.col("role"), F.coalesce("previous.role", F.lit(START))
+    role, state = F.col("role"), F.col("state")
     is_allowed = reduce(
         lambda others, step: F.when(state == step[0], role.isin(*step[1])).otherwise(others),
         template.transitions.items(),
         F.lit(False),
     )
-    return placed.select(
+    return _with_states(rows).select(
         "conv_id",
-        F.coalesce("before", F.lit(0)).alias("position"),
+        "position",
         role,
-        _segments(template, is_first=F.isnull("before")).alias("segments"),
+        _segments(template, is_first=F.col("position") == 0).alias("segments"),
         F.when(~is_allowed, F.format_string("'%s' after '%s'", role, state)).alias("violation"),
         role.isin(*template.accepting).alias("may_end"),
+        "part",
+        "is_split",
     )
 
 
@@ -90,8 +88,10 @@ def conversation_digests(
         for conv_id, turns in groupby(rows_of(batches), key=lambda turn: turn[0]):
             yield conv_id, *digest(turns)
 
+    # Rows that come straight from formatting lie by part already, so Spark moves only split ones.
+    whole = formatted.where("NOT is_split").repartition("conv_id", "part")
     return map_batches(
-        formatted.repartition("conv_id")
+        whole.union(formatted.where("is_split").repartition("conv_id"))
         .sortWithinPartitions("conv_id", "position")
         .select("conv_id", "segments.text", "segments.loss", "violation", "may_end"),
         lambda batches: columns_of(digests(batches)),
@@ -100,6 +100,38 @@ def conversation_digests(
     )
 
 
+def _with_states(turns: DataFrame) -> DataFrame:
+    """Add each turn's `position` and the machine's `state` before it.
+
+    Each part is led by a row without a turn, which hands over what the earlier parts came to.
+    """
+    parts = "(PARTITION BY conv_id ORDER BY part)"
+    order = "PARTITION BY conv_id, part ORDER BY turn, role, text"
+    so_far = f"({order} ROWS UNBOUNDED PRECEDING)"
+    turns = turns.selectExpr("*", f"turn div {BLOCK_SIZE} AS part")
+    handovers = (
+        turns.groupBy("conv_id", "part")
+        .agg(*named(n_turns="count(*)", last="max(struct(turn, role))"))
+        .selectExpr(
+            "conv_id",
+            "part",
+            f"lag(last.role, 1, '{START}') OVER {parts} AS role",
+            f"sum(n_turns) OVER {parts} - n_turns AS earlier_turns",
+            "count(*) OVER (PARTITION BY conv_id) > 1 AS is_split",
+        )
+    )
+    return (
+        turns.unionByName(handovers, allowMissingColumns=True)
+        .selectExpr(
+            *turns.columns,
+            f"first(earlier_turns) OVER {so_far} + count(turn) OVER {so_far} - 1 AS position",
+            f"lag(role) OVER ({order}) AS state",
+            f"first(is_split) OVER {so_far} AS is_split",
+        )
+        .where("turn IS NOT NULL")
+    )
+
+
 def _segments(template: ChatTemplate, is_first: Column) -> Column:
     """A turn's opening, escaped text and closing."""
 
