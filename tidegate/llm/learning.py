@@ -17,7 +17,8 @@ MAX_STRATA = 256
 def stratified_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:
     """At most `size` rows in all, as many of each `stratum`, picked by a hash of their `doc_id`.
 
-    Strata are counted first, so that only about twice the sample is ever shuffled.
+    Rows without an id are picked by a hash of their content. Strata are counted first, so that only
+    about twice the sample is ever shuffled.
     """
     counts = rows.groupBy(stratum).count().limit(MAX_STRATA + 1).collect()
     if len(counts) > min(MAX_STRATA, size):
@@ -28,7 +29,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:
     rates = F.create_map(
         *(F.lit(part) for name, count in counts for part in (name, (2 * share + 20) / count))
     )
-    draw = F.pmod(F.xxhash64("doc_id", stratum), F.lit(2**52)) / 2**52
+    stand_in = F.when(F.isnull("doc_id"), F.xxhash64(*rows.columns))
+    draw = F.pmod(F.xxhash64("doc_id", stand_in, stratum), F.lit(2**52)) / 2**52
     likely = rows.withColumn("_draw", draw).where(F.col("_draw") < rates[F.col(stratum)])
     return top_per_group(likely, [stratum], "_draw", share).select(*rows.columns)
 
