@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 from tests.odd_tables import BROKEN_PAYLOADS
 from tests.support import ABSENT, by_offset, event, payload, topic
+from tidegate.functions.json_tokens import explode_members
 from tidegate.operators import parsing
 from tidegate.operators.parsing import parse_messages
+from tidegate.operators.raw_events import prepare_load
 from tidegate.plans.payloads.reading import repair_encoding
 from tidegate.schemas import EVENT_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS, TYPED_FIELDS
 
@@ -149,9 +151,44 @@ def test_huge_numbers_and_deep_nesting_are_valid_and_hide_no_missing_field(spark
         assert errors == [None, None, parsing.MISSING_FIELDS]
 
 
-def test_what_exceeds_the_fixed_limits_of_sparks_reader_is_rejected_and_never_passes(spark):
-    contents = [with_literals(**{"k" * 60_000: "1"}), with_literals(extra="[" * 1100 + "]" * 1100)]
-    assert [row.error for row in parsed(spark, contents)] == [parsing.INVALID_JSON] * 2
+def test_keys_of_any_length_are_valid_and_hide_no_fault(spark):
+    key = "k" * 60_000
+    causes = {
+        payload(**{key: 1.5}): None,
+        payload(**{"k" * 20_000: 1, "k" * 20_001: 2, "😀" * 30_000: 3}): None,
+        payload(**{key: 1}, page_url=None): None,
+        payload(**{key: 1}, page_url=ABSENT): parsing.MISSING_FIELDS,
+        with_literals(page_url=f'["{key}": 1]'): parsing.INVALID_JSON,
+        with_literals(page_url=f'"{key}": 1'): parsing.INVALID_JSON,
+        with_literals(page_url=f'{{"{key}"\f: 1}}'): parsing.INVALID_JSON,
+        with_literals(page_url=f'{{"{key}"}}'): parsing.INVALID_JSON,
+    }
+    assert [row.error for row in parsed(spark, causes)] == list(causes.values())
+
+
+def test_long_keys_come_out_as_they_were_sent(spark):
+    key, other = '"é\\:' * 20_000, "k" * 60_000
+    nested = {key: [1.5, {other: None}], "long_key": other, "its_value": 7, other: None, "ua": "x"}
+    messages = parse_messages(topic(spark, [payload(**{key: 1}, page_url=nested, extra=nested)]))
+    row = prepare_load(messages).first()
+    assert row.page_url == as_text(nested)
+    assert row.extra == {name: value and as_text(value) for name, value in nested.items()}
+    assert messages.selectExpr(parsing.client()).first()[0] == "x"
+    members = explode_members(messages.select("text"), "text").select("key", "closes_object")
+    keys, closings = zip(*members.collect())
+    assert (sorted(keys), sum(closings)) == (sorted([*event(), key]), 1)
+
+
+def test_the_last_of_a_repeated_attribute_wins(spark):
+    keys = ("ua", "k" * 60_000)
+    contents = [with_literals(extra=f'{{"{key}": 1, "b": 2.50, "{key}": "last"}}') for key in keys]
+    rows = by_offset(prepare_load(parse_messages(topic(spark, contents))))
+    assert [row.extra for row in rows] == [{key: "last", "b": "2.50"} for key in keys]
+
+
+def test_a_field_nested_more_deeply_than_spark_can_write_is_rejected(spark):
+    (row,) = parsed(spark, [with_literals(extra="[" * 1100 + "]" * 1100)])
+    assert row.error == parsing.INVALID_JSON
 
 
 def test_a_float_in_a_text_field_keeps_its_spelling(spark):

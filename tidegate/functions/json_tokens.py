@@ -10,7 +10,9 @@ string now starts with one. A value read this way is called a *token*:
 Its first character gives its JSON type. The functions here turn tokens back into text and JSON.
 
 `from_json` would pass a float through a double and spell it anew. So floats are put in quotes too,
-without the space, and their tokens are their literals.
+without the space, and their tokens are their literals. It also refuses a key of over 50,000
+characters, though not such a string. So a member with a long key is read as two members, the key
+and then the value, whose own keys lack the space.
 """
 
 from collections.abc import Sequence
@@ -38,13 +40,25 @@ _STANDARD_JSON = """map(
 _CODED_QUOTE = "\\u0022"
 _CODED_QUOTE_PATTERN = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
+_STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+
 # What may be a float; then, exactly, everything up to the next one outside a string, and that one.
 _MAYBE_FLOAT_PATTERN = r"[:,\[]\s*+-?\d++[.eE]"
 _NEXT_FLOAT_PATTERN = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    rf'\G((?:[^"\d-]++|{_STRING_PATTERN}|-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
-_QUOTED_FLOAT_PATTERN = r'"(-?\d[^"]*+)"'
+
+# Everything up to the next long key, and that key; then the keys of the two members it becomes.
+_SHORT_KEY_CHARS = 20_000
+_NEXT_LONG_KEY_PATTERN = (
+    rf'\G((?:[^"]++|{_STRING_PATTERN}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_SHORT_KEY_CHARS}}}+")*+)'
+    rf"({_STRING_PATTERN})"
+)
+_LONG_KEY, _ITS_VALUE = "long_key", "its_value"
+
+# What reading added to an array or object besides the spaces. The group is what was there before.
+_ADDITIONS_PATTERN = rf'"(-?\d[^"]*+)"|"{_LONG_KEY}":|,"{_ITS_VALUE}"'
 
 # An escaped surrogate in JSON text that was itself written into a JSON string.
 _SURROGATE_PATTERN = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89A-F])"
@@ -81,19 +95,16 @@ def explode_members(frame: DataFrame, text: str) -> DataFrame:
     exactly one row per object. An empty object gives one row with a null key.
     """
     whole = _is_whole("parsed", "parsed.items[1]['end'] = ''")
-    entries = evaluated_once(f"if({whole}, parsed.items[0], NULL)")
-    is_last = "place = size(entries) - array_position(reverse(map_keys(entries)), key)"
+    entries = evaluated_once(f"if({whole}, {_entries('parsed.items[0]')}, NULL)")
     return (
         frame.selectExpr("*", f"{_parse(text, 'map<string, string>')} AS parsed")
         .selectExpr("*", f"{entries} AS entries")
         .where("entries IS NOT NULL")
-        .selectExpr("*", f"{evaluated_once(_repeats_key('entries'))} AS repeats_key")
-        .selectExpr("*", "posexplode_outer(entries) AS (place, key, token)")
-        .where(f"NOT repeats_key OR {is_last}")
+        .selectExpr("*", "posexplode_outer(entries) AS (place, entry)")
         .selectExpr(
             *frame.columns,
-            f"{string_value('key')} AS key",
-            "token",
+            f"{string_value('entry.key')} AS key",
+            "entry.value AS token",
             "coalesce(place = size(entries) - 1, true) AS closes_object",
         )
     )
@@ -107,7 +118,7 @@ def from_json(text: Sql, schema: str) -> Sql:
 def absent_members(text: Sql, fields: Sequence[str]) -> Sql:
     """Those of `fields` that the JSON object `text` lacks. One whose value is null is present."""
     # This swap keeps valid JSON valid, and leaves a null token only for what is absent.
-    without_nulls = f"replace({text}, 'null', 'true')"
+    without_nulls = _long_keys_split(f"replace({text}, 'null', 'true')")
     members = from_json(without_nulls, ", ".join(f"{name} string" for name in fields))
     absent = ", ".join(f"if(members.{name} IS NULL, '{name}', NULL)" for name in fields)
     return let("members", members, f"array_compact(array({absent}))")
@@ -180,18 +191,19 @@ def non_string_json(token: Sql) -> Sql:
     # `from_json` escapes letters beyond U+FFFF inside nested values; decode just those again.
     unescaped = f"regexp_replace(to_json(array(json)), {quoted(_SURROGATE_PATTERN)}, '$1$2')"
     restored = f"if(contains(json, 'uD'), get_json_object({unescaped}, '$[0]'), json)"
-    bare_floats = f"regexp_replace({token}, {quoted(_QUOTED_FLOAT_PATTERN)}, '$1')"
-    return let("json", _unmarked(bare_floats), restored)
+    as_sent = f"regexp_replace({token}, {quoted(_ADDITIONS_PATTERN)}, '$1')"
+    return let("json", _unmarked(as_sent), restored)
+
 
+def string_map(token: Sql) -> Sql:
+    """An object as a map: strings decoded, other values as JSON text, the last key winning.
 
-def string_map(object_json: Sql) -> Sql:
-    """A JSON object as a map: strings decoded, other values as JSON text, the last key winning."""
-    last_entries = """map_from_entries(filter(
-        map_entries(entries),
-        (entry, place) ->
-            place = size(entries) - array_position(reverse(map_keys(entries)), entry.key)))"""
-    entries = from_json(object_json, "map<string, string>")
-    return let("entries", entries, f"if({_repeats_key('entries')}, {last_entries}, entries)")
+    Any other value gives the empty map.
+    """
+    members = from_json(f"if({is_object(token)}, {token}, '{{}}')", "map<string, string>")
+    key, value = plain_text("member.key"), "member.value"
+    text = f"if({is_string(value)}, {plain_text(value)}, {non_string_json(value)})"
+    return f"map_from_entries(transform({_entries(members)}, member -> struct({key}, {text})))"
 
 
 def _parse(text: Sql, item_type: str) -> Sql:
@@ -202,14 +214,36 @@ def _parse(text: Sql, item_type: str) -> Sql:
         regexp_replace({text}, {quoted(_CODED_QUOTE_PATTERN)}, {plain_quote}),
         {text})"""
     marked = f"""replace({visible_quotes}, '"', '" ')"""
+    quoted_floats = f"""regexp_replace({marked}, {quoted(_NEXT_FLOAT_PATTERN)}, '$1"$2"')"""
     exact = f"""if(
-        {text} RLIKE {quoted(_MAYBE_FLOAT_PATTERN)},
-        regexp_replace({marked}, {quoted(_NEXT_FLOAT_PATTERN)}, '$1"$2"'),
+        octet_length({text}) > {_SHORT_KEY_CHARS} OR {text} RLIKE {quoted(_MAYBE_FLOAT_PATTERN)},
+        {_long_keys_split(quoted_floats)},
         {marked})"""
     listed = f"""concat('{{"items":[', {exact}, ',{_END_ITEM}]}}')"""
     return from_json(listed, f"items array<{item_type}>, corrupt string")
 
 
+def _long_keys_split(text: Sql) -> Sql:
+    two_members = quoted(f'$1"{_LONG_KEY}":$2,"{_ITS_VALUE}"')
+    return f"regexp_replace({text}, {quoted(_NEXT_LONG_KEY_PATTERN)}, {two_members})"
+
+
+def _entries(members: Sql) -> Sql:
+    """The entries of a map of tokens: long keys in place again, and of a repeated key the last."""
+    rejoined = f"""filter(
+        transform(parts, (part, place) -> named_struct(
+            'key', if(part.key = '{_ITS_VALUE}', parts[place - 1].value, part.key),
+            'value', part.value)),
+        part -> part.key != '{_LONG_KEY}')"""
+    whole = f"if(array_contains(parts.key, '{_LONG_KEY}'), {rejoined}, parts)"
+    is_last = "place = size(sent) - array_position(reverse(sent.key), one.key)"
+    last_ones = f"""if(
+        size(array_distinct(sent.key)) < size(sent),
+        filter(sent, (one, place) -> {is_last}),
+        sent)"""
+    return let("sent", let("parts", f"map_entries({members})", whole), last_ones)
+
+
 def _is_number(token: Sql) -> Sql:
     """Only numbers start with a minus or a digit."""
     return f"({token} >= '-' AND {token} < ':')"
@@ -231,7 +265,3 @@ def _struct_of(names: Sequence[str]) -> str:
 
 def _is_whole(parsed: Sql, ends_well: Sql) -> Sql:
     return f"if({parsed}.corrupt IS NULL AND size({parsed}.items) = 2, {ends_well}, false)"
-
-
-def _repeats_key(entries: Sql) -> Sql:
-    return f"size(array_distinct(map_keys({entries}))) < size({entries})"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tidegate.functions.json_tokens import string_map
-from tidegate.operators.parsing import extra_json
 from tidegate.schemas import EVENT_FIELDS, POSITION, REQUIRED_FIELDS, TYPED_FIELDS
 
 RAW_COLUMNS = (*EVENT_FIELDS, "ingested_at")
@@ -22,7 +21,7 @@ def prepare_load(parsed: DataFrame) -> DataFrame:
         f"if({reason} IS NULL, NULL, payload) AS payload",
         *[field for field in TYPED_FIELDS if field != "duration_ms"],
         f"{duration} AS duration_ms",
-        f"{string_map(extra_json())} AS extra",
+        f"{string_map('members.extra')} AS extra",
         "arrived_at AS ingested_at",
     )
 
