@@ -84,7 +84,8 @@ def train_language_model(
     """Learn from `text` and `lang` of at most `max_training_docs` rows, shared out by language.
 
     Rows without a language or without a letter teach nothing. `families` names each language's
-    family, and one that it lacks stands alone. By default the families are learned too.
+    family, and one that it lacks stands alone. By default the families are learned too. More than
+    256 different values of `lang` are refused with a `ValueError`.
     """
     labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang")
     labelled = labelled.where(F.isnotnull("lang") & _has_letter(F.col("text")))
