@@ -100,6 +100,24 @@ def test_near_repeats_go_and_short_ones_stay(spark):
         assert result[at].removed_chars == len(text) - len(result[at].text)
 
 
+def test_bands_follow_from_the_miss_rate():
+    assert PassageRule().bands == 7
+    assert PassageRule(miss_rate=0.05).bands == 3
+    assert PassageRule(min_percent=100).bands == 1
+
+
+def test_near_copies_of_barely_a_passage_are_found(spark):
+    # Made-up passages of 50 to 60 words, each copied with one word replaced.
+    texts = []
+    for number, length in enumerate([50] * 800 + [*range(51, 61)] * 20):
+        passage = words(f"short {number}", length)
+        texts += [" ".join(passage), " ".join([*passage[:25], "altered", *passage[26:]])]
+    result = by_id(dedup_substrings(documents(spark, texts)))
+    assert [result[at].text for at in range(0, len(texts), 2)] == texts[::2]
+    missed = sum(result[at].text != "" for at in range(1, len(texts), 2))
+    assert missed <= 3
+
+
 def test_odd_rows(spark):
     passage, long_text, monotone = prose(0, 60, "bb"), prose(1, 60_000), "la " * 3000
     rows = [

@@ -14,8 +14,11 @@ A passage is a run of `min_words` words, and its tokens are its word shingles.
 A passage that a million documents share thus costs a million comparisons, not their square.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from tidegate.operators.joins import join_summary
 from tidegate.sources.storage import materialize, scratch_tables
 
 _HASHES_PER_BAND = 2
+# Bands are shuffled so many at a time, which bounds the disk that their classes take.
+_BANDS_PER_PASS = 4
 # Neighbouring classes are verified together, in excerpts of about this many words.
 _EXCERPT_WORDS = 1024
 _PASSAGES_PER_STEP = 8192
@@ -43,15 +48,23 @@ _PASSAGES_PER_STEP = 8192
 class PassageRule:
     """When two passages count as the same, and how many bands look for them.
 
-    A band finds two passages of similarity `s` with the probability `s ** 2`.
+    A band finds two passages of similarity `s` with the probability `s ** 2`. Unless `bands` is
+    given, there are so many that at most `miss_rate` of the pairs on the threshold share no key.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     min_percent: int = 80
-    bands: int = 3
+    bands: int | None = None
+    miss_rate: float = 0.001
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100 or not 0 < self.miss_rate < 1:
+            raise ValueError("min_percent must lie in (0, 100], and miss_rate in (0, 1)")
+        if self.bands is None:
+            missed = 1 - (self.min_percent / 100) ** _HASHES_PER_BAND
+            bands = math.ceil(math.log(self.miss_rate, missed)) if missed else 1
+            object.__setattr__(self, "bands", bands)
         if not 1 <= self.shingle_words <= self.min_words or self.bands < 1:
             raise ValueError("a passage must hold a shingle, and there must be a band")
 
@@ -73,8 +86,13 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
     each gets its result.
     """
     corpus = identified_texts(docs)
+    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
     with scratch_tables(docs.sparkSession) as store:
-        classes = store(colliding_rows(corpus, partial(_passage_classes, rule)))
+        passes = [
+            store(colliding_rows(corpus, partial(_passage_classes, rule, some)))
+            for some in batched(functions, _BANDS_PER_PASS)
+        ]
+        classes = reduce(lambda left, right: left.union(right), passes)
         verdicts = store(
             map_slices(
                 _excerpt_pairs(store(_alignments(classes, rule)), corpus),
@@ -88,13 +106,14 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
     return _rewritten(docs, spans)
 
 
-def _passage_classes(rule: PassageRule, corpus: DataFrame) -> DataFrame:
+def _passage_classes(
+    rule: PassageRule, functions: Sequence[np.ndarray], corpus: DataFrame
+) -> DataFrame:
     """Each class's `key`, the word at which its first min-hash stands, and the bytes around it.
 
     Where a text repeats itself, neighbouring classes have the same key. They become one, which
     `is_ambiguous`: any of its anchors could be the one to line up by.
     """
-    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
 
     def classes(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
