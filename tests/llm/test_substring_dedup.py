@@ -118,6 +118,27 @@ def test_near_copies_of_barely_a_passage_are_found(spark):
     assert missed <= 3
 
 
+def test_a_long_near_repeat_is_judged_as_a_whole(spark):
+    # Made-up edits in the middle of 90 words: how many go, what comes instead, and whether the
+    # similarity stays at 0.8 or more.
+    edits = [(1, [], True), (2, ["x", "y"], True), (0, ["x", "y"], True), (7, ["x"] * 7, False)]
+    texts, expected = [], []
+    for number, (dropped, added, is_similar) in enumerate(edits):
+        passage = words(f"long {number}", 90)
+        added = [f"{word}{at}" for at, word in enumerate(added)]
+        copy = " ".join(["Own start.", *passage[:44], *added, *passage[44 + dropped :], "Own end."])
+        texts += [" ".join([prose(number, 30), *passage, "Other end."]), copy]
+        expected += [texts[-2], "Own start.  Own end." if is_similar else copy]
+    result = dedup_substrings(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == expected
+
+
+def test_a_passage_of_its_own_stays_between_two_long_repeats(spark):
+    before, own, after = prose("before", 600), prose("own", 50), prose("after", 600)
+    texts = [f"{before} {after}", f"{before} {own} {after}"]
+    assert by_id(dedup_substrings(documents(spark, texts)))[1].text == f" {own} "
+
+
 def test_odd_rows(spark):
     passage, long_text, monotone = prose(0, 60, "bb"), prose(1, 60_000), "la " * 3000
     rows = [

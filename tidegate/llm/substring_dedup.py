@@ -10,6 +10,10 @@ A passage is a run of `min_words` words, and its tokens are its word shingles.
 3. A passage that fails may still be a copy of some other holder of the key, and repetitive text may
    have been lined up wrongly. All such passages are fingerprinted and grouped, so a verbatim repeat
    is never missed.
+4. A dropped word or several edits close together fail every passage around them, though the longer
+   stretch is a near copy. So classes that met another are merged into regions, and a region that
+   earlier ones could still cut is verified in whole `stretches`, against the first holders of its
+   rarest shingles.
 
 A passage that a million documents share thus costs a million comparisons, not their square.
 """
@@ -31,10 +35,11 @@ from tidegate.llm.collisions import colliding_rows
 from tidegate.llm.compact_windows import compact_windows, join_intervals
 from tidegate.llm.documents import identified_texts, wrapped
 from tidegate.llm.ragged import Ragged, mix, ranges, seeds
+from tidegate.llm.stretches import choose_probes, similar_stretches
 from tidegate.llm.tasks import Columns, map_slices
 from tidegate.llm.words import shingles, split_words
 from tidegate.operators.joins import join_summary
-from tidegate.sources.storage import materialize, scratch_tables
+from tidegate.sources.storage import Store, materialize, scratch_tables
 
 _HASHES_PER_BAND = 2
 # Bands are shuffled so many at a time, which bounds the disk that their classes take.
@@ -42,6 +47,7 @@ _BANDS_PER_PASS = 4
 # Neighbouring classes are verified together, in excerpts of about this many words.
 _EXCERPT_WORDS = 1024
 _PASSAGES_PER_STEP = 8192
+_TEXT = ("doc_id", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,8 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
     """Remove the passages that repeat one of a document with a smaller `doc_id`.
 
     A near repeat must also begin and end with shingles of the earlier passage, which spares the
-    words around a copy. Case and the kind of white space make no difference.
+    words around a copy. It may have any length from `min_words` on, and another than its source.
+    Case and the kind of white space make no difference.
 
     Returns one row per input row: `doc_id`, the new `text`, `removed_chars`, the removed `spans` as
     ranges `[begin, end)` of the old text's UTF-8 bytes, and the input row as `original`. Null and
@@ -93,16 +100,19 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
             for some in batched(functions, _BANDS_PER_PASS)
         ]
         classes = reduce(lambda left, right: left.union(right), passes)
+        alignments = store(_alignments(classes, rule))
         verdicts = store(
             map_slices(
-                _excerpt_pairs(store(_alignments(classes, rule)), corpus),
+                _excerpt_pairs(alignments, corpus),
                 partial(_verify, rule),
                 "doc_id long, text_hash long, begin int, end int, fingerprint long",
                 by="excerpt",
             )
         )
         confirmed = verdicts.where("fingerprint IS NULL")
-        spans = materialize(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts))))
+        spans = store(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts))))
+        regions = _distinct_regions(alignments, corpus, store)
+        spans = materialize(_with_stretches(spans, regions, rule, store))
     return _rewritten(docs, spans)
 
 
@@ -269,16 +279,147 @@ def _verbatim_repeats(verdicts: DataFrame) -> DataFrame:
     return repeats.select(*verdicts.columns)
 
 
-def _merged_spans(passages: DataFrame) -> DataFrame:
+def _distinct_regions(alignments: DataFrame, corpus: DataFrame, store: Store) -> DataFrame:
+    """Both sides of all alignments, merged whatever their shifts.
+
+    A copy of an earlier document's region is left out: it is cut already, and adds no source.
+    """
+    sides = alignments.select("doc_id", "begin", "end").union(
+        alignments.select("source", "source_begin", "source_end").distinct()
+    )
+    excerpt = "substr(content, span.begin + 1, span.end - span.begin) AS excerpt"
+    regions = store(
+        corpus.selectExpr("doc_id", "binary(text) AS content", "xxhash64(text) AS text_hash")
+        .join(_merged_spans(sides, ["doc_id"]).hint("shuffle_hash"), "doc_id")
+        .selectExpr(*_TEXT, f"inline(transform(spans, span -> struct(span.begin, {excerpt})))")
+        .selectExpr("*", "xxhash64(doc_id, text_hash, begin) AS region")
+        .selectExpr("*", "xxhash64(excerpt) AS fingerprint")
+    )
+    firsts = regions.groupBy("fingerprint").agg(*named(first_doc="min(doc_id)"))
+    kept = join_summary(regions, firsts, "fingerprint").where("doc_id = first_doc")
+    return store(kept.drop("fingerprint", "first_doc").distinct())
+
+
+def _with_stretches(
+    spans: DataFrame, regions: DataFrame, rule: PassageRule, store: Store
+) -> DataFrame:
+    """Add to `spans` the stretches that repeat one of an earlier document's region."""
+    schema = "shingle long, region long, doc_id long, place int"
+    index = map_slices(regions, partial(_region_shingles, rule), schema, by="excerpt")
+    suspects = store(regions.join(_known_shingles(index, rule), "region"))
+    loose = store(_loose_regions(suspects, spans, rule))
+    pairs = loose.selectExpr("region", "explode(array_distinct(first_holders)) AS source")
+    return _with_verified(spans, pairs, loose, regions, rule)
+
+
+def _region_shingles(rule: PassageRule, regions: pa.RecordBatch) -> Columns:
+    tokens = shingles(split_words(regions["excerpt"]).hashes, rule.shingle_words)
+    tokens = tokens.where(np.repeat(tokens.lengths >= rule.tokens, tokens.lengths))
+    owners = (regions[name].take(tokens.owners) for name in ("region", "doc_id"))
+    return tokens.values.view(np.int64), *owners, ranges(0, tokens.lengths)
+
+
+def _known_shingles(index: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per region, the shingles that are `known` from earlier documents, if they span a passage."""
+    holders = (
+        index.groupBy("shingle")
+        .agg(
+            *named(
+                first_doc="min(doc_id)",
+                last_doc="max(doc_id)",
+                holder="min_by(region, doc_id)",
+                count="count(*)",
+            )
+        )
+        .where("last_doc > first_doc")
+    )
+    return (
+        join_summary(index, holders, "shingle")
+        .where("doc_id > first_doc")
+        .groupBy("region")
+        .agg(*named(known="collect_list(struct(place, count, holder))"))
+        .where(f"array_max(known.place) - array_min(known.place) + 1 >= {rule.tokens}")
+    )
+
+
+def _loose_regions(suspects: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The regions with `wanted` words, which a repeat could still cover, and their `probes`."""
+    carried = ["region", *_TEXT, "begin", "excerpt"]
+
+    def probes(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["excerpt"])
+        tokens = shingles(words.hashes, rule.shingle_words)
+        origins = np.repeat(batch["begin"].to_numpy(), words.hashes.lengths)
+        begins = Ragged(origins + words.begins, words.hashes.offsets)
+        places, counts, holders, edges = (
+            Ragged.from_lists(batch[name]) for name in ("place", "count", "holder", "edges")
+        )
+        found = []
+        for row in range(len(batch)):
+            count, holder = np.zeros((2, len(tokens[row])), np.int64)
+            count[places[row]], holder[places[row]] = counts[row], holders[row]
+            uncut = np.flatnonzero(np.searchsorted(edges[row], begins[row], "right") % 2 == 0)
+            wanted, chosen = choose_probes(tokens[row], count, uncut, rule)
+            found.append((wanted, np.unique(tokens[row][chosen]).view(np.int64), holder[chosen]))
+        return *(batch[name] for name in carried), *map(list, zip(*found))
+
+    edges = "flatten(transform(spans, span -> array(span.begin, span.end))) AS edges"
+    return map_slices(
+        suspects.join(spans, list(_TEXT), "left").selectExpr(
+            *carried, "known.place", "known.count", "known.holder", edges
+        ),
+        probes,
+        "region long, doc_id long, text_hash long, begin int, excerpt binary,"
+        " wanted array<long>, probes array<long>, first_holders array<long>",
+        by="excerpt",
+    ).where("size(wanted) > 0")
+
+
+def _with_verified(
+    spans: DataFrame, pairs: DataFrame, loose: DataFrame, regions: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Add to `spans` what the loose `region` of each pair repeats of its `source`."""
+    found = map_slices(
+        pairs.join(regions.selectExpr("region AS source", "excerpt AS opposite"), "source").join(
+            loose.drop("probes", "first_holders"), "region"
+        ),
+        partial(_verify_stretches, rule),
+        "doc_id long, text_hash long, begin int, end int",
+        by="excerpt",
+    )
+    return _merged_spans(spans.selectExpr(*_TEXT, "inline(spans)").unionByName(found))
+
+
+def _verify_stretches(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
+    """Give the repeated stretches in a block of pairs."""
+    words, other_words = split_words(pairs["excerpt"]), split_words(pairs["opposite"]).hashes
+    own, other = (shingles(side, rule.shingle_words) for side in (words.hashes, other_words))
+    wanted = Ragged.from_lists(pairs["wanted"])
+    found = [
+        (row, first, last)
+        for row in range(len(pairs))
+        for first, last in similar_stretches(own[row], other[row], wanted[row], rule)
+    ]
+    rows, firsts, lasts = np.array(found, np.int64).reshape(-1, 3).T
+    origins, first_words = pairs["begin"].to_numpy()[rows], words.hashes.starts[rows]
+    return (
+        pairs["doc_id"].take(rows),
+        pairs["text_hash"].take(rows),
+        origins + words.begins[first_words + firsts],
+        origins + words.ends[first_words + lasts],
+    )
+
+
+def _merged_spans(passages: DataFrame, keys: Sequence[str] = _TEXT) -> DataFrame:
     """Per document, the union of its passages as ascending `spans` that do not touch."""
-    order = "PARTITION BY doc_id, text_hash ORDER BY begin, end"
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY begin, end"
     reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         passages.selectExpr("*", f"if(begin <= {reached}, 0, 1) AS opens")
         .selectExpr("*", f"sum(opens) OVER ({order}) AS span_no")
-        .groupBy("doc_id", "text_hash", "span_no")
+        .groupBy(*keys, "span_no")
         .agg(*named(begin="min(begin)", end="max(end)"))
-        .groupBy("doc_id", "text_hash")
+        .groupBy(*keys)
         .agg(*named(spans="sort_array(collect_list(struct(begin, end)))"))
     )
 
