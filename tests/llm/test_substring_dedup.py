@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 from hypothesis import given
@@ -139,6 +139,46 @@ def test_a_passage_of_its_own_stays_between_two_long_repeats(spark):
     assert by_id(dedup_substrings(documents(spark, texts)))[1].text == f" {own} "
 
 
+def test_a_near_copy_of_a_later_variant_goes(spark):
+    # Made-up chains of variants, in which each is similar only to its neighbours.
+    texts = []
+    for number in range(60):
+        passage = words(f"chain {number}", 50)
+        texts.append(" ".join(passage))
+        for place in (8, 16, 24, 32, 40):
+            passage[place] = "altered"
+            texts.append(" ".join(passage))
+    result = by_id(dedup_substrings(documents(spark, texts)))
+    assert [result[at].text for at in range(0, len(texts), 6)] == texts[::6]
+    missed = sum(result[at].text != "" for at in range(len(texts)) if at % 6)
+    assert missed == 0
+
+
+def test_near_repeats_agree_with_brute_force(spark):
+    """Each text is a made-up variant of an earlier one, with words dropped, added or replaced."""
+    draw, texts = random.Random(1), [words(f"root {number}", 36) for number in range(3)]
+    for number in range(45):
+        parts = list(draw.choice(texts))
+        for edit in range(draw.randint(1, 4)):
+            at = draw.randrange(len(parts))
+            parts[at : at + draw.randint(0, 2)] = words(f"{number} {edit}", draw.randint(0, 2))
+        texts.append(parts)
+    rule = PassageRule(min_words=20, shingle_words=3)
+    result = by_id(dedup_substrings(documents(spark, map(" ".join, texts)), rule))
+    tokens = [list(zip(parts, parts[1:], parts[2:])) for parts in texts]
+    for at, own in enumerate(tokens):
+        gone = set()
+        for other in tokens[:at]:
+            equal = [(no, other.index(token)) for no, token in enumerate(own) if token in other]
+            for (first, other_first), (last, other_last) in combinations(equal, 2):
+                ours, theirs = set(own[first : last + 1]), set(other[other_first : other_last + 1])
+                union = len(ours | theirs) + max(rule.tokens - len(theirs), 0)
+                if len(ours) >= rule.tokens and 5 * len(ours & theirs) >= 4 * union:
+                    gone.update(range(first, last + 3))
+        staying = [word for no, word in enumerate(texts[at]) if no not in gone]
+        assert result[at].text.split() == staying
+
+
 def test_odd_rows(spark):
     passage, long_text, monotone = prose(0, 60, "bb"), prose(1, 60_000), "la " * 3000
     rows = [

@@ -14,11 +14,14 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 
-from tidegate.llm.ragged import ranges
+from tidegate.llm.ragged import Ragged, ranges
 
 if TYPE_CHECKING:
     from tidegate.llm.substring_dedup import PassageRule
 
+# From this share of repeated shingles on, a tighter bound repays its cost.
+_REPETITIVE_SHARE = 0.1
+
 
 def choose_probes(
     own: np.ndarray, counts: np.ndarray, uncut: np.ndarray, rule: "PassageRule"
@@ -28,8 +31,8 @@ def choose_probes(
     `counts` says how common each shingle is, and is 0 if no earlier document has it. The rarest
     become probes until the others are too few for a repeat. All are named by their positions.
     """
-    is_new, is_left = _previous_places(own) < 0, counts > 0
-    reach = _furthest_ends(is_left, is_new, uncut, rule)
+    previous, is_left = _previous_places(own), counts > 0
+    reach = _furthest_ends(is_left, previous, uncut, rule)
     stops = np.maximum.accumulate(np.where(reach < 0, 0, reach + rule.shingle_words))
     wanted = uncut[stops[np.minimum(uncut, len(own) - 1)] > uncut]
     places = np.arange(len(own))
@@ -37,18 +40,53 @@ def choose_probes(
     ranks = 2 * np.frexp(counts)[1] + ~_covers(places, places, wanted, rule)
     while (is_usable := is_left & (np.maximum.accumulate(reach) >= places)).any():
         is_left &= ~is_usable | (ranks > ranks[is_usable].min())
-        reach = _furthest_ends(is_left, is_new, wanted, rule)
+        reach = _furthest_ends(is_left, previous, wanted, rule)
     return wanted, np.flatnonzero((counts > 0) & ~is_left)
 
 
-def similar_stretches(
+def repeated_stretches(
+    own: np.ndarray, others: Ragged, wanted: np.ndarray, rule: "PassageRule"
+) -> Iterator[tuple[int, int]]:
+    """The first and last words of repeats of `others`, which cover every `wanted` word in any."""
+    kinds, numbers = np.unique(own, return_inverse=True)
+    nearest = np.minimum(np.searchsorted(kinds, others.values), len(kinds) - 1)
+    is_equal, holds = kinds[nearest] == others.values, np.zeros((len(others), len(kinds)), bool)
+    holds[others.owners[is_equal], nearest[is_equal]] = True
+    # The bound of `_furthest_ends`, for all others at once, rules most of them out.
+    rows = np.flatnonzero(holds[:, numbers].sum(axis=1) >= rule.min_shared)
+    if not len(rows):
+        return
+    is_shared = holds[rows][:, numbers]
+    gains = _gains(is_shared, _previous_places(own) < 0, rule)
+    balance = np.cumsum(gains, axis=1)
+    at_ends = np.where(is_shared, balance, np.iinfo(balance.dtype).min)
+    best_ahead = np.maximum.accumulate(at_ends[:, ::-1], axis=1)[:, ::-1]
+    at_starts = np.where(is_shared, balance - gains, np.iinfo(balance.dtype).max)
+    tried = 0
+    while len(wanted):
+        firsts = np.arange(min(wanted[-1], len(own) - rule.tokens) + 1)
+        to_wanted = wanted[np.searchsorted(wanted, firsts)] - rule.shingle_words + 1
+        lasts = np.maximum(firsts + rule.tokens - 1, to_wanted)
+        may_repeat = (best_ahead[tried:, lasts] >= at_starts[tried:, firsts]).any(axis=1)
+        for row in tried + np.flatnonzero(may_repeat):
+            if found := list(_similar_stretches(own, others[rows[row]], wanted, rule)):
+                break
+        else:
+            return
+        tried = row + 1
+        for first, last in found:
+            wanted = wanted[(wanted < first) | (wanted > last)]
+            yield first, last
+
+
+def _similar_stretches(
     own: np.ndarray, other: np.ndarray, wanted: np.ndarray, rule: "PassageRule"
 ) -> Iterator[tuple[int, int]]:
-    """The first and last words of repeats of `other`, which cover every `wanted` word in any."""
+    """As `repeated_stretches`, for one other sequence."""
     numbers = np.unique(np.concatenate([own, other]), return_inverse=True)[1]
     own, other = numbers[: len(own)], numbers[len(own) :]
     previous = _previous_places(own)
-    reach = _furthest_ends(np.isin(own, other), previous < 0, wanted, rule)
+    reach = _furthest_ends(np.isin(own, other), previous, wanted, rule)
     if reach.max() < 0:
         return
     # A further shared shingle never lowers the similarity, so only the ends of runs are tried.
@@ -110,21 +148,34 @@ def _common_subsequence(own: list[int], other: list[int]) -> int:
 
 
 def _furthest_ends(
-    is_shared: np.ndarray, is_new: np.ndarray, wanted: np.ndarray, rule: "PassageRule"
+    is_shared: np.ndarray, previous: np.ndarray, wanted: np.ndarray, rule: "PassageRule"
 ) -> np.ndarray:
     """For each shingle, how far a repeat from there over a `wanted` word can go at most, or -1."""
     reach, shared = np.full(len(is_shared), -1), np.flatnonzero(is_shared)
-    gains = np.where(is_shared, 100 - rule.min_percent, -rule.min_percent * is_new)
+    gains = _gains(is_shared, previous < 0, rule)
     gaps = shared[:-1][np.diff(shared) - rule.shingle_words >= rule.min_words] + 1
     gains[gaps] = -100 * len(gains)
     balance = np.cumsum(gains)[shared]
     best_ahead = np.maximum.accumulate(balance[::-1])
     lasts = shared[::-1][np.searchsorted(best_ahead, balance - gains[shared])]
+    if np.count_nonzero(previous >= 0) > _REPETITIVE_SHARE * len(previous):
+        # Repeats inflate the scores, so each run of shared shingles is scored again as a set.
+        runs = np.flatnonzero(np.diff(shared, prepend=-2) > 1)
+        for run, stop in zip(runs, [*runs[1:], len(shared)]):
+            span = slice(shared[run], lasts[run] + 1)
+            scores = np.cumsum(_gains(is_shared[span], True, rule) * (previous[span] < span.start))
+            last = span.start + np.flatnonzero(is_shared[span] & (scores >= 0))[-1]
+            lasts[run:stop] = np.minimum(lasts[run:stop], last)
     counts = (lasts - shared + 1 >= rule.tokens) & _covers(shared, lasts, wanted, rule)
     reach[shared[counts]] = lasts[counts]
     return reach
 
 
+def _gains(is_shared: np.ndarray, is_new: np.ndarray | bool, rule: "PassageRule") -> np.ndarray:
+    """A score for each shingle, whose sum over a repeat is never negative."""
+    return np.where(is_shared, 100 - rule.min_percent, -rule.min_percent * is_new)
+
+
 def _covers(
     firsts: np.ndarray, lasts: np.ndarray, words: np.ndarray, rule: "PassageRule"
 ) -> np.ndarray:

@@ -14,15 +14,18 @@ A passage is a run of `min_words` words, and its tokens are its word shingles.
    stretch is a near copy. So classes that met another are merged into regions, and a region that
    earlier ones could still cut is verified in whole `stretches`, against the first holders of its
    rarest shingles.
+5. A region that this does not settle is verified against every earlier holder of those shingles.
+   They are chosen so that any source of a repeat holds one, and no partner is left out.
 
-A passage that a million documents share thus costs a million comparisons, not their square.
+A passage that a million documents share thus costs a million comparisons, not their square. Only
+distinct variants that match no first holder are each held against all others, in blocks.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +38,8 @@ from tidegate.llm.collisions import colliding_rows
 from tidegate.llm.compact_windows import compact_windows, join_intervals
 from tidegate.llm.documents import identified_texts, wrapped
 from tidegate.llm.ragged import Ragged, mix, ranges, seeds
-from tidegate.llm.stretches import choose_probes, similar_stretches
-from tidegate.llm.tasks import Columns, map_slices
+from tidegate.llm.stretches import choose_probes, repeated_stretches
+from tidegate.llm.tasks import Batches, Columns, columns_of, map_batches, map_slices, rows_of
 from tidegate.llm.words import shingles, split_words
 from tidegate.operators.joins import join_summary
 from tidegate.sources.storage import Store, materialize, scratch_tables
@@ -44,9 +47,12 @@ from tidegate.sources.storage import Store, materialize, scratch_tables
 _HASHES_PER_BAND = 2
 # Bands are shuffled so many at a time, which bounds the disk that their classes take.
 _BANDS_PER_PASS = 4
+# For the same reason, the shingles of regions are shuffled in so many parts.
+_SHINGLE_PASSES = 2
 # Neighbouring classes are verified together, in excerpts of about this many words.
 _EXCERPT_WORDS = 1024
 _PASSAGES_PER_STEP = 8192
+_BLOCK_REGIONS = 256
 _TEXT = ("doc_id", "text_hash")
 
 
@@ -79,6 +85,11 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """The fewest shingles, repeated ones included, that two similar stretches share."""
+        return -(-2 * self.tokens * self.min_percent // (100 + self.min_percent))
+
 
 def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Remove the passages that repeat one of a document with a smaller `doc_id`.
@@ -93,29 +104,36 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
     each gets its result.
     """
     corpus = identified_texts(docs)
-    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
     with scratch_tables(docs.sparkSession) as store:
-        passes = [
-            store(colliding_rows(corpus, partial(_passage_classes, rule, some)))
-            for some in batched(functions, _BANDS_PER_PASS)
-        ]
-        classes = reduce(lambda left, right: left.union(right), passes)
-        alignments = store(_alignments(classes, rule))
-        verdicts = store(
-            map_slices(
-                _excerpt_pairs(alignments, corpus),
-                partial(_verify, rule),
-                "doc_id long, text_hash long, begin int, end int, fingerprint long",
-                by="excerpt",
+        with scratch_tables(docs.sparkSession) as passing:
+            alignments = passing(_alignments(_colliding_classes(corpus, rule, passing), rule))
+            verdicts = passing(
+                map_slices(
+                    _excerpt_pairs(alignments, corpus),
+                    partial(_verify, rule),
+                    "doc_id long, text_hash long, begin int, end int, fingerprint long",
+                    by="excerpt",
+                )
             )
-        )
-        confirmed = verdicts.where("fingerprint IS NULL")
-        spans = store(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts))))
-        regions = _distinct_regions(alignments, corpus, store)
+            confirmed = verdicts.where("fingerprint IS NULL")
+            spans = store(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts))))
+            regions = store(_distinct_regions(alignments, corpus, passing))
         spans = materialize(_with_stretches(spans, regions, rule, store))
     return _rewritten(docs, spans)
 
 
+def _colliding_classes(corpus: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
+    return _united(
+        store(colliding_rows(corpus, partial(_passage_classes, rule, some)))
+        for some in batched(functions, _BANDS_PER_PASS)
+    )
+
+
+def _united(frames: Iterator[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
 def _passage_classes(
     rule: PassageRule, functions: Sequence[np.ndarray], corpus: DataFrame
 ) -> DataFrame:
@@ -297,21 +315,59 @@ def _distinct_regions(alignments: DataFrame, corpus: DataFrame, store: Store) ->
     )
     firsts = regions.groupBy("fingerprint").agg(*named(first_doc="min(doc_id)"))
     kept = join_summary(regions, firsts, "fingerprint").where("doc_id = first_doc")
-    return store(kept.drop("fingerprint", "first_doc").distinct())
+    return kept.drop("fingerprint", "first_doc").distinct()
 
 
 def _with_stretches(
     spans: DataFrame, regions: DataFrame, rule: PassageRule, store: Store
 ) -> DataFrame:
     """Add to `spans` the stretches that repeat one of an earlier document's region."""
-    schema = "shingle long, region long, doc_id long, place int"
-    index = map_slices(regions, partial(_region_shingles, rule), schema, by="excerpt")
-    suspects = store(regions.join(_known_shingles(index, rule), "region"))
+    index = _shingle_index(regions, rule)
+    sharing = store(
+        _united(
+            store(_shared_shingles(index.where(f"pmod(shingle, {_SHINGLE_PASSES}) = {part}")))
+            for part in range(_SHINGLE_PASSES)
+        )
+        .groupBy("region")
+        .agg(*named(known="flatten(collect_list(known))", lent="sum(lent)"))
+        .where(f"greatest(size(known), lent) >= {rule.min_shared}")
+    )
+    extent = "array_max(known.place) - array_min(known.place) + 1"
+    suspects = sharing.where(f"size(known) >= {rule.min_shared} AND {extent} >= {rule.tokens}")
+    suspects = regions.join(suspects, "region")
     loose = store(_loose_regions(suspects, spans, rule))
     pairs = loose.selectExpr("region", "explode(array_distinct(first_holders)) AS source")
+    spans = store(_with_verified(spans, pairs, loose, regions, rule))
+    loose = store(_loose_regions(suspects.join(loose, "region", "left_semi"), spans, rule))
+    if loose.isEmpty():
+        return spans
+    sources = regions.join(sharing.where(f"lent >= {rule.min_shared}"), "region", "left_semi")
+    pairs = _earlier_holders(loose, _shingle_index(sources, rule), store)
     return _with_verified(spans, pairs, loose, regions, rule)
 
 
+def _earlier_holders(loose: DataFrame, index: DataFrame, store: Store) -> DataFrame:
+    """Pair each loose `region` with every earlier `source` that holds one of its probes."""
+    probes = loose.selectExpr("region", "doc_id", "explode(probes) AS shingle")
+    holders = store(
+        index.join(probes.select("shingle").distinct(), "shingle", "left_semi")
+        .selectExpr("shingle", "region AS source", "doc_id AS source_doc")
+        .distinct()
+    )
+    # Shingles with the very same holders, such as those of one line, are looked up as one.
+    circles = store(holders.groupBy("shingle").agg(*named(circle="bit_xor(source)")))
+    probes, holders = (
+        side.join(circles, "shingle").drop("shingle").distinct() for side in (probes, holders)
+    )
+    pairs = probes.join(holders, "circle").where("source_doc < doc_id")
+    return store(pairs.select("region", "source").distinct())
+
+
+def _shingle_index(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    schema = "shingle long, region long, doc_id long, place int"
+    return map_slices(regions, partial(_region_shingles, rule), schema, by="excerpt")
+
+
 def _region_shingles(rule: PassageRule, regions: pa.RecordBatch) -> Columns:
     tokens = shingles(split_words(regions["excerpt"]).hashes, rule.shingle_words)
     tokens = tokens.where(np.repeat(tokens.lengths >= rule.tokens, tokens.lengths))
@@ -319,15 +375,15 @@ def _region_shingles(rule: PassageRule, regions: pa.RecordBatch) -> Columns:
     return tokens.values.view(np.int64), *owners, ranges(0, tokens.lengths)
 
 
-def _known_shingles(index: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per region, the shingles that are `known` from earlier documents, if they span a passage."""
+def _shared_shingles(index: DataFrame) -> DataFrame:
+    """Per region, the shingles `known` from earlier documents, and how many it `lent` to later."""
     holders = (
         index.groupBy("shingle")
         .agg(
             *named(
                 first_doc="min(doc_id)",
                 last_doc="max(doc_id)",
-                holder="min_by(region, doc_id)",
+                holder="min(struct(doc_id, region)).region",
                 count="count(*)",
             )
         )
@@ -335,10 +391,13 @@ def _known_shingles(index: DataFrame, rule: PassageRule) -> DataFrame:
     )
     return (
         join_summary(index, holders, "shingle")
-        .where("doc_id > first_doc")
         .groupBy("region")
-        .agg(*named(known="collect_list(struct(place, count, holder))"))
-        .where(f"array_max(known.place) - array_min(known.place) + 1 >= {rule.tokens}")
+        .agg(
+            *named(
+                known="collect_list(if(doc_id > first_doc, struct(place, count, holder), NULL))",
+                lent="count_if(doc_id < last_doc)",
+            )
+        )
     )
 
 
@@ -360,6 +419,7 @@ def _loose_regions(suspects: DataFrame, spans: DataFrame, rule: PassageRule) ->
             count[places[row]], holder[places[row]] = counts[row], holders[row]
             uncut = np.flatnonzero(np.searchsorted(edges[row], begins[row], "right") % 2 == 0)
             wanted, chosen = choose_probes(tokens[row], count, uncut, rule)
+            chosen = chosen[np.lexsort((tokens[row][chosen], -count[chosen]))]
             found.append((wanted, np.unique(tokens[row][chosen]).view(np.int64), holder[chosen]))
         return *(batch[name] for name in carried), *map(list, zip(*found))
 
@@ -379,35 +439,45 @@ def _with_verified(
     spans: DataFrame, pairs: DataFrame, loose: DataFrame, regions: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """Add to `spans` what the loose `region` of each pair repeats of its `source`."""
-    found = map_slices(
-        pairs.join(regions.selectExpr("region AS source", "excerpt AS opposite"), "source").join(
-            loose.drop("probes", "first_holders"), "region"
-        ),
-        partial(_verify_stretches, rule),
+    # Regions whose commonest probe has the same first holder have most sources in common.
+    topics = loose.selectExpr("region", "first_holders[0] AS topic")
+    rows = topics.groupBy("topic").agg(*named(rows=f"ceil(count(*) / {_BLOCK_REGIONS})"))
+    blocks = join_summary(topics, rows, "topic").selectExpr(
+        "region", "xxhash64(topic, pmod(region, rows)) AS row"
+    )
+    pairs = pairs.join(blocks, "region")
+    cols = pairs.groupBy("row").agg(*named(cols=f"ceil(count(DISTINCT source) / {_BLOCK_REGIONS})"))
+    pairs = join_summary(pairs, cols, "row").selectExpr("*", "pmod(source, cols) AS col")
+    tile = ["row", "col"]
+    later = pairs.groupBy(*tile, "region").agg(*named(sources="sort_array(collect_list(source))"))
+    earlier = pairs.selectExpr(*tile, "source AS region").distinct()
+    members = (
+        later.join(loose, "region")
+        .unionByName(earlier.join(regions, "region"), allowMissingColumns=True)
+        .select(*tile, "region", *_TEXT, "begin", "excerpt", "wanted", "sources")
+    )
+    found = map_batches(
+        members.repartition(*tile).sortWithinPartitions(*tile),
+        lambda batches: columns_of(_verify_tiles(rule, batches)),
         "doc_id long, text_hash long, begin int, end int",
-        by="excerpt",
     )
     return _merged_spans(spans.selectExpr(*_TEXT, "inline(spans)").unionByName(found))
 
 
-def _verify_stretches(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
-    """Give the repeated stretches in a block of pairs."""
-    words, other_words = split_words(pairs["excerpt"]), split_words(pairs["opposite"]).hashes
-    own, other = (shingles(side, rule.shingle_words) for side in (words.hashes, other_words))
-    wanted = Ragged.from_lists(pairs["wanted"])
-    found = [
-        (row, first, last)
-        for row in range(len(pairs))
-        for first, last in similar_stretches(own[row], other[row], wanted[row], rule)
-    ]
-    rows, firsts, lasts = np.array(found, np.int64).reshape(-1, 3).T
-    origins, first_words = pairs["begin"].to_numpy()[rows], words.hashes.starts[rows]
-    return (
-        pairs["doc_id"].take(rows),
-        pairs["text_hash"].take(rows),
-        origins + words.begins[first_words + firsts],
-        origins + words.ends[first_words + lasts],
-    )
+def _verify_tiles(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
+    """Give the repeated stretches in each tile: a block of loose regions beside one of sources."""
+    for _, members in groupby(rows_of(batches), key=lambda member: member[:2]):
+        _, _, regions, doc_ids, text_hashes, origins, excerpts, wanted, sources = zip(*members)
+        words = split_words(pa.array(excerpts, pa.large_binary()))
+        tokens = shingles(words.hashes, rule.shingle_words)
+        places = {region: at for at, region in enumerate(regions)}
+        for at, start in enumerate(words.hashes.starts):
+            if not sources[at]:
+                continue
+            others = tokens.take(np.array([places[source] for source in sources[at]]))
+            for first, last in repeated_stretches(tokens[at], others, np.array(wanted[at]), rule):
+                begin, end = int(words.begins[start + first]), int(words.ends[start + last])
+                yield doc_ids[at], text_hashes[at], origins[at] + begin, origins[at] + end
 
 
 def _merged_spans(passages: DataFrame, keys: Sequence[str] = _TEXT) -> DataFrame:
