@@ -94,6 +94,24 @@ def test_every_window_mirrors_the_corpus_however_it_is_partitioned(spark):
         assert np.abs(np.cumsum(errors)).max() < 3
 
 
+def test_many_small_sources_each_have_their_share_of_every_window(spark):
+    sources = [None, *(f"site {number}" for number in range(199))]
+    rows = [(at, prose(0, 20), "aa", source, 0) for at, source in enumerate(sources)]
+    vocabulary = both_tokenizers(PACKING_TOKENIZER)[0]
+    pieces = pack_documents(table(spark, rows, DOCUMENTS), vocabulary, END, 1000).collect()
+    *full, _ = mixtures(pieces)
+    assert full and all(window == dict.fromkeys(sources, 5) for window in full)
+
+
+def test_sources_due_less_than_a_token_a_window_take_turns(spark):
+    sources = [None, *(f"site {number}" for number in range(199))]
+    rows = [(at, "", "aa", source, 0) for at, source in enumerate(sources * 4)]
+    pieces = pack(spark, rows).orderBy("sequence_id", "offset").collect()
+    assert [piece.sequence_id * WINDOW + piece.offset for piece in pieces] == [*range(len(rows))]
+    for first in range(0, len(rows), len(sources)):
+        assert len({piece.source for piece in pieces[first : first + len(sources)]}) == len(sources)
+
+
 def test_given_weights_hold_until_a_source_is_used_up(spark):
     windows = mixtures(pack(spark, mixed_rows(), weights={"web": 1, "books": 3}).collect())
     assert windows[:20] == [{"web": 32, "books": 96}] * 20

@@ -16,6 +16,8 @@ import numpy as np
 
 # Credit is counted in whole parts of a token, this many to the token.
 TOKEN = 2**16
+# So many counters are worked out at a time, however many queues there are.
+_COUNTERS_PER_STEP = 2**18
 
 
 def quanta_for(weights: np.ndarray, is_waiting: np.ndarray, window: int) -> np.ndarray:
@@ -51,7 +53,10 @@ class Rounds:
     def round_of(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The round in which each queue sends its token at that position."""
         needed = (positions + 1) * TOKEN
-        phases = (self.credits[:, queues] < needed).sum(axis=0) - 1
+        phases = np.zeros(len(queues), int)
+        for queue in np.unique(queues):
+            is_own = queues == queue
+            phases[is_own] = np.searchsorted(self.credits[:, queue], needed[is_own]) - 1
         lacking = needed - self.credits[phases, queues]
         return self.firsts[phases] + (lacking - 1) // self.quanta[phases, queues]
 
@@ -62,11 +67,16 @@ class Rounds:
 
         The third array has the place of each visit's first token in the whole output.
         """
-        before, after = self._sent(rounds), self._sent(rounds + 1)
-        served_earlier = np.arange(len(self.totals)) < queues[:, None]
-        rows = np.arange(len(queues))
-        places = np.where(served_earlier, after, before).sum(axis=1)
-        return before[rows, queues], after[rows, queues], places
+        begins, ends, places = np.zeros((3, len(queues)), np.int64)
+        size = max(1, _COUNTERS_PER_STEP // len(self.totals))
+        for first in range(0, len(queues), size):
+            step = slice(first, first + size)
+            before, after = self._sent(rounds[step]), self._sent(rounds[step] + 1)
+            served_earlier = np.arange(len(self.totals)) < queues[step, None]
+            own = np.arange(len(before)), queues[step]
+            begins[step], ends[step] = before[own], after[own]
+            places[step] = np.where(served_earlier, after, before).sum(axis=1)
+        return begins, ends, places
 
     def _sent(self, rounds: np.ndarray) -> np.ndarray:
         """How many tokens every queue has sent when each of these rounds begins."""

@@ -19,13 +19,13 @@ from tidegate.llm.deficit_round_robin import Rounds
 from tidegate.llm.ragged import Ragged, ranges
 from tidegate.llm.tasks import Columns, map_slices
 from tidegate.llm.vocabulary import BYTES_PER_STEP, Vocabulary
+from tidegate.operators.joins import join_summary
 from tidegate.operators.ordered import Ordering, with_running
 from tidegate.sources.storage import materialize
 
-# A source needs one token in so many for a queue of its own, which also bounds their number.
-_MAX_QUEUES = 128
 _BLOCK_TOKENS = 2**16
 _MAX_BLOCK_BITS = 20
+_QUEUE_NUMBERS = pa.schema({"queue": pa.int32(), "owner": pa.string()})
 
 
 def pack_documents(
@@ -39,7 +39,9 @@ def pack_documents(
 
     `weights` gives the target proportions by `source`. They hold until a source is used up, and
     sources without a weight come last. By default the targets are the sources' shares of all
-    tokens, which hold to the end; very small sources and the null source then share one queue.
+    tokens, which hold to the end. Every source that is due at least one token a window then has a
+    queue, the null source too. The others share one, in which they take turns by whole documents
+    in proportion to their tokens.
 
     Returns one row per piece: `doc_id`, `source`, `start` in its document, `length`, `doc_tokens`,
     `sequence_id`, `offset` in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
@@ -49,19 +51,19 @@ def pack_documents(
         raise ValueError("the window must be positive, and no id or weight negative")
     id_type = np.min_scalar_type(max(vocabulary.size - 1, end_id))
     encoded = materialize(_encoded(docs, vocabulary, end_id, id_type))
-    sizes, rest = _queue_sizes(encoded, weights)
+    sizes, rest = _queue_sizes(encoded, weights, window)
     totals = [*sizes.values(), rest]
     rounds = Rounds.plan(totals, [*map(weights.get, sizes), 0] if weights else totals, window)
 
-    numbers = (F.when(F.col("source") == source, number) for number, source in enumerate(sizes))
-    bits = min(max(1, (max(totals) // _BLOCK_TOKENS).bit_length()), _MAX_BLOCK_BITS)
-    queued = with_running(
-        encoded.withColumn("queue", F.coalesce(*numbers, F.lit(len(sizes)))),
-        Ordering(["queue"], ["draw", "doc_id"], f"shiftright(draw, {64 - bits})"),
-        position=("sum", "doc_tokens"),
-    )
+    numbers = pa.table([range(len(sizes)), list(sizes)], schema=_QUEUE_NUMBERS)
+    numbers = F.broadcast(docs.sparkSession.createDataFrame(numbers))
+    placed = encoded.join(numbers, F.expr("source <=> owner"), "left").drop("owner")
+    queued = _shuffled(placed.where("queue IS NOT NULL"), "queue", max(totals))
+    if rest:
+        pool = placed.where("queue IS NULL").fillna({"queue": len(sizes)})
+        queued = queued.unionByName(_taking_turns(pool, rest))
     return map_slices(
-        queued.fillna({"position": 0}),
+        queued,
         partial(_pieces, rounds, window, id_type),
         "doc_id long, source string, start long, length long, doc_tokens long,"
         " sequence_id long, offset long, ids binary",
@@ -111,19 +113,46 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.d
 
 
 def _queue_sizes(
-    encoded: DataFrame, weights: Mapping[str, float] | None
-) -> tuple[dict[str, int], int]:
+    encoded: DataFrame, weights: Mapping[str, float] | None, window: int
+) -> tuple[dict[str | None, int], int]:
     """The tokens of each source that has its own queue, and those of all others together."""
     total = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
     sources = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     if weights:
         own = sources.where(F.col("source").isin(*weights))
     else:
-        own = sources.where(f"source IS NOT NULL AND tokens * {_MAX_QUEUES} >= {total}")
-    sizes = dict(sorted(own.collect()))
+        # At most `window` sources can be this large.
+        own = sources.where(f"tokens >= {-(-total // window)}")
+    sizes = dict(sorted(own.collect(), key=lambda row: (row.source is None, row.source)))
     return sizes, total - sum(sizes.values())
 
 
+def _block_bits(tokens: int) -> int:
+    return min(max(1, (tokens // _BLOCK_TOKENS).bit_length()), _MAX_BLOCK_BITS)
+
+
+def _shuffled(docs: DataFrame, key: str, max_tokens: int) -> DataFrame:
+    """Add the `position` of each document's first token among those of its `key`."""
+    order = Ordering([key], ["draw", "doc_id"], f"shiftright(draw, {64 - _block_bits(max_tokens)})")
+    return with_running(docs, order, position=("sum", "doc_tokens")).fillna({"position": 0})
+
+
+def _taking_turns(pool: DataFrame, tokens: int) -> DataFrame:
+    """Add each document's `position` in the shared queue, by a second deficit round-robin.
+
+    Every source earns credit in proportion to its tokens, and a document is `due` when the credit
+    reaches a certain part of it. That part differs by source, so they do not all fall due at once.
+    """
+    keyed = pool.selectExpr("*", "struct(source) AS origin")
+    totals = keyed.groupBy("origin").agg(*named(tokens="sum(doc_tokens)"))
+    due = f"(position + doc_tokens * (pmod(xxhash64(source), {2**32}) / {2**32})) / tokens AS due"
+    timed = join_summary(_shuffled(keyed, "source", tokens), totals, "origin")
+    order = Ordering(["queue"], ["due", "draw", "doc_id"], f"int(due * {2 ** _block_bits(tokens)})")
+    timed = materialize(timed.selectExpr(*pool.columns, due))
+    queued = with_running(timed, order, position=("sum", "doc_tokens"))
+    return queued.fillna({"position": 0}).drop("due")
+
+
 def _pieces(rounds: Rounds, window: int, id_type: np.dtype, docs: pa.RecordBatch) -> Columns:
     """Cut each document where its queue's visits end, and again where a window does."""
     queues, begins, sizes = (docs[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
