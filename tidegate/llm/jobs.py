@@ -28,7 +28,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that lie within two edits of an earlier line."""
+    """Every document without the lines that lie within two edits of an earlier line.
+
+    A line of under 20 characters matches only an equal one.
+    """
     return dedup_lines(read_corpus_table(spark, data_dir, "documents")).drop("original")
 
 
