@@ -124,6 +124,25 @@ def stored(spark, path):
     return SnapshotTable(spark, path).read()
 
 
+def shuffle_volume(spark, action):
+    """The rows and the bytes that the Spark jobs of `action` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [core.statusStore().lastStageAttempt(number) for number in numbers]
+    return (
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def report_text(folder):
     return "".join(part.read_text() for part in sorted(Path(folder).glob("*/part-*")))
 

@@ -1,9 +1,12 @@
 """Merges by key. Each is published as one snapshot, so a stop leaves the old table or the new."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.columns import named
 from tidegate.operators import raw_events
+from tidegate.operators.key_filter import key_filter, key_hash, split_by_filter
 from tidegate.operators.windows import WINDOW_KEY
 from tidegate.schemas import POSITION, RAW_PARTITIONS, RAW_TABLE
 from tidegate.sources import tables
@@ -80,6 +83,18 @@ def plan_merge(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def contested_ids(source: DataFrame, target: DataFrame) -> DataFrame:
+    """A `key_filter` of the event ids that the source repeats, or shares with the target."""
+    hashed = f"{key_hash('event_id')} AS hash"
+    return key_filter(
+        source.selectExpr(hashed, "true AS in_source")
+        .union(target.selectExpr(hashed, "false"))
+        .groupBy("hash")
+        .agg(*named(is_contested="any(in_source) AND count(*) > 1"))
+        .where("is_contested")
+    )
+
+
 def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the topic's events into the event history by id; show what happened to each row.
 
@@ -91,19 +106,41 @@ def raw_events_merge(spark: SparkSession, data_dir: str, output: str | None = No
     SnapshotTable.like(rejects, f"{output}/quarantined_events").upsert(rejects, POSITION)
 
     events = raw_events.loadable(prepared)
-    source = raw_events.as_raw_rows(last_versions(events))
-    table = SnapshotTable.like(source, f"{output}/{RAW_TABLE}", RAW_PARTITIONS)
+    path = f"{output}/{RAW_TABLE}"
+    table = SnapshotTable.like(raw_events.as_raw_rows(events), path, RAW_PARTITIONS)
     is_first_merge = table.snapshot().snapshot_id == 0
     history = raw_events.with_ingested_day(tables.stored_events(spark, data_dir))
+    target = history if is_first_merge else table.read()
+
+    # Only rows whose id may be contested are shuffled by it. The others go straight to the table.
+    contested = materialize(contested_ids(events, target))
+    rivals, unique = split_by_filter(events, "event_id", contested)
     # Stored on its own, this side of the joins below lets Spark split a much-repeated id.
-    actions = materialize(plan_merge(events, history if is_first_merge else table.read()))
+    actions = materialize(plan_merge(rivals, split_by_filter(target, "event_id", contested)[0]))
+    winners = materialize(last_versions(rivals).join(actions, "event_id"))
+    replaced = None if is_first_merge else materialize(table.folders_with(actions, ["event_id"]))
+    rewritten = target if is_first_merge else table.scan(replaced)
+    challenged, safe = split_by_filter(rewritten, "event_id", contested)
+    added = (unique, winners.where("action = 'inserted'"))
+    outcomes = {
+        "kept": safe.unionByName(challenged.join(actions, "event_id", "left_anti")),
+        "inserted": _united(*map(raw_events.as_raw_rows, added)),
+        "updated": raw_events.as_raw_rows(winners.where("action = 'updated'")),
+    }
+    # Each action has folders of its own, so where a row lies tells what happened to it.
+    staged = _united(
+        *(
+            table.stage(table.clustered(rows)).selectExpr("folder", f"'{action}' AS action")
+            for action, rows in outcomes.items()
+        )
+    )
+    folders = materialize(staged.distinct())
+    if is_first_merge or not folders.isEmpty():
+        operation = "overwrite" if is_first_merge or not replaced.isEmpty() else "append"
+        table.commit(operation, folders.select("folder"), replaced)
+    merged = table.read(None, "_folder AS folder").join(folders, "folder", "left")
+    return merged.select(*_REPORTED_COLUMNS, "action").fillna({"action": "kept"})
 
-    def with_source(target: DataFrame) -> DataFrame:
-        return target.join(actions, "event_id", "left_anti").unionByName(source)
 
-    if is_first_merge:
-        table.overwrite(with_source(history))
-    else:
-        table.rewrite_matching(actions, ["event_id"], with_source)
-    merged = table.read().select(*_REPORTED_COLUMNS)
-    return merged.join(actions, "event_id", "left").fillna({"action": "kept"})
+def _united(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)
