@@ -3,8 +3,8 @@
 A passage is a run of `min_words` words, and its tokens are its word shingles.
 
 1. Compact windows give the min-hashes of all passages at once. An interval join of the windows of
-   two hash functions groups the passages that agree in both; each such class is one row, keyed by
-   the two min-hashes. There are several such bands.
+   two hash functions groups the passages that agree in both; each such class is one record, keyed
+   by the two min-hashes. There are several such bands.
 2. Each class is lined up with the first class of the corpus that has its key, and every passage is
    verified against the one opposite it by the Jaccard similarity of their shingles.
 3. A passage that fails may still be a copy of some other holder of the key, and repetitive text may
@@ -18,7 +18,8 @@ A passage is a run of `min_words` words, and its tokens are its word shingles.
    They are chosen so that any source of a repeat holds one, and no partner is left out.
 
 A passage that a million documents share thus costs a million comparisons, not their square. Only
-distinct variants that match no first holder are each held against all others, in blocks.
+distinct variants that match no first holder are each held against all others. They meet in blocks,
+and their pairs are never listed.
 """
 
 import math
@@ -26,11 +27,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.columns import named
@@ -38,22 +41,24 @@ from tidegate.llm.collisions import colliding_rows
 from tidegate.llm.compact_windows import compact_windows, join_intervals
 from tidegate.llm.documents import identified_texts, wrapped
 from tidegate.llm.ragged import Ragged, mix, ranges, seeds
+from tidegate.llm.shared_keys import group_starts, keyed_records, map_shared
 from tidegate.llm.stretches import choose_probes, repeated_stretches
 from tidegate.llm.tasks import Batches, Columns, columns_of, map_batches, map_slices, rows_of
-from tidegate.llm.words import shingles, split_words
+from tidegate.llm.words import distinct, shingles, split_words
 from tidegate.operators.joins import join_summary
 from tidegate.sources.storage import Store, materialize, scratch_tables
 
 _HASHES_PER_BAND = 2
 # Bands are shuffled so many at a time, which bounds the disk that their classes take.
 _BANDS_PER_PASS = 4
-# For the same reason, the shingles of regions are shuffled in so many parts.
-_SHINGLE_PASSES = 2
 # Neighbouring classes are verified together, in excerpts of about this many words.
 _EXCERPT_WORDS = 1024
 _PASSAGES_PER_STEP = 8192
 _BLOCK_REGIONS = 256
 _TEXT = ("doc_id", "text_hash")
+_PASSAGE = "doc_id long, text_hash long, begin int, end int"
+# A shingle that an earlier document has: its place, how common it is, and its first region.
+_KNOWN = np.dtype([("place", "i4"), ("count", "u4"), ("holder", "i8")])
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,20 @@ class PassageRule:
         return -(-2 * self.tokens * self.min_percent // (100 + self.min_percent))
 
 
+class _Member(NamedTuple):
+    """A region in a tile. A source has nothing from `wanted` on."""
+
+    region: int
+    doc_id: int
+    text_hash: int
+    begin: int
+    excerpt: bytes
+    wanted: list[int] | None
+    first_holders: list[int] | None
+    probes: list[int] | None
+    tried: list[int] | None
+
+
 def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Remove the passages that repeat one of a document with a smaller `doc_id`.
 
@@ -322,162 +341,206 @@ def _with_stretches(
     spans: DataFrame, regions: DataFrame, rule: PassageRule, store: Store
 ) -> DataFrame:
     """Add to `spans` the stretches that repeat one of an earlier document's region."""
-    index = _shingle_index(regions, rule)
-    sharing = store(
-        _united(
-            store(_shared_shingles(index.where(f"pmod(shingle, {_SHINGLE_PASSES}) = {part}")))
-            for part in range(_SHINGLE_PASSES)
-        )
-        .groupBy("region")
-        .agg(*named(known="flatten(collect_list(known))", lent="sum(lent)"))
-        .where(f"greatest(size(known), lent) >= {rule.min_shared}")
-    )
-    extent = "array_max(known.place) - array_min(known.place) + 1"
-    suspects = sharing.where(f"size(known) >= {rule.min_shared} AND {extent} >= {rule.tokens}")
-    suspects = regions.join(suspects, "region")
-    loose = store(_loose_regions(suspects, spans, rule))
-    pairs = loose.selectExpr("region", "explode(array_distinct(first_holders)) AS source")
-    spans = store(_with_verified(spans, pairs, loose, regions, rule))
-    loose = store(_loose_regions(suspects.join(loose, "region", "left_semi"), spans, rule))
+    sharing = store(_shared_shingles(regions, rule))
+    suspects = sharing.where("is_suspect").select("region", "known")
+    suspects = regions.join(suspects.hint("shuffle_hash"), "region")
+    loose = store(_loose_regions(suspects.withColumn("tried", _no_numbers()), spans, rule))
+    blocks = _in_blocks(loose.withColumn("probes", _no_numbers()))
+    spans = store(_with_verified(spans, blocks, store(_first_holders(blocks)), regions, rule))
+    loose = store(_loose_regions(loose.withColumn("tried", F.col("first_holders")), spans, rule))
     if loose.isEmpty():
         return spans
-    sources = regions.join(sharing.where(f"lent >= {rule.min_shared}"), "region", "left_semi")
-    pairs = _earlier_holders(loose, _shingle_index(sources, rule), store)
-    return _with_verified(spans, pairs, loose, regions, rule)
-
-
-def _earlier_holders(loose: DataFrame, index: DataFrame, store: Store) -> DataFrame:
-    """Pair each loose `region` with every earlier `source` that holds one of its probes."""
-    probes = loose.selectExpr("region", "doc_id", "explode(probes) AS shingle")
-    holders = store(
-        index.join(probes.select("shingle").distinct(), "shingle", "left_semi")
-        .selectExpr("shingle", "region AS source", "doc_id AS source_doc")
-        .distinct()
-    )
-    # Shingles with the very same holders, such as those of one line, are looked up as one.
-    circles = store(holders.groupBy("shingle").agg(*named(circle="bit_xor(source)")))
-    probes, holders = (
-        side.join(circles, "shingle").drop("shingle").distinct() for side in (probes, holders)
-    )
-    pairs = probes.join(holders, "circle").where("source_doc < doc_id")
-    return store(pairs.select("region", "source").distinct())
+    blocks = _in_blocks(loose)
+    sources = store(_first_holders(blocks).union(_later_holders(blocks, sharing)).distinct())
+    return _with_verified(spans, blocks, sources, regions, rule)
 
 
-def _shingle_index(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    schema = "shingle long, region long, doc_id long, place int"
-    return map_slices(regions, partial(_region_shingles, rule), schema, by="excerpt")
+def _no_numbers() -> Column:
+    return F.array().cast("array<long>")
 
 
-def _region_shingles(rule: PassageRule, regions: pa.RecordBatch) -> Columns:
-    tokens = shingles(split_words(regions["excerpt"]).hashes, rule.shingle_words)
-    tokens = tokens.where(np.repeat(tokens.lengths >= rule.tokens, tokens.lengths))
-    owners = (regions[name].take(tokens.owners) for name in ("region", "doc_id"))
-    return tokens.values.view(np.int64), *owners, ranges(0, tokens.lengths)
+def _shared_shingles(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per region, the shingles `known` from earlier documents, and the `circles` that it lends to.
 
+    A region `is_suspect` if it knows enough for a repeat, and `is_source` if it lends enough.
+    """
+    return map_shared(
+        regions.select("region", "doc_id", "excerpt"),
+        partial(_region_shingles, rule),
+        {"region": "i8", "place": "i4"},
+        partial(_sharing, rule),
+        "region long, doc_id long, known binary, circles array<long>,"
+        " is_suspect boolean, is_source boolean",
+        by="excerpt",
+    ).where("is_suspect OR is_source")
 
-def _shared_shingles(index: DataFrame) -> DataFrame:
-    """Per region, the shingles `known` from earlier documents, and how many it `lent` to later."""
-    holders = (
-        index.groupBy("shingle")
-        .agg(
-            *named(
-                first_doc="min(doc_id)",
-                last_doc="max(doc_id)",
-                holder="min(struct(doc_id, region)).region",
-                count="count(*)",
-            )
-        )
-        .where("last_doc > first_doc")
-    )
+
+def _region_shingles(rule: PassageRule, regions: pa.RecordBatch) -> np.ndarray:
+    tokens = shingles(split_words(regions["excerpt"]).hashes, rule.shingle_words)
+    tokens = tokens.where(np.repeat(tokens.lengths >= rule.tokens, tokens.lengths))
+    doc_ids, owners = (regions[name].to_numpy()[tokens.owners] for name in ("doc_id", "region"))
+    places = np.int32(ranges(0, tokens.lengths))
+    return keyed_records(tokens.values, doc_ids, region=owners, place=places)
+
+
+def _sharing(rule: PassageRule, held: np.ndarray, firsts: np.ndarray) -> Columns:
+    order = np.argsort(np.unique(held["region"], return_inverse=True)[1] << 32 | held["place"])
+    held, firsts = held.take(order), firsts.take(order)
+    starts = group_starts(held["region"])
+    offsets = np.append(starts, len(held))
+    is_known, is_lent = held["doc_id"] > firsts["doc_id"], held["doc_id"] < firsts["last_doc"]
+    known = np.rec.fromarrays([held["place"], firsts["count"], firsts["region"]], _KNOWN)
+    known = Ragged(np.asarray(known), offsets).where(is_known)
+    is_suspect = known.lengths >= rule.min_shared
+    places = known.values["place"]
+    extents = places[known.offsets[1:][is_suspect] - 1] - places[known.starts[is_suspect]] + 1
+    is_suspect[np.flatnonzero(is_suspect)] = extents >= rule.tokens
+    circles = Ragged(_circles(firsts["region"], firsts["count"]), offsets)
     return (
-        join_summary(index, holders, "shingle")
-        .groupBy("region")
-        .agg(
-            *named(
-                known="collect_list(if(doc_id > first_doc, struct(place, count, holder), NULL))",
-                lent="count_if(doc_id < last_doc)",
-            )
-        )
+        held["region"][starts],
+        held["doc_id"][starts],
+        known.to_binary(),
+        distinct(circles.where(is_lent & (held["region"] != firsts["region"]))).to_lists(),
+        is_suspect,
+        Ragged(is_lent, offsets).sums() >= rule.min_shared,
     )
 
 
+def _circles(holders: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """About equally common shingles of one first holder, as in a passage, are looked up as one."""
+    return holders ^ np.frexp(counts)[1]
+
+
 def _loose_regions(suspects: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """The regions with `wanted` words, which a repeat could still cover, and their `probes`."""
-    carried = ["region", *_TEXT, "begin", "excerpt"]
+    """The regions with `wanted` words, which a repeat could still cover, and where to look for it.
+
+    Its source is among the `first_holders`, or has one of the `probes` and so lends to one of the
+    `circles`. It is none of those that were `tried`. Regions of one `topic` share most sources.
+    """
+    carried = ["region", *_TEXT, "begin", "excerpt", "known", "tried"]
 
     def probes(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["excerpt"])
         tokens = shingles(words.hashes, rule.shingle_words)
         origins = np.repeat(batch["begin"].to_numpy(), words.hashes.lengths)
         begins = Ragged(origins + words.begins, words.hashes.offsets)
-        places, counts, holders, edges = (
-            Ragged.from_lists(batch[name]) for name in ("place", "count", "holder", "edges")
-        )
+        known, edges = Ragged.from_binary(batch["known"], _KNOWN), Ragged.from_lists(batch["edges"])
         found = []
         for row in range(len(batch)):
-            count, holder = np.zeros((2, len(tokens[row])), np.int64)
-            count[places[row]], holder[places[row]] = counts[row], holders[row]
             uncut = np.flatnonzero(np.searchsorted(edges[row], begins[row], "right") % 2 == 0)
-            wanted, chosen = choose_probes(tokens[row], count, uncut, rule)
-            chosen = chosen[np.lexsort((tokens[row][chosen], -count[chosen]))]
-            found.append((wanted, np.unique(tokens[row][chosen]).view(np.int64), holder[chosen]))
+            found.append(_leads(tokens[row], known[row], uncut, rule))
         return *(batch[name] for name in carried), *map(list, zip(*found))
 
     edges = "flatten(transform(spans, span -> array(span.begin, span.end))) AS edges"
-    return map_slices(
-        suspects.join(spans, list(_TEXT), "left").selectExpr(
-            *carried, "known.place", "known.count", "known.holder", edges
-        ),
-        probes,
-        "region long, doc_id long, text_hash long, begin int, excerpt binary,"
-        " wanted array<long>, probes array<long>, first_holders array<long>",
-        by="excerpt",
-    ).where("size(wanted) > 0")
+    with_spans = suspects.join(spans.hint("shuffle_hash"), list(_TEXT), "left")
+    return (
+        map_slices(
+            with_spans.selectExpr(*carried, edges),
+            probes,
+            "region long, doc_id long, text_hash long, begin int, excerpt binary, known binary,"
+            " tried array<long>, wanted array<long>, first_holders array<long>,"
+            " probes array<long>, circles array<long>, topic long",
+            by="excerpt",
+        )
+        .withColumn("first_holders", F.array_except("first_holders", "tried"))
+        .where("size(first_holders) + size(probes) > 0")
+    )
+
+
+def _leads(own: np.ndarray, known: np.ndarray, uncut: np.ndarray, rule: PassageRule) -> tuple:
+    """One region's wanted words, first holders, probes, circles and topic."""
+    counts, holders = np.zeros((2, len(own)), np.int64)
+    counts[known["place"]], holders[known["place"]] = known["count"], known["holder"]
+    wanted, chosen = choose_probes(own, counts, uncut, rule)
+    if not len(wanted):
+        return [], [], [], [], 0
+    # A shingle that occurs twice has no holder between its first and this one.
+    common, most = chosen[counts[chosen] > 2], counts[chosen].max()
+    topics, votes = np.unique_counts(holders[(counts * 2 > most) & (counts < most * 2)])
+    return (
+        wanted,
+        np.unique(holders[chosen]),
+        np.unique(own[common]).view(np.int64),
+        np.unique(_circles(holders[common], counts[common])),
+        topics[votes.argmax()],
+    )
+
+
+def _in_blocks(loose: DataFrame) -> DataFrame:
+    """Add the `row`, which names a bounded block of regions of one topic."""
+    rows = loose.groupBy("topic").agg(*named(rows=f"ceil(count(*) / {_BLOCK_REGIONS})"))
+    row = "xxhash64(topic, pmod(region, rows)) AS row"
+    return join_summary(loose, rows, "topic").selectExpr("*", row)
+
+
+def _first_holders(blocks: DataFrame) -> DataFrame:
+    """Each `row` with every `source` that first held one of its probes."""
+    return blocks.selectExpr("row", "explode(first_holders) AS source").distinct()
+
+
+def _later_holders(blocks: DataFrame, sharing: DataFrame) -> DataFrame:
+    """Each `row` with every other `source` that may hold one. A block asks once for all regions."""
+    asked = (
+        blocks.selectExpr("row", "doc_id", "explode(circles) AS circle")
+        .groupBy("row", "circle")
+        .agg(*named(last_doc="max(doc_id)"))
+    )
+    lent = sharing.where("is_source").selectExpr("region", "doc_id", "explode(circles) AS circle")
+    met = asked.join(lent, "circle").where("doc_id < last_doc")
+    return met.selectExpr("row", "region AS source")
 
 
 def _with_verified(
-    spans: DataFrame, pairs: DataFrame, loose: DataFrame, regions: DataFrame, rule: PassageRule
+    spans: DataFrame, blocks: DataFrame, sources: DataFrame, regions: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """Add to `spans` what the loose `region` of each pair repeats of its `source`."""
-    # Regions whose commonest probe has the same first holder have most sources in common.
-    topics = loose.selectExpr("region", "first_holders[0] AS topic")
-    rows = topics.groupBy("topic").agg(*named(rows=f"ceil(count(*) / {_BLOCK_REGIONS})"))
-    blocks = join_summary(topics, rows, "topic").selectExpr(
-        "region", "xxhash64(topic, pmod(region, rows)) AS row"
+    """Add to `spans` what the loose regions of each `row` repeat of that row's `sources`."""
+    cols = sources.groupBy("row").agg(*named(cols=f"ceil(count(*) / {_BLOCK_REGIONS})"))
+    every_col = "explode(sequence(0, cols - 1)) AS col"
+    later = join_summary(blocks, cols, "row").selectExpr("*", every_col)
+    earlier = join_summary(sources, cols, "row").selectExpr(
+        "row", "pmod(source, cols) AS col", "source AS region"
     )
-    pairs = pairs.join(blocks, "region")
-    cols = pairs.groupBy("row").agg(*named(cols=f"ceil(count(DISTINCT source) / {_BLOCK_REGIONS})"))
-    pairs = join_summary(pairs, cols, "row").selectExpr("*", "pmod(source, cols) AS col")
     tile = ["row", "col"]
-    later = pairs.groupBy(*tile, "region").agg(*named(sources="sort_array(collect_list(source))"))
-    earlier = pairs.selectExpr(*tile, "source AS region").distinct()
-    members = (
-        later.join(loose, "region")
-        .unionByName(earlier.join(regions, "region"), allowMissingColumns=True)
-        .select(*tile, "region", *_TEXT, "begin", "excerpt", "wanted", "sources")
-    )
+    members = later.unionByName(
+        earlier.hint("shuffle_hash").join(regions, "region"), allowMissingColumns=True
+    ).select(*tile, *_Member._fields)
     found = map_batches(
-        members.repartition(*tile).sortWithinPartitions(*tile),
+        members.repartition(*tile).sortWithinPartitions(*tile, "region"),
         lambda batches: columns_of(_verify_tiles(rule, batches)),
-        "doc_id long, text_hash long, begin int, end int",
+        _PASSAGE,
     )
     return _merged_spans(spans.selectExpr(*_TEXT, "inline(spans)").unionByName(found))
 
 
 def _verify_tiles(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
-    """Give the repeated stretches in each tile: a block of loose regions beside one of sources."""
-    for _, members in groupby(rows_of(batches), key=lambda member: member[:2]):
-        _, _, regions, doc_ids, text_hashes, origins, excerpts, wanted, sources = zip(*members)
-        words = split_words(pa.array(excerpts, pa.large_binary()))
-        tokens = shingles(words.hashes, rule.shingle_words)
-        places = {region: at for at, region in enumerate(regions)}
-        for at, start in enumerate(words.hashes.starts):
-            if not sources[at]:
-                continue
-            others = tokens.take(np.array([places[source] for source in sources[at]]))
-            for first, last in repeated_stretches(tokens[at], others, np.array(wanted[at]), rule):
-                begin, end = int(words.begins[start + first]), int(words.ends[start + last])
-                yield doc_ids[at], text_hashes[at], origins[at] + begin, origins[at] + end
+    for _, rows in groupby(rows_of(batches), key=lambda row: row[:2]):
+        yield from _verify_tile(rule, [_Member(*row[2:]) for row in rows])
+
+
+def _verify_tile(rule: PassageRule, members: Sequence[_Member]) -> Iterator[tuple]:
+    """Give the repeated stretches in a tile: a block of loose regions beside one of sources."""
+    words = split_words(pa.array([member.excerpt for member in members], pa.large_binary()))
+    tokens = shingles(words.hashes, rule.shingle_words)
+    doc_ids = np.array([member.doc_id for member in members])
+    is_source = np.array([member.wanted is None for member in members])
+    places = {members[at].region: at for at in np.flatnonzero(is_source)}
+    is_probed = is_source & any(member.probes for member in members)
+    index = distinct(tokens.where(np.repeat(is_probed, tokens.lengths)))
+    order = np.argsort(index.values.view(np.int64))
+    held, holders = index.values.view(np.int64)[order], index.owners[order]
+    for at in np.flatnonzero(~is_source):
+        own, start = members[at], words.hashes.starts[at]
+        low, high = (held.searchsorted(np.int64(own.probes), side) for side in ("left", "right"))
+        is_lead = np.zeros(len(members), bool)
+        is_lead[holders[ranges(low, high - low)]] = True
+        is_lead[[places[source] for source in own.first_holders if source in places]] = True
+        is_lead[[places[source] for source in own.tried if source in places]] = False
+        if not len(leads := np.flatnonzero(is_lead & (doc_ids < own.doc_id))):
+            continue
+        others = tokens.take(leads)
+        for first, last in repeated_stretches(tokens[at], others, np.array(own.wanted), rule):
+            begin, end = int(words.begins[start + first]), int(words.ends[start + last])
+            yield own.doc_id, own.text_hash, own.begin + begin, own.begin + end
 
 
 def _merged_spans(passages: DataFrame, keys: Sequence[str] = _TEXT) -> DataFrame:
