@@ -11,21 +11,47 @@ Memorization Evaluation" (SIGMOD 2023).
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from tidegate.llm.ragged import Ragged, ranges
+from tidegate.llm.ragged import Ragged
 
 _POSITION = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Tree nodes from left to right. All three are positions among the tokens of all texts."""
+    """Tree nodes from left to right. All positions are among the tokens of all texts.
 
-    lefts: np.ndarray
-    nodes: np.ndarray
-    rights: np.ndarray
+    A window holds the passages that start from its place in `firsts` up to the next window's.
+    """
+
+    ranks: np.ndarray
+    firsts: np.ndarray
+    text_offsets: np.ndarray
+
+    @cached_property
+    def nodes(self) -> np.ndarray:
+        """Where each window's least token stands."""
+        return (self.ranks & _POSITION).view(np.int64)
+
+    @cached_property
+    def lefts(self) -> np.ndarray:
+        """Where each span begins: after the nearest lesser token, an ancestor and so a node too."""
+        before = np.append(self.nodes, -1)[_nearest_lesser_before(self.ranks)]
+        return np.maximum(before + 1, self.text_offsets[self._texts])
+
+    @cached_property
+    def rights(self) -> np.ndarray:
+        """Where each span ends: before the next lesser token."""
+        fences = np.append(self.nodes[::-1], self.text_offsets[-1])
+        after = fences[_nearest_lesser_before(self.ranks[::-1])][::-1]
+        return np.minimum(after, self.text_offsets[self._texts + 1]) - 1
+
+    @property
+    def _texts(self) -> np.ndarray:
+        return np.searchsorted(self.text_offsets, self.nodes, "right") - 1
 
 
 def compact_windows(hashes: Ragged, length: int) -> Windows:
@@ -36,20 +62,12 @@ def compact_windows(hashes: Ragged, length: int) -> Windows:
     """
     ranked = (hashes.values & ~_POSITION) | np.arange(len(hashes.values), dtype=np.uint64)
     # A node spans `length` tokens just if it is the least of some run of that many.
-    runs = ranges(hashes.starts, np.maximum(hashes.lengths - length + 1, 0))
-    least = _sliding_minimum(ranked, length)[runs]
-    least = least[np.flatnonzero(np.diff(least, prepend=~least[:1]))]
-    nodes = (least & _POSITION).astype(np.int64)
-    # Its span ends at the nearest lesser tokens. Those are its ancestors, and so are nodes too.
-    fences = np.concatenate([[-1], nodes, [len(ranked)]])
-    before = fences[_nearest_lesser_before(least) + 1]
-    after = fences[len(nodes) - _nearest_lesser_before(least[::-1])[::-1]]
-    text = np.searchsorted(hashes.offsets, nodes, "right") - 1
-    return Windows(
-        np.maximum(before + 1, hashes.offsets[text]),
-        nodes,
-        np.minimum(after, hashes.offsets[text + 1]) - 1,
-    )
+    least, runs = _sliding_minimum(ranked, length), np.maximum(hashes.lengths - length + 1, 0)
+    parts = np.stack([runs, hashes.lengths - runs], axis=1).ravel()
+    is_new = np.repeat(np.arange(len(parts)) % 2 == 0, parts)[: len(least)]
+    is_new[1:] &= (least[1:] != least[:-1]) | ~is_new[:-1]
+    firsts = np.flatnonzero(is_new)
+    return Windows(least[firsts], firsts, hashes.offsets)
 
 
 def join_intervals(trees: Sequence[Windows], length: int) -> np.ndarray:
@@ -58,12 +76,11 @@ def join_intervals(trees: Sequence[Windows], length: int) -> np.ndarray:
     Each column of the result is a class of passages of `length` tokens with the same min-hashes,
     and holds the node that each tree has for them.
     """
-    # A window holds the passages from its first start up to the next window's first start.
-    firsts = [np.maximum(tree.lefts, tree.nodes - length + 1) for tree in trees]
-    cuts = np.sort(np.concatenate(firsts))
-    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+    starts = np.concatenate([tree.firsts * len(trees) + at for at, tree in enumerate(trees)])
+    cuts, owners = np.divmod(np.sort(starts, kind="stable"), len(trees))
+    opened = np.flatnonzero(np.diff(cuts, append=cuts[-1:] + length) > 0)
     return np.stack(
-        [tree.nodes[np.searchsorted(own, cuts, "right") - 1] for tree, own in zip(trees, firsts)]
+        [tree.nodes[np.cumsum(owners == at)[opened] - 1] for at, tree in enumerate(trees)]
     )
 
 

@@ -21,6 +21,8 @@ if TYPE_CHECKING:
 
 # From this share of repeated shingles on, a tighter bound repays its cost.
 _REPETITIVE_SHARE = 0.1
+# A loss that no stretch makes up for.
+_NEVER = 2**60
 
 
 def choose_probes(
@@ -31,7 +33,9 @@ def choose_probes(
     `counts` says how common each shingle is, and is 0 if no earlier document has it. The rarest
     become probes until the others are too few for a repeat. All are named by their positions.
     """
-    previous, is_left = _previous_places(own), counts > 0
+    if not len(uncut):
+        return uncut, uncut
+    previous, is_left = _previous_places(np.unique(own, return_inverse=True)[1]), counts > 0
     reach = _furthest_ends(is_left, previous, uncut, rule)
     stops = np.maximum.accumulate(np.where(reach < 0, 0, reach + rule.shingle_words))
     wanted = uncut[stops[np.minimum(uncut, len(own) - 1)] > uncut]
@@ -48,20 +52,27 @@ def repeated_stretches(
     own: np.ndarray, others: Ragged, wanted: np.ndarray, rule: "PassageRule"
 ) -> Iterator[tuple[int, int]]:
     """The first and last words of repeats of `others`, which cover every `wanted` word in any."""
+    if len(others) == 1:
+        yield from _similar_stretches(own, others[0], wanted, rule)
+        return
     kinds, numbers = np.unique(own, return_inverse=True)
     nearest = np.minimum(np.searchsorted(kinds, others.values), len(kinds) - 1)
     is_equal, holds = kinds[nearest] == others.values, np.zeros((len(others), len(kinds)), bool)
-    holds[others.owners[is_equal], nearest[is_equal]] = True
-    # The bound of `_furthest_ends`, for all others at once, rules most of them out.
+    cells = (others.owners * len(kinds) + nearest)[is_equal]
+    holds.ravel()[cells] = True
     rows = np.flatnonzero(holds[:, numbers].sum(axis=1) >= rule.min_shared)
     if not len(rows):
         return
-    is_shared = holds[rows][:, numbers]
-    gains = _gains(is_shared, _previous_places(own) < 0, rule)
+    # The bound of `_furthest_ends`, less what only the other has, rules most others out at once.
+    losses = rule.min_percent * np.cumsum(~is_equal)[is_equal]
+    least, most = np.full(holds.shape, _NEVER), np.full(holds.shape, -_NEVER)
+    np.minimum.at(least.ravel(), cells, losses)
+    np.maximum.at(most.ravel(), cells, losses)
+    gains = _gains(holds[rows].take(numbers, axis=1), rule)
     balance = np.cumsum(gains, axis=1)
-    at_ends = np.where(is_shared, balance, np.iinfo(balance.dtype).min)
+    at_ends = balance - least[rows].take(numbers, axis=1)
     best_ahead = np.maximum.accumulate(at_ends[:, ::-1], axis=1)[:, ::-1]
-    at_starts = np.where(is_shared, balance - gains, np.iinfo(balance.dtype).max)
+    at_starts = balance - gains - most[rows].take(numbers, axis=1)
     tried = 0
     while len(wanted):
         firsts = np.arange(min(wanted[-1], len(own) - rule.tokens) + 1)
@@ -83,35 +94,57 @@ def _similar_stretches(
     own: np.ndarray, other: np.ndarray, wanted: np.ndarray, rule: "PassageRule"
 ) -> Iterator[tuple[int, int]]:
     """As `repeated_stretches`, for one other sequence."""
-    numbers = np.unique(np.concatenate([own, other]), return_inverse=True)[1]
+    kinds, numbers = np.unique(np.concatenate([own, other]), return_inverse=True)
     own, other = numbers[: len(own)], numbers[len(own) :]
-    previous = _previous_places(own)
-    reach = _furthest_ends(np.isin(own, other), previous, wanted, rule)
+    in_own, in_other = (np.bincount(side, minlength=len(kinds)) > 0 for side in (own, other))
+    previous, is_shared = _previous_places(own), in_other[own]
+    reach = _furthest_ends(is_shared, previous, wanted, rule)
     if reach.max() < 0:
         return
     # A further shared shingle never lowers the similarity, so only the ends of runs are tried.
     from_end, other_from_end = _run_starts(own[::-1], other[::-1])
     lasts, other_lasts = len(own) - 1 - from_end, len(other) - 1 - other_from_end
     other_previous, covered = _previous_places(other), -1
-    for first, other_first in zip(*_run_starts(own, other)):
+    firsts, other_firsts = _run_starts(own, other)
+    ours, theirs = _Balance(is_shared, rule), _Balance(in_own[other], rule)
+    limits = np.minimum(reach[firsts], ours.furthest(firsts, theirs.best(other_firsts)))
+    other_limits = theirs.furthest(other_firsts, ours.best(firsts))
+    at_ends = ours.after[lasts] + theirs.after[other_lasts]
+    starts = np.stack([firsts, other_firsts, limits, other_limits], axis=1)
+    starts = starts[limits - firsts + 1 >= rule.tokens]
+    tried, tried_from, choices = set(), -1, np.bincount(firsts)
+    for first, other_first, limit, other_limit in map(np.ndarray.tolist, starts):
         least = max(covered + 1, first + rule.tokens - 1)
-        if reach[first] < least:
+        if limit < least:
+            continue
+        # A periodic text offers the same continuation many times, and one try stands for all.
+        if choices[first] > 1:
+            if first != tried_from:
+                tried, tried_from = set(), first
+            if (continuation := other[other_first : other_limit + 2].tobytes()) in tried:
+                continue
+            tried.add(continuation)
+        near = slice(*from_end.searchsorted([len(own) - 1 - limit, len(own) - least]))
+        fits = at_ends[near] >= ours.before[first] + theirs.before[other_first]
+        if not fits.any():
             continue
-        fits = (lasts >= least) & (lasts <= reach[first])
-        lengths = lasts - first + 1, other_lasts - other_first + 1
+        lengths = lasts[near] - first + 1, other_lasts[near] - other_first + 1
         fits &= 100 * np.minimum(*lengths) >= rule.min_percent * np.maximum(*lengths)
         if not fits.any():
             continue
-        ends, other_ends = lasts[fits], other_lasts[fits]
-        new = first + np.flatnonzero(previous[first : reach[first] + 1] < first)
+        ends, other_ends = lasts[near][fits], other_lasts[near][fits]
+        new = first + np.flatnonzero(previous[first : limit + 1] < first)
         other_new = other_first + np.flatnonzero(other_previous[other_first:] < other_first)
-        _, at, other_at = np.intersect1d(own[new], other[other_new], True, return_indices=True)
-        shared, other_shared = new[at], other_new[other_at]
+        other_places = np.full(len(kinds), -1)
+        other_places[other[other_new]] = other_new
+        opposite = other_places[own[new]]
+        shared, other_shared = new[opposite >= 0], opposite[opposite >= 0]
         # What the source's stretch lacks of a whole passage counts as different.
         sizes = np.maximum(other_first + rule.tokens - 1 - other_ends, 0)
         sizes += _count_up_to(new, ends) + _count_up_to(other_new, other_ends)
         needed = -(-rule.min_percent * sizes // (100 + rule.min_percent))
-        at_most = np.minimum(_count_up_to(shared, ends), _count_up_to(other_shared, other_ends))
+        other_ordered = np.sort(other_shared, kind="stable")
+        at_most = np.minimum(_count_up_to(shared, ends), _count_up_to(other_ordered, other_ends))
         for end in np.flatnonzero(at_most >= needed):
             common = ((shared <= ends[end]) & (other_shared <= other_ends[end])).sum()
             if common >= needed[end] and _are_similar_with_repeats(
@@ -122,6 +155,25 @@ def _similar_stretches(
                 break
 
 
+class _Balance:
+    """Running scores of one of two texts. Those of a repeat's two sides add up to 0 or more."""
+
+    def __init__(self, is_shared: np.ndarray, rule: "PassageRule") -> None:
+        # A shared shingle scores on both sides, so one that only this side has counts twice.
+        gains = _gains(is_shared, rule) * np.where(is_shared, 1, 2)
+        self.after = np.cumsum(gains)
+        self.before = self.after - gains
+        self._best_ahead = np.maximum.accumulate(self.after[::-1])[::-1]
+
+    def best(self, firsts: np.ndarray) -> np.ndarray:
+        """The highest score of a stretch from each of these places."""
+        return self._best_ahead[firsts] - self.before[firsts]
+
+    def furthest(self, firsts: np.ndarray, credits: np.ndarray) -> np.ndarray:
+        """How far a repeat from each place can go, if its other side scores so much at most."""
+        return np.searchsorted(-self._best_ahead, credits - self.before[firsts], "right") - 1
+
+
 def _are_similar_with_repeats(
     own: np.ndarray, other: np.ndarray, common: int, rule: "PassageRule"
 ) -> bool:
@@ -152,7 +204,7 @@ def _furthest_ends(
 ) -> np.ndarray:
     """For each shingle, how far a repeat from there over a `wanted` word can go at most, or -1."""
     reach, shared = np.full(len(is_shared), -1), np.flatnonzero(is_shared)
-    gains = _gains(is_shared, previous < 0, rule)
+    gains = _gains(is_shared, rule)
     gaps = shared[:-1][np.diff(shared) - rule.shingle_words >= rule.min_words] + 1
     gains[gaps] = -100 * len(gains)
     balance = np.cumsum(gains)[shared]
@@ -163,7 +215,7 @@ def _furthest_ends(
         runs = np.flatnonzero(np.diff(shared, prepend=-2) > 1)
         for run, stop in zip(runs, [*runs[1:], len(shared)]):
             span = slice(shared[run], lasts[run] + 1)
-            scores = np.cumsum(_gains(is_shared[span], True, rule) * (previous[span] < span.start))
+            scores = np.cumsum(_gains(is_shared[span], rule) * (previous[span] < span.start))
             last = span.start + np.flatnonzero(is_shared[span] & (scores >= 0))[-1]
             lasts[run:stop] = np.minimum(lasts[run:stop], last)
     counts = (lasts - shared + 1 >= rule.tokens) & _covers(shared, lasts, wanted, rule)
@@ -171,9 +223,9 @@ def _furthest_ends(
     return reach
 
 
-def _gains(is_shared: np.ndarray, is_new: np.ndarray | bool, rule: "PassageRule") -> np.ndarray:
-    """A score for each shingle, whose sum over a repeat is never negative."""
-    return np.where(is_shared, 100 - rule.min_percent, -rule.min_percent * is_new)
+def _gains(is_shared: np.ndarray, rule: "PassageRule") -> np.ndarray:
+    """A score for each shingle. Its sum over a repeat is never negative, as a set or in full."""
+    return np.where(is_shared, 100 - rule.min_percent, -rule.min_percent)
 
 
 def _covers(
@@ -195,12 +247,13 @@ def _run_starts(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _previous_places(values: np.ndarray) -> np.ndarray:
-    """Where each value last stood before, or -1."""
-    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    """Where each of some small numbers last stood before, or -1."""
+    repeated, previous = np.flatnonzero(np.bincount(values)[values] > 1), np.full(len(values), -1)
+    order = repeated[np.argsort(values[repeated], kind="stable")]
     again = np.flatnonzero(np.diff(values[order]) == 0)
     previous[order[again + 1]] = order[again]
     return previous
 
 
 def _count_up_to(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    return np.searchsorted(np.sort(places), limits, "right")
+    return places.searchsorted(limits, "right")

@@ -37,11 +37,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.columns import named
-from tidegate.llm.collisions import colliding_rows
 from tidegate.llm.compact_windows import compact_windows, join_intervals
 from tidegate.llm.documents import identified_texts, wrapped
 from tidegate.llm.ragged import Ragged, mix, ranges, seeds
-from tidegate.llm.shared_keys import group_starts, keyed_records, map_shared
+from tidegate.llm.shared_keys import group_starts, keyed_records, map_shared, total_bytes
 from tidegate.llm.stretches import choose_probes, repeated_stretches
 from tidegate.llm.tasks import Batches, Columns, columns_of, map_batches, map_slices, rows_of
 from tidegate.llm.words import distinct, shingles, split_words
@@ -125,58 +124,52 @@ def dedup_substrings(docs: DataFrame, rule: PassageRule = PassageRule()) -> Data
     corpus = identified_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         with scratch_tables(docs.sparkSession) as passing:
-            alignments = passing(_alignments(_colliding_classes(corpus, rule, passing), rule))
+            alignments = passing(_alignments(corpus, rule, passing))
             verdicts = passing(
                 map_slices(
                     _excerpt_pairs(alignments, corpus),
                     partial(_verify, rule),
-                    "doc_id long, text_hash long, begin int, end int, fingerprint long",
+                    f"{_PASSAGE}, undecided binary",
                     by="excerpt",
                 )
             )
-            confirmed = verdicts.where("fingerprint IS NULL")
-            spans = store(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts))))
+            confirmed = verdicts.where("undecided IS NULL").drop("undecided")
+            spans = store(_merged_spans(confirmed.unionByName(_verbatim_repeats(verdicts, rule))))
             regions = store(_distinct_regions(alignments, corpus, passing))
         spans = materialize(_with_stretches(spans, regions, rule, store))
     return _rewritten(docs, spans)
 
 
-def _colliding_classes(corpus: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
-    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
-    return _united(
-        store(colliding_rows(corpus, partial(_passage_classes, rule, some)))
-        for some in batched(functions, _BANDS_PER_PASS)
-    )
-
-
 def _united(frames: Iterator[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def _passage_classes(
-    rule: PassageRule, functions: Sequence[np.ndarray], corpus: DataFrame
-) -> DataFrame:
+    rule: PassageRule, functions: Sequence[np.ndarray], batch: pa.RecordBatch
+) -> np.ndarray:
     """Each class's `key`, the word at which its first min-hash stands, and the bytes around it.
 
     Where a text repeats itself, neighbouring classes have the same key. They become one, which
-    `is_ambiguous`: any of its anchors could be the one to line up by.
+    `is_marked`: any of its anchors could be the one to line up by.
     """
-
-    def classes(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"])
-        tokens = shingles(words.hashes, rule.shingle_words)
-        keys, anchors = map(np.concatenate, zip(*(_band(tokens, own, rule) for own in functions)))
-        rows = np.searchsorted(tokens.offsets, anchors, "right") - 1
-        anchors -= tokens.offsets[rows]
-        differs = np.diff([keys, rows, anchors // _EXCERPT_WORDS], prepend=-1).any(axis=0)
-        rows, firsts, lasts = rows[differs], anchors[differs], anchors[np.roll(differs, -1)]
-        origins, counts = words.hashes.starts[rows], words.hashes.lengths[rows]
-        begins = words.begins[origins + np.maximum(firsts - rule.tokens + 1, 0)]
-        ends = words.ends[origins + np.minimum(lasts + rule.min_words, counts) - 1]
-        return keys[differs], batch["doc_id"].take(rows), firsts, begins, ends, lasts > firsts
-
-    schema = "key long, doc_id long, anchor int, begin int, end int, is_ambiguous boolean"
-    return map_slices(corpus, classes, schema)
+    words = split_words(batch["text"])
+    tokens = shingles(words.hashes, rule.shingle_words)
+    keys, anchors = map(np.concatenate, zip(*(_band(tokens, own, rule) for own in functions)))
+    rows = tokens.owners[anchors]
+    anchors -= tokens.offsets[rows]
+    starts = group_starts(keys, rows, anchors // _EXCERPT_WORDS)
+    rows, firsts, lasts = rows[starts], anchors[starts], anchors[np.roll(starts, -1) - 1]
+    origins, counts = words.hashes.starts[rows], words.hashes.lengths[rows]
+    begins = words.begins[origins + np.maximum(firsts - rule.tokens + 1, 0)]
+    ends = words.ends[origins + np.minimum(lasts + rule.min_words, counts) - 1]
+    return keyed_records(
+        keys[starts],
+        batch["doc_id"].to_numpy()[rows],
+        lasts > firsts,
+        anchor=np.int32(firsts),
+        begin=np.int32(begins),
+        end=np.int32(ends),
+    )
 
 
 def _band(tokens: Ragged, factors: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
@@ -186,44 +179,54 @@ def _band(tokens: Ragged, factors: np.ndarray, rule: PassageRule) -> tuple[np.nd
     keys = factors[0]
     for least in tokens.values[nodes]:
         keys = mix(least + keys)
-    return keys.view(np.int64), nodes[0]
+    return keys, nodes[0]
 
 
-def _alignments(classes: DataFrame, rule: PassageRule) -> DataFrame:
+def _alignments(corpus: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
     """Stretches of a document, each opposite a stretch of the `source` that first had its keys.
 
     Word `i` of the document's stretch lies opposite word `i + lead` of the source's.
     """
-    firsts = (
-        classes.groupBy("key")
-        .agg(
-            *named(
-                first="min(struct(doc_id, anchor, begin, end))",
-                last_doc="max(doc_id)",
-                may_misalign="any(is_ambiguous)",
-            )
-        )
-        .where("last_doc > first.doc_id")
+    functions = seeds(rule.bands * _HASHES_PER_BAND).reshape(rule.bands, -1)
+    fields = {"anchor": "i4", "begin": "i4", "end": "i4"}
+    schema = (
+        "doc_id long, source long, shift int, part int, anchor int, begin int, source_begin int,"
+        " end int, source_end int, may_misalign boolean"
+    )
+    size = total_bytes(corpus)
+    passes = (partial(_passage_classes, rule, some) for some in batched(functions, _BANDS_PER_PASS))
+    aligned = _united(
+        store(map_shared(corpus, keyed, fields, _line_up, schema, size=size)) for keyed in passes
     )
     reach = f"min(anchor) - {rule.tokens - 1}"
-    return (
-        join_summary(classes, firsts, "key")
-        .selectExpr("*", "first.doc_id AS source", "first.anchor - anchor AS shift")
-        .where("doc_id != source OR shift != 0 OR may_misalign")
-        .groupBy("doc_id", "source", "shift", *named(part=f"anchor div {_EXCERPT_WORDS}"))
-        .agg(
-            *named(
-                begin="min(begin)",
-                end="max(end)",
-                source_begin="min(first.begin)",
-                source_end="max(first.end)",
-                may_misalign="any(may_misalign)",
-                lead=f"greatest({reach}, 0) + shift - greatest({reach} + shift, 0)",
-            )
+    return aligned.groupBy("doc_id", "source", "shift", "part").agg(
+        *named(
+            begin="min(begin)",
+            end="max(end)",
+            source_begin="min(source_begin)",
+            source_end="max(source_end)",
+            may_misalign="any(may_misalign)",
+            lead=f"greatest({reach}, 0) + shift - greatest({reach} + shift, 0)",
         )
     )
 
 
+def _line_up(classes: np.ndarray, firsts: np.ndarray) -> Columns:
+    """Merge the classes of a part of a text that lie opposite one source at one shift."""
+    shifts = firsts["anchor"] - classes["anchor"]
+    keys = [classes["doc_id"], firsts["doc_id"], shifts, classes["anchor"] // _EXCERPT_WORDS]
+    order = np.flatnonzero((keys[0] != keys[1]) | (shifts != 0) | firsts["is_marked"])
+    order = order[np.lexsort([key[order] for key in keys])]
+    starts = group_starts(*(key[order] for key in keys))
+    lower = classes["anchor"], classes["begin"], firsts["begin"]
+    upper = classes["end"], firsts["end"], firsts["is_marked"]
+    return (
+        *(key[order[starts]] for key in keys),
+        *(np.minimum.reduceat(values[order], starts) for values in lower),
+        *(np.maximum.reduceat(values[order], starts) for values in upper),
+    )
+
+
 def _excerpt_pairs(alignments: DataFrame, corpus: DataFrame) -> DataFrame:
     """Fetch both sides of each alignment. Both joins read the same shuffle of the texts."""
     contents = corpus.selectExpr("doc_id AS holder", "binary(text) AS content")
@@ -245,22 +248,21 @@ def _excerpt_pairs(alignments: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
-    """Give the runs of confirmed passages, and each undecided passage with its fingerprint."""
+    """Give the runs of confirmed passages, and the runs of undecided ones with their text."""
     words, other_words = split_words(pairs["excerpt"]), split_words(pairs["opposite"]).hashes
     own, other = (shingles(side, rule.shingle_words) for side in (words.hashes, other_words))
     counts = np.maximum(words.hashes.lengths - rule.min_words + 1, 0)
     rows, starts = np.repeat(np.arange(len(own)), counts), ranges(0, counts)
     own_at = own.starts[rows] + starts
-    fingerprints = _fingerprints(own.values, own_at, rule.tokens)
 
-    opposite = starts + pairs["lead"].to_numpy()[rows]
+    leads = pairs["lead"].to_numpy()
+    opposite = starts + leads[rows]
     last_opposite = other_words.lengths[rows] - rule.min_words
     facing = np.flatnonzero((opposite >= 0) & (opposite <= last_opposite))
     other_at = other.starts[rows] + opposite
     same = np.zeros(len(rows), bool)
-    faced = _fingerprints(other.values, other_at[facing], rule.tokens)
-    same[facing] = fingerprints[facing] == faced
-    doubtful = facing[~same[facing]]
+    same[facing], is_open = _by_position(own, other, leads, own_at[facing], other_at[facing], rule)
+    doubtful = facing[is_open]
     for first in range(0, len(doubtful), _PASSAGES_PER_STEP):
         step = doubtful[first : first + _PASSAGES_PER_STEP]
         same[step] = _are_similar(
@@ -269,24 +271,61 @@ def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
             rule.min_percent,
         )
 
-    continues = same & np.roll(same, 1) & (starts > 0)
-    undecided = np.flatnonzero(~same | pairs["may_misalign"].to_numpy(zero_copy_only=False)[rows])
-    firsts = np.concatenate([undecided, np.flatnonzero(same & ~continues)])
-    lasts = np.concatenate([undecided, np.flatnonzero(same & ~np.roll(continues, -1))])
+    def runs(is_chosen: np.ndarray) -> np.ndarray:
+        continues = is_chosen & np.roll(is_chosen, 1) & (starts > 0)
+        inner = continues, np.roll(continues, -1)
+        return np.stack([np.flatnonzero(is_chosen & ~is_inner) for is_inner in inner])
+
+    undecided = runs(~same | pairs["may_misalign"].to_numpy(zero_copy_only=False)[rows])
+    firsts, lasts = np.hstack([undecided, runs(same)])
     first_words, rows = words.hashes.starts[rows] + starts, rows[firsts]
-    origins = pairs["begin"].to_numpy()[rows]
+    begins = words.begins[first_words[firsts]]
+    ends = words.ends[first_words[lasts] + rule.min_words - 1]
+    excerpts, origins = pairs["excerpt"].to_pylist(), pairs["begin"].to_numpy()[rows]
+    texts = [excerpts[rows[run]][begins[run] : ends[run]] for run in range(undecided.shape[1])]
     return (
         pairs["doc_id"].take(rows),
         pairs["text_hash"].take(rows),
-        origins + words.begins[first_words[firsts]],
-        origins + words.ends[first_words[lasts] + rule.min_words - 1],
-        pa.array(fingerprints[firsts].view(np.int64), mask=np.arange(len(rows)) >= len(undecided)),
+        origins + begins,
+        origins + ends,
+        texts + [None] * (len(rows) - len(texts)),
+    )
+
+
+def _by_position(
+    own: Ragged,
+    other: Ragged,
+    leads: np.ndarray,
+    own_at: np.ndarray,
+    other_at: np.ndarray,
+    rule: PassageRule,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether passages are similar shingle by shingle, and whether their sets must decide.
+
+    The two agree unless one of the shingles also stands elsewhere in its pair of excerpts.
+    """
+    owners = own.owners
+    opposite = ranges(leads, own.lengths)
+    facing = np.flatnonzero((opposite >= 0) & (opposite < other.lengths[owners]))
+    opposite = (opposite + other.starts[owners])[facing]
+    is_equal, is_met = np.zeros(len(own.values), bool), np.zeros(len(other.values), bool)
+    is_equal[facing] = is_met[opposite] = own.values[facing] == other.values[opposite]
+    ours, theirs = own.values + owners.view(np.uint64), other.values + other.owners.view(np.uint64)
+    pooled = np.sort(np.concatenate([ours, theirs[~is_met]]))
+    strays = pa.array(pooled[1:][pooled[1:] == pooled[:-1]])
+    stray = sum(
+        _passage_sums(pc.is_in(side, strays).to_numpy(zero_copy_only=False), at, rule.tokens)
+        for side, at in ((ours, own_at), (theirs, other_at))
     )
+    equal = _passage_sums(is_equal, own_at, rule.tokens)
+    similar = (equal >= rule.min_shared) & is_equal[own_at] & is_equal[own_at + rule.tokens - 1]
+    return similar, (stray > 0) & (equal < rule.tokens)
 
 
-def _fingerprints(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The sum of each passage's shingle hashes."""
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens)])
+def _passage_sums(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The sum over each passage. That of its shingle hashes is its fingerprint."""
+    running = np.cumsum(values)
+    running = np.concatenate([np.zeros(1, running.dtype), running])
     return running[starts + length] - running[starts]
 
 
@@ -294,26 +333,51 @@ def _are_similar(own: np.ndarray, other: np.ndarray, min_percent: int) -> np.nda
     """Compare passages, one per row, as sets of shingles."""
 
     def set_sizes(passages: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(passages)), axis=1)
+        ordered = np.sort(passages)
+        return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
     similar = (other == own[:, :1]).any(axis=1) & (other == own[:, -1:]).any(axis=1)
-    own, other = own[similar], other[similar]
-    union = set_sizes(np.hstack([own, other]))
-    common = set_sizes(own) + set_sizes(other) - union
-    similar[np.flatnonzero(similar)] = 100 * common >= min_percent * union
+    rows = np.flatnonzero(similar)
+    sizes, unequal = set_sizes(own[rows]), np.count_nonzero(own != other, axis=1)[rows]
+    # Passages that differ in few places are similar whatever stands there.
+    is_open = 100 * (sizes - unequal) < min_percent * (sizes + unequal)
+    rows, sizes = rows[is_open], sizes[is_open]
+    union = set_sizes(np.hstack([own[rows], other[rows]]))
+    common = sizes + set_sizes(other[rows]) - union
+    similar[rows] = 100 * common >= min_percent * union
     return similar
 
 
-def _verbatim_repeats(verdicts: DataFrame) -> DataFrame:
-    """Of the undecided passages, those that an earlier document has too."""
-    passages = verdicts.where("fingerprint IS NOT NULL")
-    holders = (
-        passages.groupBy("fingerprint")
-        .agg(*named(first_doc="min(doc_id)", last_doc="max(doc_id)"))
-        .where("last_doc > first_doc")
-    )
-    repeats = join_summary(passages, holders, "fingerprint").where("doc_id > first_doc")
-    return repeats.select(*verdicts.columns)
+def _verbatim_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Of the undecided passages, the runs of those that an earlier document has too."""
+
+    def passages(runs: pa.RecordBatch) -> np.ndarray:
+        words = split_words(runs["undecided"])
+        tokens = shingles(words.hashes, rule.shingle_words)
+        counts = tokens.lengths - rule.tokens + 1
+        doc_ids, text_hashes, origins = (
+            np.repeat(runs[name].to_numpy(), counts) for name in (*_TEXT, "begin")
+        )
+        first_words = ranges(words.hashes.starts, counts)
+        return keyed_records(
+            _passage_sums(tokens.values, ranges(tokens.starts, counts), rule.tokens),
+            doc_ids,
+            text_hash=text_hashes,
+            begin=np.int32(origins + words.begins[first_words]),
+            end=np.int32(origins + words.ends[first_words + rule.min_words - 1]),
+        )
+
+    def repeats(held: np.ndarray, firsts: np.ndarray) -> Columns:
+        later = held.take(np.flatnonzero(held["doc_id"] > firsts["doc_id"]))
+        later = later.take(np.lexsort([later[name] for name in ("begin", *_TEXT)]))
+        gaps = np.cumsum(later["begin"] > np.roll(later["end"], 1))
+        starts = group_starts(*(later[name] for name in _TEXT), gaps)
+        ends = np.maximum.reduceat(later["end"], starts)
+        return *(later[name][starts] for name in (*_TEXT, "begin")), ends
+
+    runs = verdicts.where("undecided IS NOT NULL")
+    fields = {"text_hash": "i8", "begin": "i4", "end": "i4"}
+    return map_shared(runs, passages, fields, repeats, _PASSAGE, by="undecided")
 
 
 def _distinct_regions(alignments: DataFrame, corpus: DataFrame, store: Store) -> DataFrame:
